@@ -1,0 +1,120 @@
+"""What most queries start from, as a DataFrame and as SQL fragments."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.operators.cleaning import clean_events
+from footfall.sources.tables import read_history
+
+
+def history_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned events of the ``clickstream`` table."""
+    return clean_events(read_history(spark, data_dir))
+
+
+NINE_COLUMNS = (
+    'user_id, session_id, action, "timestamp", region, device, duration_sec, product_id, price'
+)
+
+BY_KEY = 'PARTITION BY user_id, session_id, "timestamp"'
+
+LEAST_FIRST = """action NULLS FIRST, region NULLS FIRST, device NULLS FIRST,
+    duration_sec NULLS FIRST, product_id NULLS FIRST, price NULLS FIRST"""
+
+PARSED_TIME = r"""CASE
+    WHEN regexp_full_match("timestamp", '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND "timestamp" >= '0001'
+    THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END"""
+
+VALID_VALUES = "coalesce(user_id IS DISTINCT FROM '' AND duration_sec > 0 AND price >= 0, false)"
+
+
+def cleaning_sql(source: str, order: str = LEAST_FIRST, leading: str = "") -> str:
+    """A subquery of the cleaned events of ``source``, taking each key's first row in ``order``."""
+    return f"""(
+SELECT {leading} coalesce(user_id, 'unknown_user') AS user_id, session_id, action, "timestamp",
+       coalesce(region, 'Неизвестно') AS region, coalesce(device, 'unknown') AS device,
+       duration_sec, product_id, price, event_timestamp, event_timestamp::DATE AS event_date,
+       hour(event_timestamp)::INT AS event_hour,
+       (dayofweek(event_timestamp) + 1)::INT AS event_dayofweek,
+       CASE WHEN duration_sec < 60 THEN 'short' WHEN duration_sec <= 300 THEN 'medium'
+            ELSE 'long' END AS session_category,
+       CASE WHEN price < 100 THEN 'low' WHEN price <= 500 THEN 'medium'
+            ELSE 'high' END AS price_category
+FROM (SELECT *, {PARSED_TIME} AS event_timestamp FROM {source}
+      QUALIFY row_number() OVER ({BY_KEY} ORDER BY {order}) = 1)
+WHERE {VALID_VALUES} AND event_timestamp IS NOT NULL)"""
+
+
+EVENTS = f"""events AS {cleaning_sql("clickstream")},
+user_events AS (SELECT * FROM events WHERE user_id <> 'unknown_user'),
+session_events AS (SELECT * FROM events WHERE session_id <> '')"""
+
+MERGED_EVENTS = "merged_events AS " + cleaning_sql(
+    "(SELECT * FROM clickstream UNION ALL BY NAME SELECT * FROM clickstream_feed)",
+    order=f"received_at DESC NULLS LAST, arrival_id DESC, {LEAST_FIRST}",
+)
+
+_NINE_CELLS = ",".join(['("(?:[^"]|"")*"|[^,"][^,]*|)'] * 9)
+
+CSV_LINES = f"""split_lines AS (
+    SELECT file_name, line, regexp_full_match(line, '{_NINE_CELLS}') AS nine_cells,
+           [nullif(if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell), '') FOR cell IN
+               [{", ".join(f"regexp_extract(line, '^{_NINE_CELLS}$', {n})" for n in range(1, 10))}]
+           ] AS cells
+    FROM clickstream_lines WHERE line_no <> 1 AND NOT regexp_full_match(line, '\\s*')),
+parsed_lines AS (
+    SELECT file_name, line, nine_cells, cells[1] AS user_id, cells[2] AS session_id,
+           cells[3] AS action, cells[4] AS "timestamp", cells[5] AS region, cells[6] AS device,
+           if(regexp_full_match(cells[7], '[+-]?[0-9]+'), try_cast(cells[7] AS INT), NULL)
+               AS duration_sec,
+           cells[8] AS product_id, try_cast(cells[9] AS DOUBLE) AS price,
+           nine_cells AND (cells[7] IS NULL) = (duration_sec IS NULL)
+                      AND (cells[9] IS NULL) = (price IS NULL) AS sound
+    FROM split_lines),
+csv_rows AS (SELECT {NINE_COLUMNS} FROM parsed_lines WHERE sound),
+csv_events AS {cleaning_sql("csv_rows")}"""
+
+
+def daily_activity_sql(events: str) -> str:
+    """The daily aggregate of the cleaned events named ``events``."""
+    return f"""
+SELECT event_date, count(*) AS daily_events, count(DISTINCT user_id) AS daily_users,
+       sum(price) AS daily_revenue
+FROM {events} GROUP BY event_date"""
+
+
+def hourly_activity_sql(events: str) -> str:
+    """The aggregate by region and hour of the cleaned events named ``events``."""
+    return f"""
+SELECT region, event_date, event_hour, count(*) AS total_events,
+       count(DISTINCT user_id) AS unique_users, avg(duration_sec) AS avg_duration,
+       sum(price) AS total_revenue, avg(price) AS avg_price
+FROM {events} GROUP BY region, event_date, event_hour"""
+
+
+def user_totals_sql(events: str) -> str:
+    """The totals per user and region of the cleaned events named ``events``."""
+    return f"""
+SELECT user_id, region, count(*) AS total_sessions, sum(duration_sec)::BIGINT AS total_time,
+       sum(price) AS total_spent
+FROM {events} GROUP BY user_id, region"""
+
+
+def top_users_sql(events: str) -> str:
+    """The 100 leading totals of the cleaned events named ``events``."""
+    return f"""
+SELECT *, row_number() OVER (ORDER BY total_sessions DESC, user_id, region) AS "rank"
+FROM ({user_totals_sql(events)}) QUALIFY "rank" <= 100"""
+
+
+def visits_sql(events: str) -> str:
+    """The visits of identified users in the cleaned events named ``events``."""
+    return f"""
+SELECT user_id, visit_no, min(event_timestamp) AS started_at,
+       max(event_timestamp) AS last_event_at, count(*) AS event_count,
+       sum(duration_sec)::BIGINT AS total_time
+FROM (SELECT *, 1 + count(*) FILTER (pause > 1800)
+                    OVER (PARTITION BY user_id ORDER BY event_timestamp) AS visit_no
+      FROM (SELECT *, epoch(event_timestamp) - lag(epoch(event_timestamp))
+                          OVER (PARTITION BY user_id ORDER BY event_timestamp) AS pause
+            FROM {events} WHERE user_id <> 'unknown_user'))
+GROUP BY user_id, visit_no"""
