@@ -48,9 +48,7 @@ def verify_run(spark: SparkSession, run_path: str) -> DataFrame:
 
 
 def _read_cleaned(folder: Location) -> DataFrame:
-    table = EventTable(folder)
-    _require(table.is_complete())
-    events = table.read()
+    events = EventTable(folder).read()
     events.select("user_id", "action", "event_date").show(3, truncate=False)
     return events
 

@@ -9,19 +9,11 @@ from footfall.plans import batch_run, run_folder, verification
 from footfall.plans.execution_report import write_execution_report
 from footfall.plans.run_folder import Aggregate, RunFolder
 from footfall.queries import common
-from footfall.queries.common import CSV_LINES, EVENTS, history_events
+from footfall.queries.common import CSV_LINES, EVENTS, history_events, restored_exports
 from footfall.sinks.reports import read_report
 from footfall.sinks.scratch import OwnFolder, workspace
 from footfall.sources import csv_exports
-from footfall.sources.replay import restore_exports
-from footfall.sources.tables import read_history, read_lines
-
-
-def restored_exports(spark: SparkSession, data_dir: str) -> str:
-    """Restore ``clickstream_lines`` as CSV files in the scratch space and return their folder."""
-    folder = workspace(spark)
-    restore_exports(read_lines(spark, data_dir), folder)
-    return folder.path
+from footfall.sources.tables import read_history
 
 
 def etl_full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.queries import common
-from footfall.queries.common import CSV_LINES, PARSED_TIME
-from footfall.queries.runs import restored_exports
+from footfall.queries.common import CSV_LINES, PARSED_TIME, restored_exports
 from footfall.sinks.files import Location
-from footfall.sinks.scratch import workspace
+from footfall.sinks.scratch import scratch_folder
 from footfall.sources.replay import replay_feed
 from footfall.sources.tables import read_feed, read_history
 from footfall.streaming import activity, ingest, journeys, monitors
@@ -30,7 +29,8 @@ _TIMELY_EVENTS = f"events AS {common.cleaning_sql(_TIMELY_FEED, **_FIRST_WINS)}"
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each export once, to a raw table and a quarantine; count what both hold per file."""
-    job = ingest.CsvIngest(Location(spark, restored_exports(spark, data_dir)), workspace(spark))
+    inbox = Location(spark, restored_exports(spark, data_dir))
+    job = ingest.CsvIngest(inbox, scratch_folder(spark))
     job.catch_up()
     return job.result()
 
@@ -156,7 +156,7 @@ def _replayed(
     data_dir: str,
     instalments: int,
 ) -> DataFrame:
-    root = workspace(spark)
+    root = scratch_folder(spark)
     job = make_job(root / "inbox", root / "job")
     for _ in replay_feed(read_feed(spark, data_dir), job.inbox, instalments):
         job.catch_up()

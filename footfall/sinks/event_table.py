@@ -55,9 +55,11 @@ class EventTable:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All events, or those of ``dates``; the folders of other dates are not even listed."""
+        if not self.is_complete():
+            raise FileNotFoundError(f"{self.folder} is missing, unfinished or awaits recovery")
         stored = self.dates()
         if not stored:
-            return self.spark.createDataFrame([], CLEANED_SCHEMA)
+            return self.spark.read.schema(CLEANED_SCHEMA).parquet(self.folder.path)
         if dates is None:
             paths = [self.folder.path]
         else:

@@ -11,6 +11,9 @@ from footfall.sinks.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder that holds an application's intermediate tables, by application and scratch root.
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 class OwnFolder(Location):
     """A folder under a new, unique name: the only kind of path that the library ever removes."""
@@ -25,7 +28,7 @@ class OwnFolder(Location):
         self._fs.delete((self / name)._path, False)
 
     def remove_on_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
+        self._fs.deleteOnExit(self.create()._path)
 
 
 def scratch_root(spark: SparkSession) -> Location:
@@ -43,8 +46,19 @@ def scratch_root(spark: SparkSession) -> Location:
     return Location(spark, root)
 
 
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new place in the scratch space, which is removed when the application ends."""
+    root = scratch_root(spark)
+    key = (spark.sparkContext.applicationId, root.path)
+    if key not in _application_folders:
+        folder = OwnFolder(root, "footfall-scratch")
+        folder.remove_on_exit()
+        _application_folders[key] = folder.path
+    return OwnFolder(Location(spark, _application_folders[key]), "stage")
+
+
 def workspace(spark: SparkSession, path: str | None = None) -> Location:
-    """The folder ``path`` or, if there is none, a new folder in the scratch space."""
+    """Where a query puts its outputs: ``path``, or a new, lasting folder in the scratch space."""
     return Location(spark, path) if path else OwnFolder(scratch_root(spark), "footfall-output")
 
 
@@ -68,13 +82,12 @@ def stage_measured(
     All rows are measured; with ``keep``, only those that meet this condition are staged.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(scratch_root(spark), "footfall-stage")
+    folder = scratch_folder(spark)
 
     def write(frame: DataFrame) -> None:
         (frame if keep is None else frame.filter(keep)).write.parquet(folder.path)
 
     measured = write_measured(rows, write, **measures)
-    folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path), measured
 
 
