@@ -1,13 +1,14 @@
 """Accounts of what loading and cleaning drop, and of how two cleaned tables differ."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import rules
 from footfall.functions.values import sum_where
-from footfall.operators.cleaning import TEXT_KEY, least_payload
+from footfall.operators.cleaning import TEXT_KEY, dedupe, least_payload
 from footfall.operators.spreading import lookup, repeat_rows
-from footfall.schema import EVENT_KEY, PAYLOAD_COLUMNS, RAW_COLUMNS
+from footfall.schema import EVENT_KEY, RAW_COLUMNS
+from footfall.sinks.scratch import stage
 from footfall.sources import csv_exports
 
 
@@ -54,34 +55,26 @@ def file_audit(lines: DataFrame) -> DataFrame:
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every raw row that cleaning drops, unchanged, with the ``reason``.
 
-    Equal rows travel as one row with a count and are multiplied out again at the end, so a key
-    that is repeated a billion times costs no more than a billion different ones.
+    Numbering a key's rows in a window would gather them in one task. Instead, equal rows travel
+    as one row with a count, and are multiplied out again at the end.
     """
-    variants = _variants(raw)
-    keys = (
-        variants.groupBy(*TEXT_KEY)
-        .agg(F.sum("copies").alias("all_copies"), least_payload().alias("taken"))
-        .select("*", "taken.*")
-        .withColumn("fault", rules.first_fault())
-        .filter((F.col("all_copies") > 1) | F.isnotnull("fault"))
-    )
-    # Unlike columns, the fields of a struct match when both are null.
-    key = F.struct(*TEXT_KEY).alias("key")
-    affected = lookup(variants.select("*", key), keys.select(key, "taken", "fault"), ["key"])
-    taken = (F.struct(*PAYLOAD_COLUMNS) == F.col("taken")).cast("long")
-    verdicts = F.array(
-        F.struct(F.lit("duplicate").alias("reason"), (F.col("copies") - taken).alias("times")),
-        F.struct(F.col("fault").alias("reason"), taken.alias("times")),
+    variants = stage(_suspect_variants(raw, also=rules.first_fault().isNotNull()))
+    taken = dedupe(variants)
+    invalid = taken.withColumn("reason", rules.first_fault()).dropna(subset="reason")
+    surplus = (
+        variants.unionByName(taken.withColumn("copies", F.lit(-1)))
+        .groupBy(*RAW_COLUMNS)
+        .agg(F.sum("copies").alias("copies"))
     )
-    rejected = affected.select(*RAW_COLUMNS, F.inline(verdicts)).dropna(subset="reason")
-    return repeat_rows(rejected, F.col("times")).drop("times", "copy_no")
+    duplicates = repeat_rows(surplus, F.col("copies")).select(*RAW_COLUMNS, F.lit("duplicate"))
+    return invalid.union(duplicates)
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """Repeated event keys; ``shadowed`` ones lose a valid copy to an invalid one in cleaning."""
     valid = rules.valid_duration() & rules.valid_price()
     repeated = (
-        _variants(raw)
+        _suspect_variants(raw, also=F.lit(False))
         .groupBy(*TEXT_KEY)
         .agg(
             F.sum("copies").alias("all_copies"),
@@ -121,5 +114,13 @@ def compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _variants(raw: DataFrame) -> DataFrame:
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+def _suspect_variants(raw: DataFrame, also: Column) -> DataFrame:
+    """The distinct rows, with their ``copies``, whose key may be repeated or that meet ``also``.
+
+    Repeats are found on a hash of the key, which is cheap to shuffle. A collision merely lets an
+    unrepeated key through; every key that appears at all appears with all of its rows.
+    """
+    hashed = raw.withColumn("digest", F.xxhash64(*TEXT_KEY))
+    repeated = hashed.groupBy("digest").count().filter(F.col("count") > 1)
+    suspects = lookup(hashed, repeated, ["digest"], "left").filter(F.isnotnull("count") | also)
+    return suspects.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))

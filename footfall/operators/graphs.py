@@ -48,26 +48,25 @@ def pagerank(
     ``links`` has distinct rows of ``source``, ``target`` and ``weight``. A node without outgoing
     links spreads its score evenly over all nodes, so the scores always add up to 1.
     """
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(links, outgoing, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    # Numbers are cheaper to join and shuffle than names; staging pins them down.
+    numbers, totals = stage_measured(
+        nodes.withColumn("number", F.monotonically_increasing_id()), nodes=F.count("*")
     )
-    # A weightless loop keeps a node in the table when nothing links to it.
-    loops = nodes.select("node", "node", F.lit(0.0))
-    shares = stage(shares.union(loops))
-    received, totals = stage_measured(nodes.withColumn("received", F.lit(0.0)), n=F.count("*"))
-    size = max(totals["n"], 1)
-    base = 1 / size
+    if not totals["nodes"]:
+        return numbers.select("node", F.lit(0.0).alias("score"))
+    shares = stage(_link_shares(numbers, links, damping).hint("rebalance", "target"))
+    received, base = numbers.select("number", F.lit(0.0)), 1 / totals["nodes"]
     for _ in range(iterations):
-        received, totals = stage_measured(
+        received, passed_on = stage_measured(
             lookup(shares, received.toDF("source", "received"), ["source"])
-            .groupBy(F.col("target").alias("node"))
+            .groupBy("target")
             .agg(F.sum((F.col("received") + base) * F.col("share")).alias("received")),
-            passed_on=F.zeroifnull(F.sum("received")),
+            score=F.sum("received"),
         )
         # Whatever did not travel along a link is shared equally.
-        base = (1 - totals["passed_on"]) / size
-    return received.select("node", (F.col("received") + base).alias("score"))
+        base = (1 - passed_on["score"]) / totals["nodes"]
+    scores = numbers.join(received.toDF("number", "received"), "number")
+    return scores.select("node", (F.col("received") + base).alias("score"))
 
 
 def communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 20) -> DataFrame:
@@ -100,6 +99,19 @@ def communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 20)
     return best.select("node", "community")
 
 
+def _link_shares(numbers: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """The links between node numbers, each with the ``share`` of its source's score it carries."""
+    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    sources = outgoing.join(numbers.toDF("source", "source_no"), "source")
+    numbered = lookup(links, numbers.toDF("target", "target_no"), ["target"])
+    shares = lookup(numbered, sources, ["source"]).select(
+        "source_no", "target_no", damping * F.col("weight") / F.col("outgoing")
+    )
+    # A weightless loop keeps a node in the table when nothing links to it.
+    loops = numbers.select("number", "number", F.lit(0.0))
+    return shares.union(loops).toDF("source", "target", "share")
+
+
 def _best_moves(
     arcs: DataFrame, grouping: DataFrame, total: float, only_to_larger: bool
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from footfall.functions.rules import is_action
 from footfall.functions.values import nonempty
 from footfall.operators.ranking import top_ranked
 from footfall.operators.sessions import session_events
-from footfall.operators.spreading import lookup
+from footfall.operators.spreading import hash_first, lookup
 from footfall.operators.timelines import Running, hourly, last_of, look_back, sum_of
 from footfall.schema import ACTIONS
 from footfall.sinks.scratch import stage_measured
@@ -129,7 +129,8 @@ def _hourly_pieces(events: DataFrame) -> DataFrame:
     actions = F.col("actions")
     hours = (
         session_events(events.filter(nonempty("action")))
-        .groupBy(hourly().alias("hour"), "session_id")
+        .withColumn("hour", hourly())
+        .groupBy(*hash_first("session_id", "hour"))
         .agg(F.sort_array(F.collect_set(F.struct("second", "action")))["action"].alias("actions"))
     )
     changes = F.filter(actions, lambda action, at: ~action.eqNullSafe(F.get(actions, at - 1)))

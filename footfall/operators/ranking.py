@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.spreading import hash_first
 from footfall.operators.timelines import look_back, sum_of
 from footfall.sinks.scratch import stage
 
@@ -26,7 +27,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     Spark turns the filter into a limit per group ahead of the shuffle, so even the largest group
     arrives with only ``count`` rows from each task.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*hash_first(*keys)).orderBy(*order))
     return rows.withColumn("rank", rank).filter(F.col("rank") <= count)
 
 

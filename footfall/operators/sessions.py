@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.rules import is_action, known_user
 from footfall.functions.times import event_second
 from footfall.functions.values import nonempty, sum_where
+from footfall.operators.spreading import KEY_HASH, hash_first
 from footfall.operators.timelines import hourly
 
 
@@ -19,7 +20,7 @@ def session_summary(events: DataFrame) -> DataFrame:
     step, purchase = F.struct("event_timestamp", "action"), is_action("purchase")
     return (
         session_events(events)
-        .groupBy("session_id")
+        .groupBy(*hash_first("session_id"))
         .agg(
             F.min(step)["event_timestamp"].alias("started_at"),
             F.max(step)["event_timestamp"].alias("last_event_at"),
@@ -31,6 +32,7 @@ def session_summary(events: DataFrame) -> DataFrame:
             F.count_if(purchase).alias("purchases"),
             sum_where(purchase, "price").alias("purchase_revenue"),
         )
+        .drop(KEY_HASH)
     )
 
 
@@ -44,7 +46,8 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     second = F.col("second")
     hours = (
         session_events(events)
-        .groupBy(hourly().alias("hour"), "session_id")
+        .withColumn("hour", hourly())
+        .groupBy(*hash_first("session_id", "hour"))
         .agg(
             F.min("event_date").alias("start_date"),
             F.min(F.when(is_action("view"), second)).alias("first_view"),
@@ -54,7 +57,7 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     )
     candidates = F.array(F.array_min("carts"), _first_cart_after_view())
     hours = hours.withColumn("candidates", F.when(F.size("carts") > 0, candidates))
-    sessions = hours.groupBy("session_id").agg(
+    sessions = hours.groupBy(*hash_first("session_id")).agg(
         F.min("start_date").alias("start_date"),
         F.min("first_view").alias("first_view"),
         F.max("last_purchase").alias("last_purchase"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
 COPIES_PER_CHUNK = 250_000
 
 
@@ -16,11 +17,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     shuffle made for the join. A side that was just grouped by the key would skip that shuffle,
     so the join also matches on a hash of the key, by which neither side is partitioned yet.
     """
-    hashed = {"_key_hash": F.xxhash64(*on)}
+    hashed = {KEY_HASH: F.xxhash64(*on)}
     joined = rows.withColumns(hashed).join(table.withColumns(hashed), [*hashed, *on], how)
     return joined.drop(*hashed)
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """``keys`` behind their hash: the same groups, but quicker to form where Spark has to sort.
+
+    A sort compares the first eight bytes of its first key before anything else, and ids such as
+    ``sess_123...`` hardly differ there.
+    """
+    return [F.xxhash64(*keys).alias(KEY_HASH), *keys] if keys else []
+
+
 def repeat_rows(rows: DataFrame, times: Column, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Repeat each row ``times`` times, numbering its copies from 1 as ``copy_no``.
 

@@ -60,10 +60,11 @@ def look_back(
     ``slices`` numbers the slices and must never fall along ``order``. Keys must not be null.
     Rows that tie in ``order`` are taken in any order.
     """
-    sliced = rows.withColumn(_SLICE, slices)
+    # ``local`` has two readers. Spark computes and shuffles the rows just once for both if their
+    # plans agree up to the shuffle. Hence the explicit repartition, a slice number that needs no
+    # null check, and a look ahead at whole rows, which makes both need the same columns.
+    sliced = rows.withColumn(_SLICE, F.zeroifnull(slices)).repartition(_SLICE, *keys)
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    # Looking ahead at whole rows makes both readers of ``local`` need the same columns, so that
-    # Spark shuffles the rows once and reads that shuffle twice.
     local = sliced.select(
         "*",
         F.lead(F.struct(*rows.columns)).over(in_slice).isNull().alias("_ends_slice"),

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -46,7 +47,7 @@ def scratch_root(spark: SparkSession) -> Location:
     return Location(spark, root)
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new place in the scratch space, which is removed when the application ends."""
     root = scratch_root(spark)
     key = (spark.sparkContext.applicationId, root.path)
@@ -99,3 +100,14 @@ def stage(rows: DataFrame) -> DataFrame:
     when the application ends.
     """
     return stage_measured(rows)[0]
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage` for applications that never end: the table goes when the block ends."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        rows.write.parquet(folder.path)
+        yield folder.spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()

@@ -65,8 +65,7 @@ def replay_feed(feed: DataFrame, inbox: Location, instalments: int) -> Iterator[
         return
     number = F.floor((received - first) * instalments / (last - first + 1))
     waiting = OwnFolder(inbox, "_waiting")
-    numbered = feed.withColumn("instalment", number).hint("rebalance", "instalment")
-    numbered.write.partitionBy("instalment").parquet(waiting.path)
+    feed.withColumn("instalment", number).write.partitionBy("instalment").parquet(waiting.path)
     for index in range(instalments):
         instalment, delivered = waiting / f"instalment={index}", inbox / f"instalment-{index}"
         if instalment.exists():

@@ -11,7 +11,7 @@ from footfall.sources.csv_exports import PARSED_SCHEMA, PARSER_OPTIONS, RAW_LINE
 from footfall.sources.replay import export_name
 from footfall.streaming.feed import clean_feed, read_feed_stream
 from footfall.streaming.job import StreamJob, on_changes
-from footfall.streaming.stores import AppendLog
+from footfall.streaming.stores import AppendLog, append_routed
 
 _FILE_NAME = StructField("file_name", StringType())
 
@@ -47,12 +47,8 @@ class CsvIngest(StreamJob):
         )
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
-        lines.persist()
-        try:
-            self.rows.append(lines.filter(F.isnull(RAW_LINE)), batch_id)
-            self.quarantine.append(lines.filter(F.isnotnull(RAW_LINE)), batch_id)
-        finally:
-            lines.unpersist()
+        route = F.isnotnull(RAW_LINE).cast("int")
+        append_routed(lines, route, [self.rows, self.quarantine], batch_id)
 
 
 class CleanEvents(StreamJob):

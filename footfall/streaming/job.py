@@ -10,12 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from footfall.sinks.files import Location
 
 # Used where the session says nothing else. State lives in RocksDB, because it can outgrow the
-# heap, and no job needs a batch without data to release its results.
+# heap; counting its rows would cost a read for every write. No job needs a batch without data to
+# release its results.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

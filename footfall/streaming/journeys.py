@@ -16,6 +16,7 @@ from footfall.functions.times import MINUTE, event_second, seconds
 from footfall.functions.values import nonempty
 from footfall.operators import conversions, visits
 from footfall.sinks.files import Location
+from footfall.sinks.scratch import staged_briefly
 from footfall.streaming import feed
 from footfall.streaming.job import StreamJob, on_changes
 from footfall.streaming.stores import AppendLog, Snapshots
@@ -63,11 +64,8 @@ class _Ledger(StreamJob):
             self.settled.append(earlier.filter(is_settled), batch_id)
             earlier = earlier.filter(~is_settled)
         # A batch that was read twice would pass through the state store twice.
-        events.persist().count()
-        try:
-            self.working.write(self.update(earlier, events), batch_id)
-        finally:
-            events.unpersist()
+        with staged_briefly(events) as arrivals:
+            self.working.write(self.update(earlier, arrivals), batch_id)
 
 
 class Visits(_Ledger):

@@ -4,7 +4,9 @@ After a failure Spark hands the last batch to its sink again. Both stores here e
 whether a batch is written once, twice or halfway and then again.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from footfall.sinks.files import Location
@@ -24,16 +26,13 @@ class AppendLog:
         self.partition = partition
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        incoming, batch = OwnFolder(self.folder, "_incoming"), f"batch_id={batch_id}"
+        incoming = OwnFolder(self.folder, "_incoming")
         rows.select(*self.schema.names).write.parquet(incoming.path, partitionBy=self.partition)
         if self.partition:
-            parts = incoming.names(f"{self.partition}=")
-            moves = [(incoming / part, self.folder / part / batch) for part in parts]
+            for part in incoming.names(f"{self.partition}="):
+                _deliver(incoming / part, self.folder / part, batch_id)
         else:
-            moves = [(incoming, self.folder / batch)]
-        for source, target in moves:
-            if not target.exists():
-                source.move_to(target)
+            _deliver(incoming, self.folder, batch_id)
         incoming.remove()
 
     def read(self, up_to_batch: int | None = None) -> DataFrame:
@@ -49,6 +48,21 @@ class AppendLog:
         return reader.parquet(self.folder.create().path, recursiveFileLookup=True)
 
 
+def append_routed(rows: DataFrame, route: Column, logs: Sequence[AppendLog], batch_id: int) -> None:
+    """Append each row to the unpartitioned log at the index ``route``, in a single pass."""
+    incoming = OwnFolder(logs[0].folder, "_incoming")
+    rows.withColumn("route", route).write.partitionBy("route").parquet(incoming.path)
+    for index, log in enumerate(logs):
+        _deliver(incoming / f"route={index}", log.folder, batch_id)
+    incoming.remove()
+
+
+def _deliver(files: Location, table: Location, batch_id: int) -> None:
+    target = table / f"batch_id={batch_id}"
+    if files.exists() and not target.exists():
+        files.move_to(target)
+
+
 class Snapshots:
     """A Parquet table that every batch replaces with a version made from the one before.
 
