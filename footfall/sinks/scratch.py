@@ -76,7 +76,7 @@ def write_measured(
 
 
 def stage_measured(
-    rows: DataFrame, keep: Column | None = None, **measures: Column
+    rows: DataFrame, /, keep: Column | None = None, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`stage`, and also return aggregates of the rows without another pass.
 
