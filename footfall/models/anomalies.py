@@ -16,6 +16,18 @@ from footfall.operators.sessions import session_events
 from footfall.schema import ACTIONS, DEVICES
 from footfall.sinks.scratch import stage
 
+# The traits of an aspect rise and fall together, so only the most surprising one of them counts.
+# Otherwise a session that is merely long would be charged for that several times over.
+ASPECTS = {
+    "size": ("event_count", "products", "span_sec"),
+    "pace": ("events_per_minute",),
+    "dwell": ("avg_duration",),
+    "consistency": ("odd_share", "changing_fields"),
+}
+
+# Sound events added to every session, so that one odd event in a short session counts for little.
+SHRINKAGE = 5
+
 # Traits are suspicious when they are high; these are also suspicious when they are low.
 TWO_SIDED = ("avg_duration",)
 BINS_PER_DOUBLING = 8
@@ -24,34 +36,35 @@ BINS_PER_DOUBLING = 8
 def score_sessions(events: DataFrame) -> DataFrame:
     """Each session's traits, its ``anomaly_score`` and the trait that is its ``top_reason``.
 
-    A trait adds minus the logarithm of the share of sessions that are at least as extreme in it:
-    0 for the most ordinary value, about 7 for one in a thousand. Those shares are learned from
-    logarithmic histograms, which have some hundred bins however many sessions there are.
+    A trait's surprise is minus the logarithm of the share of sessions that are at least as
+    extreme in it: 0 for the most ordinary value, about 7 for one in a thousand. The score adds
+    up the greatest surprise in each of the :data:`ASPECTS`.
     """
     sessions = stage(session_traits(events))
-    traits = sessions.drop("session_id").columns
-    histograms: dict[str, dict[int, int]] = {trait: {} for trait in traits}
-    bins = sessions.select(F.posexplode(F.array(*map(_bin, traits))))
-    for position, bin_no, count in bins.groupBy("pos", "col").count().collect():
-        histograms[traits[position]][bin_no] = count
-    surprises = [
-        F.lit(_surprises(histograms[trait], trait in TWO_SIDED))[_bin(trait)] for trait in traits
-    ]
+    surprise = {
+        trait: F.lit(_surprises(histogram, trait in TWO_SIDED))[_bin(trait)]
+        for trait, histogram in _histograms(sessions.drop("session_id")).items()
+    }
     reasons = [
-        F.struct(surprise.alias("surprise"), F.lit(trait).alias("trait"))
-        for surprise, trait in zip(surprises, traits)
+        F.array_max(F.array(*(F.struct(surprise[t], F.lit(t)) for t in traits)))
+        for traits in ASPECTS.values()
     ]
-    return sessions.withColumns(
-        {"anomaly_score": sum(surprises), "top_reason": F.greatest(*reasons)["trait"]}
+    typed = F.array(*reasons).cast("array<struct<surprise:double,trait:string>>")
+    score = sum(F.col("reasons")[index]["surprise"] for index in range(len(ASPECTS)))
+    return (
+        sessions.withColumn("reasons", typed)
+        .withColumns({"anomaly_score": score, "top_reason": F.array_max("reasons")["trait"]})
+        .drop("reasons")
     )
 
 
 def session_traits(events: DataFrame) -> DataFrame:
     """What tells robots and broken clients from people: size, pace and inconsistencies.
 
-    ``odd_events`` have an undocumented action or device. ``changing_fields`` is how many of
-    user, device and region take more than one value in the session.
+    ``odd_share`` is the share of events with an undocumented action or device.
+    ``changing_fields`` is how many of user, device and region take more than one value.
     """
+    odd = ~is_action(*ACTIONS) | ~F.col("device").isin(*DEVICES)
     span = F.max("second") - F.min("second")
     changes = [
         (F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))).cast("int")
@@ -66,12 +79,21 @@ def session_traits(events: DataFrame) -> DataFrame:
             span.alias("span_sec"),
             (F.count("*") * MINUTE / (span + MINUTE)).alias("events_per_minute"),
             F.avg("duration_sec").alias("avg_duration"),
-            F.count_if(~is_action(*ACTIONS) | ~F.col("device").isin(*DEVICES)).alias("odd_events"),
+            (F.count_if(odd) / (F.count("*") + SHRINKAGE)).alias("odd_share"),
             sum(changes).alias("changing_fields"),
         )
     )
 
 
+def _histograms(traits: DataFrame) -> dict[str, dict[int, int]]:
+    """Sessions per trait and logarithmic bin: some hundred numbers, however many sessions."""
+    histograms: dict[str, dict[int, int]] = {trait: {} for trait in traits.columns}
+    bins = traits.select(F.posexplode(F.array(*map(_bin, traits.columns))))
+    for position, bin_no, count in bins.groupBy("pos", "col").count().collect():
+        histograms[traits.columns[position]][bin_no] = count
+    return histograms
+
+
 def _bin(trait: str) -> Column:
     return F.floor(F.log2(F.col(trait) + 1) * BINS_PER_DOUBLING).cast("int")
 

@@ -47,15 +47,15 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
             F.avg("duration_sec").alias("avg_duration"),
             sum_where(is_action("purchase"), "price").alias("spent"),
         ),
-        users=F.count("*"),
         **{name: F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in TRAITS},
     )
-    if not moments["users"]:
+    if not any(deviation for _, deviation in moments.values()):
         return users.withColumn("segment", F.lit(0))
     point = [(F.log1p(name) - moments[name][0]) / (moments[name][1] or 1) for name in TRAITS]
     points = users.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # The block solver fails when there are fewer different points than segments.
+    kmeans = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment")
+    return kmeans.fit(points).transform(points).drop("features")
 
 
 def _users_as_of(days: DataFrame, day: int) -> DataFrame:

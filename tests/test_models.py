@@ -185,6 +185,13 @@ def test_models_cope_with_a_single_user(spark):
     assert rows_of(recommendations.recommend_products(events)) == []
 
 
+@pytest.mark.parametrize("users, kinds", [(2, 2), (3, 2), (8, 1), (8, 4)])
+def test_equal_users_share_a_segment_when_there_are_few_kinds(spark, users, kinds):
+    rows = [event(user_id=f"u{n}", duration_sec=1 + n % kinds) for n in range(users)]
+    found = set(rows_of(audience.segment_users(cleaned(spark, rows)), "avg_duration", "segment"))
+    assert len(found) == len({segment for _, segment in found}) == kinds
+
+
 def test_every_session_gets_a_finite_anomaly_score(spark, history):
     scores = predictions.session_anomaly_scores(spark, history.folder)
     rows = rows_of(scores, "session_id", "event_count", "anomaly_score")

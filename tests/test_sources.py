@@ -74,7 +74,7 @@ def test_a_replay_delivers_the_whole_feed_in_order(spark, folder):
     assert folder.names() == [f"instalment-{n}" for n in range(4)]
 
 
-def test_generated_events_are_sound_unless_labelled(spark):
+def test_generated_events_are_sound_unless_labelled(spark, folder):
     generated = generator.generate_events(spark, 5000, UNTIL)
     assert generated.drop("fault").schema.simpleString() == RAW_SCHEMA.simpleString()
     rows = generated.collect()
@@ -86,7 +86,11 @@ def test_generated_events_are_sound_unless_labelled(spark):
         assert 1 <= row.duration_sec <= 600 and 10 <= row.price <= 1000
         assert "2026-02-28" <= row.timestamp <= str(UNTIL)
     fatal = faults["impossible_timestamp"] + faults["negative_duration"] + faults["negative_price"]
-    assert clean_events(generated).count() == len(rows) - fatal
+    assert clean_events(generated).count() == len(rows) - fatal - faults["empty_user"]
+    # In an export an empty user id is a missing one, which cleaning fills instead.
+    csv_exports.write_export(generated, (folder / "out").path)
+    exported = csv_exports.extract(spark, (folder / "out").path).rows
+    assert clean_events(exported).count() == len(rows) - fatal
 
 
 def test_generated_events_depend_on_the_seed_alone(spark):

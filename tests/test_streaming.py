@@ -46,14 +46,14 @@ def after(job, *deliveries):
     return job.result()
 
 
-def crash_after_writing(monkeypatch, batch_id):
+def crash_after_writing(monkeypatch, fatal_batch):
     """Make every store fail once in this batch: after its write, before Spark records the batch."""
     crashed = set()
 
     def failing(write):
-        def wrapper(store, rows, current_id):
-            write(store, rows, current_id)
-            if current_id == batch_id and store.folder.path not in crashed:
+        def wrapper(store, rows, batch_id):
+            write(store, rows, batch_id)
+            if batch_id == fatal_batch and store.folder.path not in crashed:
                 crashed.add(store.folder.path)
                 raise OSError("lost the cluster")
 
@@ -66,7 +66,7 @@ def crash_after_writing(monkeypatch, batch_id):
 
 @pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
 def test_results_survive_many_batches_and_crashes(spark, data_dirs, folder, monkeypatch, kind):
-    data, crashed = data_dirs["odd"], crash_after_writing(monkeypatch, batch_id=1)
+    data, crashed = data_dirs["odd"], crash_after_writing(monkeypatch, fatal_batch=1)
     history = [read_history(spark, data)] if kind is monitors.NewUsers else []
 
     def restart():
