@@ -21,18 +21,13 @@ TOUCH_ACTIONS = ("click", "search")
 def attribute_purchases(events: DataFrame, within: int = WEEK) -> DataFrame:
     """Each purchase with the user's last click or search 1 to ``within`` seconds before it."""
     purchase = is_action("purchase")
-    timeline = (
-        events.filter(known_user() & is_action("purchase", *TOUCH_ACTIONS))
-        .select(
-            "user_id",
-            event_second(),
-            "action",
-            "device",
-            F.when(purchase, F.col("session_id")).alias("session_id"),
-            F.when(purchase, F.col("price")).alias("price"),
-        )
-        # Simultaneous touches of one kind collapse; simultaneous purchases differ in session.
-        .distinct()
+    timeline = events.filter(known_user() & is_action("purchase", *TOUCH_ACTIONS)).select(
+        "user_id",
+        event_second(),
+        "action",
+        "device",
+        F.when(purchase, F.col("session_id")).alias("session_id"),
+        F.when(purchase, F.col("price")).alias("price"),
     )
     # Within a second, purchases come first and the touch that wins a tie comes last.
     order = ["second", purchase.desc(), F.desc("action"), F.desc("device")]

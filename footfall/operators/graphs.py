@@ -1,8 +1,8 @@
 """Iterative algorithms over tables of links.
 
 Each step is a join and an aggregation; no node's neighbours are ever gathered in one place, so a
-hub is no harder than any other node. Every iteration is staged, which keeps plans short and
-limits the cost of a lost executor to one iteration.
+hub is no harder than any other node. Results are staged along the way, which keeps plans short
+and limits the cost of a lost executor to a few iterations.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from footfall.operators.spreading import lookup
 from footfall.sinks.scratch import stage, stage_measured
 
+ITERATIONS_PER_STAGE = 5
+
+# The number of the extra node that stands for all nodes in PageRank.
+_EVERYONE = -1
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``: the least node that it is connected to.
@@ -47,6 +52,10 @@ def pagerank(
 
     ``links`` has distinct rows of ``source``, ``target`` and ``weight``. A node without outgoing
     links spreads its score evenly over all nodes, so the scores always add up to 1.
+
+    A score is what the node received along links plus a part that is equal for all. That part
+    is kept in an extra node, so that an iteration is one join and one sum, with no grand total
+    to wait for. Several iterations then fit into one plan, which shuffles the links only once.
     """
     # Numbers are cheaper to join and shuffle than names; staging pins them down.
     numbers, totals = stage_measured(
@@ -54,19 +63,21 @@ def pagerank(
     )
     if not totals["nodes"]:
         return numbers.select("node", F.lit(0.0).alias("score"))
-    shares = stage(_link_shares(numbers, links, damping).hint("rebalance", "target"))
-    received, base = numbers.select("number", F.lit(0.0)), 1 / totals["nodes"]
-    for _ in range(iterations):
-        received, passed_on = stage_measured(
-            lookup(shares, received.toDF("source", "received"), ["source"])
+    shares = _shares(numbers, links, damping, totals["nodes"])
+    held = nodes.sparkSession.range(_EVERYONE, _EVERYONE + 1, numPartitions=1)
+    held = held.withColumn("held", F.lit(1 / totals["nodes"]))
+    for left in reversed(range(iterations)):
+        held = (
+            lookup(shares, held.toDF("source", "held"), ["source"])
             .groupBy("target")
-            .agg(F.sum((F.col("received") + base) * F.col("share")).alias("received")),
-            score=F.sum("received"),
+            .agg(F.sum(F.col("held") * F.col("share")).alias("held"))
         )
-        # Whatever did not travel along a link is shared equally.
-        base = (1 - passed_on["score"]) / totals["nodes"]
-    scores = numbers.join(received.toDF("number", "received"), "number")
-    return scores.select("node", (F.col("received") + base).alias("score"))
+        if left % ITERATIONS_PER_STAGE == 0:
+            held = stage(held)
+    held = held.toDF("number", "held")
+    equal_part = held.filter(F.col("number") == _EVERYONE).select("held").scalar()
+    scores = numbers.join(held, "number", "left")
+    return scores.select("node", (F.zeroifnull("held") + equal_part).alias("score"))
 
 
 def communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 20) -> DataFrame:
@@ -99,17 +110,20 @@ def communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 20)
     return best.select("node", "community")
 
 
-def _link_shares(numbers: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """The links between node numbers, each with the ``share`` of its source's score it carries."""
+def _shares(numbers: DataFrame, links: DataFrame, damping: float, node_count: int) -> DataFrame:
+    """The ``share`` of what a numbered ``source`` holds that goes to a ``target`` in an iteration."""
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    sources = outgoing.join(numbers.toDF("source", "source_no"), "source")
+    sources = numbers.toDF("source", "source_no").join(outgoing, "source", "left")
     numbered = lookup(links, numbers.toDF("target", "target_no"), ["target"])
-    shares = lookup(numbered, sources, ["source"]).select(
+    along_links = lookup(numbered, sources, ["source"]).select(
         "source_no", "target_no", damping * F.col("weight") / F.col("outgoing")
     )
-    # A weightless loop keeps a node in the table when nothing links to it.
-    loops = numbers.select("number", "number", F.lit(0.0))
-    return shares.union(loops).toDF("source", "target", "share")
+    rest = F.when(F.isnull("outgoing"), 1).otherwise(1 - damping)
+    to_everyone = sources.select("source_no", F.lit(_EVERYONE), rest / node_count)
+    shares = stage(along_links.union(to_everyone).toDF("source", "target", "share"))
+    # Each node holds the equal part too, so that travels along all links at once.
+    from_everyone = shares.groupBy(F.lit(_EVERYONE).cast("long"), "target").agg(F.sum("share"))
+    return stage(shares.union(from_everyone))
 
 
 def _best_moves(

@@ -9,8 +9,8 @@ from footfall.functions.rules import is_action
 from footfall.functions.values import nonempty
 from footfall.operators.ranking import top_ranked
 from footfall.operators.sessions import session_events
-from footfall.operators.spreading import hash_first, lookup
-from footfall.operators.timelines import Running, hourly, last_of, look_back, sum_of
+from footfall.operators.spreading import lookup
+from footfall.operators.timelines import hourly, last_of, look_back, sum_of, with_previous
 from footfall.schema import ACTIONS
 from footfall.sinks.scratch import stage_measured
 
@@ -20,17 +20,18 @@ LONG_PATH = 10_000
 
 def action_transitions(events: DataFrame) -> DataFrame:
     """How often, how likely and how soon each action follows another within a session."""
-    steps = _steps(events.filter(F.isnotnull("action")))
-    moves = _moves(steps).filter(F.isnotnull("from_action"))
-    transitions = F.col("transitions")
-    leaving = F.sum(transitions).over(Window.partitionBy("from_action"))
-    return moves.select(
-        "from_action",
-        "to_action",
-        "transitions",
-        (transitions / leaving).alias("probability"),
-        (F.col("gaps") / transitions).alias("avg_gap_sec"),
+    steps = with_previous(session_events(events).dropna(subset="action"), "session_id", "action")
+    moves = (
+        steps.filter(F.isnotnull("previous"))
+        .groupBy(F.col("previous.action").alias("from_action"), F.col("action").alias("to_action"))
+        .agg(
+            F.count("*").alias("transitions"),
+            F.avg(F.col("second") - F.col("previous.second")).alias("avg_gap_sec"),
+        )
     )
+    leaving = F.sum("transitions").over(Window.partitionBy("from_action"))
+    probability = (F.col("transitions") / leaving).alias("probability")
+    return moves.select("from_action", "to_action", "transitions", probability, "avg_gap_sec")
 
 
 def removal_effects(events: DataFrame) -> DataFrame:
@@ -40,9 +41,8 @@ def removal_effects(events: DataFrame) -> DataFrame:
     Spark counts the moves; the chain has a state for each documented action, so what is left to
     solve is a system of at most seven equations.
     """
-    bought = sum_of(is_action("purchase").cast("long"))
-    steps = _steps(events.filter(is_action(*ACTIONS)), bought=bought).filter(F.col("bought") == 0)
-    moves = {(row.from_action, row.to_action): row.transitions for row in _moves(steps).collect()}
+    counted = _moves_until_purchase(events).collect()
+    moves = {(origin, action): count for origin, action, count in counted}
     actions = sorted({action for _, action in moves} - {"purchase"})
     chances = {
         "action": actions,
@@ -87,31 +87,18 @@ def top_paths(events: DataFrame, count: int = 100, long_path: int = LONG_PATH) -
     return top_ranked(shares, order, count)
 
 
-def _steps(events: DataFrame, **running: Running) -> DataFrame:
-    """A row per session, second and action, with its ``events`` and the ``previous`` step."""
+def _moves_until_purchase(events: DataFrame) -> DataFrame:
+    """How often each documented action follows an ``origin``, which is null at a session's start."""
     order = ["second", "action"]
-    steps = session_events(events).groupBy("session_id", *order).agg(F.count("*").alias("events"))
-    previous = last_of(F.struct(*order))
-    return look_back(steps, ["session_id"], hourly(), order, previous=previous, **running)
-
-
-def _moves(steps: DataFrame) -> DataFrame:
-    """``transitions`` and their summed ``gaps``; a null ``from_action`` is a session's start."""
-    entries = steps.groupBy(F.col("previous.action").alias("origin"), "action").agg(
-        F.count("*").alias("entries"),
-        F.sum(F.col("second") - F.col("previous.second")).alias("waited"),
-        F.sum(F.col("events") - 1).alias("repeats"),
-    )
-    # Equal actions in one second follow each other without a gap.
-    both_kinds = F.stack(F.lit(2), "origin", "entries", "waited", "action", "repeats", F.lit(None))
-    return (
-        entries.select(
-            F.col("action").alias("to_action"), both_kinds.alias("from_action", "moves", "waited")
-        )
-        .filter(F.col("moves") > 0)
-        .groupBy("from_action", "to_action")
-        .agg(F.sum("moves").alias("transitions"), F.zeroifnull(F.sum("waited")).alias("gaps"))
+    steps = look_back(
+        session_events(events.filter(is_action(*ACTIONS))).select("session_id", *order),
+        ["session_id"],
+        hourly(),
+        order,
+        origin=last_of(F.col("action")),
+        bought=sum_of(is_action("purchase").cast("long")),
     )
+    return steps.filter(F.col("bought") == 0).groupBy("origin", "action").count()
 
 
 def _purchase_chance(moves: dict[tuple[str | None, str], int], allowed: list[str]) -> float:
@@ -130,7 +117,7 @@ def _hourly_pieces(events: DataFrame) -> DataFrame:
     hours = (
         session_events(events.filter(nonempty("action")))
         .withColumn("hour", hourly())
-        .groupBy(*hash_first("session_id", "hour"))
+        .groupBy("hour", "session_id")
         .agg(F.sort_array(F.collect_set(F.struct("second", "action")))["action"].alias("actions"))
     )
     changes = F.filter(actions, lambda action, at: ~action.eqNullSafe(F.get(actions, at - 1)))

@@ -11,7 +11,7 @@ from footfall.operators import cooccurrence, graphs
 from footfall.operators.ranking import top_per_group, with_totals_before
 from footfall.operators.sessions import session_events
 from footfall.operators.spreading import lookup
-from footfall.operators.timelines import hourly, last_of, look_back
+from footfall.operators.timelines import with_previous
 from footfall.sinks.scratch import stage, stage_measured
 
 MIN_SHARED_SESSIONS = 3
@@ -90,13 +90,12 @@ def product_moves(events: DataFrame) -> DataFrame:
 
     A session's first product is reached from a null source.
     """
-    order = ["second", "product_id"]
-    steps = session_events(events.filter(nonempty("product_id"))).select("session_id", *order)
-    source = last_of(F.col("product_id"))
+    steps = session_events(events.filter(nonempty("product_id")))
     return (
-        look_back(steps.distinct(), ["session_id"], hourly(), order, source=source)
-        .filter(~F.col("source").eqNullSafe(F.col("product_id")))
-        .groupBy("source", F.col("product_id").alias("target"))
+        with_previous(steps, "session_id", "product_id")
+        .select(F.col("previous.product_id").alias("source"), F.col("product_id").alias("target"))
+        .filter(~F.col("source").eqNullSafe(F.col("target")))
+        .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
 

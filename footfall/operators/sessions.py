@@ -47,7 +47,7 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     hours = (
         session_events(events)
         .withColumn("hour", hourly())
-        .groupBy(*hash_first("session_id", "hour"))
+        .groupBy("hour", "session_id")
         .agg(
             F.min("event_date").alias("start_date"),
             F.min(F.when(is_action("view"), second)).alias("first_view"),

@@ -1,9 +1,9 @@
-"""Running values over ordered rows, without ever holding a whole key in one task.
+"""Windows over ordered rows, without ever holding a whole key in one task.
 
 A window partitioned by user or session sends all rows of a key to one task, and one default id
-can hold a third of the data. :func:`look_back` gives the same answers in two levels: it cuts
-every key's rows into slices, computes the running values within each slice, and then carries
-them from slice to slice over a table that has only one row per slice.
+can hold a third of the data. The functions here give the same answers in two levels: they cut
+every key's rows into slices of time and work within each slice, and then they connect the slices
+over a table that has only one or two rows for each.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR, period_of
+from footfall.functions.times import HOUR, from_epoch_second, period_of
+from footfall.operators.spreading import hash_first, lookup
+from footfall.sinks.scratch import stage
 
 _SLICE = "_slice"
 
@@ -87,5 +89,85 @@ def look_back(
     )
 
 
+def with_previous(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Each ``second`` and ``label`` of a key with the ``previous`` such pair; null for the first.
+
+    Rows are taken in order of second, then label. Most find their predecessor within their hour;
+    only the first and last row of each hour go on to a window over the whole key.
+    """
+    order = ["second", label]
+    step, opens_hour = F.struct(*order), F.isnull("previous")
+    in_hour = Window.partitionBy(_SLICE, key).orderBy(*order)
+    local = rows.withColumn(_SLICE, hourly()).select(
+        key,
+        *order,
+        F.lag(step).over(in_hour).alias("previous"),
+        F.lead("second").over(in_hour).isNull().alias("closes_hour"),
+    )
+    across_hours = Window.partitionBy(*hash_first(key)).orderBy(*order, opens_hour.desc())
+    openers = (
+        local.filter(opens_hour | F.col("closes_hour"))
+        .withColumn("carried", F.lag(step).over(across_hours))
+        .filter(opens_hour)
+        .select(key, *order, F.col("carried").alias("previous"))
+    )
+    return local.filter(~opens_hour).drop("closes_hour").unionByName(openers)
+
+
+def periods(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The longest runs of one ``value`` among a key's rows, in order of ``second``, then value.
+
+    A run has its ``period_no`` from 1, its ``event_count``, and is ``valid_from`` its first row
+    and ``valid_to`` the first row of the next run, if there is one. Values must not be null.
+    """
+    pieces = stage(_runs_within_hours(rows, key, value))
+    hours = pieces.groupBy(_SLICE, key).agg(
+        F.min_by(value, "piece_no").alias("first"),
+        F.max_by(value, "piece_no").alias("last"),
+        F.count("*").alias("pieces"),
+    )
+    # An hour's first piece continues the last period if the value is still the same.
+    in_order = Window.partitionBy(key).orderBy(_SLICE)
+    continues = F.col("first").eqNullSafe(F.lag("last").over(in_order))
+    begun = F.sum(F.col("pieces") - F.col("continues").cast("int")).over(in_order)
+    offsets = hours.withColumn("continues", continues).select(
+        _SLICE, key, (begun - F.col("pieces")).alias("offset")
+    )
+    # Every piece counts for its own period and offers its start as the end of the one before.
+    own = F.col("back") == 0
+    return (
+        lookup(pieces, offsets, [_SLICE, key])
+        .withColumn("back", F.explode(F.lit([0, 1])))
+        .withColumn("period_no", F.col("offset") + F.col("piece_no") - F.col("back"))
+        .filter(F.col("period_no") > 0)
+        .groupBy(key, "period_no")
+        .agg(
+            F.min(F.when(own, F.col(value))).alias(value),
+            from_epoch_second(F.min(F.when(own, F.col("second")))).alias("valid_from"),
+            from_epoch_second(F.min(F.when(~own, F.col("second")))).alias("valid_to"),
+            F.sum(F.when(own, F.col("events"))).alias("event_count"),
+        )
+    )
+
+
+def _runs_within_hours(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The first row of each run within a key's hour, with its ``piece_no`` and its ``events``."""
+    in_hour = Window.partitionBy(_SLICE, key).orderBy("second", value)
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = [_SLICE, key, "second", value]
+    numbered = rows.withColumn(_SLICE, hourly()).select(
+        *columns,
+        F.lag(value).over(in_hour).alias("before"),
+        F.row_number().over(in_hour).alias("place"),
+        F.count("*").over(whole_hour).alias("rows"),
+    )
+    next_place = F.coalesce(F.lead("place").over(in_hour), F.col("rows") + 1)
+    return numbered.filter(~F.col(value).eqNullSafe(F.col("before"))).select(
+        *columns,
+        F.row_number().over(in_hour).alias("piece_no"),
+        (next_place - F.col("place")).alias("events"),
+    )
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -16,15 +16,12 @@ from footfall.functions.values import finite, in_cents, nonempty, sum_where
 from footfall.operators.graphs import connected_components
 from footfall.operators.ranking import with_totals_before
 from footfall.operators.spreading import lookup
-from footfall.operators.timelines import hourly, last_of, look_back, sum_of
+from footfall.operators.timelines import hourly, periods
 from footfall.schema import RAW_COLUMNS, UNKNOWN_REGION
 from footfall.sinks.scratch import stage, stage_measured
 
 SCORE_STEPS = 5
 
-# An epoch second after the year 9999, and so after every event.
-_END_OF_TIME = 10**12
-
 
 def burst_users(events: DataFrame, span: int = MINUTE, threshold: int = 20) -> DataFrame:
     """Users with at least ``threshold`` events within some ``span`` seconds.
@@ -146,48 +143,9 @@ def rfm_scores(events: DataFrame) -> DataFrame:
 
 
 def region_history(events: DataFrame) -> DataFrame:
-    """Each user's periods in one region, with ``valid_from`` and ``valid_to``.
-
-    The row at which the region changes closes the period before it. A closing row at the end of
-    time does the same for each user's last period.
-    """
+    """Each user's periods in one region, with ``valid_from`` and ``valid_to``."""
     located = known_user() & nonempty("region") & (F.col("region") != UNKNOWN_REGION)
-    order = ["second", "region"]
-    steps = (
-        events.filter(located)
-        .groupBy("user_id", event_second(), "region")
-        .agg(F.count("*").alias("events"))
-    )
-    steps = stage(steps)
-    closing = steps.select("user_id").distinct().withColumn("second", F.lit(_END_OF_TIME))
-    changes = (
-        look_back(
-            steps.unionByName(closing, allowMissingColumns=True),
-            ["user_id"],
-            hourly(),
-            order,
-            left=last_of(F.col("region")),
-            events_before=sum_of(F.col("events")),
-        )
-        .filter(~F.col("region").eqNullSafe(F.col("left")))
-        .select("user_id", *order, "events_before")
-    )
-    periods = look_back(
-        stage(changes),
-        ["user_id"],
-        hourly(),
-        order,
-        opening=last_of(F.struct(*order, "events_before")),
-        period_no=sum_of(F.lit(1)),
-    )
-    return periods.filter(F.col("period_no") > 0).select(
-        "user_id",
-        "period_no",
-        "opening.region",
-        from_epoch_second(F.col("opening.second")).alias("valid_from"),
-        from_epoch_second(F.nullif("second", F.lit(_END_OF_TIME))).alias("valid_to"),
-        (F.col("events_before") - F.col("opening.events_before")).alias("event_count"),
-    )
+    return periods(events.filter(located).select("*", event_second()), "user_id", "region")
 
 
 def linked_groups(events: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The building blocks that split heavy keys, against the plain windows that they replace."""
 
 import random
+from datetime import datetime, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import Window
@@ -8,8 +10,8 @@ from pyspark.sql import functions as F
 
 from footfall.operators.ranking import with_totals_before
 from footfall.operators.spreading import repeat_rows
-from footfall.operators.timelines import last_of, look_back, sum_of
-from tests.support import rows_of, settings
+from footfall.operators.timelines import last_of, look_back, periods, sum_of, with_previous
+from tests.support import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +24,41 @@ def readings(spark):
     return spark.createDataFrame(rows, "key string, second long, value long")
 
 
+@pytest.fixture(scope="module")
+def timelines():
+    """Sorted steps by key, with ties, equal steps, skipped hours and hours of a single step."""
+    dice = random.Random(2)
+    moments = [hour * 3600 + second for hour in (-1, 0, 1, 5, 6) for second in (0, 1, 3599)]
+    return {
+        f"k{size}": sorted((dice.choice(moments), dice.choice("xxxy")) for _ in range(size))
+        for size in (1, 2, 3, 5, 8, 13, 100)
+    }
+
+
+def steps_of(spark, timelines):
+    rows = [(key, *step) for key, steps in timelines.items() for step in steps]
+    return spark.createDataFrame(rows[::-1], "key string, second long, label string")
+
+
+def test_every_step_finds_the_one_before_it(spark, timelines):
+    expected = [
+        (key, *step, previous)
+        for key, steps in timelines.items()
+        for step, previous in zip(steps, [None, *steps])
+    ]
+    assert_same_rows(with_previous(steps_of(spark, timelines), "key", "label").collect(), expected)
+
+
+def test_periods_run_across_hours(spark, timelines):
+    expected = []
+    for key, steps in timelines.items():
+        runs = [list(run) for _, run in groupby(steps, lambda step: step[1])]
+        starts = [datetime(1970, 1, 1) + timedelta(seconds=run[0][0]) for run in runs] + [None]
+        for number, run in enumerate(runs, 1):
+            expected.append((key, number, run[0][1], starts[number - 1], starts[number], len(run)))
+    assert_same_rows(periods(steps_of(spark, timelines), "key", "label").collect(), expected)
+
+
 @pytest.mark.parametrize("slice_length", [1, 7, 1000])
 def test_looking_back_by_slices_equals_one_window_per_key(readings, slice_length):
     value, slices = F.col("value"), F.floor(F.col("second") / slice_length)
