@@ -4,8 +4,6 @@ A range join would pair every purchase of a busy user with each of that user's e
 Here both kinds of event go on one timeline, and each row looks up its nearest match on it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,20 +43,6 @@ def attribute_purchases(events: DataFrame, within: int = WEEK) -> DataFrame:
     )
 
 
-def settle_carts(timeline: DataFrame, keys: Sequence[str], within: int) -> DataFrame:
-    """The carts of a ``timeline`` of carts and purchases, each with its ``purchased_at``.
-
-    That is the time of the first purchase with the same ``keys`` 1 to ``within`` seconds after
-    the cart's ``second``, or null.
-    """
-    purchase = is_action("purchase")
-    backwards = [F.desc("second"), purchase.asc()]
-    bought = last_of(F.when(purchase, F.col("second")))
-    carts = look_back(timeline, keys, -hourly(), backwards, bought=bought).filter(~purchase)
-    in_time = F.when(F.col("bought") - F.col("second") <= within, F.col("bought"))
-    return carts.withColumn("purchased_at", from_epoch_second(in_time)).drop("bought")
-
-
 def abandoned_carts(events: DataFrame, within: int = DAY) -> DataFrame:
     """Carts whose user did not buy the product in the next ``within`` seconds.
 
@@ -69,10 +53,14 @@ def abandoned_carts(events: DataFrame, within: int = DAY) -> DataFrame:
         keep=known_user() & nonempty("product_id") & is_action("add_to_cart", "purchase"),
         end=F.max("second"),
     )
-    decided = F.col("second") + within <= F.lit(seen["end"])
+    # Walking backwards in time, the last purchase seen is the first one after the cart.
+    purchase, deadline = is_action("purchase"), F.col("second") + within
+    backwards = [F.desc("second"), purchase.asc()]
+    bought = last_of(F.when(purchase, F.col("second")))
     return (
-        settle_carts(timeline, ["user_id", "product_id"], within)
-        .filter(decided & F.isnull("purchased_at"))
+        look_back(timeline, ["user_id", "product_id"], -hourly(), backwards, bought=bought)
+        .filter(~purchase & (deadline <= F.lit(seen["end"])))
+        .filter(F.isnull("bought") | (F.col("bought") > deadline))
         .withColumn("carted_at", from_epoch_second(F.col("second")))
         .select("user_id", "session_id", "carted_at", "product_id", "price")
     )

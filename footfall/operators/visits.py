@@ -11,10 +11,10 @@ LONGEST_PAUSE = 30 * MINUTE
 
 def inactivity_visits(events: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
     """One row per visit of an identified user, numbered from 1 in time order."""
-    return merge_spans(activity_spans(events, pause), pause)
+    return _merge_spans(_activity_spans(events, pause), pause)
 
 
-def activity_spans(events: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
+def _activity_spans(events: DataFrame, pause: int) -> DataFrame:
     """Sum up each user's events in fixed periods of ``pause`` seconds.
 
     No visit can end inside such a period. However busy users are, this leaves each of them at
@@ -34,10 +34,10 @@ def activity_spans(events: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
     )
 
 
-def merge_spans(spans: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
-    """Merge a user's spans that overlap or lie at most ``pause`` seconds apart into visits."""
+def _merge_spans(spans: DataFrame, pause: int) -> DataFrame:
+    """Merge a user's spans that lie at most ``pause`` seconds apart into visits."""
     in_order = Window.partitionBy("user_id").orderBy("started_at")
-    reached = F.max("last_event_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.lag("last_event_at").over(in_order)
     return (
         spans.withColumn("after_pause", F.col("started_at") > reached + seconds(pause))
         .withColumn("visit_no", 1 + F.count_if("after_pause").over(in_order))

@@ -45,6 +45,8 @@ FEED_SCHEMA = StructType(
     ]
 )
 
+CLEANED_FEED_SCHEMA = StructType([FEED_SCHEMA["arrival_id"], *CLEANED_SCHEMA])
+
 LINES_SCHEMA = StructType(
     [
         StructField("line_id", LongType()),

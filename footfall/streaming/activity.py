@@ -1,8 +1,7 @@
 """The standard aggregates, kept current from the live feed.
 
-Each job is two queries: one cleans the feed into a log of events, and one follows that log with
-running totals in the state store. A batch thus costs as much as its own rows, not as much as
-the days or users that it touches.
+Running totals live in the state store. A batch thus costs as much as its own rows, not as much
+as the days or users that it touches.
 """
 
 from abc import abstractmethod
@@ -14,25 +13,23 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.times import DAY, HOUR
 from footfall.operators import activity
-from footfall.schema import CLEANED_SCHEMA, FEED_SCHEMA
+from footfall.schema import FEED_SCHEMA
 from footfall.sinks.files import Location
 from footfall.streaming import feed
-from footfall.streaming.job import StreamJob, on_changes
+from footfall.streaming.follower import Follower
+from footfall.streaming.job import on_changes
 from footfall.streaming.stores import AppendLog, Snapshots
 
-_LOGGED = ("user_id", "region", "event_date", "event_hour", "duration_sec", "price")
 
+class _LiveTable(Follower):
+    """Folds the changes of a streaming aggregation into a small stored table."""
 
-class _Follower(StreamJob):
-    """Cleans the feed into a log, and folds the changes of an aggregate of it into a table."""
-
+    logged = ("user_id", "region", "event_date", "event_hour", "duration_sec", "price")
     table_name: str
     table_columns: str
-    timely_only = False
 
     def __init__(self, inbox: Location, folder: Location):
         super().__init__(inbox, folder)
-        self.log = AppendLog(folder / "events", StructType([CLEANED_SCHEMA[c] for c in _LOGGED]))
         self.table = Snapshots(folder / self.table_name, StructType.fromDDL(self.table_columns))
 
     @abstractmethod
@@ -43,12 +40,8 @@ class _Follower(StreamJob):
     def upsert(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The table after a batch, from the table before it and the rows that it changed."""
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        events = feed.clean_feed(feed.read_feed_stream(self.inbox), self.timely_only)
-        return {
-            "clean": on_changes(events.select(*_LOGGED), self.log.append),
-            "aggregate": on_changes(self.aggregate(self.log.follow()), self._store),
-        }
+    def follow(self, events: DataFrame) -> DataStreamWriter:
+        return on_changes(self.aggregate(events), self._store)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -57,7 +50,7 @@ class _Follower(StreamJob):
         self.table.write(self.upsert(self.table.as_of(batch_id - 1), changes), batch_id)
 
 
-class _WithExactUsers(_Follower):
+class _WithExactUsers(_LiveTable):
     """Totals and an exact number of users per group, though streams cannot count distinctly.
 
     The state holds a row for each group as a whole, with a null ``member``, and one for each of
@@ -145,7 +138,7 @@ class HourlyActivity(_WithExactUsers):
         return {"set_aside": on_changes(untimely, self.set_aside.append), **super().writers()}
 
 
-class TopUsers(_Follower):
+class TopUsers(_LiveTable):
     """A live list of the most active pairs of user and region, by totals over the whole stream."""
 
     table_name = "top_users"

@@ -16,6 +16,9 @@ MAX_LAG = DAY
 # One accepted event may be a day early and the next a day late, but no further apart than that.
 MAX_DISORDER = 2 * MAX_LAG
 
+# The event's time in the type that watermarks accept.
+INSTANT = "instant"
+
 
 def read_feed_stream(inbox: Location) -> DataFrame:
     """The deliveries in the files that arrive in ``inbox`` or in folders below it."""
@@ -29,6 +32,12 @@ def is_untimely() -> Column:
     return F.coalesce(lag > seconds(MAX_LAG), F.lit(False))
 
 
+def with_watermark(timely: DataFrame) -> DataFrame:
+    """Add :data:`INSTANT`, with a watermark that no timely event ever falls behind."""
+    timed = timely.withColumn(INSTANT, as_instant(F.col("event_timestamp")))
+    return timed.withWatermark(INSTANT, f"{MAX_DISORDER + 1} seconds")
+
+
 def with_batch_time(rows: DataFrame) -> DataFrame:
     """Stamp rows with the time of their micro-batch, which a retry of the batch keeps."""
     return rows.withColumn("_batch_time", F.current_timestamp())
@@ -66,11 +75,7 @@ def clean_feed(feed: DataFrame, timely_only: bool = False) -> DataFrame:
     """
     rows, key = cleaning.parse_times(feed), list(cleaning.TIMED_KEY)
     if timely_only:
-        rows = (
-            rows.filter(~is_untimely())
-            .withColumn("instant", as_instant(F.col("event_timestamp")))
-            .withWatermark("instant", f"{MAX_DISORDER + 1} seconds")
-        )
-        key.append("instant")
+        rows = with_watermark(rows.filter(~is_untimely()))
+        key.append(INSTANT)
     firsts = first_per_key(rows, key, [*ARRIVAL_ORDER, *PAYLOAD_COLUMNS])
     return cleaning.finish(firsts, leading=["arrival_id"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
-from footfall.schema import CLEANED_SCHEMA, FEED_SCHEMA, RAW_SCHEMA
+from footfall.schema import CLEANED_FEED_SCHEMA, RAW_SCHEMA
 from footfall.sinks.files import Location
 from footfall.sources.csv_exports import PARSED_SCHEMA, PARSER_OPTIONS, RAW_LINE
 from footfall.sources.replay import export_name
@@ -56,8 +56,7 @@ class CleanEvents(StreamJob):
 
     def __init__(self, inbox: Location, folder: Location):
         super().__init__(inbox, folder)
-        schema = StructType([FEED_SCHEMA["arrival_id"], *CLEANED_SCHEMA])
-        self.events = AppendLog(folder / "clickstream_cleaned", schema, partition="event_date")
+        self.events = AppendLog(folder / "clickstream_cleaned", CLEANED_FEED_SCHEMA, "event_date")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"clean": on_changes(clean_feed(read_feed_stream(self.inbox)), self.events.append)}

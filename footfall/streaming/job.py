@@ -11,7 +11,7 @@ from footfall.sinks.files import Location
 
 # Used where the session says nothing else. State lives in RocksDB, because it can outgrow the
 # heap; counting its rows would cost a read for every write. No job needs a batch without data to
-# release its results.
+# release its results. Session windows are merged before the shuffle, which shrinks busy users.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +19,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -52,10 +53,18 @@ class StreamJob(ABC):
         writers = self.writers().items()
         return [self._start(name, each.trigger(processingTime=interval)) for name, each in writers]
 
+    def checkpoint(self, name: str) -> Location:
+        """The folder with the progress and state of one of the job's queries."""
+        return self.folder / "_checkpoints" / name
+
+    def last_batch(self, name: str) -> int:
+        """The id of the last batch that a query has finished, or -1 before the first."""
+        commits = (self.checkpoint(name) / "commits").names()
+        return max((int(commit) for commit in commits if commit.isdigit()), default=-1)
+
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        checkpoint = self.folder / "_checkpoints" / name
         with _defaults(self.spark, STREAM_DEFAULTS):
-            return writer.option("checkpointLocation", checkpoint.path).start()
+            return writer.option("checkpointLocation", self.checkpoint(name).path).start()
 
 
 def on_changes(rows: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:

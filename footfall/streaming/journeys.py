@@ -1,112 +1,117 @@
 """Streaming jobs whose rows a late event can still change: visits and the outcomes of carts.
 
-Spark's session windows and outer stream joins emit a row only after the watermark has passed
-it, here two days on. These jobs publish provisional rows at once and settle them later.
+Only timely deliveries count, so the state holds two days of traffic however long the jobs run.
 """
 
-from abc import abstractmethod
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from footfall.functions.rules import is_action
-from footfall.functions.times import MINUTE, event_second, seconds
+from footfall.functions.rules import is_action, known_user
+from footfall.functions.times import MINUTE, seconds
 from footfall.functions.values import nonempty
-from footfall.operators import conversions, visits
+from footfall.operators.spreading import lookup
+from footfall.operators.visits import LONGEST_PAUSE
 from footfall.sinks.files import Location
-from footfall.sinks.scratch import staged_briefly
 from footfall.streaming import feed
-from footfall.streaming.job import StreamJob, on_changes
-from footfall.streaming.stores import AppendLog, Snapshots
+from footfall.streaming.follower import FOLLOWING, Follower
+from footfall.streaming.job import on_changes
+from footfall.streaming.stores import AppendLog
+
+CART_PATIENCE = 30 * MINUTE
 
 
-class _Ledger(StreamJob):
-    """Keeps the rows that may still change in a working table and the rest in a growing log.
+class Visits(Follower):
+    """Each user's visits; a late event that falls between two of them joins them.
 
-    Only timely deliveries count, so no event can come more than :data:`feed.MAX_DISORDER` before
-    the latest one. A row that ends over ``reach`` seconds earlier still is settled. The state
-    and the cost of a batch thus follow two days of traffic, however long the job runs.
+    Visits are session windows. Each is appended to the table ``closed_visits`` once no timely
+    event can reach it any more; until then it is read from the state store.
     """
 
-    columns: str
-    time_column: str
-    reach: int
+    logged = ("user_id", "event_timestamp", "duration_sec")
+    timely_only = True
 
     def __init__(self, inbox: Location, folder: Location):
         super().__init__(inbox, folder)
-        schema = StructType.fromDDL(self.columns)
-        self.working = Snapshots(folder / "working", schema)
-        self.settled = AppendLog(folder / "settled", schema)
-
-    @abstractmethod
-    def select(self, events: DataFrame) -> DataFrame:
-        """The rows and columns of the cleaned feed that matter to the job."""
-
-    @abstractmethod
-    def update(self, unsettled: DataFrame, events: DataFrame) -> DataFrame:
-        """The working rows after a batch of events."""
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        events = feed.clean_feed(feed.read_feed_stream(self.inbox), timely_only=True)
-        return {"update": on_changes(self.select(events), self._store)}
+        columns = (
+            "user_id string, started_at timestamp_ntz, last_event_at timestamp_ntz, "
+            "event_count long, total_time long"
+        )
+        self.closed = AppendLog(folder / "closed_visits", StructType.fromDDL(columns))
+
+    def wanted(self) -> Column:
+        return known_user()
+
+    def follow(self, events: DataFrame) -> DataStreamWriter:
+        # Times are whole seconds, so the extra half keeps a pause of exactly the limit inside.
+        visit = F.session_window(feed.INSTANT, f"{LONGEST_PAUSE + 0.5} seconds")
+        visits = (
+            feed.with_watermark(events)
+            .groupBy("user_id", visit)
+            .agg(
+                F.min("event_timestamp").alias("started_at"),
+                F.max("event_timestamp").alias("last_event_at"),
+                F.count("*").alias("event_count"),
+                F.sum("duration_sec").alias("total_time"),
+            )
+        )
+        return visits.writeStream.outputMode("append").foreachBatch(self.closed.append)
 
     def result(self) -> DataFrame:
-        batch_id = self.working.latest_batch()
-        return self.working.as_of(batch_id).union(self.settled.read(up_to_batch=batch_id))
-
-    def _store(self, events: DataFrame, batch_id: int) -> None:
-        earlier = self.working.as_of(batch_id - 1)
-        if batch_id > 0:
-            latest = earlier.agg(F.max(self.time_column)).scalar()
-            is_settled = F.col(self.time_column) + seconds(feed.MAX_DISORDER + self.reach) < latest
-            self.settled.append(earlier.filter(is_settled), batch_id)
-            earlier = earlier.filter(~is_settled)
-        # A batch that was read twice would pass through the state store twice.
-        with staged_briefly(events) as arrivals:
-            self.working.write(self.update(earlier, arrivals), batch_id)
-
+        batch_id = self.last_batch(FOLLOWING)
+        closed = self.closed.read(up_to_batch=batch_id)
+        if batch_id < 0:
+            return closed
+        reader = self.spark.read.format("statestore").option("batchId", batch_id)
+        state = reader.load(self.checkpoint(FOLLOWING).path).select("value.*")
+        return closed.union(state.select("user_id", "min", "max", "count", "sum"))
 
-class Visits(_Ledger):
-    """Each user's visits; a late event that falls between two of them joins them."""
 
-    columns = (
-        "user_id string, started_at timestamp_ntz, last_event_at timestamp_ntz, "
-        "event_count long, total_time long"
-    )
-    time_column = "last_event_at"
-    reach = visits.LONGEST_PAUSE
-
-    def select(self, events: DataFrame) -> DataFrame:
-        return events.select("user_id", "event_timestamp", "duration_sec")
-
-    def update(self, unsettled: DataFrame, events: DataFrame) -> DataFrame:
-        return visits.merge_spans(unsettled.unionByName(visits.activity_spans(events)))
+class CartOutcomes(Follower):
+    """Each cart with the first purchase of its session and product in the next 30 minutes.
 
+    A join of the two streams would pair every cart of a busy session with each of its purchases.
+    Instead, sliding windows of an hour hold the distinct seconds of both, 3600 of each at most.
+    Every cart lies in one window together with all purchases that could settle it.
+    """
 
-class CartOutcomes(_Ledger):
-    """Each cart with the first purchase of its session and product in the next 30 minutes."""
+    logged = ("arrival_id", "session_id", "product_id", "action", "event_timestamp")
+    timely_only = True
 
-    columns = (
-        "arrival_id long, session_id string, product_id string, action string, "
-        "event_timestamp timestamp_ntz, purchased_at timestamp_ntz"
-    )
-    time_column = "event_timestamp"
-    reach = 30 * MINUTE
+    def __init__(self, inbox: Location, folder: Location):
+        super().__init__(inbox, folder)
+        columns = (
+            "session_id string, product_id string, carted_at timestamp_ntz, "
+            "purchased_at timestamp_ntz"
+        )
+        self.matches = AppendLog(folder / "matches", StructType.fromDDL(columns))
 
-    def select(self, events: DataFrame) -> DataFrame:
+    def wanted(self) -> Column:
         shopping = is_action("add_to_cart", "purchase")
-        return events.filter(shopping & nonempty("session_id") & nonempty("product_id")).select(
-            "arrival_id", "session_id", "product_id", "action", "event_timestamp"
+        return shopping & nonempty("session_id") & nonempty("product_id")
+
+    def follow(self, events: DataFrame) -> DataStreamWriter:
+        hour = F.window(feed.INSTANT, f"{2 * CART_PATIENCE} seconds", f"{CART_PATIENCE} seconds")
+        later = F.filter("purchases", lambda purchase: purchase > F.col("carted_at"))
+        matches = (
+            feed.with_watermark(events)
+            .groupBy("session_id", "product_id", hour)
+            .agg(_times_of("add_to_cart").alias("carts"), _times_of("purchase").alias("purchases"))
+            .withColumn("carted_at", F.explode("carts"))
+            .withColumn("purchased_at", F.array_min(later))
+            .filter(F.col("purchased_at") <= F.col("carted_at") + seconds(CART_PATIENCE))
         )
-
-    def update(self, unsettled: DataFrame, events: DataFrame) -> DataFrame:
-        timeline = unsettled.drop("purchased_at").unionByName(events).select("*", event_second())
-        carts = conversions.settle_carts(timeline, ["session_id", "product_id"], self.reach)
-        # Purchases stay in the working table for carts that are still on their way.
-        return carts.unionByName(timeline.filter(is_action("purchase")), allowMissingColumns=True)
+        return on_changes(matches, self.matches.append)
 
     def result(self) -> DataFrame:
-        carts = super().result().filter(is_action("add_to_cart")).drop("action")
-        return carts.withColumnRenamed("event_timestamp", "carted_at")
+        key = ["session_id", "product_id", "carted_at"]
+        carts = self.log.read().filter(is_action("add_to_cart"))
+        carts = carts.withColumnRenamed("event_timestamp", "carted_at")
+        # A late purchase can only bring a match forward, so the earliest one logged is in force.
+        settled = self.matches.read().groupBy(*key).agg(F.min("purchased_at").alias("purchased_at"))
+        return lookup(carts, settled, key, "left").select("arrival_id", *key, "purchased_at")
+
+
+def _times_of(action: str) -> Column:
+    return F.collect_set(F.when(is_action(action), F.col("event_timestamp")))

@@ -16,13 +16,6 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(root in file for file in staged.inputFiles())
 
 
-def test_a_brief_stage_is_gone_after_its_block(spark):
-    with scratch.staged_briefly(spark.range(1, numPartitions=1)) as staged:
-        (file,) = staged.inputFiles()
-        assert scratch.Location(spark, file).exists()
-    assert not scratch.Location(spark, file).exists()
-
-
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -105,7 +105,7 @@ def test_the_watermark_never_drops_a_timely_event(folder):
     assert rows_of(job.set_aside.read(), "arrival_id") == [(3,)]
 
 
-def test_a_late_event_joins_two_visits_and_old_visits_are_settled(folder):
+def test_a_late_event_joins_two_visits_and_old_visits_are_closed(folder):
     job = journeys.Visits(folder / "inbox", folder / "job")
     assert after(job, delivery(1, 0, 0), delivery(2, 3600, 3600)).count() == 2
     after(job, delivery(3, DAY + 1800, 2 * DAY + 1800, user_id="early"))
@@ -113,7 +113,7 @@ def test_a_late_event_joins_two_visits_and_old_visits_are_settled(folder):
     assert joined in rows_of(after(job, delivery(4, DAY + 1800, 1800)))
     after(job, delivery(5, 9 * DAY, 9 * DAY))
     assert joined in rows_of(after(job, delivery(6, 9 * DAY, 9 * DAY + 1)))
-    assert (job.working.read().count(), job.settled.read().count()) == (1, 2)
+    assert (job.result().count(), job.closed.read().count()) == (3, 2)
 
 
 def test_a_cart_meets_its_purchase_whichever_arrives_first(folder):
@@ -123,6 +123,8 @@ def test_a_cart_meets_its_purchase_whichever_arrives_first(folder):
     assert rows_of(outcomes, "arrival_id", "purchased_at") == [(1, None)]
     outcomes = after(job, delivery(3, 6000, 1800, **cart), delivery(4, 6000, 1800, **buy))
     assert rows_of(outcomes, "arrival_id", "purchased_at") == [(1, at(1800)), (3, at(1801))]
+    outcomes = after(job, delivery(5, 7000, 1, **buy), delivery(6, 7000, 0, **buy))
+    assert rows_of(outcomes, "arrival_id", "purchased_at") == [(1, at(1)), (3, at(1801))]
 
 
 def test_each_export_is_loaded_once_whatever_its_age(folder, tmp_path):
