@@ -10,48 +10,48 @@ from footfall.sinks.files import Location
 from footfall.sinks.scratch import OwnFolder
 from footfall.sources.csv_exports import HEADER
 
-LINES_PER_PART = 1_000_000
+# Makes the CSV writer put out a single column as it is. A line holds no line break, so with that
+# in the place of every special character, nothing is ever quoted or escaped.
+_VERBATIM = {
+    **dict.fromkeys(("sep", "quote", "escape", "comment"), "\n"),
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
-def restore_exports(
-    lines: DataFrame, folder: Location, lines_per_part: int = LINES_PER_PART
-) -> None:
-    """Write the line archive into the new ``folder`` as ``export=<name>/part=<n>/`` files.
+def restore_exports(lines: DataFrame, folder: Location) -> None:
+    """Write the line archive into the new ``folder`` as CSV files below ``export=<name>/``.
 
-    A long export is cut into parts, each under the standard header, so that no single task has
-    to write all of it.
+    Every task writes the lines that it holds under the standard header. An export may thus come
+    back in several files, but nothing is shuffled and no task has to write a long one alone.
     """
-    body = lines.filter(F.col("line_no") != 1).select(
-        F.col("file_name").alias("export"),
-        F.floor(F.col("line_no") / lines_per_part).alias("part"),
-        "line_no",
-        "line",
-    )
-    headers = body.select("export", "part").distinct().withColumn("line", F.lit(HEADER))
-    (
-        body.unionByName(headers, allowMissingColumns=True)
-        .repartition("export", "part")
-        .sortWithinPartitions("export", "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("export", "part")
-        .option("maxRecordsPerFile", 0)
-        .text(folder.path)
-    )
+    body = lines.filter(F.col("line_no") != 1).select("file_name", "line").toDF("export", HEADER)
+    body.write.partitionBy("export").options(**_VERBATIM).csv(folder.path, header=True)
 
 
-def export_name(file_uri: Column) -> Column:
-    """The export that a file belongs to: the one it is a restored part of, or the file itself."""
+def with_export_name(lines: DataFrame) -> DataFrame:
+    """Add ``file_name`` to rows read from files: their export if restored, else their own file."""
 
     def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return F.when(text.contains("%"), decoded).otherwise(text)
 
-    folder, name = (F.split_part(file_uri, F.lit("/"), F.lit(place)) for place in (-3, -1))
+    uri, folder, name = F.col("_metadata.file_path"), F.col("_folder"), F.col("file_name")
+    located = lines.withColumns(
+        {
+            "_folder": F.substring_index(F.substring_index(uri, "/", -2), "/", 1),
+            "file_name": F.substring_index(uri, "/", -1),
+        }
+    )
+    # A partition's value is escaped once for its folder's name and once more for the URI.
     restored = unescape(unescape(F.substr(folder, F.lit(len("export=") + 1))))
-    return (
+    export = (
         F.when(folder == "export=__HIVE_DEFAULT_PARTITION__", "")
         .when(folder.startswith("export="), restored)
         .otherwise(unescape(name))
     )
+    return located.withColumn("file_name", export).drop("_folder")
 
 
 def replay_feed(feed: DataFrame, inbox: Location, instalments: int) -> Iterator[Location]:
@@ -64,6 +64,9 @@ def replay_feed(feed: DataFrame, inbox: Location, instalments: int) -> Iterator[
     if first is None:
         return
     number = F.floor((received - first) * instalments / (last - first + 1))
+    if feed.rdd.getNumPartitions() < inbox.spark.sparkContext.defaultParallelism:
+        # Too few files would leave most cores idle in every batch that reads them.
+        feed = feed.repartition("arrival_id")
     waiting = OwnFolder(inbox, "_waiting")
     feed.withColumn("instalment", number).write.partitionBy("instalment").parquet(waiting.path)
     for index in range(instalments):

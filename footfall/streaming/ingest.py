@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from footfall.schema import CLEANED_FEED_SCHEMA, RAW_SCHEMA
 from footfall.sinks.files import Location
 from footfall.sources.csv_exports import PARSED_SCHEMA, PARSER_OPTIONS, RAW_LINE
-from footfall.sources.replay import export_name
+from footfall.sources.replay import with_export_name
 from footfall.streaming.feed import clean_feed, read_feed_stream
 from footfall.streaming.job import StreamJob, on_changes
 from footfall.streaming.stores import AppendLog, append_routed
@@ -34,8 +34,7 @@ class CsvIngest(StreamJob):
         if self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         lines = reader.csv(self.inbox.create().path, header=True, recursiveFileLookup=True)
-        named = lines.withColumn("file_name", export_name(F.col("_metadata.file_path")))
-        return {"ingest": on_changes(named, self._store)}
+        return {"ingest": on_changes(with_export_name(lines), self._store)}
 
     def result(self) -> DataFrame:
         """For each file, its stored and quarantined lines and the duration of the stored ones."""

@@ -56,12 +56,16 @@ def test_an_export_reads_back_intact(spark, folder):
     assert sorted(map(repr, rows_of(read_back))) == sorted(repr(tuple(r.values())) for r in rows)
 
 
-def test_a_long_export_is_restored_in_ordered_parts(spark, folder, tmp_path):
-    texts = [HEADER, *(f"line {n}" for n in range(2, 26))]
+def test_a_long_export_is_restored_unchanged_in_parts(spark, folder, tmp_path):
+    # Made-up lines that begin and end with every character that a CSV writer might act on.
+    characters = [chr(code) for code in (*range(128), 0x85, 0x2028, 0xFEFF) if code not in (10, 13)]
+    texts = [HEADER, *(f"{c}a{c}{c},b{c}" for c in characters), *characters, HEADER]
     lines = [{"file_name": "a.csv", "line_no": n, "line": text} for n, text in enumerate(texts, 1)]
-    replay.restore_exports(frame(spark, reversed(lines), LINES_SCHEMA), folder / "out", 10)
-    parts = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("part-*.txt"))]
-    assert parts == [texts[:9], [HEADER, *texts[9:19]], [HEADER, *texts[19:]]]
+    replay.restore_exports(frame(spark, lines, LINES_SCHEMA).repartition(3), folder / "out")
+    files = (tmp_path / "out" / "export=a.csv").glob("*.csv")
+    parts = [file.read_text("utf-8").removesuffix("\n").split("\n") for file in files]
+    assert [part[0] for part in parts] == [HEADER] * 3
+    assert sorted(line for part in parts for line in part[1:]) == sorted(texts[1:])
 
 
 def test_a_replay_delivers_the_whole_feed_in_order(spark, folder):
