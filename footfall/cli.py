@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import activity, audits, profiling
 from footfall.plans import batch_run, maintenance, verification
-from footfall.plans.execution_report import write_execution_report
-from footfall.plans.run_folder import AGGREGATES, DAILY, HOURLY, TEXT_REPORT, RunFolder
+from footfall.plans.run_folder import DAILY, HOURLY, TEXT_REPORT, RunFolder
 from footfall.queries.catalog import all_queries
 from footfall.session import get_session
 from footfall.sinks.event_table import EventTable
@@ -74,9 +73,15 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a feed into a run's cleaned table and refresh its aggregates and reports."""
     folder = RunFolder(Location(spark, args.run))
     dates = maintenance.merge_feed(folder.cleaned, tables.read_feed(spark, args.data))
-    for aggregate in AGGREGATES:
-        maintenance.refresh_aggregate(folder, folder.cleaned.read(), dates, aggregate)
-    _show("After the merge", write_execution_report(folder))
+    _show("After the merge", maintenance.refresh_run(folder, dates))
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove users from a run's cleaned table and refresh its aggregates and reports."""
+    folder = RunFolder(Location(spark, args.run))
+    maintenance.remove_users(folder.cleaned, spark.read.text(args.users).toDF("user_id"))
+    # All dates are refreshed, because a second attempt no longer finds those of the first.
+    _show("After the removal", maintenance.refresh_run(folder, folder.cleaned.dates()))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(resume, run=run_folder)
     command(verify, run=run_folder)
     command(merge, run=run_folder, data=data)
+    command(erase, run=run_folder, users="text file with one user id per line")
     sub = command(backfill, table="cleaned table", data=data)
     sub.add_argument("first", type=date.fromisoformat, help="first date, as yyyy-mm-dd")
     sub.add_argument("last", type=date.fromisoformat, help="last date, as yyyy-mm-dd")

@@ -1,6 +1,6 @@
 """Accounts of what loading and cleaning drop, and of how two cleaned tables differ."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import rules
@@ -11,6 +11,8 @@ from footfall.schema import EVENT_KEY, RAW_COLUMNS
 from footfall.sinks.scratch import stage
 from footfall.sources import csv_exports
 
+DRIFT_COLUMNS = ("action", "device", "region", "event_hour", "session_category", "price_category")
+
 
 def row_funnel(parsed: DataFrame) -> DataFrame:
     """One row that counts the parsed CSV lines left after each stage, from a single pass."""
@@ -114,6 +116,34 @@ def compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How far the mix of values in each of :data:`DRIFT_COLUMNS` moved between two cleaned tables.
+
+    ``moved_share`` is the share of events that would have to change their value to restore the
+    old mix (the total variation distance). ``top_value`` is the one whose share changed most.
+    """
+    both = old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))
+    counts = (
+        both.groupBy(*DRIFT_COLUMNS)
+        .agg(F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new"))
+        .withColumn("event_hour", F.col("event_hour").cast("string"))
+        .unpivot(["old", "new"], list(DRIFT_COLUMNS), "column_name", "top_value")
+        .groupBy("column_name", "top_value")
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    )
+    column = Window.partitionBy("column_name")
+    shares = {f"{side}_share": F.try_divide(side, F.sum(side).over(column)) for side in ("old", "new")}
+    change = F.abs(F.col("new_share") - F.col("old_share"))
+    top = F.max(F.struct(change.alias("change"), "top_value", *shares))
+    return (
+        counts.withColumns(shares)
+        .dropna(subset=list(shares))
+        .groupBy("column_name")
+        .agg((F.sum(change) / 2).alias("moved_share"), top.alias("top"))
+        .select("column_name", "moved_share", "top.top_value", "top.old_share", "top.new_share")
+    )
+
+
 def _suspect_variants(raw: DataFrame, also: Column) -> DataFrame:
     """The distinct rows, with their ``copies``, whose key may be repeated or that meet ``also``.
 

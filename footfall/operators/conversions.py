@@ -1,10 +1,10 @@
-"""As-of matches around purchases: which touch led to one, and which carts never did.
+"""The way to a purchase: which touch led to one, which carts never did, and how long it takes.
 
 A range join would pair every purchase of a busy user with each of that user's earlier events.
 Here both kinds of event go on one timeline, and each row looks up its nearest match on it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.rules import is_action, known_user
@@ -64,3 +64,32 @@ def abandoned_carts(events: DataFrame, within: int = DAY) -> DataFrame:
         .withColumn("carted_at", from_epoch_second(F.col("second")))
         .select("user_id", "session_id", "carted_at", "product_id", "price")
     )
+
+
+def time_to_first_purchase(events: DataFrame) -> DataFrame:
+    """The Kaplan-Meier curve of the ``days`` from a user's first event to their first purchase.
+
+    Users who have not bought count as ``waiting`` for as long as the data follows them, and no
+    longer. A plain share of buyers would be dragged down by those who came only recently.
+    """
+    users = events.groupBy("user_id").agg(
+        F.min("event_date").alias("came"),
+        F.max("event_date").alias("seen"),
+        F.min(F.when(is_action("purchase"), F.col("event_date"))).alias("bought"),
+    )
+    cohorts, span = stage_measured(
+        users.groupBy("came", "bought", known_user().alias("known")).agg(
+            F.count("*").alias("users"), F.count("bought").alias("buyers"), F.max("seen").alias("seen")
+        ),
+        keep=F.col("known"),
+        end=F.max(F.unix_date("seen")),
+    )
+    days = F.coalesce(F.unix_date("bought"), F.lit(span["end"])) - F.unix_date("came")
+    steps = cohorts.groupBy(days.alias("days")).agg(
+        F.sum("users").alias("users"), F.sum("buyers").alias("buyers")
+    )
+    # These windows see one row for each day that the data spans, at most.
+    waiting = F.sum("users").over(Window.orderBy(F.desc("days")))
+    not_yet = F.product(1 - F.col("buyers") / F.col("waiting")).over(Window.orderBy("days"))
+    curve = steps.select("days", waiting.alias("waiting"), "buyers")
+    return curve.withColumn("bought_share", 1 - not_yet)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.rules import is_action
+from footfall.functions.times import event_second
 from footfall.functions.values import finite, in_cents, nonempty, sum_where
 from footfall.operators import cooccurrence, graphs
 from footfall.operators.ranking import top_per_group, with_totals_before
 from footfall.operators.sessions import session_events
 from footfall.operators.spreading import lookup
-from footfall.operators.timelines import with_previous
+from footfall.operators.timelines import periods, with_previous
 from footfall.sinks.scratch import stage, stage_measured
 
 MIN_SHARED_SESSIONS = 3
@@ -85,6 +86,37 @@ def frequent_baskets(events: DataFrame, one_in: int = 5000) -> DataFrame:
     )
 
 
+def basket_rules(sets: DataFrame) -> DataFrame:
+    """From :func:`frequent_baskets`, the rules "who takes ``products`` also takes ``suggestion``".
+
+    ``confidence`` is the share of baskets with those products in which that is so, and ``lift``
+    how many times more likely they make the suggestion.
+    """
+    rules = (
+        sets.filter(F.col("set_size") > 1)
+        .select("products", F.explode("products").alias("suggestion"), "baskets")
+        .withColumn("products", F.array_remove("products", F.col("suggestion")))
+    )
+    premises = sets.select("products", F.col("baskets").alias("chances"))
+    singles = sets.filter(F.col("set_size") == 1).select(
+        F.get("products", 0).alias("suggestion"), "support"
+    )
+    confidence = F.col("baskets") / F.col("chances")
+    return lookup(lookup(rules, premises, ["products"]), singles, ["suggestion"]).select(
+        "products",
+        "suggestion",
+        "baskets",
+        confidence.alias("confidence"),
+        (confidence / F.col("support")).alias("lift"),
+    )
+
+
+def price_history(events: DataFrame) -> DataFrame:
+    """The periods in which each product was shown at one price; zero counts as no price."""
+    priced = events.filter(nonempty("product_id") & finite("price") & (F.col("price") > 0))
+    return periods(priced.select("*", event_second()), "product_id", "price")
+
+
 def product_moves(events: DataFrame) -> DataFrame:
     """The ``weight`` of moves from a ``source`` product to a different ``target`` in sessions.
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from footfall.operators import cleaning
 from footfall.operators.cleaning import TIMED_KEY, USER_FILLED
-from footfall.plans.run_folder import DAILY, Aggregate, RunFolder
+from footfall.operators.spreading import lookup
+from footfall.plans.execution_report import write_execution_report
+from footfall.plans.run_folder import AGGREGATES, DAILY, Aggregate, RunFolder
+from footfall.session import concurrently
 from footfall.sinks.event_table import EventTable
 from footfall.sinks.scratch import stage, stage_measured
 
@@ -70,6 +73,20 @@ def backfill(
     return dates
 
 
+def remove_users(table: EventTable, users: DataFrame) -> list[date]:
+    """Remove all events of the ``user_id`` values in ``users``; return the dates that had any.
+
+    This serves requests for erasure as well as the removal of robots.
+    """
+    table.recover()
+    # Staged, because the list may be computed from the very table that is about to change.
+    unwanted = stage(users.select("user_id").distinct())
+    affected = lookup(table.read(), unwanted, ["user_id"], "semi").select("event_date").distinct()
+    dates = sorted(row.event_date for row in affected.collect())
+    table.replace_dates(lookup(table.read(dates), unwanted, ["user_id"], "anti"), dates)
+    return dates
+
+
 def refresh_aggregate(
     run: RunFolder, events: DataFrame, dates: Collection[date], aggregate: Aggregate = DAILY
 ) -> DataFrame:
@@ -86,6 +103,16 @@ def refresh_aggregate(
     return run.write_aggregate(aggregate, rows)
 
 
+def refresh_run(run: RunFolder, dates: Collection[date]) -> DataFrame:
+    """Renew all aggregates and reports of a run whose cleaned table changed on ``dates``.
+
+    Returns the figures of the new text report.
+    """
+    events = run.cleaned.read()
+    concurrently(run.spark, lambda each: refresh_aggregate(run, events, dates, each), AGGREGATES)
+    return write_execution_report(run)
+
+
 def compact(table: EventTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite every date that has more files than its size calls for, without changing a row.
 

@@ -11,6 +11,7 @@ from footfall.queries import (
     predictions,
     products,
     quality,
+    repairs,
     runs,
     sessions,
     streams,
@@ -22,6 +23,7 @@ TOPICS = (
     runs,
     maintenance,
     quality,
+    repairs,
     sessions,
     users,
     traffic,

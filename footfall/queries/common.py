@@ -127,3 +127,15 @@ FROM (SELECT *, 1 + count(*) FILTER (pause > 1800)
                           OVER (PARTITION BY user_id ORDER BY event_timestamp) AS pause
             FROM {events} WHERE user_id <> 'unknown_user'))
 GROUP BY user_id, visit_no"""
+
+
+def periods_sql(events: str, key: str, value: str) -> str:
+    """The runs of one ``value`` for each ``key`` in the cleaned events named ``events``."""
+    in_order = f"OVER (PARTITION BY {key} ORDER BY event_timestamp, {value})"
+    return f"""
+SELECT {key}, period_no, {value}, min(event_timestamp) AS valid_from,
+       lead(min(event_timestamp)) OVER (PARTITION BY {key} ORDER BY period_no) AS valid_to,
+       count(*) AS event_count
+FROM (SELECT *, count(*) FILTER (changed) {in_order} AS period_no
+      FROM (SELECT *, {value} IS DISTINCT FROM lag({value}) {in_order} AS changed FROM {events}))
+GROUP BY {key}, period_no, {value}"""

@@ -1,11 +1,11 @@
-"""Bringing a stored history up to date with the feed."""
+"""Keeping a stored history up to date."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import activity, audits, cleaning
+from footfall.operators import activity, audits, cleaning, users
 from footfall.plans import maintenance
 from footfall.plans.run_folder import DAILY, RunFolder
 from footfall.queries.common import (
@@ -15,6 +15,7 @@ from footfall.queries.common import (
     daily_activity_sql,
     history_events,
 )
+from footfall.queries.users import BURST_USERS_SQL
 from footfall.session import concurrently
 from footfall.sinks.scratch import workspace
 from footfall.sources.tables import read_feed, read_history
@@ -77,6 +78,24 @@ GROUP BY event_date, rebuilt
 """
 
 
+def robot_removal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the cleaned history, erase the users that act too fast, and count what is left."""
+    table = RunFolder(workspace(spark, output_dir)).cleaned
+    table.write(history_events(spark, data_dir))
+    rewritten = maintenance.remove_users(table, users.burst_users(table.read()))
+    volume = activity.daily_volume(table.read())
+    return volume.withColumn("rewritten", F.col("event_date").isin(rewritten))
+
+
+ROBOT_REMOVAL_SQL = f"""
+WITH {EVENTS},
+flagged AS (SELECT *, user_id IN (SELECT user_id FROM ({BURST_USERS_SQL})) AS robot FROM events)
+SELECT event_date, count(*) FILTER (NOT robot) AS event_count,
+       (sum(duration_sec) FILTER (NOT robot))::BIGINT AS total_time, bool_or(robot) AS rewritten
+FROM flagged GROUP BY event_date HAVING event_count > 0
+"""
+
+
 def run_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one run without the feed and one with it; count their differences for each day."""
     root, history = workspace(spark, output_dir), read_history(spark, data_dir)

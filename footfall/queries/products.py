@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import products
-from footfall.queries.common import EVENTS, history_events
+from footfall.queries.common import EVENTS, history_events, periods_sql
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,34 @@ FROM subsets GROUP BY products HAVING count(*) >= greatest(2, (SELECT ceil(n / 5
 """
 
 
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to suggest at the checkout: association rules from the frequent baskets."""
+    return products.basket_rules(frequent_baskets(spark, data_dir))
+
+
+BASKET_RULES_SQL = f"""
+WITH sets AS MATERIALIZED ({FREQUENT_BASKETS_SQL}),
+rules AS (SELECT *, unnest(products) AS suggestion FROM sets)
+SELECT premise.products, suggestion, rules.baskets, rules.baskets / premise.baskets AS confidence,
+       confidence / alone.support AS lift
+FROM rules
+JOIN sets premise ON premise.products = [p FOR p IN rules.products IF p <> suggestion]
+JOIN sets alone ON alone.products = [suggestion]
+"""
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's prices with periods of validity, which shows when it was on sale."""
+    return products.price_history(history_events(spark, data_dir))
+
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH {EVENTS},
+priced AS (SELECT * FROM events WHERE product_id <> '' AND price > 0 AND isfinite(price))
+{periods_sql("priced", "product_id", "price")}
+"""
+
+
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by how central they are to the way visitors move between products."""
     return products.product_pagerank(history_events(spark, data_dir))

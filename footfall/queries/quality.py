@@ -6,10 +6,12 @@ from footfall.operators import audits, cleaning, profiling
 from footfall.queries.common import (
     BY_KEY,
     CSV_LINES,
+    EVENTS,
     LEAST_FIRST,
     NINE_COLUMNS,
     PARSED_TIME,
     VALID_VALUES,
+    cleaning_sql,
     history_events,
 )
 from footfall.schema import ACTIONS, DEVICES, RAW_COLUMNS
@@ -169,6 +171,30 @@ FROM lags GROUP BY received_date, band
 """
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed's mix of actions, devices, regions, hours and categories left the history's."""
+    feed_events = cleaning.clean_events(read_feed(spark, data_dir))
+    return audits.drift(history_events(spark, data_dir), feed_events)
+
+
+FEED_DRIFT_SQL = f"""
+WITH {EVENTS},
+sides AS (SELECT *, true AS is_old FROM events
+          UNION ALL SELECT *, false FROM {cleaning_sql("clickstream_feed")}),
+cells AS (SELECT is_old, unnest({list(audits.DRIFT_COLUMNS)}) AS column_name,
+                 unnest([{"::VARCHAR, ".join(audits.DRIFT_COLUMNS)}]) AS top_value FROM sides),
+counts AS (SELECT column_name, top_value, count(*) FILTER (is_old) AS before,
+                  count(*) FILTER (NOT is_old) AS after FROM cells GROUP BY ALL),
+shares AS (SELECT column_name, top_value, before / sum(before) OVER whole AS old_share,
+                  after / sum(after) OVER whole AS new_share
+           FROM counts WINDOW whole AS (PARTITION BY column_name))
+SELECT column_name, sum(abs(new_share - old_share)) OVER (PARTITION BY column_name) / 2
+           AS moved_share, top_value, old_share, new_share
+FROM shares QUALIFY row_number() OVER (
+    PARTITION BY column_name ORDER BY abs(new_share - old_share) DESC, top_value DESC) = 1
+"""
+
+
 def fault_injection(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drill for consumers of raw data: the cleaned history with a labelled fault in a tenth."""
     return inject_faults(history_events(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import conversions, users, visits
-from footfall.queries.common import EVENTS, NINE_COLUMNS, history_events, visits_sql
+from footfall.queries.common import EVENTS, NINE_COLUMNS, history_events, periods_sql, visits_sql
 
 
 def inactivity_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,17 +134,25 @@ def user_region_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_REGION_HISTORY_SQL = f"""
+WITH {EVENTS}, located AS (SELECT * FROM user_events WHERE region NOT IN ('Неизвестно', ''))
+{periods_sql("located", "user_id", "region")}
+"""
+
+
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of new users that have bought by each day, allowing for those seen only briefly."""
+    return conversions.time_to_first_purchase(history_events(spark, data_dir))
+
+
+TIME_TO_FIRST_PURCHASE_SQL = f"""
 WITH {EVENTS},
-flagged AS (SELECT *, region IS DISTINCT FROM lag(region)
-                          OVER (PARTITION BY user_id ORDER BY event_timestamp, region) AS moved
-            FROM user_events WHERE region NOT IN ('Неизвестно', '')),
-numbered AS (SELECT *, count(*) FILTER (moved)
-                           OVER (PARTITION BY user_id ORDER BY event_timestamp, region) AS period_no
-             FROM flagged)
-SELECT user_id, period_no, region, min(event_timestamp) AS valid_from,
-       lead(min(event_timestamp)) OVER (PARTITION BY user_id ORDER BY period_no) AS valid_to,
-       count(*) AS event_count
-FROM numbered GROUP BY user_id, period_no, region
+waits AS (SELECT min(event_date) FILTER (action = 'purchase') AS bought,
+                 coalesce(bought, (SELECT max(event_date) FROM events)) - min(event_date) AS days
+          FROM user_events GROUP BY user_id),
+steps AS (SELECT days::INT AS days, (sum(count(*)) OVER (ORDER BY days DESC))::BIGINT AS waiting,
+                 count(bought) AS buyers
+          FROM waits GROUP BY waits.days)
+SELECT *, 1 - product(1 - buyers / waiting) OVER (ORDER BY days) AS bought_share FROM steps
 """
 
 

@@ -89,9 +89,10 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & F.col("line").rlike(r"[^\x00-\x20]")
 
 
-def parse_line(line: Column) -> Column:
+def parse_line(line: Column, separator: str = ",") -> Column:
     """A line of text as a struct of the typed cells and ``raw_line``, as the file reader has it."""
-    return F.from_csv(line, F.lit(PARSED_SCHEMA.simpleString()), PARSER_OPTIONS)
+    options = {**PARSER_OPTIONS, "sep": separator}
+    return F.from_csv(line, F.lit(PARSED_SCHEMA.simpleString()), options)
 
 
 def has_nine_cells(line: Column) -> Column:

@@ -16,7 +16,13 @@ def test_a_run_is_generated_processed_maintained_and_verified(spark, folder, dat
     assert main(["merge", run.folder.path, data]) == 0
     (daily_events,) = run.read_aggregate(DAILY).groupBy().sum("daily_events").first()
     assert daily_events == run.cleaned.read().count() > generated
-    assert run.read_aggregate(TOP_USERS).filter("rank = 1").first().total_sessions > 1
+    leader = run.read_aggregate(TOP_USERS).filter("rank = 1").first()
+    assert leader.total_sessions > 1
+
+    (folder / "users.txt").write_text(leader.user_id)
+    assert main(["erase", run.folder.path, (folder / "users.txt").path]) == 0
+    for rows in (run.cleaned.read(), run.read_aggregate(TOP_USERS)):
+        assert rows.filter(rows.user_id == leader.user_id).isEmpty()
 
     table = run.cleaned.folder.path
     assert main(["backfill", table, data, "2026-03-28", "2026-03-29"]) == 0

@@ -103,6 +103,16 @@ def test_a_backfill_refuses_a_reversed_range(spark, table, feed):
         maintenance.backfill(table, frame(spark, HISTORY), feed, DATES[2], DATES[1])
 
 
+def test_removing_users_rewrites_only_their_dates_even_across_a_crash(spark, table, monkeypatch):
+    table.append(cleaned(spark, [event(day * DAY, user_id="gone") for day in (1, 3)]))
+    users = spark.createDataFrame([("gone",), ("gone",), ("never seen",), (None,)], ["user_id"])
+    untouched = files_of(table, DATES[0])
+    crash_while_swapping(monkeypatch, table, lambda: maintenance.remove_users(table, users))
+    assert maintenance.remove_users(table, users) == []
+    assert rows_of(table.read()) == rows_of(cleaned(spark, HISTORY))
+    assert files_of(table, DATES[0]) == untouched
+
+
 def test_a_refresh_recomputes_touched_dates_only(spark, folder, feed):
     run, events = RunFolder(folder), clean_with_feed(frame(spark, HISTORY), feed)
     # The extra event shows whether the first date's row is kept or computed anew.
