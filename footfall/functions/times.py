@@ -5,6 +5,9 @@ Events carry no time zone, so they are held as ``timestamp_ntz``. Several Spark
 session's zone and move times that fall into a daylight-saving gap. Nothing here does.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,9 +51,19 @@ def period_of(second: Column, length: int) -> Column:
     return F.floor(second / length)
 
 
-def week_start(date: Column) -> Column:
-    """The Monday of the week that holds ``date``."""
-    return F.date_sub(date, F.weekday(date))
+def week_start(day: Column) -> Column:
+    """The Monday of the week that holds ``day``."""
+    return F.date_sub(day, F.weekday(day))
+
+
+def date_literal(day: date | None) -> Column:
+    """``day`` as a column. It goes by way of text, since ``lit`` fails before the year 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def on_dates(days: Iterable[date]) -> Column:
+    """The ``event_date`` is one of ``days``."""
+    return F.col("event_date").isin(*map(date_literal, days))
 
 
 def as_instant(time: Column) -> Column:

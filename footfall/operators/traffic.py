@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.rules import is_action
-from footfall.functions.times import DAY, event_second, from_epoch_second, period_of
+from footfall.functions.times import DAY, date_literal, event_second, from_epoch_second, period_of
 from footfall.functions.values import sum_where
 from footfall.operators.timelines import look_back, sum_of
 from footfall.sinks.scratch import stage_measured
@@ -125,7 +125,7 @@ def hourly_anomalies(
     counts, span = stage_measured(
         hourly_counts(events), first=F.min("event_date"), last=F.max("event_date")
     )
-    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
+    first, last = date_literal(span["first"]), date_literal(span["last"])
     age, exact = F.col("age"), "decimal(18,0)"
     past = F.when(age > 0, F.col("events")).otherwise(0).cast(exact)
     judged = (

@@ -7,6 +7,7 @@ from footfall.functions.rules import is_action, known_user
 from footfall.functions.times import (
     HOUR,
     MINUTE,
+    date_literal,
     event_second,
     from_epoch_second,
     period_of,
@@ -126,7 +127,7 @@ def rfm_scores(events: DataFrame) -> DataFrame:
         today=F.max("last_seen"),
         buyers=F.count_if(buys),
     )
-    today = F.lit(seen["today"]).cast("date")
+    today = date_literal(seen["today"])
     buyers = buyers.withColumn("recency_days", F.datediff(today, "last_bought"))
     merits = {
         "r_score": -in_cents("recency_days"),

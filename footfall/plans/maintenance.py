@@ -5,13 +5,14 @@ repeated, and can be run again after it stopped midway.
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.times import date_literal, on_dates
 from footfall.operators import cleaning
 from footfall.operators.cleaning import TIMED_KEY, USER_FILLED
 from footfall.operators.spreading import lookup
@@ -97,7 +98,7 @@ def refresh_aggregate(
     """
     rows = aggregate.compute(events)
     if "event_date" in rows.columns and run.has(aggregate.table):
-        touched = F.col("event_date").isin(*dates)
+        touched = on_dates(dates)
         # Staged, because the table that is read here is about to be replaced.
         rows = stage(run.read_aggregate(aggregate).filter(~touched).union(rows.filter(touched)))
     return run.write_aggregate(aggregate, rows)
@@ -137,8 +138,8 @@ def compact(table: EventTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFra
 def _into_files(events: DataFrame, files: dict[date, int]) -> DataFrame:
     """Give each date as many tasks, and so files, as ``files`` says, and share its rows evenly."""
 
-    def per_date(values) -> Column:
-        entries = map(F.lit, chain.from_iterable(zip(files, values)))
+    def per_date(values: Iterable[int]) -> Column:
+        entries = chain.from_iterable(zip(map(date_literal, files), map(F.lit, values)))
         return F.create_map(*entries)[F.col("event_date")]
 
     first_task = per_date(accumulate(files.values(), initial=0))

@@ -3,8 +3,8 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from footfall.functions.times import on_dates
 from footfall.operators import activity, audits, cleaning, users
 from footfall.plans import maintenance
 from footfall.plans.run_folder import DAILY, RunFolder
@@ -41,7 +41,7 @@ def daily_activity_refresh(
     dates = maintenance.touched_dates(feed)
     events = cleaning.clean_with_feed(read_history(spark, data_dir), feed)
     refreshed = maintenance.refresh_aggregate(run, events, dates)
-    return refreshed.withColumn("refreshed", F.col("event_date").isin(dates))
+    return refreshed.withColumn("refreshed", on_dates(dates))
 
 
 DAILY_ACTIVITY_REFRESH_SQL = f"""
@@ -63,7 +63,7 @@ def date_range_backfill(
         first = last - timedelta(days=days - 1)
         rebuilt = maintenance.backfill(table, history, read_feed(spark, data_dir), first, last)
     volume = activity.daily_volume(table.read())
-    return volume.withColumn("rebuilt", F.col("event_date").isin(rebuilt))
+    return volume.withColumn("rebuilt", on_dates(rebuilt))
 
 
 DATE_RANGE_BACKFILL_SQL = f"""
@@ -84,7 +84,7 @@ def robot_removal(spark: SparkSession, data_dir: str, output_dir: str | None = N
     table.write(history_events(spark, data_dir))
     rewritten = maintenance.remove_users(table, users.burst_users(table.read()))
     volume = activity.daily_volume(table.read())
-    return volume.withColumn("rewritten", F.col("event_date").isin(rewritten))
+    return volume.withColumn("rewritten", on_dates(rewritten))
 
 
 ROBOT_REMOVAL_SQL = f"""

@@ -4,9 +4,10 @@ import logging
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from footfall.functions.times import on_dates
 from footfall.schema import CLEANED_SCHEMA
 from footfall.sinks.files import Location
 from footfall.sinks.scratch import OwnFolder, write_measured
@@ -105,7 +106,7 @@ class EventTable:
             return
         journal = OwnFolder(self.folder, _JOURNAL_PREFIX)
         (journal / "dates").write_text("\n".join(day.isoformat() for day in dates))
-        events.filter(F.col("event_date").isin(*dates)).write.parquet((journal / "rows").path)
+        events.filter(on_dates(dates)).write.parquet((journal / "rows").path)
         self._apply(journal, layout)
         # This goes first, so that a half-removed journal cannot pass for an open one.
         journal.remove_file("dates")
@@ -153,6 +154,6 @@ class EventTable:
         return f"{self.folder}/{_DATE_PREFIX}{day.isoformat()}"
 
     @staticmethod
-    def _writer(events: DataFrame, mode: str, scope: str):
+    def _writer(events: DataFrame, mode: str, scope: str) -> DataFrameWriter:
         writer = events.write.mode(mode).option("partitionOverwriteMode", scope)
         return writer.partitionBy("event_date")

@@ -29,6 +29,6 @@ def write_report(aggregate: DataFrame, order: Sequence[Column | str], folder: Lo
 
 def read_report(folder: Location, schema: StructType | None = None) -> DataFrame:
     """Read a report back. Without a ``schema``, the header names the columns and all are text."""
-    # With the default null marker, a quoted empty string would come back as null too.
-    reader = folder.spark.read.options(multiLine="true", nullValue="\0", **_REPORT_FORMAT)
+    # Reports hold no nulls. Under the default marker for them, empty strings would become null.
+    reader = folder.spark.read.options(multiLine="true", nullValue="\0null\0", **_REPORT_FORMAT)
     return reader.csv(folder.path, schema=schema)

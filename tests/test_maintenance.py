@@ -72,6 +72,17 @@ def test_a_merge_adds_replaces_and_removes_and_can_be_repeated(table, feed):
     assert len(table.read().columns) == 15 and not table.folder.names("_rewrite")
 
 
+def test_the_default_times_of_broken_clocks_are_dates_like_any_other(spark, table):
+    # The second of these dates is missing from Java's old calendar.
+    days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    rows = [delivery(n, 0, 0, timestamp=f"{day} 00:00:00") for n, day in enumerate(days)]
+    feed = frame(spark, rows, FEED_SCHEMA)
+    assert maintenance.merge_feed(table, feed) == maintenance.touched_dates(feed) == days
+    table.append(cleaned(spark, rows))
+    assert {(day, 2, 1) for day in days} <= set(rows_of(maintenance.compact(table)))
+    assert rows_of(table.read(days), "event_date") == sorted((day,) for day in days * 2)
+
+
 def test_an_empty_feed_changes_no_file(table, feed):
     before = files_below(table.folder)
     assert maintenance.merge_feed(table, feed.limit(0)) == []
