@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators import activity, audits, profiling
 from footfall.plans import batch_run, maintenance, verification
 from footfall.plans.run_folder import DAILY, HOURLY, TEXT_REPORT, RunFolder
-from footfall.queries.catalog import all_queries
+from footfall.queries.catalog import all_queries, describe_queries
 from footfall.session import get_session
 from footfall.sinks.event_table import EventTable
 from footfall.sinks.files import Location
@@ -165,7 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     sub.add_argument("--data", help=data)
     sub = command(query)
-    sub.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    sub.epilog, sub.formatter_class = describe_queries(), argparse.RawDescriptionHelpFormatter
+    sub.add_argument("name", choices=all_queries(), metavar="name", help="one of the names below")
     sub.add_argument("data", help=data)
     sub.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser

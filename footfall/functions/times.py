@@ -56,9 +56,9 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def date_literal(day: date | None) -> Column:
+def date_literal(day: date) -> Column:
     """``day`` as a column. It goes by way of text, since ``lit`` fails before the year 1000."""
-    return F.lit(day and day.isoformat()).cast("date")
+    return F.lit(day.isoformat()).cast("date")
 
 
 def on_dates(days: Iterable[date]) -> Column:

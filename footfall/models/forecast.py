@@ -1,29 +1,33 @@
 """A seasonal forecast of hourly traffic."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.values import sum_where
-from footfall.models.holdout import TEST_DAYS, Holdout, hold_out_last_week
+from footfall.models.holdout import TEST_DAYS, hold_out_last_week
 from footfall.operators.traffic import hourly_counts
 
+# A day counts half as much as one this many days later. The forecast thus follows growth, and
+# stray events from broken clocks, dated decades ago, carry no weight.
+HALF_LIFE_DAYS = 28
+NEGLIGIBLE_WEIGHT = 1e-9
+
 
 def forecast_hourly_traffic(events: DataFrame) -> DataFrame:
     """Forecast and actual events for each earlier region and every hour of the test week.
 
-    The forecast is the region's past mean for that hour of the day, since regions lie in
-    different time zones, times a factor for the weekday that all regions share.
+    A day's total is the past mean for its weekday. It is shared out by the past traffic of each
+    region and hour of the day, since regions lie in different time zones.
     """
     holdout = hold_out_last_week(hourly_counts(events))
-    means = [
-        sum_where(F.col("event_hour") == hour, "events") / max(holdout.past_days, 1)
-        for hour in range(24)
-    ]
+    weight = F.pow(0.5, -F.col("day") / HALF_LIFE_DAYS)
+    past = holdout.past.withColumns({"weight": weight, "events": weight * F.col("events")})
+    by_hour = [sum_where(F.col("event_hour") == hour, "events") for hour in range(24)]
     forecasts = (
-        holdout.past.groupBy("region")
-        .agg(F.array(*means).alias("means"))
-        .select("region", F.posexplode("means").alias("event_hour", "mean"))
-        .select("*", F.posexplode(_weekday_factors(holdout)).alias("day", "factor"))
+        past.groupBy("region")
+        .agg(F.array(*by_hour).alias("by_hour"))
+        .select("region", F.posexplode("by_hour").alias("event_hour", "past_events"))
+        .select("*", F.posexplode(F.lit(_day_shares(past))).alias("day", "share"))
     )
     actuals = holdout.rows.filter(F.col("day") >= 0)
     return forecasts.join(actuals, ["region", "day", "event_hour"], "left").select(
@@ -31,17 +35,24 @@ def forecast_hourly_traffic(events: DataFrame) -> DataFrame:
         F.date_add(holdout.start, "day").alias("event_date"),
         "event_hour",
         F.zeroifnull("events").alias("actual_events"),
-        (F.col("mean") * F.col("factor")).alias("forecast_events"),
+        (F.col("past_events") * F.col("share")).alias("forecast_events"),
     )
 
 
-def _weekday_factors(holdout: Holdout) -> Column:
-    """For each day of the test week, past traffic on its weekday relative to an average day."""
-    weekdays = holdout.past.groupBy(F.pmod("day", F.lit(TEST_DAYS))).agg(F.sum("events"))
-    totals = dict(weekdays.collect())
-    factors = []
-    for day in range(TEST_DAYS):
-        occurrences = (holdout.past_days + day) // TEST_DAYS
-        expected = occurrences * sum(totals.values()) / max(holdout.past_days, 1)
-        factors.append(totals.get(day, 0) / expected if expected else 1.0)
-    return F.lit(factors)
+def _day_shares(past: DataFrame) -> list[float]:
+    """For each day of the test week, its weekday's mean traffic as a share of all past traffic.
+
+    A weekday that the past doesn't hold is taken for an average day.
+    """
+    weekdays = (
+        past.groupBy("day", "weight")
+        .agg(F.sum("events").alias("events"))
+        .groupBy(F.pmod("day", F.lit(TEST_DAYS)).alias("weekday"))
+        .agg(F.sum("events").alias("events"), F.sum("weight").alias("days"))
+        .filter(F.col("days") > NEGLIGIBLE_WEIGHT)
+        .collect()
+    )
+    total = sum(row.events for row in weekdays)
+    shares = {row.weekday: row.events / row.days / total for row in weekdays}
+    average = 1 / sum(row.days for row in weekdays) if weekdays else 0.0
+    return [shares.get(day, average) for day in range(TEST_DAYS)]

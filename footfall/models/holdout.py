@@ -15,12 +15,11 @@ class Holdout:
     """Staged ``rows`` whose ``day`` counts from the start of the test week.
 
     Days 0 to 6 are the seven dates that end with the latest event's; earlier days are negative.
-    ``start`` is the date of day 0, and ``past_days`` the number of dates before it.
+    ``start`` is the date of day 0.
     """
 
     rows: DataFrame
     start: Column
-    past_days: int
 
     @property
     def past(self) -> DataFrame:
@@ -30,10 +29,9 @@ class Holdout:
 def hold_out_last_week(rows: DataFrame, keep: Column | None = None) -> Holdout:
     """Place the test week by the ``event_date`` of all ``rows``, and stage those to ``keep``."""
     day_number = F.unix_date("event_date")
-    staged, span = stage_measured(rows, keep, first=F.min(day_number), last=F.max(day_number))
+    staged, span = stage_measured(rows, keep, last=F.max(day_number))
     start = (span["last"] or 0) - (TEST_DAYS - 1)
     return Holdout(
         rows=staged.withColumn("day", day_number - start),
         start=F.date_from_unix_date(F.lit(start)),
-        past_days=max(start - (span["first"] or 0), 0),
     )

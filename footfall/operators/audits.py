@@ -132,7 +132,10 @@ def drift(old: DataFrame, new: DataFrame) -> DataFrame:
         .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
     )
     column = Window.partitionBy("column_name")
-    shares = {f"{side}_share": F.try_divide(side, F.sum(side).over(column)) for side in ("old", "new")}
+    shares = {
+        "old_share": F.try_divide("old", F.sum("old").over(column)),
+        "new_share": F.try_divide("new", F.sum("new").over(column)),
+    }
     change = F.abs(F.col("new_share") - F.col("old_share"))
     top = F.max(F.struct(change.alias("change"), "top_value", *shares))
     return (

@@ -79,7 +79,9 @@ def time_to_first_purchase(events: DataFrame) -> DataFrame:
     )
     cohorts, span = stage_measured(
         users.groupBy("came", "bought", known_user().alias("known")).agg(
-            F.count("*").alias("users"), F.count("bought").alias("buyers"), F.max("seen").alias("seen")
+            F.count("*").alias("users"),
+            F.count("bought").alias("buyers"),
+            F.max("seen").alias("seen"),
         ),
         keep=F.col("known"),
         end=F.max(F.unix_date("seen")),

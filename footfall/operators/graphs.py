@@ -111,7 +111,7 @@ def communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 20)
 
 
 def _shares(numbers: DataFrame, links: DataFrame, damping: float, node_count: int) -> DataFrame:
-    """The ``share`` of what a numbered ``source`` holds that goes to a ``target`` in an iteration."""
+    """The ``share`` of what a numbered ``source`` holds that it hands to a ``target``."""
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     sources = numbers.toDF("source", "source_no").join(outgoing, "source", "left")
     numbered = lookup(links, numbers.toDF("target", "target_no"), ["target"])

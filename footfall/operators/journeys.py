@@ -88,7 +88,7 @@ def top_paths(events: DataFrame, count: int = 100, long_path: int = LONG_PATH) -
 
 
 def _moves_until_purchase(events: DataFrame) -> DataFrame:
-    """How often each documented action follows an ``origin``, which is null at a session's start."""
+    """How often each documented action follows an ``origin``, which is null at the start."""
     order = ["second", "action"]
     steps = look_back(
         session_events(events.filter(is_action(*ACTIONS))).select("session_id", *order),

@@ -37,7 +37,10 @@ def repair_lines(malformed: DataFrame) -> DataFrame:
     attempts = {"semicolons": parse_line(line, separator=";")}
     for name, (pattern, replacement) in LINE_END_REPAIRS.items():
         attempts[name] = parse_line(F.regexp_replace(line, pattern, replacement))
-    named = [F.struct(F.lit(n).alias("repair"), cells.alias("cells")) for n, cells in attempts.items()]
+    named = [
+        F.struct(F.lit(name).alias("repair"), cells.alias("cells"))
+        for name, cells in attempts.items()
+    ]
     sound = F.filter(F.array(*named), lambda attempt: attempt["cells"][RAW_LINE].isNull())
     return malformed.withColumn("best", F.get(sound, 0)).select(
         RAW_LINE, "best.repair", *(f"best.cells.{name}" for name in RAW_COLUMNS)

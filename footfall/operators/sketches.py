@@ -1,6 +1,10 @@
-"""Estimates from mergeable summaries of fixed size, which replace shuffles of all users."""
+"""Estimates from mergeable summaries of fixed size, which replace shuffles of all users.
 
-from pyspark.sql import DataFrame, Window
+Every task makes a sketch for each group. A large job has so many tasks that one reducer could
+not merge them all, so they are merged in two steps: first within lanes, then across lanes.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.rules import known_user
@@ -11,14 +15,22 @@ from footfall.operators.spreading import lookup
 HLL_SIZE = 15
 THETA_SIZE = 15
 
+# Keeps the rank of an estimated quantile within 0.15% of the true one.
+KLL_SIZE = 2048
+
+LANES = 256
+
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 KEY_COLUMNS = ("user_id", "session_id", "product_id")
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """One row per date: its exact ``daily_events`` and a HyperLogLog sketch of its ``users``."""
-    return events.groupBy("event_date").agg(
-        F.count("*").alias("daily_events"), F.hll_sketch_agg("user_id", HLL_SIZE).alias("users")
+    lanes = events.groupBy("event_date", _lane()).agg(
+        F.count("*").alias("events"), F.hll_sketch_agg("user_id", HLL_SIZE).alias("users")
+    )
+    return lanes.groupBy("event_date").agg(
+        F.sum("events").alias("daily_events"), F.hll_union_agg("users").alias("users")
     )
 
 
@@ -38,17 +50,21 @@ def active_users(sketches: DataFrame) -> DataFrame:
     )
 
 
-def price_quantiles(events: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def price_quantiles(events: DataFrame) -> DataFrame:
     """Estimated quartiles and 99th percentile of prices per region and, with null, overall."""
-    estimates = F.percentile_approx("price", list(QUANTILES.values()), int(1 / rank_error))
-    return (
+    regions = (
         events.filter(~F.isnan("price"))
+        .groupBy("region", _lane())
+        .agg(F.kll_sketch_agg_double("price", KLL_SIZE).alias("prices"))
         .rollup("region")
-        .agg(
-            F.count("*").alias("event_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+        .agg(F.kll_merge_agg_double("prices", KLL_SIZE).alias("prices"))
     )
+    quantiles = [
+        F.kll_sketch_get_quantile_double("prices", F.lit(rank)).alias(name)
+        for name, rank in QUANTILES.items()
+    ]
+    count = F.kll_sketch_get_n_double("prices").alias("event_count")
+    return regions.select("region", count, *quantiles)
 
 
 def heavy_keys(raw: DataFrame, share: float = 0.005) -> DataFrame:
@@ -60,16 +76,18 @@ def heavy_keys(raw: DataFrame, share: float = 0.005) -> DataFrame:
     floor = 0.9 * share
     leaders, tracked = F.lit(int(2 / share)), F.lit(int(50 / share))
     sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", name, leaders, tracked).alias("leaders"),
-        )
+        F.call_function("approx_top_k_accumulate", name, tracked).alias(name)
         for name in KEY_COLUMNS
     ]
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    estimates = F.call_function("approx_top_k_estimate", "sketch", leaders)
     return (
-        raw.agg(F.count("*").alias("rows"), F.array(*sketches).alias("sketches"))
-        .select("rows", F.inline("sketches"))
-        .select("rows", "column_name", F.inline("leaders").alias("key_value", "estimated_rows"))
+        raw.groupBy(_lane())
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(KEY_COLUMNS), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+        .select("rows", "column_name", F.inline(estimates).alias("key_value", "estimated_rows"))
         .filter(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("rows") * floor))
         .drop("rows")
     )
@@ -83,8 +101,10 @@ def region_overlap(events: DataFrame) -> DataFrame:
     """
     regions = (
         events.filter(known_user())
-        .groupBy("region")
+        .groupBy("region", _lane())
         .agg(F.theta_sketch_agg("user_id", THETA_SIZE).alias("users"))
+        .groupBy("region")
+        .agg(F.theta_union_agg("users", THETA_SIZE).alias("users"))
     )
     numbered = with_totals_before(regions, ["region"], number=F.lit(1))
     earlier = numbered.toDF("region_a", "users_a", "number")
@@ -100,3 +120,7 @@ def region_overlap(events: DataFrame) -> DataFrame:
         .select("region_a", "region_b", either.alias("either_users"), both.alias("shared_users"))
         .withColumn("shared_users", F.least("shared_users", "either_users"))
     )
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % LANES).alias("lane")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.rules import is_action
-from footfall.functions.times import DAY, date_literal, event_second, from_epoch_second, period_of
+from footfall.functions.times import DAY, event_second, from_epoch_second, period_of
 from footfall.functions.values import sum_where
 from footfall.operators.timelines import look_back, sum_of
 from footfall.sinks.scratch import stage_measured
@@ -68,8 +68,9 @@ def duration_percentiles(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumns({"up_to": F.sum("n").over(by_duration), "all": F.sum("n").over(whole_group)})
     )
+    duration = F.col("duration_sec")
     percentiles = [
-        F.min(F.when(F.col("up_to") * 100 >= F.col("all") * p, F.col("duration_sec"))).alias(f"p{p}")
+        F.min(F.when(F.col("up_to") * 100 >= F.col("all") * p, duration)).alias(f"p{p}")
         for p in PERCENTILES
     ]
     return histogram.groupBy(*group).agg(
@@ -122,16 +123,14 @@ def hourly_anomalies(
     handed to the ``days`` later dates whose baseline it is part of. The test is multiplied out
     into whole numbers, so that no floating-point error decides a close case.
     """
-    counts, span = stage_measured(
-        hourly_counts(events), first=F.min("event_date"), last=F.max("event_date")
-    )
-    first, last = date_literal(span["first"]), date_literal(span["last"])
+    day = F.unix_date("event_date")
+    counts, span = stage_measured(hourly_counts(events), first=F.min(day) + days, last=F.max(day))
     age, exact = F.col("age"), "decimal(18,0)"
     past = F.when(age > 0, F.col("events")).otherwise(0).cast(exact)
     judged = (
         counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
         .withColumn("event_date", F.date_add("event_date", age))
-        .filter(F.col("event_date").between(F.date_add(first, days), last))
+        .filter(day.between(F.lit(span["first"]), F.lit(span["last"])))
         .groupBy("region", "event_date", "event_hour")
         .agg(
             sum_where(age == 0, "events").alias("event_count"),

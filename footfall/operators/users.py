@@ -7,7 +7,6 @@ from footfall.functions.rules import is_action, known_user
 from footfall.functions.times import (
     HOUR,
     MINUTE,
-    date_literal,
     event_second,
     from_epoch_second,
     period_of,
@@ -124,11 +123,10 @@ def rfm_scores(events: DataFrame) -> DataFrame:
             F.sum(F.when(purchase, in_cents("price"))).alias("monetary"),
         ),
         keep=buys,
-        today=F.max("last_seen"),
+        today=F.max(F.unix_date("last_seen")),
         buyers=F.count_if(buys),
     )
-    today = date_literal(seen["today"])
-    buyers = buyers.withColumn("recency_days", F.datediff(today, "last_bought"))
+    buyers = buyers.withColumn("recency_days", F.lit(seen["today"]) - F.unix_date("last_bought"))
     merits = {
         "r_score": -in_cents("recency_days"),
         "f_score": in_cents("frequency"),

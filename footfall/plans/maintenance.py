@@ -44,9 +44,9 @@ def merge_feed(table: EventTable, feed: DataFrame) -> list[date]:
         .groupBy(*TIMED_KEY)
         .agg(cleaning.last_delivered_payload().alias("payload"))
         .select(*TIMED_KEY, "payload.*"),
-        days=F.collect_set(F.col("event_timestamp").cast("date")),
+        days=F.collect_set(F.col("event_timestamp").cast("date").cast("string")),
     )
-    dates = sorted(seen["days"])
+    dates = sorted(map(date.fromisoformat, seen["days"]))
     stored = table.read(dates)
     key = [name for name in (*TIMED_KEY, USER_FILLED) if name in stored.columns]
     delivered = cleaning.fill_defaults(latest.withColumn(USER_FILLED, F.isnull("user_id")))

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from footfall.queries import (
     users,
 )
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 TOPICS = (
     runs,
     maintenance,
@@ -34,11 +37,24 @@ TOPICS = (
 )
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries() -> dict[str, Query]:
     """Every public function that one of the :data:`TOPICS` modules defines."""
-    return {
-        name: function
-        for topic in TOPICS
-        for name, function in inspect.getmembers(topic, inspect.isfunction)
-        if function.__module__ == topic.__name__ and not name.startswith("_")
-    }
+    return {query.__name__: query for topic in TOPICS for query in _queries_of(topic)}
+
+
+def describe_queries() -> str:
+    """The name and purpose of every query, grouped by topic."""
+    lines = []
+    for topic in TOPICS:
+        lines += ["", _summary(topic)]
+        lines += [f"  {query.__name__:<32}{_summary(query)}" for query in _queries_of(topic)]
+    return "\n".join(lines)
+
+
+def _queries_of(topic: ModuleType) -> list[Query]:
+    functions = filter(inspect.isfunction, vars(topic).values())
+    return [f for f in functions if f.__module__ == topic.__name__ and f.__name__[0] != "_"]
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]

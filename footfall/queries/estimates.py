@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import sketches
-from footfall.queries.common import history_events
+from footfall.queries.inputs import history_events
 from footfall.sinks.scratch import workspace
 from footfall.sources.tables import read_history
 

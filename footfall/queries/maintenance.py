@@ -8,13 +8,8 @@ from footfall.functions.times import on_dates
 from footfall.operators import activity, audits, cleaning, users
 from footfall.plans import maintenance
 from footfall.plans.run_folder import DAILY, RunFolder
-from footfall.queries.common import (
-    EVENTS,
-    MERGED_EVENTS,
-    PARSED_TIME,
-    daily_activity_sql,
-    history_events,
-)
+from footfall.queries.inputs import history_events
+from footfall.queries.sql import EVENTS, MERGED_EVENTS, PARSED_TIME, daily_activity_sql
 from footfall.queries.users import BURST_USERS_SQL
 from footfall.session import concurrently
 from footfall.sinks.scratch import workspace

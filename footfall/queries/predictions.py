@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models import anomalies, audience, forecast, purchases, recommendations
-from footfall.queries.common import history_events
+from footfall.queries.inputs import history_events
 
 
 def session_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import products
-from footfall.queries.common import EVENTS, history_events, periods_sql
+from footfall.queries.inputs import history_events
+from footfall.queries.sql import EVENTS, periods_sql
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import audits, cleaning, profiling
-from footfall.queries.common import (
+from footfall.queries.inputs import history_events
+from footfall.queries.sql import (
     BY_KEY,
     CSV_LINES,
     EVENTS,
@@ -12,7 +13,6 @@ from footfall.queries.common import (
     PARSED_TIME,
     VALID_VALUES,
     cleaning_sql,
-    history_events,
 )
 from footfall.schema import ACTIONS, DEVICES, RAW_COLUMNS
 from footfall.sinks.scratch import workspace

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import repairs
-from footfall.queries.common import restored_exports
+from footfall.queries.inputs import restored_exports
 from footfall.sources.csv_exports import extract
 from footfall.sources.tables import read_history
 

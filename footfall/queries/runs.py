@@ -8,8 +8,9 @@ from footfall.operators import activity
 from footfall.plans import batch_run, run_folder, verification
 from footfall.plans.execution_report import write_execution_report
 from footfall.plans.run_folder import Aggregate, RunFolder
-from footfall.queries import common
-from footfall.queries.common import CSV_LINES, EVENTS, history_events, restored_exports
+from footfall.queries import sql
+from footfall.queries.inputs import history_events, restored_exports
+from footfall.queries.sql import CSV_LINES, EVENTS
 from footfall.sinks.reports import read_report
 from footfall.sinks.scratch import OwnFolder, workspace
 from footfall.sources import csv_exports
@@ -28,11 +29,11 @@ SELECT 'corrupt_records' AS dataset, count(*) AS row_count, 0::BIGINT AS event_c
 FROM parsed_lines WHERE NOT sound
 UNION ALL SELECT 'clickstream_cleaned', count(*), count(*) FROM csv_events
 UNION ALL SELECT 'activity_by_region_hour', count(*), coalesce(sum(total_events), 0)::BIGINT
-FROM ({common.hourly_activity_sql("csv_events")})
+FROM ({sql.hourly_activity_sql("csv_events")})
 UNION ALL SELECT 'device_statistics', count(DISTINCT (device, session_category)), count(*)
 FROM csv_events
 UNION ALL SELECT 'top_users', count(*), coalesce(sum(total_sessions), 0)::BIGINT
-FROM ({common.top_users_sql("csv_events")})
+FROM ({sql.top_users_sql("csv_events")})
 UNION ALL SELECT 'daily_activity', count(DISTINCT event_date), count(*) FROM csv_events
 """
 
@@ -126,7 +127,7 @@ def activity_by_region_hour(
     return _stored_aggregate(run_folder.HOURLY, spark, data_dir, output_dir)
 
 
-ACTIVITY_BY_REGION_HOUR_SQL = f"WITH {EVENTS} {common.hourly_activity_sql('events')}"
+ACTIVITY_BY_REGION_HOUR_SQL = f"WITH {EVENTS} {sql.hourly_activity_sql('events')}"
 
 
 def device_statistics(
@@ -149,7 +150,7 @@ def top_users(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return _stored_aggregate(run_folder.TOP_USERS, spark, data_dir, output_dir)
 
 
-TOP_USERS_SQL = f"WITH {EVENTS} {common.top_users_sql('events')}"
+TOP_USERS_SQL = f"WITH {EVENTS} {sql.top_users_sql('events')}"
 
 
 def daily_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,7 +158,7 @@ def daily_activity(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _stored_aggregate(run_folder.DAILY, spark, data_dir, output_dir)
 
 
-DAILY_ACTIVITY_SQL = f"WITH {EVENTS} {common.daily_activity_sql('events')}"
+DAILY_ACTIVITY_SQL = f"WITH {EVENTS} {sql.daily_activity_sql('events')}"
 
 
 def csv_report_readback(
@@ -198,7 +199,7 @@ def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_totals(history_events(spark, data_dir))
 
 
-USER_TOTALS_SQL = f"WITH {EVENTS} {common.user_totals_sql('events')}"
+USER_TOTALS_SQL = f"WITH {EVENTS} {sql.user_totals_sql('events')}"
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

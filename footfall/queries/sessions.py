@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import journeys, sessions
-from footfall.queries.common import EVENTS, history_events
+from footfall.queries.inputs import history_events
+from footfall.queries.sql import EVENTS
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,4 @@
-"""What most queries start from, as a DataFrame and as SQL fragments."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from footfall.operators.cleaning import clean_events
-from footfall.sinks.scratch import scratch_folder
-from footfall.sources.replay import restore_exports
-from footfall.sources.tables import read_history, read_lines
-
-
-def history_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned events of the ``clickstream`` table."""
-    return clean_events(read_history(spark, data_dir))
-
-
-def restored_exports(spark: SparkSession, data_dir: str) -> str:
-    """Restore ``clickstream_lines`` as CSV files in the scratch space and return their folder."""
-    folder = scratch_folder(spark) / "exports"
-    restore_exports(read_lines(spark, data_dir), folder)
-    return folder.path
-
+"""The fragments of DuckDB SQL that the queries' ``*_SQL`` statements share."""
 
 NINE_COLUMNS = (
     'user_id, session_id, action, "timestamp", region, device, duration_sec, product_id, price'

@@ -1,6 +1,6 @@
 """The streaming jobs, run over a replay of the archived feed or exports.
 
-The feed is delivered in ``instalments``. After each one the job catches up and stops, so every
+The feed is delivered in instalments. After each one the job catches up and stops, so every
 further instalment is also a restart from its checkpoints.
 """
 
@@ -9,10 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.queries import common
-from footfall.queries.common import CSV_LINES, PARSED_TIME, restored_exports
+from footfall.queries import sql
+from footfall.queries.inputs import restored_exports
+from footfall.queries.sql import CSV_LINES, PARSED_TIME
 from footfall.sinks.files import Location
-from footfall.sinks.scratch import scratch_folder
+from footfall.sinks.scratch import OwnFolder, scratch_folder, workspace
 from footfall.sources.replay import replay_feed
 from footfall.sources.tables import read_feed, read_history
 from footfall.streaming import activity, ingest, journeys, monitors
@@ -23,14 +24,16 @@ INSTALMENTS = 2
 _FIRST_WINS = {"order": "received_at, arrival_id", "leading": "arrival_id,"}
 _TIMELY_FEED = f"""(SELECT * FROM clickstream_feed
     WHERE {PARSED_TIME} BETWEEN received_at - INTERVAL 1 DAY AND received_at + INTERVAL 1 DAY)"""
-_FEED_EVENTS = f"events AS {common.cleaning_sql('clickstream_feed', **_FIRST_WINS)}"
-_TIMELY_EVENTS = f"events AS {common.cleaning_sql(_TIMELY_FEED, **_FIRST_WINS)}"
+_FEED_EVENTS = f"events AS {sql.cleaning_sql('clickstream_feed', **_FIRST_WINS)}"
+_TIMELY_EVENTS = f"events AS {sql.cleaning_sql(_TIMELY_FEED, **_FIRST_WINS)}"
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load each export once, to a raw table and a quarantine; count what both hold per file."""
     inbox = Location(spark, restored_exports(spark, data_dir))
-    job = ingest.CsvIngest(inbox, scratch_folder(spark))
+    job = ingest.CsvIngest(inbox, _job_folder(spark, output_dir))
     job.catch_up()
     return job.result()
 
@@ -45,50 +48,50 @@ FROM parsed_lines GROUP BY file_name
 
 
 def stream_clean_events(
-    spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The feed's cleaned events, each appended once however often it is delivered."""
-    return _replayed(ingest.CleanEvents, spark, data_dir, instalments)
+    return _replayed(ingest.CleanEvents, spark, data_dir, output_dir)
 
 
 STREAM_CLEAN_EVENTS_SQL = f"WITH {_FEED_EVENTS} SELECT * FROM events"
 
 
 def stream_daily_activity(
-    spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The feed's daily activity, with past days corrected as late events come in."""
-    return _replayed(activity.DailyActivity, spark, data_dir, instalments)
+    return _replayed(activity.DailyActivity, spark, data_dir, output_dir)
 
 
-STREAM_DAILY_ACTIVITY_SQL = f"WITH {_FEED_EVENTS} {common.daily_activity_sql('events')}"
+STREAM_DAILY_ACTIVITY_SQL = f"WITH {_FEED_EVENTS} {sql.daily_activity_sql('events')}"
 
 
 def stream_activity_by_region_hour(
-    spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The feed's activity per region and hour, accepting events up to a day late."""
-    return _replayed(activity.HourlyActivity, spark, data_dir, instalments)
+    return _replayed(activity.HourlyActivity, spark, data_dir, output_dir)
 
 
-STREAM_ACTIVITY_BY_REGION_HOUR_SQL = f"WITH {_TIMELY_EVENTS} {common.hourly_activity_sql('events')}"
+STREAM_ACTIVITY_BY_REGION_HOUR_SQL = f"WITH {_TIMELY_EVENTS} {sql.hourly_activity_sql('events')}"
 
 
 def stream_top_users(
-    spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The live list of the feed's 100 most active pairs of user and region."""
-    return _replayed(activity.TopUsers, spark, data_dir, instalments)
+    return _replayed(activity.TopUsers, spark, data_dir, output_dir)
 
 
-STREAM_TOP_USERS_SQL = f"WITH {_FEED_EVENTS} {common.top_users_sql('events')}"
+STREAM_TOP_USERS_SQL = f"WITH {_FEED_EVENTS} {sql.top_users_sql('events')}"
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The feed's fault rates in sliding one-hour windows."""
-    return _replayed(monitors.QualityMonitor, spark, data_dir, instalments)
+    return _replayed(monitors.QualityMonitor, spark, data_dir, output_dir)
 
 
 STREAM_QUALITY_MONITOR_SQL = f"""
@@ -106,21 +109,21 @@ FROM checked GROUP BY window_start
 """
 
 
-def stream_visits(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
+def stream_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's visits in the feed, merged when a late event closes the gap between two."""
-    return _replayed(journeys.Visits, spark, data_dir, instalments)
+    return _replayed(journeys.Visits, spark, data_dir, output_dir)
 
 
 STREAM_VISITS_SQL = f"""
-WITH {_TIMELY_EVENTS} SELECT * EXCLUDE (visit_no) FROM ({common.visits_sql("events")})
+WITH {_TIMELY_EVENTS} SELECT * EXCLUDE (visit_no) FROM ({sql.visits_sql("events")})
 """
 
 
 def stream_cart_outcomes(
-    spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The feed's carts, each with the purchase that followed within 30 minutes, if any did."""
-    return _replayed(journeys.CartOutcomes, spark, data_dir, instalments)
+    return _replayed(journeys.CartOutcomes, spark, data_dir, output_dir)
 
 
 STREAM_CART_OUTCOMES_SQL = f"""
@@ -136,11 +139,11 @@ FROM events cart WHERE action = 'add_to_cart' AND session_id <> '' AND product_i
 
 
 def stream_new_users(
-    spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The user ids of the feed that the history has never seen, each with its first delivery."""
     job = partial(monitors.NewUsers, history=read_history(spark, data_dir))
-    return _replayed(job, spark, data_dir, instalments)
+    return _replayed(job, spark, data_dir, output_dir)
 
 
 STREAM_NEW_USERS_SQL = """
@@ -154,10 +157,14 @@ def _replayed(
     make_job: Callable[[Location, Location], StreamJob],
     spark: SparkSession,
     data_dir: str,
-    instalments: int,
+    output_dir: str | None,
 ) -> DataFrame:
-    root = scratch_folder(spark)
-    job = make_job(root / "inbox", root / "job")
-    for _ in replay_feed(read_feed(spark, data_dir), job.inbox, instalments):
+    job = make_job(scratch_folder(spark), _job_folder(spark, output_dir))
+    for _ in replay_feed(read_feed(spark, data_dir), job.inbox, INSTALMENTS):
         job.catch_up()
     return job.result()
+
+
+def _job_folder(spark: SparkSession, output_dir: str | None) -> Location:
+    """A new folder for each replay, because checkpoints belong to the inbox that they follow."""
+    return OwnFolder(workspace(spark, output_dir), "stream")

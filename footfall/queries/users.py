@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import conversions, users, visits
-from footfall.queries.common import EVENTS, NINE_COLUMNS, history_events, periods_sql, visits_sql
+from footfall.queries.inputs import history_events
+from footfall.queries.sql import EVENTS, NINE_COLUMNS, periods_sql, visits_sql
 
 
 def inactivity_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,10 +135,11 @@ class EventTable:
         written = write_measured(
             layout(rows),
             lambda frame: self._writer(frame, "overwrite", "dynamic").parquet(self.folder.path),
-            dates=F.collect_set("event_date"),
+            dates=F.collect_set(F.col("event_date").cast("string")),
         )
         # A dynamic overwrite passes over dates without new rows; they get a file without rows.
-        for day in dates.intersection(self.dates()).difference(written["dates"]):
+        emptied = dates.difference(map(date.fromisoformat, written["dates"]))
+        for day in emptied.intersection(self.dates()):
             rows.drop("event_date").limit(0).write.mode("overwrite").parquet(self._path_of(day))
 
     def _save(self, events: DataFrame, mode: str) -> int:

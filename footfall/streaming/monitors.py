@@ -53,8 +53,10 @@ class QualityMonitor(StreamJob):
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         versions = self.windows.as_of(batch_id - 1).unionByName(changes)
-        latest = F.max_by(F.struct("*"), "row_count").alias("latest")
-        self.windows.write(versions.groupBy("window_start").agg(latest).select("latest.*"), batch_id)
+        # Counts only grow, so the greatest version of a window is the latest.
+        greatest = F.max_by(F.struct("*"), "row_count").alias("latest")
+        latest = versions.groupBy("window_start").agg(greatest).select("latest.*")
+        self.windows.write(latest, batch_id)
 
 
 class NewUsers(StreamJob):

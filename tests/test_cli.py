@@ -1,7 +1,12 @@
 """The command line, from generating exports to maintaining a run."""
 
+import re
+
+import pytest
+
 from footfall.cli import main
 from footfall.plans.run_folder import DAILY, TOP_USERS, RunFolder
+from footfall.queries.catalog import all_queries
 
 
 def test_a_run_is_generated_processed_maintained_and_verified(spark, folder, data_dirs, capsys):
@@ -38,6 +43,13 @@ def test_failures_end_with_status_1(folder):
     assert main(["stream", "new-users", folder.path, folder.path]) == 1
 
 
+def test_the_help_tells_what_every_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(re.search(rf"^  {name} +\w.*\.$", shown, re.MULTILINE) for name in all_queries())
+
+
 def test_a_query_is_stored(spark, folder, data_dirs):
     output = (folder / "result").path
     assert main(["query", "column_summary", data_dirs["small"], "--output", output]) == 0

@@ -8,7 +8,7 @@ import pytest
 
 from footfall.operators import graphs
 from footfall.queries import products
-from footfall.queries.common import EVENTS
+from footfall.queries.sql import EVENTS
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -53,7 +53,8 @@ def test_cliques_joined_by_weak_links_become_communities(spark):
     links = [(a, b, 5) for clique in cliques for a, b in combinations(clique, 2)]
     links += [(0, 10, 1), (11, 20, 1)]
     found = defaultdict(list)
-    for node, label in rows_of(graphs.communities(spark.createDataFrame(links, "a b weight".split()))):
+    members = graphs.communities(spark.createDataFrame(links, ["a", "b", "weight"]))
+    for node, label in rows_of(members):
         found[label].append(node)
     assert sorted(found.values()) == cliques
 

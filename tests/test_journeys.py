@@ -7,7 +7,8 @@ import pytest
 
 from footfall.operators import journeys
 from footfall.queries import sessions
-from footfall.queries.common import EVENTS, history_events
+from footfall.queries.inputs import history_events
+from footfall.queries.sql import EVENTS
 from footfall.schema import ACTIONS
 from tests.support import assert_matches_sql, assert_same_rows, cleaned, event, rows_of, run_sql
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import DAY
 from footfall.models import anomalies, audience, forecast, purchases, recommendations
 from footfall.queries import predictions
-from footfall.queries.common import history_events
+from footfall.queries.inputs import history_events
 from footfall.queries.runs import CLEAN_EVENTS_SQL
 from footfall.sinks.scratch import stage
 from tests.support import assert_same_rows, cleaned, event, rows_of, run_sql
@@ -44,7 +44,8 @@ def roc_auc(rows):
 
 
 def test_purchases_are_predicted_from_openings(spark, history):
-    ordered = history.of_sessions.sort_values(["timestamp", "user_id", "action"], na_position="first")
+    order = ["timestamp", "user_id", "action"]
+    ordered = history.of_sessions.sort_values(order, na_position="first")
     sessions = ordered.groupby("session_id").agg({"action": list, "tested": "first"})
     expected = [
         (session, "purchase" in actions)
@@ -124,6 +125,13 @@ def test_the_forecast_beats_a_flat_one(spark, data_dirs):
     assert error <= 0.7 * sum(abs(row.actual_events - flat[row.region]) for row in rows)
 
 
+def test_steady_traffic_is_forecast_exactly_despite_a_broken_clock(spark):
+    rows = [event(day * DAY + n) for day in range(21) for n in range(5 if day % 7 == 6 else 2)]
+    events = cleaned(spark, [*rows, event(timestamp="1970-01-01 00:00:00")])
+    hours = forecast.forecast_hourly_traffic(events).collect()
+    assert [h.forecast_events for h in hours] == pytest.approx([h.actual_events for h in hours])
+
+
 def test_the_price_response_maximises_the_likelihood(spark, history):
     events = history.of_sessions[history.of_sessions.product_id.fillna("") != ""]
     pair = ["session_id", "product_id"]

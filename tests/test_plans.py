@@ -9,7 +9,7 @@ from footfall.operators import activity, conversions, journeys, products, traffi
 from footfall.operators.ranking import top_per_group
 from footfall.operators.spreading import lookup
 from footfall.queries import quality
-from footfall.queries.common import history_events
+from footfall.queries.inputs import history_events
 from tests.support import executed_plan, settings
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import sketches
 from footfall.queries import estimates
-from footfall.queries.common import EVENTS
+from footfall.queries.sql import EVENTS
 from tests.support import rows_of, run_sql
 
 
@@ -75,12 +75,16 @@ def test_sketches_keep_their_bounds_when_they_overflow(spark):
         F.when(row % 200 == 0, "heavy").when(row % 260 == 1, "light").alias("session_id"),
         F.when(row % 200 == 0, "heavy").otherwise(row.cast("string")).alias("product_id"),
         late.cast("string").alias("region"),
+        (row / 1000).alias("price"),
         F.date_from_unix_date(late.cast("int")).alias("event_date"),
     )
     overlap = sketches.region_overlap(events).first()
     assert overlap[2:] == pytest.approx((800_000, 200_000), abs=16_000)
     second_day = rows_of(sketches.active_users(sketches.daily_user_sketches(events)))[1]
     assert second_day[2:] == pytest.approx((500_000, 800_000, 800_000), rel=0.025)
+    overall = rows_of(sketches.price_quantiles(events))[0]
+    assert overall[:2] == (None, 1_000_000)
+    assert overall[2:] == pytest.approx((250, 500, 750, 990), abs=5)
     count = pytest.approx(5000, abs=500)
     assert rows_of(sketches.heavy_keys(events)) == [
         ("product_id", "heavy", count),

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import clean_events
 from footfall.queries import quality, runs
-from footfall.queries.common import NINE_COLUMNS
+from footfall.queries.sql import NINE_COLUMNS
 from footfall.schema import ACTIONS, DEVICES, FEED_SCHEMA, LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from footfall.sources import csv_exports, generator, replay
 from footfall.sources.csv_exports import HEADER
 from tests import odd_data
-from tests.support import assert_same_rows, event, frame, rows_of, run_sql, settings
+from tests.support import event, frame, rows_of, run_sql, settings
 
 SOUND_LINE = "u1,s1,view,2026-03-02 00:00:00,north,mobile,10,p1,1.0"
 UNTIL = datetime(2026, 3, 31)

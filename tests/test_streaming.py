@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from footfall.functions.times import DAY
 from footfall.queries import streams
 from footfall.schema import FEED_SCHEMA
+from footfall.sinks.files import Location
 from footfall.sources.csv_exports import HEADER
 from footfall.sources.replay import replay_feed
 from footfall.sources.tables import read_feed, read_history
@@ -140,6 +141,24 @@ def test_each_export_is_loaded_once_whatever_its_age(folder, tmp_path):
     assert rows_of(job.quarantine.read()) == [("a.csv", " broken "), ("b +ü.csv", " broken ")]
 
 
+def test_an_export_is_whole_after_a_crash_between_its_two_outputs(folder, monkeypatch):
+    job, move_to = ingest.CsvIngest(folder / "inbox", folder / "job"), Location.move_to
+    # The last line is deliberately broken for the test.
+    (job.inbox / "a.csv").write_text(f"{HEADER}\nu,s,view,x,r,d,4,p,1\nbroken\n")
+
+    def die_at_the_quarantine(files, target):
+        if target.path.startswith(job.quarantine.folder.path):
+            raise OSError("lost the cluster")
+        move_to(files, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "move_to", die_at_the_quarantine)
+        job.catch_up()
+    assert rows_of(job.result()) == [("a.csv", 1, 0, 4)]
+    job.catch_up()
+    assert rows_of(job.result()) == [("a.csv", 1, 1, 4)]
+
+
 def test_a_running_job_follows_its_inbox_and_leaves_the_session_alone(spark, folder):
     job = activity.DailyActivity(folder / "inbox", folder / "job")
     queries = job.start("200 milliseconds")
