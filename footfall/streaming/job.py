@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +22,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_starting = Lock()
 
 
 class StreamJob(ABC):
@@ -63,7 +65,7 @@ class StreamJob(ABC):
         return max((int(commit) for commit in commits if commit.isdigit()), default=-1)
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        with _defaults(self.spark, STREAM_DEFAULTS):
+        with _starting, _defaults(self.spark, STREAM_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint(name).path).start()
 
 

@@ -10,8 +10,6 @@ from footfall.sinks.files import Location
 from tests import odd_data
 from tests.support import write_tables
 
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,8 +18,8 @@ def spark():
         .appName("footfall-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # The tests run thousands of tiny jobs, whose time goes into compiling generated code.
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        # The tests run thousands of tiny jobs, whose time goes into planning and compiling.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")

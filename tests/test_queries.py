@@ -1,11 +1,12 @@
 """Every ready-made query against the SQL that states its result."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from footfall.queries.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 SQL = {
@@ -14,13 +15,32 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dirs):
+    """The queries of the selected tests, run a few at a time since each leaves most cores idle."""
+
+    def run(name, data):
+        result = QUERIES[name](spark, data_dirs[data])
+        return result.columns, result.collect()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["small", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
-def test_query_matches_its_sql(spark, data_dirs, name, data):
-    assert_matches_sql(QUERIES[name](spark, data_dirs[data]), data_dirs[data], SQL[name])
+def test_query_matches_its_sql(started, data_dirs, name, data):
+    columns, rows = started[name, data].result()
+    expected_columns, expected_rows = run_sql(data_dirs[data], SQL[name])
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name]])
-def test_query_without_sql_copes_with_empty_tables(spark, data_dirs, name):
-    expected_rows = 1 if name == "price_response_fit" else 0
-    assert len(QUERIES[name](spark, data_dirs["empty"]).collect()) == expected_rows
+def test_query_without_sql_copes_with_empty_tables(started, name, data):
+    _, rows = started[name, data].result()
+    assert len(rows) == (1 if name == "price_response_fit" else 0)
