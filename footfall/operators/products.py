@@ -59,8 +59,8 @@ def viewed_together(events: DataFrame, min_sessions: int = MIN_SHARED_SESSIONS)
     """Pairs of products viewed in ``min_sessions`` or more sessions, with lift and Jaccard."""
     views = _session_products(events, "view")
     all_sessions = views.agg(F.count_distinct("group")).scalar()
-    reach = _reach(views, min_sessions)
-    pairs = _viewed_pairs(views, reach, min_sessions)
+    reach = views.groupBy("item").count()
+    pairs = cooccurrence.frequent_pairs(views, min_sessions)
     for side in "ab":
         pairs = lookup(pairs, reach.toDF(side, f"reach_{side}"), [side])
     together, a, b = (F.col(name).cast("double") for name in ("together", "reach_a", "reach_b"))
@@ -142,8 +142,7 @@ def product_pagerank(events: DataFrame, iterations: int = 20) -> DataFrame:
 
 def product_communities(events: DataFrame, min_sessions: int = MIN_SHARED_SESSIONS) -> DataFrame:
     """Communities of products that are viewed together, each named after its least product."""
-    views = _session_products(events, "view")
-    links = _viewed_pairs(views, _reach(views, min_sessions), min_sessions)
+    links = cooccurrence.frequent_pairs(_session_products(events, "view"), min_sessions)
     members = graphs.communities(links.withColumnRenamed("together", "weight"))
     groups = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
@@ -157,13 +156,3 @@ def _session_products(events: DataFrame, *actions: str) -> DataFrame:
     """Staged, distinct rows of a session (``group``) and a product (``item``) it acted on."""
     acted = session_events(events).filter(is_action(*actions) & nonempty("product_id"))
     return stage(acted.select("session_id", "product_id").distinct().toDF("group", "item"))
-
-
-def _reach(views: DataFrame, min_sessions: int) -> DataFrame:
-    """The number of ``sessions`` of each product that has enough of them to be in a pair."""
-    counts = views.groupBy("item").agg(F.count("*").alias("sessions"))
-    return counts.filter(F.col("sessions") >= min_sessions)
-
-
-def _viewed_pairs(views: DataFrame, reach: DataFrame, min_sessions: int) -> DataFrame:
-    return cooccurrence.frequent_pairs(stage(lookup(views, reach, ["item"], "semi")), min_sessions)

@@ -62,13 +62,13 @@ def standardise(raw: DataFrame) -> DataFrame:
         "device": _plain("device"),
         "product_id": F.substring_index("product_id", "?", 1),
     }
-    changed = [F.when(F.col(f"new.{name}") != F.col(name), name) for name in standard]
+    changed = [F.when(F.col(f"new.{name}") != F.col(name), name).otherwise("") for name in standard]
     return (
         lookup(raw, respelled, ["region"], "left")
         .withColumn("new", F.struct(*(value.alias(name) for name, value in standard.items())))
         .select(
             *(f"new.{name}" if name in standard else name for name in RAW_COLUMNS),
-            F.array_compact(F.array(*changed)).alias("repaired"),
+            F.array_remove(F.array(*changed), "").alias("repaired"),
         )
     )
 

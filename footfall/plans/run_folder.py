@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import activity
+from footfall.schema import AGGREGATE_SCHEMAS
 from footfall.sinks import reports
 from footfall.sinks.event_table import EventTable
 from footfall.sinks.files import Location
@@ -87,23 +88,26 @@ class RunFolder:
         return [self.folder / dataset for dataset in expected if self.has(dataset)]
 
     def write_quarantine(self, malformed: DataFrame) -> None:
-        # Plain text, because a CSV writer would quote and escape the lines.
+        """Store malformed lines as plain text; a CSV writer would quote and escape them."""
         malformed.write.mode("overwrite").text((self.folder / QUARANTINE).path)
 
     def read_quarantine(self) -> DataFrame:
+        """The malformed lines, as the column ``raw_line``."""
         return self.spark.read.text((self.folder / QUARANTINE).path).toDF(RAW_LINE)
 
     def write_aggregate(self, aggregate: Aggregate, rows: DataFrame) -> DataFrame:
         """Store ``rows`` and their CSV report, and return them as read back."""
-        path = (self.folder / aggregate.table).path
-        rows.write.mode("overwrite").parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
+        rows.write.mode("overwrite").parquet((self.folder / aggregate.table).path)
+        stored = self.read_aggregate(aggregate)
         self.write_report(aggregate, stored)
         return stored
 
     def read_aggregate(self, aggregate: Aggregate) -> DataFrame:
-        return self.spark.read.parquet((self.folder / aggregate.table).path)
+        """The stored rows of an aggregate."""
+        reader = self.spark.read.schema(AGGREGATE_SCHEMAS[aggregate.name])
+        return reader.parquet((self.folder / aggregate.table).path)
 
     def write_report(self, aggregate: Aggregate, stored: DataFrame) -> None:
+        """Write the CSV report of an aggregate from its ``stored`` rows."""
         order = [F.desc(c) if c in aggregate.descending else F.asc(c) for c in aggregate.order]
         reports.write_report(stored, order, self.folder / aggregate.report)

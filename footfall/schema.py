@@ -56,6 +56,23 @@ LINES_SCHEMA = StructType(
     ]
 )
 
+# The four standard aggregates, as batch runs and streams store them.
+AGGREGATE_SCHEMAS = {
+    "activity_by_region_hour": (
+        "region string, event_date date, event_hour int, total_events long, unique_users long, "
+        "avg_duration double, total_revenue double, avg_price double"
+    ),
+    "device_statistics": (
+        "device string, session_category string, session_count long, avg_duration double, "
+        "unique_users long"
+    ),
+    "top_users": (
+        "user_id string, region string, total_sessions long, total_time long, "
+        "total_spent double, rank long"
+    ),
+    "daily_activity": "event_date date, daily_events long, daily_users long, daily_revenue double",
+}
+
 RAW_COLUMNS = tuple(RAW_SCHEMA.names)
 CLEANED_COLUMNS = tuple(CLEANED_SCHEMA.names)
 

@@ -1,7 +1,9 @@
 """File operations through Hadoop's file system API, so that any path Spark can use works."""
 
 from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -12,12 +14,10 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._path.toString()
+        self.path = str(path)
 
     def __truediv__(self, child: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{child}")
+        return Location(self.spark, f"{self.path.removesuffix('/')}/{child}")
 
     def __str__(self) -> str:
         return self.path
@@ -32,6 +32,7 @@ class Location:
         return self
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
     def is_committed(self) -> bool:
@@ -60,3 +61,11 @@ class Location:
         self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -19,15 +19,18 @@ class OwnFolder(Location):
     """A folder under a new, unique name: the only kind of path that the library ever removes."""
 
     def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
 
     def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
         self._fs.delete(self._path, True)
 
     def remove_file(self, name: str) -> None:
+        """Remove one file that was written to the folder."""
         self._fs.delete((self / name)._path, False)
 
     def remove_on_exit(self) -> None:
+        """Make the folder now and remove it when the application ends."""
         self._fs.deleteOnExit(self.create()._path)
 
 

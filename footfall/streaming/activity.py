@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.times import DAY, HOUR
 from footfall.operators import activity
-from footfall.schema import FEED_SCHEMA
+from footfall.schema import AGGREGATE_SCHEMAS, FEED_SCHEMA
 from footfall.sinks.files import Location
 from footfall.streaming import feed
 from footfall.streaming.follower import Follower
@@ -24,13 +24,12 @@ from footfall.streaming.stores import AppendLog, Snapshots
 class _LiveTable(Follower):
     """Folds the changes of a streaming aggregation into a small stored table."""
 
-    logged = ("user_id", "region", "event_date", "event_hour", "duration_sec", "price")
     table_name: str
-    table_columns: str
 
     def __init__(self, inbox: Location, folder: Location):
         super().__init__(inbox, folder)
-        self.table = Snapshots(folder / self.table_name, StructType.fromDDL(self.table_columns))
+        schema = StructType.fromDDL(AGGREGATE_SCHEMAS[self.table_name])
+        self.table = Snapshots(folder / self.table_name, schema)
 
     @abstractmethod
     def aggregate(self, events: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ class DailyActivity(_WithExactUsers):
     """Events, users and revenue per date; events of any lateness correct their date."""
 
     table_name = "daily_activity"
-    table_columns = "event_date date, daily_events long, daily_users long, daily_revenue double"
+    logged = ("user_id", "event_date", "price")
     group = ("event_date",)
     users_column = "daily_users"
 
@@ -106,10 +105,7 @@ class HourlyActivity(_WithExactUsers):
     """Activity per region and hour. Deliveries over a day off are set aside for a backfill."""
 
     table_name = "activity_by_region_hour"
-    table_columns = (
-        "region string, event_date date, event_hour int, total_events long, unique_users long, "
-        "avg_duration double, total_revenue double, avg_price double"
-    )
+    logged = ("user_id", "region", "event_date", "event_hour", "duration_sec", "price")
     timely_only = True
     group = ("region", "event_date", "event_hour")
     users_column = "unique_users"
@@ -142,10 +138,7 @@ class TopUsers(_LiveTable):
     """A live list of the most active pairs of user and region, by totals over the whole stream."""
 
     table_name = "top_users"
-    table_columns = (
-        "user_id string, region string, total_sessions long, total_time long, "
-        "total_spent double, rank long"
-    )
+    logged = ("user_id", "region", "duration_sec", "price")
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         return activity.user_totals(events)

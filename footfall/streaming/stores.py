@@ -12,6 +12,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from footfall.sinks.files import Location
 from footfall.sinks.scratch import OwnFolder
 
+_VERSION_MARKER = "_BATCH-"
+
 
 class AppendLog:
     """A Parquet table that only grows, laid out as ``[<partition>=<value>/]batch_id=<n>/``.
@@ -26,6 +28,7 @@ class AppendLog:
         self.partition = partition
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, unless an earlier attempt at it already did."""
         incoming = OwnFolder(self.folder, "_incoming")
         rows.select(*self.schema.names).write.parquet(incoming.path, partitionBy=self.partition)
         if self.partition:
@@ -36,6 +39,7 @@ class AppendLog:
         incoming.remove()
 
     def read(self, up_to_batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those up to and including ``up_to_batch``."""
         numbered = StructType([*self.schema, StructField("batch_id", LongType())])
         rows = self.folder.spark.read.schema(numbered).parquet(self.folder.create().path)
         if up_to_batch is not None:
@@ -64,32 +68,31 @@ def _deliver(files: Location, table: Location, batch_id: int) -> None:
 
 
 class Snapshots:
-    """A Parquet table that every batch replaces with a version made from the one before.
+    """A small Parquet table that every batch replaces with a version made from the one before.
 
-    Versions alternate between two folders, so the version that a batch starts from is intact
-    however often that batch is tried. The file ``_LATEST`` names the batch to read.
+    Versions alternate between the folders ``even`` and ``odd``, so the version that a batch
+    starts from is intact however often that batch is tried. A finished version is marked with an
+    empty file ``_BATCH-<id>``, and the one with the higher id is current.
     """
 
     def __init__(self, folder: Location, schema: StructType):
         self.folder = folder
         self.schema = schema
+        self._versions = (folder / "even", folder / "odd")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path_of(batch_id))
-        (self.folder / "_LATEST").write_text(str(batch_id))
-
-    def latest_batch(self) -> int:
-        """The id of the last batch written, or -1 before the first."""
-        pointer = self.folder / "_LATEST"
-        return int(pointer.read_text()) if pointer.exists() else -1
+        """Make ``rows`` the version of this batch."""
+        version = self._versions[batch_id % 2]
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(version.path)
+        (version / f"{_VERSION_MARKER}{batch_id}").write_text("")
 
     def as_of(self, batch_id: int) -> DataFrame:
-        """The version written by the latest batch or by the one before it."""
-        paths = [self._path_of(batch_id)] if batch_id >= 0 else []
+        """The version of the latest batch or of the one before it; empty before batch 0."""
+        paths = [self._versions[batch_id % 2].path] if batch_id >= 0 else []
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
-        return self.as_of(self.latest_batch())
-
-    def _path_of(self, batch_id: int) -> str:
-        return f"{self.folder}/{'odd' if batch_id % 2 else 'even'}"
+        """The current version, which stays readable until the batch after the next."""
+        markers = [name for version in self._versions for name in version.names(_VERSION_MARKER)]
+        batch_ids = [int(name.removeprefix(_VERSION_MARKER)) for name in markers]
+        return self.as_of(max(batch_ids, default=-1))
