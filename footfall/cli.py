@@ -167,7 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(query)
     sub.epilog, sub.formatter_class = describe_queries(), argparse.RawDescriptionHelpFormatter
     sub.add_argument("name", choices=all_queries(), metavar="name", help="one of the names below")
-    sub.add_argument("data", help=data)
+    sub.add_argument("data", help=f"{data}, or a run folder if cleaned events are all it needs")
     sub.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 

@@ -1,5 +1,7 @@
 """Which users will come back, and which kinds of users there are."""
 
+from datetime import date
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,21 +10,21 @@ from pyspark.sql import functions as F
 from footfall.functions.rules import is_action, known_user
 from footfall.functions.values import finite, sum_where
 from footfall.models.classifier import learn_probability
-from footfall.models.holdout import TEST_DAYS, hold_out_last_week
+from footfall.models.holdout import TEST_DAYS, hold_out
 from footfall.sinks.scratch import stage_measured
 
 HABIT_HALF_LIFE_DAYS = 14
 TRAITS = ("event_count", "active_days", "avg_duration", "spent")
 
 
-def predict_returns(events: DataFrame) -> DataFrame:
+def predict_returns(events: DataFrame, week_start: date | None = None) -> DataFrame:
     """For users seen before the test week: ``returned`` in it, and the predicted ``probability``.
 
     The model learns from the same question asked one week earlier, whose answer is known by the
     time the test week begins.
     """
     user_days = events.groupBy("user_id", "event_date").agg(F.count("*").alias("events"))
-    days = hold_out_last_week(user_days, known_user()).rows
+    days = hold_out(user_days, week_start, known_user()).rows
     features = [
         F.col("days_away"),
         F.ln("days_away"),

@@ -1,10 +1,12 @@
 """A seasonal forecast of hourly traffic."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.values import sum_where
-from footfall.models.holdout import TEST_DAYS, hold_out_last_week
+from footfall.models.holdout import TEST_DAYS, hold_out
 from footfall.operators.traffic import hourly_counts
 
 # A day counts half as much as one this many days later. The forecast thus follows growth, and
@@ -13,13 +15,13 @@ HALF_LIFE_DAYS = 28
 NEGLIGIBLE_WEIGHT = 1e-9
 
 
-def forecast_hourly_traffic(events: DataFrame) -> DataFrame:
+def forecast_hourly_traffic(events: DataFrame, week_start: date | None = None) -> DataFrame:
     """Forecast and actual events for each earlier region and every hour of the test week.
 
     A day's total is the past mean for its weekday. It is shared out by the past traffic of each
     region and hour of the day, since regions lie in different time zones.
     """
-    holdout = hold_out_last_week(hourly_counts(events))
+    holdout = hold_out(hourly_counts(events), week_start)
     weight = F.pow(0.5, -F.col("day") / HALF_LIFE_DAYS)
     past = holdout.past.withColumns({"weight": weight, "events": weight * F.col("events")})
     by_hour = [sum_where(F.col("event_hour") == hour, "events") for hour in range(24)]

@@ -1,10 +1,16 @@
-"""The split in time on which the models are judged: they learn only from before the test week."""
+"""The split in time that every prediction rests on: models learn only from before the test week.
+
+By default the test week is the last one in the data, so that predictions can be held against
+what happened. Let it start on the day after the latest event to predict the coming week instead.
+"""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.times import date_literal
 from footfall.sinks.scratch import stage_measured
 
 TEST_DAYS = 7
@@ -12,10 +18,9 @@ TEST_DAYS = 7
 
 @dataclass(frozen=True)
 class Holdout:
-    """Staged ``rows`` whose ``day`` counts from the start of the test week.
+    """Staged ``rows`` whose ``day`` counts from ``start``, the first date of the test week.
 
-    Days 0 to 6 are the seven dates that end with the latest event's; earlier days are negative.
-    ``start`` is the date of day 0.
+    Days 0 to 6 are the test week, and earlier days are negative.
     """
 
     rows: DataFrame
@@ -23,15 +28,16 @@ class Holdout:
 
     @property
     def past(self) -> DataFrame:
+        """The rows that a model may learn from."""
         return self.rows.filter(F.col("day") < 0)
 
 
-def hold_out_last_week(rows: DataFrame, keep: Column | None = None) -> Holdout:
-    """Place the test week by the ``event_date`` of all ``rows``, and stage those to ``keep``."""
-    day_number = F.unix_date("event_date")
-    staged, span = stage_measured(rows, keep, last=F.max(day_number))
-    start = (span["last"] or 0) - (TEST_DAYS - 1)
-    return Holdout(
-        rows=staged.withColumn("day", day_number - start),
-        start=F.date_from_unix_date(F.lit(start)),
-    )
+def hold_out(rows: DataFrame, week_start: date | None, keep: Column | None = None) -> Holdout:
+    """Stage the ``rows`` to ``keep`` and number their days.
+
+    Without a ``week_start``, the test week ends with the latest ``event_date`` of all rows.
+    """
+    staged, seen = stage_measured(rows, keep, last=F.max(F.unix_date("event_date")))
+    last_week = F.date_from_unix_date(F.lit(seen["last"]) - (TEST_DAYS - 1))
+    start = date_literal(week_start) if week_start else last_week
+    return Holdout(staged.withColumn("day", F.datediff("event_date", start)), start)

@@ -1,5 +1,7 @@
 """Will a session end in a purchase? And how does price bear on the step into the cart?"""
 
+from datetime import date
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -9,23 +11,24 @@ from footfall.functions.rules import is_action, known_user
 from footfall.functions.times import event_second
 from footfall.functions.values import finite, nonempty
 from footfall.models.classifier import learn_probability
-from footfall.models.holdout import hold_out_last_week
+from footfall.models.holdout import hold_out
+from footfall.operators.products import offers
 from footfall.operators.ranking import top_per_group
-from footfall.operators.sessions import session_events
 from footfall.schema import ACTIONS, DEVICES
 from footfall.sinks.scratch import stage, stage_measured
 
 OPENING_EVENTS = 3
 
 
-def predict_purchases(events: DataFrame) -> DataFrame:
+def predict_purchases(events: DataFrame, week_start: date | None = None) -> DataFrame:
     """For sessions that start in the test week: ``purchased`` and its predicted ``probability``.
 
     The prediction sees only a session's first three events; sessions that are shorter or have
     bought by then are left out. Training sessions are cut off where the test week begins.
     """
     columns = ["session_id", "user_id", "action", "device", "duration_sec", "price", "event_date"]
-    rows = hold_out_last_week(events.select(*columns, event_second()), nonempty("session_id")).rows
+    timed = events.select(*columns, event_second())
+    rows = hold_out(timed, week_start, nonempty("session_id")).rows
     features = _opening_features()
     openings = (
         top_per_group(rows, ["session_id"], ["second", "user_id", "action"], OPENING_EVENTS)
@@ -56,14 +59,9 @@ def price_response(events: DataFrame) -> DataFrame:
     coefficients are the plain maximum-likelihood ones. They are null unless the prices of carted
     and of other products overlap, because only then is there a single finite maximum.
     """
-    shown = F.when(is_action("view") & finite("price") & (F.col("price") > 0), F.col("price"))
     by_price = (
-        session_events(events)
-        .filter(nonempty("product_id") & is_action("view", "add_to_cart"))
-        .groupBy("session_id", "product_id")
-        .agg(F.ln(F.min(shown)).alias("x"), F.bool_or(is_action("add_to_cart")).alias("carted"))
-        .dropna(subset="x")
-        .groupBy("x")
+        offers(events)
+        .groupBy(F.ln("price").alias("x"))
         .agg(F.count("*").alias("observations"), F.count_if("carted").alias("positives"))
     )
     carted = F.when(F.col("positives") > 0, F.col("x"))

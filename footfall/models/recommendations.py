@@ -1,11 +1,13 @@
 """Item-to-item recommendations from the way visitors move between products."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.rules import known_user
 from footfall.functions.values import nonempty
-from footfall.models.holdout import hold_out_last_week
+from footfall.models.holdout import hold_out
 from footfall.operators.products import product_moves
 from footfall.operators.ranking import top_per_group, with_totals_before
 from footfall.operators.spreading import lookup, repeat_rows
@@ -18,7 +20,9 @@ SHRINKAGE = 10
 MIN_AFFINITY = 0.01
 
 
-def recommend_products(events: DataFrame, count: int = 10) -> DataFrame:
+def recommend_products(
+    events: DataFrame, week_start: date | None = None, count: int = 10
+) -> DataFrame:
     """Recommend ``count`` products to every user that they had not met before the test week.
 
     A product scores by its affinity to each product that the user met, weighted by how often.
@@ -26,7 +30,7 @@ def recommend_products(events: DataFrame, count: int = 10) -> DataFrame:
     the catalogue runs out.
     """
     columns = ["user_id", "session_id", "product_id", "event_timestamp", "event_date"]
-    past = hold_out_last_week(events.select(*columns), known_user() & nonempty("product_id")).past
+    past = hold_out(events.select(*columns), week_start, known_user() & nonempty("product_id")).past
     met = stage(past.groupBy("user_id", "product_id").agg(F.log1p(F.count("*")).alias("interest")))
     related = lookup(met, _affinities(past), ["product_id"]).select(
         "user_id",

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.rules import is_action
@@ -17,6 +17,9 @@ from footfall.sinks.scratch import stage, stage_measured
 
 MIN_SHARED_SESSIONS = 3
 
+# Discounts are reported to the nearest multiple of this many percent.
+DISCOUNT_STEP = 5
+
 
 def top_products_by_region(events: DataFrame, count: int = 10) -> DataFrame:
     """Each region's most purchased products, with their views, carts and revenue."""
@@ -113,10 +116,51 @@ def basket_rules(sets: DataFrame) -> DataFrame:
 
 def price_history(events: DataFrame) -> DataFrame:
     """The periods in which each product was shown at one price; zero counts as no price."""
-    priced = events.filter(nonempty("product_id") & finite("price") & (F.col("price") > 0))
+    priced = events.filter(nonempty("product_id") & _has_price())
     return periods(priced.select("*", event_second()), "product_id", "price")
 
 
+def offers(events: DataFrame) -> DataFrame:
+    """Each product that a session viewed, its least ``price`` there, and if it was ``carted``."""
+    shown = F.when(is_action("view") & _has_price(), F.col("price"))
+    return (
+        session_events(events)
+        .filter(nonempty("product_id") & is_action("view", "add_to_cart"))
+        .groupBy("session_id", "product_id")
+        .agg(F.min(shown).alias("price"), F.bool_or(is_action("add_to_cart")).alias("carted"))
+        .filter(F.isnotnull("price"))
+    )
+
+
+def discount_effects(events: DataFrame) -> DataFrame:
+    """How much more often products go into the cart on sale, for each depth of discount.
+
+    A product's regular price is the one that it was offered at most often. Discounted offers are
+    held against the ``expected_carts`` of the very same products at their regular prices, so it
+    doesn't matter whether the shop puts its best or its worst products on sale.
+    """
+    by_price = stage(
+        offers(events)
+        .groupBy("product_id", "price")
+        .agg(F.count("*").alias("offers"), F.count_if("carted").alias("carts"))
+    )
+    commonest = F.max(F.struct("offers", "price", "carts")).alias("regular")
+    percent_off = 100 * (1 - F.col("price") / F.col("regular.price"))
+    step = F.floor(percent_off / DISCOUNT_STEP + 0.5) * DISCOUNT_STEP
+    expected = F.col("offers") * (F.col("regular.carts") / F.col("regular.offers"))
+    return (
+        lookup(by_price, by_price.groupBy("product_id").agg(commonest), ["product_id"])
+        .filter(F.col("price") < F.col("regular.price"))
+        .groupBy(step.cast("int").alias("discount_percent"))
+        .agg(
+            F.sum("offers").alias("offers"),
+            F.sum("carts").alias("carts"),
+            F.sum(expected).alias("expected_carts"),
+        )
+        .withColumn("lift", F.try_divide("carts", "expected_carts"))
+    )
+
+
 def product_moves(events: DataFrame) -> DataFrame:
     """The ``weight`` of moves from a ``source`` product to a different ``target`` in sessions.
 
@@ -156,3 +200,7 @@ def _session_products(events: DataFrame, *actions: str) -> DataFrame:
     """Staged, distinct rows of a session (``group``) and a product (``item``) it acted on."""
     acted = session_events(events).filter(is_action(*actions) & nonempty("product_id"))
     return stage(acted.select("session_id", "product_id").distinct().toDF("group", "item"))
+
+
+def _has_price() -> Column:
+    return finite("price") & (F.col("price") > 0)

@@ -1,7 +1,9 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds the tables described in :mod:`footfall.sources.tables`. Queries that also
-write files take an optional ``output_dir`` and otherwise use a new folder in the shared scratch
-space. Where a result can be stated exactly, a ``*_SQL`` constant beside the function states it
-in DuckDB's SQL, in the plainest form, and the tests hold the two against each other.
+``data_dir`` holds the tables described in :mod:`footfall.sources.tables`. A query that needs only
+cleaned events may be given a run folder instead, which spares it the cleaning. Queries that also
+write files take an optional ``output_dir`` and otherwise use a new folder in the scratch space.
+
+Where a result can be stated exactly, a ``*_SQL`` constant beside the function states it in
+DuckDB's SQL, in the plainest form, and the tests hold the two against each other.
 """

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.cleaning import clean_events
+from footfall.plans.run_folder import RunFolder
+from footfall.sinks.files import Location
 from footfall.sinks.scratch import scratch_folder
 from footfall.sources.replay import restore_exports
 from footfall.sources.tables import read_history, read_lines
 
 
 def history_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned events of the ``clickstream`` table."""
-    return clean_events(read_history(spark, data_dir))
+    """The cleaned events of the ``clickstream`` table, or the stored ones of a run folder."""
+    stored = RunFolder(Location(spark, data_dir)).cleaned
+    return stored.read() if stored.folder.exists() else clean_events(read_history(spark, data_dir))
 
 
 def restored_exports(spark: SparkSession, data_dir: str) -> str:

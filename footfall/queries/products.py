@@ -106,6 +106,27 @@ priced AS (SELECT * FROM events WHERE product_id <> '' AND price > 0 AND isfinit
 """
 
 
+def discount_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether sales work: carts at each depth of discount against those at the regular price."""
+    return products.discount_effects(history_events(spark, data_dir))
+
+
+DISCOUNT_EFFECTS_SQL = f"""
+WITH {EVENTS},
+offered AS (SELECT product_id, count(*) FILTER (action = 'add_to_cart') > 0 AS carted,
+                   min(price) FILTER (action = 'view' AND price > 0 AND isfinite(price)) AS shown
+            FROM session_events WHERE product_id <> ''
+            GROUP BY session_id, product_id HAVING shown IS NOT NULL),
+regular AS (SELECT product_id, shown AS usual, avg(carted::INT) AS rate
+            FROM offered GROUP BY product_id, shown
+            QUALIFY rank() OVER (PARTITION BY product_id ORDER BY count(*) DESC, shown DESC) = 1)
+SELECT (floor(100 * (1 - shown / usual) / 5 + 0.5) * 5)::INT AS discount_percent,
+       count(*) AS offers, count(*) FILTER (carted) AS carts, sum(rate) AS expected_carts,
+       carts / nullif(expected_carts, 0) AS lift
+FROM offered JOIN regular USING (product_id) WHERE shown < usual GROUP BY discount_percent
+"""
+
+
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by how central they are to the way visitors move between products."""
     return products.product_pagerank(history_events(spark, data_dir))

@@ -64,7 +64,7 @@ def replay_feed(feed: DataFrame, inbox: Location, instalments: int) -> Iterator[
     if first is None:
         return
     number = F.floor((received - first) * instalments / (last - first + 1))
-    if feed.rdd.getNumPartitions() < inbox.spark.sparkContext.defaultParallelism:
+    if len(feed.inputFiles()) < inbox.spark.sparkContext.defaultParallelism:
         # Too few files would leave most cores idle in every batch that reads them.
         feed = feed.repartition("arrival_id")
     waiting = OwnFolder(inbox, "_waiting")

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from footfall.plans import batch_run
 from footfall.plans.run_folder import AGGREGATES, CLEANED_TABLE, DAILY, DEVICES, HOURLY, RunFolder
 from footfall.plans.verification import verify_run
+from footfall.queries.sessions import session_summary
 from footfall.sources.csv_exports import HEADER
 from tests.support import assert_same_rows, files_below, rows_of
 
@@ -83,6 +84,11 @@ def test_the_text_report_has_details_figures_paths_and_samples(spark, finished):
     assert all(dataset.path in text for dataset in finished.datasets())
 
 
+def test_queries_can_start_from_the_stored_events_of_a_run(spark, finished):
+    summary = session_summary(spark, finished.folder.path)
+    assert rows_of(summary, "session_id", "event_count") == [("s1", 2), ("s2", 1), ("s3", 1)]
+
+
 def test_runs_begun_at_once_get_folders_of_their_own(spark, export, folder):
     paths = {batch_run.begin_run(spark, export, folder.path).folder.path for _ in range(3)}
     assert len(paths) == 3

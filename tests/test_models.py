@@ -167,9 +167,12 @@ def test_predictions_do_not_depend_on_the_test_week(spark, data_dirs, model, out
     events = stage(history_events(spark, data_dirs["small"]))
     (last,) = events.agg(F.max("event_date")).first()
     thinned = events.filter(~F.datediff(F.lit(last), "event_date").between(1, 6))
-    whole, partial = (rows_of(model(each).drop(outcome)) for each in (events, thinned))
-    assert [row[:-1] for row in whole] == [row[:-1] for row in partial]
-    assert [row[-1] for row in whole] == pytest.approx([row[-1] for row in partial], abs=1e-6)
+    week_start = last - timedelta(days=6)
+    still_to_come = model(events.filter(F.col("event_date") < week_start), week_start)
+    whole = rows_of(model(events).drop(outcome))
+    for partial in (rows_of(each.drop(outcome)) for each in (model(thinned), still_to_come)):
+        assert [row[:-1] for row in whole] == [row[:-1] for row in partial]
+        assert [row[-1] for row in whole] == pytest.approx([row[-1] for row in partial], abs=1e-6)
 
 
 def test_a_purchase_prediction_sees_nothing_after_the_opening(spark):
