@@ -41,18 +41,14 @@ def score_sessions(events: DataFrame) -> DataFrame:
     up the greatest surprise in each of the :data:`ASPECTS`.
     """
     sessions = stage(session_traits(events))
-    surprise = {
-        trait: F.lit(_surprises(histogram, trait in TWO_SIDED))[_bin(trait)]
-        for trait, histogram in _histograms(sessions.drop("session_id")).items()
-    }
-    reasons = [
-        F.array_max(F.array(*(F.struct(surprise[t], F.lit(t)) for t in traits)))
-        for traits in ASPECTS.values()
-    ]
-    typed = F.array(*reasons).cast("array<struct<surprise:double,trait:string>>")
+    reason = {}
+    for trait, histogram in _histograms(sessions.drop("session_id")).items():
+        surprise = F.lit(_surprises(histogram, trait in TWO_SIDED))[_bin(trait)]
+        reason[trait] = F.struct(surprise.alias("surprise"), F.lit(trait).alias("trait"))
+    reasons = [F.array_max(F.array(*map(reason.get, traits))) for traits in ASPECTS.values()]
     score = sum(F.col("reasons")[index]["surprise"] for index in range(len(ASPECTS)))
     return (
-        sessions.withColumn("reasons", typed)
+        sessions.withColumn("reasons", F.array(*reasons))
         .withColumns({"anomaly_score": score, "top_reason": F.array_max("reasons")["trait"]})
         .drop("reasons")
     )

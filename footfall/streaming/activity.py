@@ -1,7 +1,7 @@
 """The standard aggregates, kept current from the live feed.
 
-Running totals live in the state store. A batch thus costs as much as its own rows, not as much
-as the days or users that it touches.
+Running totals live in the state store. A batch thus never reads the earlier events of the days
+or users that it touches.
 """
 
 from abc import abstractmethod

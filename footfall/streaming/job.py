@@ -64,6 +64,13 @@ class StreamJob(ABC):
         commits = (self.checkpoint(name) / "commits").names()
         return max((int(commit) for commit in commits if commit.isdigit()), default=-1)
 
+    def read_state(self, name: str, batch_id: int) -> DataFrame:
+        """The rows in a query's state store after a recent batch."""
+        # Spark sets up its coordinator of state stores only when streams are first asked about.
+        _ = self.spark.streams.active
+        reader = self.spark.read.format("statestore").option("batchId", batch_id)
+        return reader.load(self.checkpoint(name).path).select("value.*")
+
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         with _starting, _defaults(self.spark, STREAM_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint(name).path).start()

@@ -63,8 +63,7 @@ class Visits(Follower):
         closed = self.closed.read(up_to_batch=batch_id)
         if batch_id < 0:
             return closed
-        reader = self.spark.read.format("statestore").option("batchId", batch_id)
-        state = reader.load(self.checkpoint(FOLLOWING).path).select("value.*")
+        state = self.read_state(FOLLOWING, batch_id)
         return closed.union(state.select("user_id", "min", "max", "count", "sum"))
 
 

@@ -1,7 +1,10 @@
 """Streaming jobs under many batches, crashes and late events."""
 
 import os
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -117,6 +120,22 @@ def test_a_late_event_joins_two_visits_and_old_visits_are_closed(folder):
     assert (job.result().count(), job.closed.read().count()) == (3, 2)
 
 
+def test_open_visits_can_be_read_by_an_application_that_runs_no_stream(folder):
+    job = journeys.Visits(folder / "inbox", folder / "job")
+    after(job, delivery(1, 0, 0), delivery(2, 9, 9))
+    reader = f"""
+from pyspark.sql import SparkSession
+from footfall.sinks.files import Location
+from footfall.streaming.journeys import Visits
+
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+folder = Location(spark, {folder.path!r})
+print([visit.event_count for visit in Visits(folder / "inbox", folder / "job").result().collect()])
+"""
+    command = [sys.executable, "-c", reader]
+    assert b"[2]" in subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=300)
+
+
 def test_a_cart_meets_its_purchase_whichever_arrives_first(folder):
     job = journeys.CartOutcomes(folder / "inbox", folder / "job")
     cart, buy = {"action": "add_to_cart"}, {"action": "purchase", "user_id": "u2"}
