@@ -1,5 +1,7 @@
 """The shape of traffic as a whole: its rhythm, subtotals, tails, peaks and surprises."""
 
+from itertools import compress, product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,19 +40,31 @@ def weekday_hour_profile(events: DataFrame) -> DataFrame:
 def sales_cube(events: DataFrame) -> DataFrame:
     """Events, users and revenue by region, device and price category; null stands for "all".
 
-    The cube multiplies its input by eight, so it starts from totals per user and cell.
+    A distinct count in a cube would shuffle every user eight times. Instead, one of a user's few
+    cells is marked for each group that the user is in, and the cube just counts the marks.
     """
     dimensions = ["region", "device", "price_category"]
-    per_user = events.groupBy(*dimensions, "user_id").agg(
+    cells = events.groupBy(*dimensions, "user_id").agg(
         F.count("*").alias("events"),
         F.sum("price").alias("shown"),
         sum_where(is_action("purchase"), "price").alias("paid"),
     )
-    return per_user.cube(*dimensions).agg(
-        F.sum("events").alias("total_events"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.sum("shown").alias("total_revenue"),
-        F.sum("paid").alias("purchase_revenue"),
+    # The subsets of the dimensions come in the order of their grouping ids.
+    marks = {}
+    for grouping_id, kept in enumerate(product((True, False), repeat=len(dimensions))):
+        group = Window.partitionBy("user_id", *compress(dimensions, kept)).orderBy("user_id")
+        marks[f"mark_{grouping_id}"] = F.row_number().over(group) == 1
+    users = F.array(*map(F.count_if, marks))[F.grouping_id().cast("int")]
+    return (
+        cells.repartition("user_id")
+        .withColumns(marks)
+        .cube(*dimensions)
+        .agg(
+            F.sum("events").alias("total_events"),
+            users.alias("unique_users"),
+            F.sum("shown").alias("total_revenue"),
+            F.sum("paid").alias("purchase_revenue"),
+        )
     )
 
 

@@ -15,6 +15,7 @@ from footfall.operators import (
     journeys,
     products,
     sessions,
+    traffic,
     users,
     visits,
 )
@@ -98,6 +99,7 @@ def test_the_measure_exposes_a_plain_window(events, largest_share):
         products.price_history,
         sessions.purchase_funnel,
         sessions.session_summary,
+        traffic.sales_cube,
         users.burst_users,
         users.region_history,
         visits.inactivity_visits,
