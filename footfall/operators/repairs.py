@@ -76,7 +76,8 @@ def standardise(raw: DataFrame) -> DataFrame:
 def region_spellings(raw: DataFrame) -> DataFrame:
     """Each ``region`` that is a rarer spelling of a ``standard_region``, with its ``row_count``.
 
-    Spellings belong together if they differ only in padding, case, accents or Unicode form.
+    Spellings belong together if they differ only in padding, case, accents, invisible characters
+    or Unicode form.
     """
     counts = raw.dropna(subset="region").groupBy("region").agg(F.count("*").alias("row_count"))
     alike = Window.partitionBy(F.collate(F.trim("region"), "UNICODE_CI_AI"))

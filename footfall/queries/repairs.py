@@ -23,9 +23,13 @@ def region_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.region_spellings(read_history(spark, data_dir))
 
 
-REGION_SPELLINGS_SQL = """
-SELECT region, first(region) OVER (PARTITION BY strip_accents(lower(trim(region)))
-                                   ORDER BY count(*) DESC, region) AS standard_region,
-       count(*) AS row_count
-FROM clickstream GROUP BY region QUALIFY region <> standard_region
+REGION_SPELLINGS_SQL = r"""
+WITH counts AS (
+    SELECT region, count(*) AS row_count,
+           regexp_replace(strip_accents(lower(trim(region))), '[\x00-\x08\p{Cf}]', '', 'g') AS bare
+    FROM clickstream GROUP BY region)
+SELECT region,
+       first(region) OVER (PARTITION BY bare ORDER BY row_count DESC, region) AS standard_region,
+       row_count
+FROM counts QUALIFY region <> standard_region
 """

@@ -62,6 +62,7 @@ def test_damaged_values_are_restored(spark):
         ("timestamp", "02.03.2026 00:00:00"),
         ("timestamp", "2026-03-02 00:00"),
         ("region", " новый ярмелев "),
+        ("region", "\ufeffНовый Ярмелёв"),
         ("region", unicodedata.normalize("NFD", sound["region"])),
     ]
     rows = [sound, sound, *({**sound, column: value} for column, value in damage)]
