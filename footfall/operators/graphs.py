@@ -5,11 +5,13 @@ hub is no harder than any other node. Results are staged along the way, which ke
 and limits the cost of a lost executor to a few iterations.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.spreading import lookup
-from footfall.sinks.scratch import stage, stage_measured
+from footfall.sinks.scratch import release, stage, stage_measured
 
 ITERATIONS_PER_STAGE = 5
 
@@ -25,10 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     if the component is a long chain.
     """
     ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = edges.filter(F.col("high") != F.col("low"))
+    rewired = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    rewired = rewired.filter(F.col("high") != F.col("low"))
+    consumed = ()
     while True:
-        edges = stage(edges.distinct())
+        edges = stage(rewired.distinct())
+        release(*consumed)
         # The edges form stars once every node that has a lesser neighbour has no other.
         nodes, found = stage_measured(
             edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
@@ -36,13 +40,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min("low").alias("component"), F.count("*").alias("degree")),
             tangled=F.count_if((F.col("component") < F.col("node")) & (F.col("degree") > 1)),
         )
-        nodes = nodes.drop("degree")
+        least = nodes.drop("degree")
         if not found["tangled"]:
-            return nodes
-        large = lookup(edges, nodes.toDF("low", "next"), ["low"]).select("high", "next")
+            release(edges)
+            return least
+        large = lookup(edges, least.toDF("low", "next"), ["low"]).select("high", "next")
         centres = large.groupBy("high").agg(F.min("next").alias("low"))
         joining = F.when(F.col("next") == F.col("low"), F.col("high")).otherwise(F.col("next"))
-        edges = lookup(large, centres, ["high"]).select(joining.alias("high"), "low")
+        rewired = lookup(large, centres, ["high"]).select(joining.alias("high"), "low")
+        consumed = (edges, nodes)
 
 
 def pagerank(
@@ -65,7 +71,7 @@ def pagerank(
         return numbers.select("node", F.lit(0.0).alias("score"))
     shares = _shares(numbers, links, damping, totals["nodes"])
     held = nodes.sparkSession.range(_EVERYONE, _EVERYONE + 1, numPartitions=1)
-    held = held.withColumn("held", F.lit(1 / totals["nodes"]))
+    held = saved = held.withColumn("held", F.lit(1 / totals["nodes"]))
     for left in reversed(range(iterations)):
         held = (
             lookup(shares, held.toDF("source", "held"), ["source"])
@@ -74,21 +80,26 @@ def pagerank(
         )
         if left % ITERATIONS_PER_STAGE == 0:
             held = stage(held)
+            release(saved)
+            saved = held
+    release(shares)
     held = held.toDF("number", "held")
     equal_part = held.filter(F.col("number") == _EVERYONE).select("held").scalar()
     scores = numbers.join(held, "number", "left")
     return scores.select("node", (F.zeroifnull("held") + equal_part).alias("score"))
 
 
-def communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 20) -> DataFrame:
+def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each linked ``node`` with a label of its ``community``, chosen for high modularity.
 
     ``links`` has distinct rows of ``a``, ``b`` and ``weight``. In every sweep all nodes at once
     join the neighbouring community that adds most modularity, as in the first phase of the
     Louvain method (Blondel et al., 2008). In the first two sweeps they may only move to a larger
     community, or else neighbours would just swap labels. It ends when a sweep gains less than
-    ``min_gain`` and returns the best grouping seen.
+    ``min_gain``, which must happen as modularity is bounded, and returns the best grouping seen.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
     arcs, totals = stage_measured(
         links.select(both_ways, F.col("weight").cast("double")), weight=F.sum("weight")
@@ -96,17 +107,22 @@ def communities(links: DataFrame, min_gain: float = 0.01, max_sweeps: int = 20)
     strengths = arcs.groupBy("node").agg(F.sum("weight").alias("strength"))
     grouping = best = stage(strengths.withColumn("community", F.col("node")))
     best_modularity = -1.0
-    for sweep in range(max_sweeps if totals["weight"] else 0):
+    for sweep in count() if totals["weight"] else ():
+        placed = stage(_with_homes(grouping))
         moved, measured = stage_measured(
-            _best_moves(arcs, grouping, totals["weight"], only_to_larger=sweep < 2),
+            _best_moves(arcs, placed, totals["weight"], only_to_larger=sweep < 2),
             modularity=F.sum("modularity_before"),
         )
+        release(placed)
         gain = measured["modularity"] - best_modularity
         if gain > 0:
+            if best is not grouping:
+                release(best)
             best, best_modularity = grouping, measured["modularity"]
         if gain < min_gain:
+            release(moved, arcs)
             break
-        grouping = moved.drop("modularity_before")
+        grouping = moved
     return best.select("node", "community")
 
 
@@ -126,15 +142,18 @@ def _shares(numbers: DataFrame, links: DataFrame, damping: float, node_count: in
     return stage(shares.union(from_everyone))
 
 
-def _best_moves(
-    arcs: DataFrame, grouping: DataFrame, total: float, only_to_larger: bool
-) -> DataFrame:
-    """The next grouping, with each node's part in the modularity of the present one."""
+def _with_homes(grouping: DataFrame) -> DataFrame:
+    """Each node with its ``home``: its community and that community's total strength."""
     volumes = grouping.groupBy("community").agg(F.sum("strength").alias("volume"))
-    placed = lookup(grouping, volumes, ["community"]).select(
+    return lookup(grouping, volumes, ["community"]).select(
         "node", "strength", F.struct("volume", "community").alias("home")
     )
-    placed = stage(placed)
+
+
+def _best_moves(
+    arcs: DataFrame, placed: DataFrame, total: float, only_to_larger: bool
+) -> DataFrame:
+    """The next grouping, with each node's part in the modularity of the present one."""
     homes = placed.select("node", F.col("home").alias("option"))
     options = (
         lookup(arcs, homes.toDF("neighbour", "option"), ["neighbour"])

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The folder that holds an application's intermediate tables, by application and scratch root.
 _application_folders: dict[tuple[str, str], str] = {}
+_staged_folders: "WeakKeyDictionary[DataFrame, OwnFolder]" = WeakKeyDictionary()
 
 
 class OwnFolder(Location):
@@ -91,7 +93,9 @@ def stage_measured(
         (frame if keep is None else frame.filter(keep)).write.parquet(folder.path)
 
     measured = write_measured(rows, write, **measures)
-    return spark.read.schema(rows.schema).parquet(folder.path), measured
+    staged = spark.read.schema(rows.schema).parquet(folder.path)
+    _staged_folders[staged] = folder
+    return staged, measured
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -99,6 +103,13 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the planner
     the true size of the rows, which it checks before it broadcasts them. The table is removed
-    when the application ends.
+    by :func:`release`, or else when the application ends.
     """
     return stage_measured(rows)[0]
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the disk of staged tables that nothing will read again; other frames are ignored."""
+    for table in tables:
+        if folder := _staged_folders.pop(table, None):
+            folder.remove()
