@@ -16,7 +16,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     execution splits the heavy key over many tasks, but only if both sides come straight from a
     shuffle made for the join. A side that was just grouped by the key would skip that shuffle,
     so the join also matches on a hash of the key, by which neither side is partitioned yet.
+    Equal values of different types hash differently, so both sides must agree on the key's types.
     """
+    for key in on:
+        ours, theirs = (side.schema[key].dataType.simpleString() for side in (rows, table))
+        if ours != theirs:
+            raise TypeError(f"key {key} is {ours} in the rows but {theirs} in the table")
     hashed = {KEY_HASH: F.xxhash64(*on)}
     joined = rows.withColumns(hashed).join(table.withColumns(hashed), [*hashed, *on], how)
     return joined.drop(*hashed)
