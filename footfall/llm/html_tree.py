@@ -97,7 +97,7 @@ def parse(html: str) -> Element:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str]]:
-    """Pairs of a tag and its attributes' source, of ``/tag`` and nothing, or of nothing and text."""
+    """Pairs of a ``tag`` or ``/tag`` and its attributes' source, or of no tag and text."""
     html = html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
     place = 0
     while markup := _MARKUP.search(html, place):
@@ -199,9 +199,9 @@ class _TreeBuilder:
         """Rules for the tag, the classes and the id, and then the element's own declarations."""
         style = {}
         if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").lower().split()]
-            own_id = f"#{attributes.get('id', '').lower()}"
-            for selector in (tag, *classes, *(tag + name for name in classes), own_id, tag + own_id):
+            names = [f".{name}" for name in attributes.get("class", "").lower().split()]
+            names.append(f"#{attributes.get('id', '').lower()}")
+            for selector in (tag, *(start + name for name in names for start in ("", tag))):
                 style.update(self._rules.get(selector, ()))
         if "style" in attributes:
             style.update(_DECLARATION.findall(attributes["style"].lower()))

@@ -109,7 +109,7 @@ def _candidates(
 def _band_keys(
     rows: DataFrame, width: int, stride: int, bandings: list[tuple[int, int]]
 ) -> DataFrame:
-    """A row with a ``key`` for each window over ``hashes`` and each ``band`` of one or two ``rows``.
+    """The ``key`` of each window over ``hashes`` in each ``band`` of one or two ``rows``.
 
     Windows and bands are exploded into plain columns, so that all of this compiles into one loop.
     """

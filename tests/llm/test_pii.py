@@ -55,7 +55,8 @@ def test_the_core_kinds_follow_the_plain_rules(spark, corpus_dir):
 
 
 def test_the_core_kinds_follow_the_plain_rules_where_matches_collide(spark, tmp_path):
-    parts = [*"@@..  --++_()0159aé😀\n", "a@b.c", "1.2.3.4", "255", "256", "000", "+49 30 1234", CARD]
+    parts = [*"@@..  --++_()0159aé😀\n", "a@b.c", "1.2.3.4"]
+    parts += ["255", "256", "000", "+49 30 1234", CARD]
     draw = random.Random(4)
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(3000)]
     assert_follows_the_plain_rules(spark, write_corpus(tmp_path, texts))

@@ -2,7 +2,6 @@
 
 import math
 import random
-import string
 from collections import Counter, defaultdict
 
 import pytest
@@ -19,7 +18,7 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     times = Counter(windows)
-    repeats = len({n + m for n, window in enumerate(windows) if times[window] > 1 for m in range(8)})
+    repeats = len({n + m for n, each in enumerate(windows) if times[each] > 1 for m in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
