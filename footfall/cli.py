@@ -79,16 +79,24 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove users from a run's cleaned table and refresh its aggregates and reports."""
     folder = RunFolder(Location(spark, args.run))
-    maintenance.remove_users(folder.cleaned, spark.read.text(args.users).toDF("user_id"))
+    remains = None
+    try:
+        maintenance.remove_users(folder.cleaned, spark.read.text(args.users).toDF("user_id"))
+    except maintenance.UsersRemain as error:
+        remains = error
     # All dates are refreshed, because a second attempt no longer finds those of the first.
     _show("After the removal", maintenance.refresh_run(folder, folder.cleaned.dates()))
+    if remains:
+        raise CommandFailed(remains)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild a range of dates of a cleaned table from history and feed."""
+    """Rebuild a range of dates of a cleaned table from history and feed, and refresh its run."""
     table = EventTable(Location(spark, args.table))
     history, feed = tables.read_history(spark, args.data), tables.read_feed(spark, args.data)
     dates = maintenance.backfill(table, history, feed, args.first, args.last)
+    if folder := RunFolder.around(table):
+        maintenance.refresh_run(folder, dates)
     _show("Rebuilt", activity.daily_volume(table.read(dates)).orderBy("event_date"))
 
 
@@ -112,6 +120,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
             raise CommandFailed("new-users needs --data, the folder with the history")
         inputs.append(tables.read_history(spark, args.data))
     job = STREAM_JOBS[args.job](*inputs)
+    job.bytes_per_batch = args.bytes_per_batch
     if args.every:
         job.start(args.every)
         spark.streams.awaitAnyTermination()
@@ -163,6 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("inbox", help="folder to watch")
     sub.add_argument("folder", help="folder for the job's results and checkpoints")
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    sub.add_argument("--bytes-per-batch", type=int, help="work off a backlog in parts of this size")
     sub.add_argument("--data", help=data)
     sub = command(query)
     sub.epilog, sub.formatter_class = describe_queries(), argparse.RawDescriptionHelpFormatter

@@ -7,6 +7,7 @@ session's zone and move times that fall into a daylight-saving gap. Nothing here
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +67,20 @@ def on_dates(days: Iterable[date]) -> Column:
     return F.col("event_date").isin(*map(date_literal, days))
 
 
+def written_on(days: Iterable[date]) -> Column:
+    """A raw ``timestamp`` text lies on one of ``days``, as ranges that can reach a Parquet scan."""
+    numbered = enumerate(sorted(set(days)))
+    runs = [list(run) for _, run in groupby(numbered, lambda each: each[1].toordinal() - each[0])]
+    ranges = [
+        F.col("timestamp").between(f"{run[0][1]} 00:00:00", f"{run[-1][1]} 23:59:59")
+        for run in runs
+    ]
+    # Joined in pairs, even thousands of ranges make a shallow expression.
+    while len(ranges) > 1:
+        ranges = [*ranges[2:], ranges[0] | ranges[1]]
+    return ranges[0] if ranges else F.lit(False)
+
+
 def as_instant(time: Column) -> Column:
     """``time`` read as UTC and cut to seconds; watermarks accept only this type."""
     return F.timestamp_seconds(epoch_second(time))

@@ -97,19 +97,13 @@ def sample(events: DataFrame, count: int = 5) -> DataFrame:
     return events.select(*SAMPLE_COLUMNS).limit(count)
 
 
-def table_statistics(events: DataFrame) -> DataFrame:
-    """One row with the size, date range, users and regions of a cleaned table."""
-    # Two distinct counts double their input, so it is first cut down to pairs of user and region.
-    pairs = events.groupBy("user_id", "region").agg(
-        F.count("*").alias("events"),
-        F.min("event_date").alias("first"),
-        F.max("event_date").alias("last"),
-    )
-    return pairs.agg(
-        F.zeroifnull(F.sum("events")).alias("clean_rows"),
-        F.lit(len(events.columns)).alias("column_count"),
-        F.min("first").alias("min_date"),
-        F.max("last").alias("max_date"),
+def table_statistics(totals: DataFrame, daily: DataFrame, column_count: int) -> DataFrame:
+    """One row on a cleaned table, from its :func:`user_totals` and :func:`daily_activity`."""
+    return totals.unionByName(daily, allowMissingColumns=True).agg(
+        F.zeroifnull(F.sum("total_sessions")).alias("clean_rows"),
+        F.lit(column_count).alias("column_count"),
+        F.min("event_date").alias("min_date"),
+        F.max("event_date").alias("max_date"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("region").alias("unique_regions"),
     )

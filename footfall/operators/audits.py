@@ -34,13 +34,13 @@ def row_funnel(parsed: DataFrame) -> DataFrame:
 
 def file_audit(lines: DataFrame) -> DataFrame:
     """For each file of the line archive: is its header right, and how are its lines broken?"""
-    line, verdict = F.col("line"), F.col("verdict")
-    judged = lines.select(
+    line, cells, verdict = F.col("line"), F.col("cells"), F.col("verdict")
+    judged = lines.withColumn("cells", csv_exports.split_cells(line)).select(
         "file_name",
         F.when((F.col("line_no") == 1) & (line == csv_exports.HEADER), "header")
         .when(~csv_exports.is_data_line(), "skipped")
-        .when(csv_exports.parse_line(line)[csv_exports.RAW_LINE].isNull(), "sound")
-        .when(csv_exports.has_nine_cells(line), "numbers")
+        .when(csv_exports.is_sound(cells), "sound")
+        .when(csv_exports.has_nine_cells(cells), "numbers")
         .otherwise("cells")
         .alias("verdict"),
     )

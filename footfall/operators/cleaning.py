@@ -18,6 +18,7 @@ from footfall.schema import (
     UNKNOWN_DEVICE,
     UNKNOWN_REGION,
     UNKNOWN_USER,
+    USER_FILLED,
 )
 
 # The event key with the time parsed, which is one-to-one for valid times. Spark sorts by the key
@@ -26,9 +27,6 @@ from footfall.schema import (
 TIMED_KEY = ("event_timestamp", "user_id", "session_id")
 TEXT_KEY = ("timestamp", "user_id", "session_id")
 
-# Optional column that tells a filled-in user id from a logged one with the same text.
-USER_FILLED = "user_filled"
-
 
 def clean_events(raw: DataFrame, mark_filled: bool = False) -> DataFrame:
     """The cleaned event table of ``raw``, whatever the order of its rows.

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import parse_timestamp
 from footfall.operators.spreading import lookup
-from footfall.schema import RAW_COLUMNS
+from footfall.schema import DEVICES, RAW_COLUMNS
 from footfall.sinks.scratch import stage
-from footfall.sources.csv_exports import RAW_LINE, parse_line
+from footfall.sources.csv_exports import RAW_LINE, is_sound, split_cells, typed_cells
 
-# Faults at the end of a line that can be undone without guessing: a pattern and its replacement.
+# Faults at the end of a line that can be undone: a pattern and its replacement.
 LINE_END_REPAIRS = {
-    "decimal_comma": (r',"?(-?\d+),(\d\d?)"?\z', ",$1.$2"),
+    "decimal_comma": (r',"(-?\d+),(\d\d?)"\z', ",$1.$2"),
     "currency": (r",(-?\d+(?:\.\d+)?) ?(?:руб\.?|₽)\z", ",$1"),
     "trailing_note": (r",\p{Alpha}*\z", ""),
+    "bare_decimal_comma": (r",(-?\d+),(\d\d?)\z", ",$1.$2"),
 }
+# The digits after a bare comma might as well be a stray tenth cell.
+UNCERTAIN_REPAIRS = ("bare_decimal_comma",)
 
 # Other layouts that state a time to the minute or better, and how to rewrite them.
 TIMESTAMP_REPAIRS = {
@@ -30,20 +33,27 @@ TIMESTAMP_REPAIRS = {
 def repair_lines(malformed: DataFrame) -> DataFrame:
     """Each quarantined ``raw_line`` with the ``repair`` that makes it sound, and its cells.
 
-    A repair counts only if the line parses afterwards. Lines that have lost information, such
-    as those cut short or with an unreadable duration, keep a null ``repair`` and null cells.
+    A repair counts only if the line then parses and has a documented device and a duration, which
+    shows that no cell has slipped. It is ``certain`` unless the line has another reading. Lines
+    that have lost information, such as those cut short, have nulls in all the added columns.
     """
     line = F.col(RAW_LINE)
-    attempts = {"semicolons": parse_line(line, separator=";")}
+    attempts = {"semicolons": split_cells(line, separator=";")}
     for name, (pattern, replacement) in LINE_END_REPAIRS.items():
-        attempts[name] = parse_line(F.regexp_replace(line, pattern, replacement))
+        attempts[name] = split_cells(F.regexp_replace(line, pattern, replacement))
     named = [
         F.struct(F.lit(name).alias("repair"), cells.alias("cells"))
         for name, cells in attempts.items()
     ]
-    sound = F.filter(F.array(*named), lambda attempt: attempt["cells"][RAW_LINE].isNull())
-    return malformed.withColumn("best", F.get(sound, 0)).select(
-        RAW_LINE, "best.repair", *(f"best.cells.{name}" for name in RAW_COLUMNS)
+
+    def fits(attempt: Column) -> Column:
+        typed = dict(zip(RAW_COLUMNS, typed_cells(attempt["cells"])))
+        in_place = typed["device"].isin(*DEVICES) & typed["duration_sec"].isNotNull()
+        return is_sound(attempt["cells"]) & in_place
+
+    certain = (~F.col("best.repair").isin(*UNCERTAIN_REPAIRS)).alias("certain")
+    return malformed.withColumn("best", F.get(F.filter(F.array(*named), fits), 0)).select(
+        RAW_LINE, "best.repair", certain, *typed_cells(F.col("best.cells"))
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import clean_events
-from footfall.plans.execution_report import write_execution_report
+from footfall.plans.execution_report import write_with_report
 from footfall.plans.run_folder import (
     AGGREGATES,
     CLEANED_TABLE,
@@ -23,7 +23,6 @@ from footfall.plans.run_folder import (
     Aggregate,
     RunFolder,
 )
-from footfall.session import concurrently
 from footfall.sinks.files import SUCCESS_MARKER, Location
 from footfall.sources.csv_exports import extract
 
@@ -74,7 +73,8 @@ def ingest(run: RunFolder) -> None:
     if not run.has(QUARANTINE):
         run.write_quarantine(lines.malformed)
     if not run.has(CLEANED_TABLE):
-        run.cleaned.write(clean_events(lines.rows))
+        run.cleaned.write(clean_events(lines.rows, mark_filled=True))
+    lines.release()
 
 
 def publish(run: RunFolder) -> None:
@@ -91,8 +91,7 @@ def publish(run: RunFolder) -> None:
         else:
             run.write_aggregate(aggregate, aggregate.compute(events))
 
-    concurrently(run.spark, complete, missing)
-    write_execution_report(run)
+    write_with_report(run, missing, complete)
     (run.folder / SUCCESS_MARKER).write_text("")
 
 

@@ -1,13 +1,16 @@
 """The text report that sums up a run for a human reader."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators import activity
-from footfall.plans.run_folder import DAILY, TEXT_REPORT, RunFolder
+from footfall.plans.run_folder import DAILY, TEXT_REPORT, TOP_USERS, Aggregate, RunFolder
 from footfall.session import concurrently
+from footfall.sinks.scratch import release, stage
 
 _TEMPLATE = """\
 Execution report
@@ -40,11 +43,15 @@ Earliest days of daily_activity
 """
 
 
-def write_execution_report(run: RunFolder) -> DataFrame:
-    """Describe the run's stored cleaned table and daily activity; return the figures shown."""
-    spark, events = run.spark, run.cleaned.read()
-    statistics = activity.table_statistics(events)
-    days = activity.earliest_days(run.read_aggregate(DAILY))
+def write_execution_report(run: RunFolder, user_totals: DataFrame | None = None) -> DataFrame:
+    """Describe the run's stored cleaned table and daily activity; return the figures shown.
+
+    The table's ``user_totals`` are computed here unless the caller already has them.
+    """
+    spark, events, daily = run.spark, run.cleaned.read(), run.read_aggregate(DAILY)
+    totals = user_totals or activity.user_totals(events)
+    statistics = activity.table_statistics(totals, daily, len(events.columns))
+    days = activity.earliest_days(daily)
     figures, event_sample, day_sample = concurrently(
         spark,
         lambda fetch: fetch(),
@@ -63,6 +70,26 @@ def write_execution_report(run: RunFolder) -> DataFrame:
     return spark.createDataFrame(figures, statistics.schema)
 
 
+def write_with_report(
+    run: RunFolder, aggregates: Sequence[Aggregate], write: Callable[[Aggregate], object]
+) -> DataFrame:
+    """Call ``write`` for all ``aggregates`` at once, and then :func:`write_execution_report`.
+
+    The ranking of users and the report share one pass for the totals per user and region.
+    """
+    staged = []
+
+    def top_users(events: DataFrame) -> DataFrame:
+        staged.append(stage(activity.user_totals(events)))
+        return activity.rank_users(staged[-1])
+
+    sharing = [replace(a, compute=top_users) if a == TOP_USERS else a for a in aggregates]
+    concurrently(run.spark, write, sharing)
+    figures = write_execution_report(run, *staged)
+    release(*staged)
+    return figures
+
+
 def _as_text(sample: DataFrame) -> str:
     cells = [F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in sample.columns]
     return "\n".join(" | ".join(row) for row in [sample.columns, *sample.select(*cells).collect()])

@@ -7,24 +7,31 @@ repeated, and can be run again after it stopped midway.
 import math
 from collections.abc import Collection, Iterable
 from datetime import date, timedelta
+from functools import partial
 from itertools import accumulate, chain
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import date_literal, on_dates
+from footfall.functions.times import date_literal, on_dates, written_on
 from footfall.operators import cleaning
-from footfall.operators.cleaning import TIMED_KEY, USER_FILLED
+from footfall.operators.cleaning import TIMED_KEY
 from footfall.operators.spreading import lookup
-from footfall.plans.execution_report import write_execution_report
+from footfall.plans.execution_report import write_with_report
 from footfall.plans.run_folder import AGGREGATES, DAILY, Aggregate, RunFolder
-from footfall.session import concurrently
+from footfall.schema import USER_FILLED
 from footfall.sinks.event_table import EventTable
-from footfall.sinks.scratch import stage, stage_measured
+from footfall.sinks.scratch import release, stage, stage_measured
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
+class UsersRemain(RuntimeError):
+    """Users are gone from a table, but not from what stopped jobs left in its folder."""
+
+
 def touched_dates(feed: DataFrame) -> list[date]:
     """The dates on which some delivery, valid or not, has its timestamp."""
     days = cleaning.parse_times(feed).select(F.col("event_timestamp").cast("date")).distinct()
@@ -34,9 +41,7 @@ def touched_dates(feed: DataFrame) -> list[date]:
 def merge_feed(table: EventTable, feed: DataFrame) -> list[date]:
     """Merge deliveries into ``table`` and return the dates that they touched.
 
-    A key's last delivery adds its event, replaces it or, if it is invalid, removes it. Only a
-    table cleaned with ``mark_filled`` can tell a null user from one logged as ``unknown_user``;
-    in any other, a delivery for either replaces both.
+    A key's last delivery adds its event, replaces it or, if it is invalid, removes it.
     """
     table.recover()
     latest, seen = stage_measured(
@@ -47,44 +52,52 @@ def merge_feed(table: EventTable, feed: DataFrame) -> list[date]:
         days=F.collect_set(F.col("event_timestamp").cast("date").cast("string")),
     )
     dates = sorted(map(date.fromisoformat, seen["days"]))
-    stored = table.read(dates)
-    key = [name for name in (*TIMED_KEY, USER_FILLED) if name in stored.columns]
+    stored, key = table.read_marked(dates), [*TIMED_KEY, USER_FILLED]
     delivered = cleaning.fill_defaults(latest.withColumn(USER_FILLED, F.isnull("user_id")))
+    # Most deliveries are for new dates, where there is nothing to replace.
+    delivered = cleaning.enrich(delivered).filter(on_dates(set(dates) & set(table.dates())))
     kept = stored.join(delivered, [stored[c].eqNullSafe(delivered[c]) for c in key], "anti")
-    added = cleaning.finish(latest, mark_filled=USER_FILLED in key)
-    table.replace_dates(kept.unionByName(added), dates)
+    added = cleaning.finish(latest, mark_filled=True)
+    table.replace_dates(kept.unionByName(added, allowMissingColumns=True), dates)
+    release(latest)
     return dates
 
 
 def backfill(
     table: EventTable, history: DataFrame, feed: DataFrame, first: date, last: date
 ) -> list[date]:
-    """Rebuild the dates ``first`` to ``last`` from raw history and later deliveries; return them.
-
-    The range is applied to the timestamp text, so that it reaches the Parquet scans.
-    """
+    """Rebuild the dates ``first`` to ``last`` from raw history and deliveries; return them."""
     if first > last:
         raise ValueError(f"the range ends ({last}) before it begins ({first})")
     table.recover()
     dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-    in_range = F.col("timestamp").between(f"{first} 00:00:00", f"{last} 23:59:59")
-    marked = USER_FILLED in table.read(dates).columns
-    events = cleaning.clean_with_feed(history.filter(in_range), feed.filter(in_range), marked)
-    table.replace_dates(events, dates)
+    table.replace_dates(events_on(dates, history, feed), dates)
     return dates
 
 
+def events_on(dates: Collection[date], history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The marked events of ``dates``, for which the scans skip the raw rows of other dates."""
+    wanted = written_on(dates)
+    return cleaning.clean_with_feed(history.filter(wanted), feed.filter(wanted), mark_filled=True)
+
+
 def remove_users(table: EventTable, users: DataFrame) -> list[date]:
-    """Remove all events of the ``user_id`` values in ``users``; return the dates that had any.
+    """Remove all events logged with the ``user_id`` values in ``users``; return their dates.
 
-    This serves requests for erasure as well as the removal of robots.
+    This serves requests for erasure as well as the removal of robots. Events without a user stay,
+    even if ``unknown_user`` is listed. If a stopped job has left files that hold, or may hold,
+    any of the users, :class:`UsersRemain` is raised in the end and names the folders to delete.
     """
     table.recover()
     # Staged, because the list may be computed from the very table that is about to change.
-    unwanted = stage(users.select("user_id").distinct())
-    affected = lookup(table.read(), unwanted, ["user_id"], "semi").select("event_date").distinct()
-    dates = sorted(row.event_date for row in affected.collect())
-    table.replace_dates(lookup(table.read(dates), unwanted, ["user_id"], "anti"), dates)
+    unwanted = stage(users.select("user_id", F.lit(False).alias(USER_FILLED)).distinct())
+    affected = lookup(table.read_marked(), unwanted, unwanted.columns, "semi")
+    dates = sorted(row.event_date for row in affected.select("event_date").distinct().collect())
+    table.replace_dates(lookup(table.read_marked(dates), unwanted, unwanted.columns, "anti"), dates)
+    tainted = [folder for folder, files in table.leftovers().items() if _may_hold(files, unwanted)]
+    release(unwanted)
+    if tainted:
+        raise UsersRemain(f"to finish the removal, delete {', '.join(tainted)}")
     return dates
 
 
@@ -110,8 +123,7 @@ def refresh_run(run: RunFolder, dates: Collection[date]) -> DataFrame:
     Returns the figures of the new text report.
     """
     events = run.cleaned.read()
-    concurrently(run.spark, lambda each: refresh_aggregate(run, events, dates, each), AGGREGATES)
-    return write_execution_report(run)
+    return write_with_report(run, AGGREGATES, partial(refresh_aggregate, run, events, dates))
 
 
 def compact(table: EventTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -135,6 +147,15 @@ def compact(table: EventTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFra
     )
 
 
+def _may_hold(files: list[str], users: DataFrame) -> bool:
+    found = users.sparkSession.read.schema("user_id string").parquet(*files)
+    try:
+        return not lookup(found, users, ["user_id"], "semi").isEmpty()
+    except (PySparkException, Py4JJavaError):
+        # A file that was cut short cannot be read, but its first rows are there all the same.
+        return True
+
+
 def _into_files(events: DataFrame, files: dict[date, int]) -> DataFrame:
     """Give each date as many tasks, and so files, as ``files`` says, and share its rows evenly."""
 

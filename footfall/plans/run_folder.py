@@ -77,6 +77,14 @@ class RunFolder:
         self.spark = folder.spark
         self.cleaned = EventTable(folder / CLEANED_TABLE)
 
+    @classmethod
+    def around(cls, table: EventTable) -> "RunFolder | None":
+        """The run whose cleaned table this is, if it has published aggregates of it."""
+        parent, found, rest = table.folder.absolute().rpartition(f"/{CLEANED_TABLE}")
+        run = cls(Location(table.spark, parent))
+        published = found and not rest and any((run.folder / a.table).exists() for a in AGGREGATES)
+        return run if published else None
+
     def has(self, dataset: str) -> bool:
         """Whether the dataset at this path below the run was written to the end."""
         return (self.folder / dataset).is_committed()

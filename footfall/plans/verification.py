@@ -7,12 +7,14 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.plans.run_folder import AGGREGATES, CLEANED_TABLE, TEXT_REPORT
 from footfall.session import concurrently
 from footfall.sinks.event_table import EventTable
 from footfall.sinks.files import Location
 from footfall.sinks.reports import read_report
+from footfall.sinks.scratch import write_measured
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +39,7 @@ def verify_run(spark: SparkSession, run_path: str) -> DataFrame:
         try:
             rows = readers[artefact](Location(spark, run_path) / artefact)
             if rows is not None:
-                finding.update(row_count=rows.count(), column_count=len(rows.columns))
+                finding.update(row_count=_count_while_reading(rows), column_count=len(rows.columns))
         except (OSError, UnicodeError, PySparkException, Py4JJavaError) as error:
             log.warning("Cannot read %s: %s", artefact, str(error).partition("\n")[0])
             finding.update(found=False)
@@ -47,6 +49,15 @@ def verify_run(spark: SparkSession, run_path: str) -> DataFrame:
     return spark.createDataFrame(findings, FINDINGS_SCHEMA)
 
 
+def _count_while_reading(rows: DataFrame) -> int:
+    """The number of rows, found by decoding every value; ``count`` would trust the footers."""
+
+    def read(frame: DataFrame) -> None:
+        frame.write.format("noop").mode("overwrite").save()
+
+    return write_measured(rows, read, rows=F.count("*"))["rows"]
+
+
 def _read_cleaned(folder: Location) -> DataFrame:
     events = EventTable(folder).read()
     events.select("user_id", "action", "event_date").show(3, truncate=False)

@@ -10,10 +10,12 @@ from footfall.sources.replay import restore_exports
 from footfall.sources.tables import read_history, read_lines
 
 
-def history_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_events(spark: SparkSession, data_dir: str, mark_filled: bool = False) -> DataFrame:
     """The cleaned events of the ``clickstream`` table, or the stored ones of a run folder."""
     stored = RunFolder(Location(spark, data_dir)).cleaned
-    return stored.read() if stored.folder.exists() else clean_events(read_history(spark, data_dir))
+    if stored.folder.exists():
+        return stored.read_marked() if mark_filled else stored.read()
+    return clean_events(read_history(spark, data_dir), mark_filled)
 
 
 def restored_exports(spark: SparkSession, data_dir: str) -> str:

@@ -19,9 +19,9 @@ from footfall.sources.tables import read_feed, read_history
 def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned history, merge the feed into it and return the table as read back."""
     table = RunFolder(workspace(spark, output_dir)).cleaned
-    table.write(cleaning.clean_events(read_history(spark, data_dir), mark_filled=True))
+    table.write(history_events(spark, data_dir, mark_filled=True))
     maintenance.merge_feed(table, read_feed(spark, data_dir))
-    return table.read().drop(cleaning.USER_FILLED)
+    return table.read()
 
 
 FEED_UPSERT_SQL = f"WITH {MERGED_EVENTS} SELECT * FROM merged_events"
@@ -34,7 +34,7 @@ def daily_activity_refresh(
     run, feed = RunFolder(workspace(spark, output_dir)), read_feed(spark, data_dir)
     run.write_aggregate(DAILY, DAILY.compute(history_events(spark, data_dir)))
     dates = maintenance.touched_dates(feed)
-    events = cleaning.clean_with_feed(read_history(spark, data_dir), feed)
+    events = maintenance.events_on(dates, read_history(spark, data_dir), feed)
     refreshed = maintenance.refresh_aggregate(run, events, dates)
     return refreshed.withColumn("refreshed", on_dates(dates))
 
@@ -52,7 +52,7 @@ def date_range_backfill(
 ) -> DataFrame:
     """Store the cleaned history and rebuild its last ``days`` dates with the feed's deliveries."""
     table, history = RunFolder(workspace(spark, output_dir)).cleaned, read_history(spark, data_dir)
-    table.write(cleaning.clean_events(history))
+    table.write(cleaning.clean_events(history, mark_filled=True))
     rebuilt = []
     if last := table.latest_date():
         first = last - timedelta(days=days - 1)
@@ -76,7 +76,7 @@ GROUP BY event_date, rebuilt
 def robot_removal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned history, erase the users that act too fast, and count what is left."""
     table = RunFolder(workspace(spark, output_dir)).cleaned
-    table.write(history_events(spark, data_dir))
+    table.write(history_events(spark, data_dir, mark_filled=True))
     rewritten = maintenance.remove_users(table, users.burst_users(table.read()))
     volume = activity.daily_volume(table.read())
     return volume.withColumn("rewritten", on_dates(rewritten))
@@ -95,8 +95,8 @@ def run_comparison(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store one run without the feed and one with it; count their differences for each day."""
     root, history = workspace(spark, output_dir), read_history(spark, data_dir)
     versions = {
-        "run_old": cleaning.clean_events(history),
-        "run_new": cleaning.clean_with_feed(history, read_feed(spark, data_dir)),
+        "run_old": cleaning.clean_events(history, mark_filled=True),
+        "run_new": cleaning.clean_with_feed(history, read_feed(spark, data_dir), mark_filled=True),
     }
 
     def store(name: str) -> DataFrame:

@@ -71,7 +71,9 @@ CSV_EXTRACT_SQL = f"WITH {CSV_LINES} SELECT * FROM csv_rows"
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put the malformed lines of the exports into quarantine and return them as read back."""
     run = RunFolder(workspace(spark, output_dir))
-    run.write_quarantine(csv_exports.extract(spark, restored_exports(spark, data_dir)).malformed)
+    lines = csv_exports.extract(spark, restored_exports(spark, data_dir))
+    run.write_quarantine(lines.malformed)
+    lines.release()
     return run.read_quarantine()
 
 
@@ -238,7 +240,7 @@ def clean_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> RunFolder:
     run = RunFolder(workspace(spark, output_dir))
-    run.cleaned.write(history_events(spark, data_dir))
+    run.cleaned.write(history_events(spark, data_dir, mark_filled=True))
     return run
 
 

@@ -43,19 +43,22 @@ MERGED_EVENTS = "merged_events AS " + cleaning_sql(
 )
 
 _NINE_CELLS = ",".join(['("(?:[^"]|"")*"|[^,"][^,]*|)'] * 9)
+_NUMBER = "[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Inf|Infinity)|NaN"
 
 CSV_LINES = f"""split_lines AS (
     SELECT file_name, line, regexp_full_match(line, '{_NINE_CELLS}') AS nine_cells,
            [nullif(if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell), '') FOR cell IN
                [{", ".join(f"regexp_extract(line, '^{_NINE_CELLS}$', {n})" for n in range(1, 10))}]
            ] AS cells
-    FROM clickstream_lines WHERE line_no <> 1 AND NOT regexp_full_match(line, '\\s*')),
+    FROM clickstream_lines WHERE line_no <> 1 AND NOT regexp_full_match(line, ' *')),
 parsed_lines AS (
     SELECT file_name, line, nine_cells, cells[1] AS user_id, cells[2] AS session_id,
            cells[3] AS action, cells[4] AS "timestamp", cells[5] AS region, cells[6] AS device,
            if(regexp_full_match(cells[7], '[+-]?[0-9]+'), try_cast(cells[7] AS INT), NULL)
                AS duration_sec,
-           cells[8] AS product_id, try_cast(cells[9] AS DOUBLE) AS price,
+           cells[8] AS product_id,
+           if(regexp_full_match(cells[9], '{_NUMBER}'), try_cast(cells[9] AS DOUBLE), NULL)
+               AS price,
            nine_cells AND (cells[7] IS NULL) = (duration_sec IS NULL)
                       AND (cells[9] IS NULL) = (price IS NULL) AS sound
     FROM split_lines),

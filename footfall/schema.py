@@ -86,6 +86,9 @@ UNKNOWN_USER = "unknown_user"
 UNKNOWN_REGION = "Неизвестно"
 UNKNOWN_DEVICE = "unknown"
 
+# Optional column of cleaned events that tells a filled-in user from a logged one of that name.
+USER_FILLED = "user_filled"
+
 # The documented actions and devices. Cleaning lets other values through.
 ACTIONS = ("click", "view", "purchase", "login", "logout", "search", "add_to_cart")
 DEVICES = ("mobile", "desktop", "tablet")

@@ -4,12 +4,12 @@ import logging
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from footfall.functions.times import on_dates
-from footfall.schema import CLEANED_SCHEMA
-from footfall.sinks.files import Location
+from footfall.schema import CLEANED_SCHEMA, UNKNOWN_USER, USER_FILLED
+from footfall.sinks.files import SUCCESS_MARKER, Location
 from footfall.sinks.scratch import OwnFolder, write_measured
 
 log = logging.getLogger(__name__)
@@ -18,6 +18,7 @@ Layout = Callable[[DataFrame], DataFrame]
 
 _DATE_PREFIX = "event_date="
 _JOURNAL_PREFIX = "_rewrite"
+_NAMESAKES, _RECEIPTS = "_namesakes", "_receipts"
 
 
 def by_date(events: DataFrame) -> DataFrame:
@@ -31,11 +32,16 @@ class EventTable:
     Replacing a date's files is not atomic in plain Parquet. :meth:`replace_dates` therefore
     saves the new rows in a hidden journal folder first, and :meth:`recover` applies a journal
     again if its job stopped before the end.
+
+    An event logged as ``unknown_user`` looks like one whose null user was filled in, yet it has
+    another key. If events come with the column ``user_filled``, that is not stored; instead these
+    rare namesakes are also listed in a hidden side table, from which :meth:`read_marked` tells.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
         self.spark = folder.spark
+        self._namesakes = folder / _NAMESAKES / "rows"
 
     def is_complete(self) -> bool:
         """Whether the table was written to the end and no rewrite is half applied."""
@@ -43,14 +49,13 @@ class EventTable:
 
     def dates(self) -> list[date]:
         """The dates that have a folder, oldest first."""
-        names = self.folder.names(_DATE_PREFIX)
-        return [date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names]
+        return _dates_in(self.folder)
 
     def latest_date(self) -> date | None:
         """The latest date with events, found without opening the files of earlier dates."""
         reader = self.spark.read.schema("user_id string")
         for day in reversed(self.dates()):
-            if not reader.parquet(self._path_of(day)).isEmpty():
+            if not reader.parquet(_path_of(self.folder, day)).isEmpty():
                 return day
         return None
 
@@ -64,7 +69,7 @@ class EventTable:
         if dates is None:
             paths = [self.folder.path]
         else:
-            paths = [self._path_of(day) for day in sorted(set(stored) & set(dates))]
+            paths = [_path_of(self.folder, day) for day in sorted(set(stored) & set(dates))]
         if not paths:
             return self.read(stored[-1:]).limit(0)
         events = self.spark.read.option("basePath", self.folder.path).parquet(*paths)
@@ -72,6 +77,26 @@ class EventTable:
         declared = [name for name in CLEANED_SCHEMA.names if name in events.columns]
         return events.select(*declared, *events.drop(*declared).columns)
 
+    def read_marked(self, dates: Collection[date] | None = None) -> DataFrame:
+        """Like :meth:`read`, with ``user_filled`` true where the logged user was null."""
+        events = self.read(dates)
+        if not self._namesakes.exists():
+            return _marked(events)
+        namesakes = self.spark.read.schema(events.schema).parquet(self._namesakes.path)
+        namesakes = namesakes.select(events.columns)
+        if dates is not None:
+            namesakes = namesakes.filter(on_dates(dates))
+        unknown = F.col("user_id") == UNKNOWN_USER
+        logged = events.filter(~unknown).union(namesakes).withColumn(USER_FILLED, F.lit(False))
+        return logged.union(_marked(events.filter(unknown).exceptAll(namesakes)))
+
+    def leftovers(self) -> dict[str, list[str]]:
+        """The hidden folders that stopped jobs have left behind, with the data files in each."""
+        hidden = {*self.folder.names("_"), *self.folder.names(".")} - {_NAMESAKES, _RECEIPTS}
+        folders = (self.folder / name for name in sorted(hidden))
+        found = {f.path: [path for path in f.files() if path.endswith(".parquet")] for f in folders}
+        return {folder: files for folder, files in found.items() if files}
+
     def file_sizes(self) -> DataFrame:
         """The number of data ``files`` and their ``bytes`` per ``event_date``, from the listing."""
         if not self.dates():
@@ -85,12 +110,42 @@ class EventTable:
 
     def write(self, events: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
-        return self._save(by_date(events), "overwrite")
+        return self._save(events, "overwrite")
 
     def append(self, events: DataFrame) -> int:
         """Add rows in new files and return their number."""
         self.recover()
-        return self._save(by_date(events), "append")
+        return self._save(events, "append")
+
+    def append_once(self, events: DataFrame, load_no: int) -> None:
+        """Add the rows of a numbered load exactly once, however often and far it was tried before.
+
+        Its files are written out of sight and then moved in one by one. An attempt that finds
+        the files of an earlier one moves those that are left, so the table may be compacted in
+        between. ``events`` is computed in any case, as a stream's state requires.
+        """
+        self.recover()
+        own = OwnFolder(self.folder, f"_load{load_no}")
+        receipt = self.folder / _RECEIPTS / str(load_no)
+        attempts = (self.folder / name for name in self.folder.names(f"_load{load_no}-"))
+        load = next(filter(Location.is_committed, attempts), own)
+        if receipt.exists() or load is not own:
+            events.write.format("noop").mode("overwrite").save()
+        else:
+            # Ranges of time split up large dates and keep small ones whole, also in a stream,
+            # where there is no adaptive execution.
+            rows = _marked(events).repartitionByRange("event_timestamp")
+            last_side = _is_namesake().cast("int")
+            rows = rows.withColumn("side", F.explode(F.sequence(F.lit(0), last_side)))
+            rows.drop(USER_FILLED).write.partitionBy("side", "event_date").parquet(own.path)
+        for side, target in enumerate((self.folder, self._namesakes)):
+            source = load / f"side={side}"
+            for day in source.names(_DATE_PREFIX):
+                for name in (source / day).names("part-"):
+                    (source / day / name).move_to(target / day / name)
+        (self.folder / SUCCESS_MARKER).write_text("")
+        receipt.write_text("")
+        own.remove()
 
     def replace_dates(
         self, events: DataFrame, dates: Collection[date], layout: Layout = by_date
@@ -98,7 +153,8 @@ class EventTable:
         """Make ``events`` the whole content of ``dates``; other dates keep their files.
 
         ``events`` may be computed from this very table, provided that :meth:`recover` was called
-        before reading it. ``layout`` partitions the rows into the files to be written.
+        before reading it. They must have ``user_filled`` unless they are just the stored events.
+        ``layout`` partitions the rows into the files to be written.
         """
         if self._open_journals():
             raise RuntimeError(f"{self.folder} has an unfinished rewrite; recover it first")
@@ -132,29 +188,66 @@ class EventTable:
     def _apply(self, journal: Location, layout: Layout) -> None:
         dates = set(map(date.fromisoformat, (journal / "dates").read_text().split()))
         rows = self.spark.read.parquet((journal / "rows").path)
-        written = write_measured(
-            layout(rows),
-            lambda frame: self._writer(frame, "overwrite", "dynamic").parquet(self.folder.path),
-            dates=F.collect_set(F.col("event_date").cast("string")),
-        )
-        # A dynamic overwrite passes over dates without new rows; they get a file without rows.
-        emptied = dates.difference(map(date.fromisoformat, written["dates"]))
-        for day in emptied.intersection(self.dates()):
-            rows.drop("event_date").limit(0).write.mode("overwrite").parquet(self._path_of(day))
+        has_namesakes = _overwrite_dates(self.folder, layout(_marked(rows)), dates)
+        # Rows without marks are the same events as before, in other files.
+        if USER_FILLED in rows.columns and (has_namesakes or self._namesakes.exists()):
+            _overwrite_dates(self._namesakes, by_date(rows.filter(_is_namesake())), dates)
 
     def _save(self, events: DataFrame, mode: str) -> int:
+        def write(rows: DataFrame) -> None:
+            # The table is whole only once its side table is.
+            writer = _writer(rows, mode, "static")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.parquet(self.folder.path)
+
+        events = _marked(events)
         written = write_measured(
-            events,
-            lambda frame: self._writer(frame, mode, "static").parquet(self.folder.path),
-            rows=F.count("*"),
+            by_date(events), write, rows=F.count("*"), namesakes=F.count_if(_is_namesake())
         )
+        if written["namesakes"]:
+            namesakes = by_date(events.filter(_is_namesake()))
+            _writer(namesakes, "append", "static").parquet(self._namesakes.path)
+        (self.folder / SUCCESS_MARKER).write_text("")
         log.info("Stored %d cleaned events in %s", written["rows"], self.folder)
         return written["rows"]
 
-    def _path_of(self, day: date) -> str:
-        return f"{self.folder}/{_DATE_PREFIX}{day.isoformat()}"
 
-    @staticmethod
-    def _writer(events: DataFrame, mode: str, scope: str) -> DataFrameWriter:
-        writer = events.write.mode(mode).option("partitionOverwriteMode", scope)
-        return writer.partitionBy("event_date")
+def _overwrite_dates(folder: Location, rows: DataFrame, dates: set[date]) -> bool:
+    """Make marked ``rows`` the content of ``dates``, and tell whether they have namesakes."""
+    written = write_measured(
+        rows,
+        lambda frame: _writer(frame, "overwrite", "dynamic").parquet(folder.path),
+        dates=F.collect_set(F.col("event_date").cast("string")),
+        namesakes=F.count_if(_is_namesake()),
+    )
+    # A dynamic overwrite passes over dates without new rows; they get a file without rows.
+    emptied = dates.difference(map(date.fromisoformat, written["dates"]))
+    nothing = rows.drop("event_date", USER_FILLED).limit(0)
+    for day in emptied.intersection(_dates_in(folder)):
+        nothing.write.mode("overwrite").parquet(_path_of(folder, day))
+    return written["namesakes"] > 0
+
+
+def _marked(events: DataFrame) -> DataFrame:
+    """Events with ``user_filled``; where that is not given, there are taken to be no namesakes."""
+    if USER_FILLED in events.columns:
+        return events
+    return events.withColumn(USER_FILLED, F.col("user_id") == UNKNOWN_USER)
+
+
+def _is_namesake() -> Column:
+    return (F.col("user_id") == UNKNOWN_USER) & ~F.col(USER_FILLED)
+
+
+def _dates_in(folder: Location) -> list[date]:
+    names = folder.names(_DATE_PREFIX)
+    return [date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names]
+
+
+def _path_of(folder: Location, day: date) -> str:
+    return f"{folder}/{_DATE_PREFIX}{day.isoformat()}"
+
+
+def _writer(events: DataFrame, mode: str, scope: str) -> DataFrameWriter:
+    writer = events.drop(USER_FILLED).write.mode(mode).option("partitionOverwriteMode", scope)
+    return writer.partitionBy("event_date")

@@ -1,5 +1,6 @@
 """File operations through Hadoop's file system API, so that any path Spark can use works."""
 
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
 
@@ -46,6 +47,12 @@ class Location:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def files(self) -> Iterator[str]:
+        """The paths of all files at any depth below this folder, hidden ones included."""
+        listing = self._fs.listFiles(self._path, True)
+        while listing.hasNext():
+            yield listing.next().getPath().toString()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._fs.open(self._path)) as stream:
@@ -57,7 +64,7 @@ class Location:
             stream.write(text.encode("utf-8"))
 
     def move_to(self, target: "Location") -> None:
-        """Publish this folder under the new name ``target`` in one step."""
+        """Publish this file or folder under the new name ``target`` in one step."""
         self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")

@@ -39,14 +39,17 @@ class OwnFolder(Location):
 def scratch_root(spark: SparkSession) -> Location:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it is then given a temporary folder.
+    Only a local session may go without the setting; it is then given a temporary folder, which
+    is removed when the application ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
+        folder = OwnFolder(Location(spark, tempfile.gettempdir()), "footfall")
+        folder.remove_on_exit()
+        context.setCheckpointDir(folder.path)
         root = context.getCheckpointDir()
     return Location(spark, root)
 

@@ -1,7 +1,12 @@
 """CSV exports of raw events: UTF-8, a header, nine comma-separated cells per line.
 
-A line is malformed unless it has nine cells, an empty or 32-bit integer duration and an empty
-or numeric price. Blank lines are skipped, cells are never trimmed and empty cells are null.
+Line 1 of a file is skipped whatever it holds, and so are lines that are empty or all spaces. Any
+other line is malformed unless it has nine cells, an empty or 32-bit integer duration and an empty
+or numeric price. Cells are never trimmed, and empty cells are null.
+
+Files, streams and the line archive all go by this one rule. Files are read as text for that,
+because Spark's CSV reader drops lines of control characters, takes the first line that is not
+blank for the header, reads ``12f`` as a number and fails at a line with very many cells.
 """
 
 import logging
@@ -9,10 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.schema import RAW_COLUMNS, RAW_SCHEMA
-from footfall.sinks.scratch import stage_measured
+from footfall.sinks.scratch import release, stage_measured
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +24,12 @@ HEADER = ",".join(RAW_COLUMNS)
 
 # Holds the whole text of a malformed line and is null for a sound one.
 RAW_LINE = "raw_line"
-PARSED_SCHEMA = StructType([*RAW_SCHEMA, StructField(RAW_LINE, StringType())])
+
+# How the numbers must be written.
+NUMBER_FORMS = {
+    "duration_sec": r"\A[+-]?\d++\z",
+    "price": r"\A(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Inf|Infinity)|NaN)\z",
+}
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -28,13 +37,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-PARSER_OPTIONS = {
-    **_DIALECT,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": RAW_LINE,
-    # The parser gives up on a line with more cells than this, instead of calling it malformed.
-    "maxColumns": "1000000",
-}
 
 
 @dataclass(frozen=True)
@@ -45,27 +47,53 @@ class Extract:
     malformed: DataFrame
     loaded_count: int
     malformed_count: int
+    staged: tuple[DataFrame, ...]
+
+    def release(self) -> None:
+        """Free the scratch space, once neither part will be read again."""
+        release(*self.staged)
 
 
 def extract(spark: SparkSession, path: str) -> Extract:
-    """Parse the exports at ``path``, a file, a pattern or a folder of any depth, exactly once.
+    """Parse the exports at ``path``, a file, a pattern or a folder of any depth, exactly once."""
+    return extract_lines(file_lines(spark.read.text(path, recursiveFileLookup=True)))
+
+
+def file_lines(text: DataFrame) -> DataFrame:
+    """Each ``line`` of text files and, in a file's first split, the file it is ``early_in``."""
+    early_in = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path"))
+    return text.withColumn("early_in", early_in).withColumnRenamed("value", "line")
+
 
-    Spark's CSV reader checks only the cells that a query uses, so different queries would
-    disagree about which lines are malformed. Staging all columns settles that once and for all.
+def extract_lines(lines: DataFrame) -> Extract:
+    """Parse :func:`file_lines`, keeping any further columns in both parts.
+
+    Lines are numbered as they are read and staged. A file's header is its line of least number.
     """
-    reader = spark.read.schema(PARSED_SCHEMA).options(**PARSER_OPTIONS)
-    parsed, counts = stage_measured(
-        reader.csv(path, header=True, recursiveFileLookup=True),
-        loaded=F.count("*"),
-        malformed=F.count(RAW_LINE),
+    malformed = ~F.col("blank") & F.isnotnull(RAW_LINE)
+    tallies = {"sound": F.count_if(F.isnull(RAW_LINE)), "malformed": F.count_if(malformed)}
+    marks = {"number": F.monotonically_increasing_id(), "blank": _is_blank()}
+    parsed, of_all = stage_measured(_parse(lines.withColumns(marks)), **tallies)
+    first = F.min(F.struct("number", "blank", RAW_LINE)).alias("first")
+    headers, of_headers = stage_measured(
+        parsed.dropna(subset="early_in").groupBy("early_in").agg(first).select("first.*"), **tallies
     )
-    level = logging.WARNING if counts["malformed"] else logging.INFO
-    log.log(level, "Loaded %d lines, %d of them malformed", counts["loaded"], counts["malformed"])
+
+    def body(kind: str, wanted: Column) -> DataFrame:
+        rows = parsed.filter(wanted)
+        rows = rows.join(headers, "number", "anti") if of_headers[kind] else rows
+        return rows.drop("early_in", *marks)
+
+    sound_count, malformed_count = (of_all[kind] - of_headers[kind] for kind in tallies)
+    loaded_count = sound_count + malformed_count
+    level = logging.WARNING if malformed_count else logging.INFO
+    log.log(level, "Loaded %d lines, %d of them malformed", loaded_count, malformed_count)
     return Extract(
-        rows=parsed.filter(F.isnull(RAW_LINE)).drop(RAW_LINE),
-        malformed=parsed.filter(F.isnotnull(RAW_LINE)).select(RAW_LINE),
-        loaded_count=counts["loaded"],
-        malformed_count=counts["malformed"],
+        rows=body("sound", F.isnull(RAW_LINE)).drop(RAW_LINE),
+        malformed=body("malformed", malformed).drop(*RAW_COLUMNS),
+        loaded_count=loaded_count,
+        malformed_count=malformed_count,
+        staged=(parsed, headers),
     )
 
 
@@ -86,22 +114,65 @@ def read_own_export(spark: SparkSession, path: str) -> DataFrame:
 
 def is_data_line() -> Column:
     """A row of the line archive is neither a file's header nor blank."""
-    return (F.col("line_no") != 1) & F.col("line").rlike(r"[^\x00-\x20]")
+    return (F.col("line_no") != 1) & ~_is_blank()
 
 
-def parse_line(line: Column, separator: str = ",") -> Column:
-    """A line of text as a struct of the typed cells and ``raw_line``, as the file reader has it."""
-    options = {**PARSER_OPTIONS, "sep": separator}
-    return F.from_csv(line, F.lit(PARSED_SCHEMA.simpleString()), options)
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The typed cells and ``raw_line`` of every data line in the line archive."""
+    return _parse(lines.filter(is_data_line()).select("line"))
 
 
-def has_nine_cells(line: Column) -> Column:
-    """A line has the right number of cells, whatever they hold."""
-    all_text = ", ".join(f"{name} string" for name in PARSED_SCHEMA.names)
-    return F.from_csv(line, F.lit(all_text), PARSER_OPTIONS)[RAW_LINE].isNull()
+def split_cells(line: Column, separator: str = ",") -> Column:
+    """A line's nine cells with their quotes; for any other line, null or another number of parts.
 
+    A cell that opens with a quote must close with one. Make this a column of its own before
+    giving it to the functions below, which use it many times.
+    """
+    cell = rf'"(?:[^"]++|"")*+"|(?!")[^{separator}]*+'
+    nine = rf"\A(?:{cell})(?:{separator}(?:{cell})){{{len(RAW_COLUMNS) - 1}}}\z"
+    quoted = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{separator}({cell})"))
+    plain = F.split(line, separator, len(RAW_COLUMNS) + 1)
+    return F.when(~line.contains('"'), plain).when(line.rlike(nine), quoted)
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The typed cells and ``raw_line`` of every data line in the line archive."""
-    parsed = lines.filter(is_data_line()).select(parse_line(F.col("line")).alias("cells"))
-    return parsed.select("cells.*")
+
+def has_nine_cells(cells: Column) -> Column:
+    """There is the right number of cells, whatever they hold."""
+    return F.array_size(cells).eqNullSafe(len(RAW_COLUMNS))
+
+
+def is_sound(cells: Column) -> Column:
+    """There are nine cells, and those for numbers are empty or hold a number of their type."""
+    sound = has_nine_cells(cells)
+    for name in NUMBER_FORMS:
+        sound &= _text(cells, name).isNull() | _typed(cells, name).isNotNull()
+    return sound
+
+
+def typed_cells(cells: Column) -> list[Column]:
+    """The nine raw columns, which mean something only if the cells are sound."""
+    return [_typed(cells, name).alias(name) for name in RAW_COLUMNS]
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    """The typed cells and ``raw_line`` in place of each ``line``."""
+    cells, others = F.col("cells"), lines.drop("line").columns
+    raw_line = F.when(~is_sound(cells), F.col("line")).alias(RAW_LINE)
+    split = lines.withColumn("cells", split_cells(F.col("line")))
+    return split.select(*others, *typed_cells(cells), raw_line)
+
+
+def _is_blank() -> Column:
+    return F.trim("line") == ""
+
+
+def _text(cells: Column, name: str) -> Column:
+    cell = F.get(cells, RAW_COLUMNS.index(name))
+    unquoted = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), unquoted).otherwise(cell)
+
+
+def _typed(cells: Column, name: str) -> Column:
+    text = _text(cells, name)
+    if name not in NUMBER_FORMS:
+        return text
+    return F.when(text.rlike(NUMBER_FORMS[name]), text.try_cast(RAW_SCHEMA[name].dataType))

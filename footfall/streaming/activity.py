@@ -130,7 +130,7 @@ class HourlyActivity(_WithExactUsers):
         return super().aggregate(expiring, "hour_start", *also_by)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        untimely = feed.read_feed_stream(self.inbox).filter(feed.is_untimely())
+        untimely = self.deliveries().filter(feed.is_untimely())
         return {"set_aside": on_changes(untimely, self.set_aside.append), **super().writers()}
 
 

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.times import DAY, as_instant, parse_timestamp, seconds
 from footfall.operators import cleaning
-from footfall.schema import ARRIVAL_ORDER, FEED_SCHEMA, PAYLOAD_COLUMNS
-from footfall.sinks.files import Location
+from footfall.schema import ARRIVAL_ORDER, PAYLOAD_COLUMNS
+from footfall.streaming.job import Store, on_changes
 
 # Jobs with bounded state accept a delivery only if it is received this close to its timestamp.
 MAX_LAG = DAY
@@ -20,12 +21,6 @@ MAX_DISORDER = 2 * MAX_LAG
 INSTANT = "instant"
 
 
-def read_feed_stream(inbox: Location) -> DataFrame:
-    """The deliveries in the files that arrive in ``inbox`` or in folders below it."""
-    reader = inbox.spark.readStream.schema(FEED_SCHEMA)
-    return reader.parquet(inbox.create().path, recursiveFileLookup=True)
-
-
 def is_untimely() -> Column:
     """A delivery has a valid timestamp that is over :data:`MAX_LAG` away from its receipt."""
     lag = F.abs(F.col("received_at") - parse_timestamp(F.col("timestamp")))
@@ -52,23 +47,28 @@ def is_new_group() -> Column:
     return F.min("_batch_time") == F.max("_batch_time")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Emit each key once, in its first batch, with the least of its rows by ``columns``.
+def on_first_rows(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], store: Store
+) -> DataStreamWriter:
+    """A writer that stores each key once, in its first batch, with its least row by ``columns``.
 
-    ``dropDuplicates`` would keep an arbitrary row of that batch, and it would send all copies of
-    a key to one task, where an aggregation combines them before the shuffle. Use update mode.
+    The state holds the keys alone and only tells which of them are new; the rows themselves go
+    past it and are picked within the batch. ``dropDuplicates`` would keep an arbitrary row, and it
+    would send all copies of a key to one task, where an aggregation combines them first.
     """
-    return (
-        with_batch_time(rows)
-        .groupBy(*key)
-        .agg(F.min(F.struct(*columns)).alias("first"), is_new_group().alias("is_new"))
-        .filter("is_new")
-        .select(*key, "first.*")
-    )
+    new_keys = with_batch_time(rows).groupBy(*key).agg(is_new_group().alias("is_new"))
+    contenders = rows.select(*key, F.struct(*columns).alias("row"))
+
+    def store_firsts(batch: DataFrame, batch_id: int) -> None:
+        keys = batch.groupBy(*key).agg(F.min("row").alias("row"), F.max("is_new").alias("is_new"))
+        store(keys.filter("is_new").select(*key, "row.*"), batch_id)
 
+    both = contenders.unionByName(new_keys.filter("is_new"), allowMissingColumns=True)
+    return on_changes(both, store_firsts)
 
-def clean_feed(feed: DataFrame, timely_only: bool = False) -> DataFrame:
-    """The cleaned event of each key's first delivery, with its ``arrival_id``.
+
+def on_cleaned_events(feed: DataFrame, store: Store, timely_only: bool = False) -> DataStreamWriter:
+    """A writer that stores the marked event of each key's first delivery, with its ``arrival_id``.
 
     Later copies never count, even if the first one is invalid. That takes remembering every
     key, unless ``timely_only`` drops untimely deliveries so that a watermark can expire keys.
@@ -77,5 +77,8 @@ def clean_feed(feed: DataFrame, timely_only: bool = False) -> DataFrame:
     if timely_only:
         rows = with_watermark(rows.filter(~is_untimely()))
         key.append(INSTANT)
-    firsts = first_per_key(rows, key, [*ARRIVAL_ORDER, *PAYLOAD_COLUMNS])
-    return cleaning.finish(firsts, leading=["arrival_id"])
+
+    def store_events(firsts: DataFrame, batch_id: int) -> None:
+        store(cleaning.finish(firsts, leading=["arrival_id"], mark_filled=True), batch_id)
+
+    return on_first_rows(rows, key, [*ARRIVAL_ORDER, *PAYLOAD_COLUMNS], store_events)

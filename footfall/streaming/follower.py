@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from footfall.schema import CLEANED_FEED_SCHEMA
 from footfall.sinks.files import Location
 from footfall.streaming import feed
-from footfall.streaming.job import StreamJob, on_changes
+from footfall.streaming.job import StreamJob
 from footfall.streaming.stores import AppendLog
 
 CLEANING, FOLLOWING = "clean", "follow"
@@ -43,9 +43,10 @@ class Follower(StreamJob):
         """The query that turns the stream of logged events into the job's results."""
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        events = feed.clean_feed(feed.read_feed_stream(self.inbox), self.timely_only)
-        wanted = events.filter(self.wanted()).select(*self.logged)
+        def log(events: DataFrame, batch_id: int) -> None:
+            self.log.append(events.filter(self.wanted()), batch_id)
+
         return {
-            CLEANING: on_changes(wanted, self.log.append),
+            CLEANING: feed.on_cleaned_events(self.deliveries(), log, self.timely_only),
             FOLLOWING: self.follow(self.log.follow()),
         }

@@ -6,35 +6,29 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.schema import CLEANED_FEED_SCHEMA, RAW_SCHEMA
+from footfall.sinks.event_table import EventTable
 from footfall.sinks.files import Location
-from footfall.sources.csv_exports import PARSED_SCHEMA, PARSER_OPTIONS, RAW_LINE
+from footfall.sources.csv_exports import RAW_LINE, extract_lines, file_lines
 from footfall.sources.replay import with_export_name
-from footfall.streaming.feed import clean_feed, read_feed_stream
+from footfall.streaming.feed import on_cleaned_events
 from footfall.streaming.job import StreamJob, on_changes
-from footfall.streaming.stores import AppendLog, append_routed
+from footfall.streaming.stores import AppendLog
 
 _FILE_NAME = StructField("file_name", StringType())
+_RAW_LINE = StructField(RAW_LINE, StringType())
 
 
 class CsvIngest(StreamJob):
     """Loads each arriving export once: typed rows to a raw table, the rest to a quarantine."""
 
-    def __init__(self, inbox: Location, folder: Location, bytes_per_batch: int | None = None):
+    def __init__(self, inbox: Location, folder: Location):
         super().__init__(inbox, folder)
-        self.bytes_per_batch = bytes_per_batch
         self.rows = AppendLog(folder / "raw_events", StructType([_FILE_NAME, *RAW_SCHEMA]))
-        self.quarantine = AppendLog(
-            folder / "corrupt_records", StructType([_FILE_NAME, PARSED_SCHEMA[RAW_LINE]])
-        )
+        self.quarantine = AppendLog(folder / "corrupt_records", StructType([_FILE_NAME, _RAW_LINE]))
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        reader = self.spark.readStream.schema(PARSED_SCHEMA).options(**PARSER_OPTIONS)
-        # Copied exports keep their old modification times, and must be loaded all the same.
-        reader = reader.option("maxFileAge", "36500d")
-        if self.bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        lines = reader.csv(self.inbox.create().path, header=True, recursiveFileLookup=True)
-        return {"ingest": on_changes(with_export_name(lines), self._store)}
+        lines = file_lines(with_export_name(self.arrivals().load(format="text")))
+        return {"ingest": on_changes(lines, self._store)}
 
     def result(self) -> DataFrame:
         """For each file, its stored and quarantined lines and the duration of the stored ones."""
@@ -46,19 +40,25 @@ class CsvIngest(StreamJob):
         )
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
-        route = F.isnotnull(RAW_LINE).cast("int")
-        append_routed(lines, route, [self.rows, self.quarantine], batch_id)
+        extract = extract_lines(lines)
+        self.rows.append(extract.rows, batch_id)
+        self.quarantine.append(extract.malformed, batch_id)
+        extract.release()
 
 
 class CleanEvents(StreamJob):
-    """Appends each event of the feed once to a table partitioned by date, however late it is."""
+    """Appends each event of the feed once to an event table, however late it is.
+
+    Batch jobs can read that table at any time, and compact it while this job is stopped.
+    """
 
     def __init__(self, inbox: Location, folder: Location):
         super().__init__(inbox, folder)
-        self.events = AppendLog(folder / "clickstream_cleaned", CLEANED_FEED_SCHEMA, "event_date")
+        self.events = EventTable(folder / "clickstream_cleaned")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"clean": on_changes(clean_feed(read_feed_stream(self.inbox)), self.events.append)}
+        return {"clean": on_cleaned_events(self.deliveries(), self.events.append_once)}
 
     def result(self) -> DataFrame:
-        return self.events.read()
+        reader = self.spark.read.schema(CLEANED_FEED_SCHEMA)
+        return reader.parquet(self.events.folder.create().path).select(CLEANED_FEED_SCHEMA.names)

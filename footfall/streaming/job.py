@@ -6,9 +6,13 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from footfall.schema import FEED_SCHEMA
 from footfall.sinks.files import Location
+from footfall.streaming.stores import files_in
+
+Store = Callable[[DataFrame, int], None]
 
 # Used where the session says nothing else. State lives in RocksDB, because it can outgrow the
 # heap; counting its rows would cost a read for every write. No job needs a batch without data to
@@ -32,6 +36,10 @@ class StreamJob(ABC):
     that one ended, without losing or repeating rows.
     """
 
+    # Splits a backlog into batches. Spark fills them with files in order of modification, so a
+    # feed may be limited only if its files were written in order of receipt.
+    bytes_per_batch: int | None = None
+
     def __init__(self, inbox: Location, folder: Location):
         self.inbox = inbox
         self.folder = folder
@@ -55,6 +63,15 @@ class StreamJob(ABC):
         writers = self.writers().items()
         return [self._start(name, each.trigger(processingTime=interval)) for name, each in writers]
 
+    def arrivals(self) -> DataStreamReader:
+        """A reader for the inbox that keeps to :attr:`bytes_per_batch`."""
+        limit = {"maxBytesPerTrigger": self.bytes_per_batch} if self.bytes_per_batch else {}
+        return files_in(self.inbox).options(**limit)
+
+    def deliveries(self) -> DataFrame:
+        """The stream of the feed, whose Parquet files arrive in the inbox."""
+        return self.arrivals().load(format="parquet", schema=FEED_SCHEMA)
+
     def checkpoint(self, name: str) -> Location:
         """The folder with the progress and state of one of the job's queries."""
         return self.folder / "_checkpoints" / name
@@ -76,7 +93,7 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", self.checkpoint(name).path).start()
 
 
-def on_changes(rows: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def on_changes(rows: DataFrame, store: Store) -> DataStreamWriter:
     """A writer that calls ``store`` with the rows that each batch changed and the batch's id."""
     return rows.writeStream.outputMode("update").foreachBatch(store)
 

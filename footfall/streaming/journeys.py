@@ -64,7 +64,14 @@ class Visits(Follower):
         if batch_id < 0:
             return closed
         state = self.read_state(FOLLOWING, batch_id)
-        return closed.union(state.select("user_id", "min", "max", "count", "sum"))
+        # The state names each value after the function that aggregates it.
+        names = {
+            "min": "started_at",
+            "max": "last_event_at",
+            "count": "event_count",
+            "sum": "total_time",
+        }
+        return closed.unionByName(state.withColumnsRenamed(names).select(closed.columns))
 
 
 class CartOutcomes(Follower):

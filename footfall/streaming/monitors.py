@@ -10,19 +10,22 @@ from footfall.functions.times import as_instant, from_instant
 from footfall.functions.values import nonempty
 from footfall.schema import ARRIVAL_ORDER, FEED_SCHEMA
 from footfall.sinks.files import Location
-from footfall.streaming.feed import first_per_key, read_feed_stream
+from footfall.streaming.feed import on_first_rows
 from footfall.streaming.job import StreamJob, on_changes
 from footfall.streaming.stores import AppendLog, Snapshots
 
 
 class QualityMonitor(StreamJob):
-    """Fault counts in one-hour windows of receipt that start every quarter of an hour."""
+    """Fault counts in one-hour windows of receipt that start every quarter of an hour.
+
+    Each batch adds its counts to the stored ones, so rows count however far out of order they come.
+    """
 
     def __init__(self, inbox: Location, folder: Location):
         super().__init__(inbox, folder)
         columns = (
             "window_start timestamp_ntz, row_count long, missing_users long, bad_durations long, "
-            "bad_prices long, bad_timestamps long, faulty_share double"
+            "bad_prices long, bad_timestamps long, faulty_rows long"
         )
         self.windows = Snapshots(folder / "quality", StructType.fromDDL(columns))
 
@@ -33,30 +36,22 @@ class QualityMonitor(StreamJob):
             "bad_prices": ~rules.valid_price(),
             "bad_timestamps": ~rules.valid_timestamp(),
         }
-        windows = (
-            read_feed_stream(self.inbox)
-            .withColumns({"instant": as_instant(F.col("received_at")), **faults})
-            .withWatermark("instant", "1 day")
-            .groupBy(F.window("instant", "60 minutes", "15 minutes"))
-            .agg(
-                F.count("*").alias("row_count"),
-                *(F.count_if(name).alias(name) for name in faults),
-                F.avg(F.greatest(*faults).cast("int")).alias("faulty_share"),
-            )
-            .withColumn("window_start", from_instant(F.col("window.start")))
-            .drop("window")
-        )
-        return {"quality": on_changes(windows, self._store)}
+        counted = {"row_count": F.lit(True), **faults, "faulty_rows": F.greatest(*faults.values())}
+        ones = (value.cast("long").alias(name) for name, value in counted.items())
+        return {"quality": on_changes(self.deliveries().select("received_at", *ones), self._store)}
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        share = F.col("faulty_rows") / F.col("row_count")
+        return self.windows.read().withColumn("faulty_share", share).drop("faulty_rows")
 
-    def _store(self, changes: DataFrame, batch_id: int) -> None:
-        versions = self.windows.as_of(batch_id - 1).unionByName(changes)
-        # Counts only grow, so the greatest version of a window is the latest.
-        greatest = F.max_by(F.struct("*"), "row_count").alias("latest")
-        latest = versions.groupBy("window_start").agg(greatest).select("latest.*")
-        self.windows.write(latest, batch_id)
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        window = F.window(as_instant(F.col("received_at")), "60 minutes", "15 minutes")
+        windowed = rows.withColumn("window", window)
+        windowed = windowed.withColumn("window_start", from_instant(F.col("window.start")))
+        stored = self.windows.as_of(batch_id - 1)
+        sums = (F.sum(name).alias(name) for name in stored.drop("window_start").columns)
+        both = stored.unionByName(windowed.select(stored.columns))
+        self.windows.write(both.groupBy("window_start").agg(*sums), batch_id)
 
 
 class NewUsers(StreamJob):
@@ -79,12 +74,16 @@ class NewUsers(StreamJob):
         if not self.known.folder.names("batch_id="):
             self.known.append(self.history.select("user_id").distinct(), batch_id=0)
         sightings = (
-            read_feed_stream(self.inbox)
+            self.deliveries()
             .unionByName(self.known.follow(), allowMissingColumns=True)
             .filter(nonempty("user_id"))
         )
-        firsts = first_per_key(sightings, ["user_id"], [*ARRIVAL_ORDER, "region", "device"])
-        return {"announce": on_changes(firsts.dropna(subset="arrival_id"), self.announced.append)}
+
+        def announce(firsts: DataFrame, batch_id: int) -> None:
+            self.announced.append(firsts.dropna(subset="arrival_id"), batch_id)
+
+        columns = [*ARRIVAL_ORDER, "region", "device"]
+        return {"announce": on_first_rows(sightings, ["user_id"], columns, announce)}
 
     def result(self) -> DataFrame:
         return self.announced.read()

@@ -4,9 +4,8 @@ After a failure Spark hands the last batch to its sink again. Both stores here e
 whether a batch is written once, twice or halfway and then again.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
 from footfall.sinks.files import Location
@@ -15,27 +14,33 @@ from footfall.sinks.scratch import OwnFolder
 _VERSION_MARKER = "_BATCH-"
 
 
+def files_in(folder: Location) -> DataStreamReader:
+    """A reader of all files that arrive in ``folder`` or below it, however old they are.
+
+    Copied files keep their modification times, and by default Spark passes over any that is a
+    week older than the newest, without a word.
+    """
+    options = {"path": folder.create().path, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return folder.spark.readStream.options(**options)
+
+
 class AppendLog:
-    """A Parquet table that only grows, laid out as ``[<partition>=<value>/]batch_id=<n>/``.
+    """A Parquet table that only grows, with a folder ``batch_id=<n>`` for each batch.
 
-    A batch is written out of sight and then moved in, skipping folders that an earlier attempt
-    already delivered. Visible files never change, so another stream can follow the log.
+    A batch is written out of sight and then moved in, unless an earlier attempt already
+    delivered it. Visible files never change, so another stream can follow the log.
     """
 
-    def __init__(self, folder: Location, schema: StructType, partition: str | None = None):
+    def __init__(self, folder: Location, schema: StructType):
         self.folder = folder
         self.schema = schema
-        self.partition = partition
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier attempt at it already did."""
-        incoming = OwnFolder(self.folder, "_incoming")
-        rows.select(*self.schema.names).write.parquet(incoming.path, partitionBy=self.partition)
-        if self.partition:
-            for part in incoming.names(f"{self.partition}="):
-                _deliver(incoming / part, self.folder / part, batch_id)
-        else:
-            _deliver(incoming, self.folder, batch_id)
+        incoming, target = OwnFolder(self.folder, "_incoming"), self.folder / f"batch_id={batch_id}"
+        rows.select(*self.schema.names).write.parquet(incoming.path)
+        if not target.exists():
+            incoming.move_to(target)
         incoming.remove()
 
     def read(self, up_to_batch: int | None = None) -> DataFrame:
@@ -47,28 +52,12 @@ class AppendLog:
         return rows.select(*self.schema.names)
 
     def follow(self) -> DataFrame:
-        """The rows of an unpartitioned log as a stream."""
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.parquet(self.folder.create().path, recursiveFileLookup=True)
-
-
-def append_routed(rows: DataFrame, route: Column, logs: Sequence[AppendLog], batch_id: int) -> None:
-    """Append each row to the unpartitioned log at the index ``route``, in a single pass."""
-    incoming = OwnFolder(logs[0].folder, "_incoming")
-    rows.withColumn("route", route).write.partitionBy("route").parquet(incoming.path)
-    for index, log in enumerate(logs):
-        _deliver(incoming / f"route={index}", log.folder, batch_id)
-    incoming.remove()
-
-
-def _deliver(files: Location, table: Location, batch_id: int) -> None:
-    target = table / f"batch_id={batch_id}"
-    if files.exists() and not target.exists():
-        files.move_to(target)
+        """The rows of the log as a stream."""
+        return files_in(self.folder).load(format="parquet", schema=self.schema)
 
 
 class Snapshots:
-    """A small Parquet table that every batch replaces with a version made from the one before.
+    """A Parquet table that every batch replaces with a version made from the one before.
 
     Versions alternate between the folders ``even`` and ``odd``, so the version that a batch
     starts from is intact however often that batch is tried. A finished version is marked with an
@@ -93,6 +82,9 @@ class Snapshots:
 
     def read(self) -> DataFrame:
         """The current version, which stays readable until the batch after the next."""
+        return self.as_of(self.latest())
+
+    def latest(self) -> int:
+        """The id of the current version, or -1 before the first."""
         markers = [name for version in self._versions for name in version.names(_VERSION_MARKER)]
-        batch_ids = [int(name.removeprefix(_VERSION_MARKER)) for name in markers]
-        return self.as_of(max(batch_ids, default=-1))
+        return max((int(name.removeprefix(_VERSION_MARKER)) for name in markers), default=-1)

@@ -48,6 +48,10 @@ BROKEN_LINES = (
     "",
     "   ",
     HEADER,
+    "\t",
+    "\0\0\0",
+    "\x1a",
+    *(f"u1,s1,view,2026-03-02 00:00:00,north,mobile,5,p1,{p}" for p in ("12f", "5d", "0x1p3")),
     "u1,s1,view",
     " padded , line ",
     "#u1,s1",
@@ -58,6 +62,7 @@ BROKEN_LINES = (
     "u1,s1,view,2026-03-02 00:00:00,north,mobile,2147483648,p1,1.5",
     "u1,s1,view,2026-03-02 00:00:00,north,mobile,n/a,p1,1.5",
     'u1,s1,view,2026-03-02 00:00:00,north,mobile,5,p1,"1,5"',
+    "u1,s1,view,2026-03-02 00:00:00,north,mobile,5,p1,1,5",
     "u1,s1,view,2026-03-02 00:00:00,north,mobile,5,p1,15 руб",
 )
 

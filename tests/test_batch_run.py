@@ -148,5 +148,16 @@ def test_verification_reports_what_is_broken_and_changes_nothing(spark, finished
     assert files_below(copy) == before
 
 
+@pytest.mark.parametrize("artefact", [CLEANED_TABLE, DAILY.table])
+def test_verification_finds_damage_behind_a_sound_footer(spark, finished, tmp_path, artefact):
+    copy = tmp_path / "run"
+    shutil.copytree(finished.folder.path, copy, ignore=shutil.ignore_patterns("*.crc"))
+    file = next((copy / artefact).rglob("*.parquet"))
+    # The first page is deliberately overwritten for the test.
+    file.write_bytes(b"PAR1" + b"\xff" * 30 + file.read_bytes()[34:])
+    assert spark.read.parquet(str(file)).count() > 0
+    assert rows_of(verify_run(spark, str(copy)).filter("NOT found"), "artefact") == [(artefact,)]
+
+
 def test_verification_of_a_missing_run_finds_nothing(spark, folder):
     assert rows_of(verify_run(spark, (folder / "nothing").path), "found") == [(False,)] * 10

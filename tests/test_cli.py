@@ -5,8 +5,9 @@ import re
 import pytest
 
 from footfall.cli import main
-from footfall.plans.run_folder import DAILY, TOP_USERS, RunFolder
+from footfall.plans.run_folder import AGGREGATES, DAILY, TOP_USERS, RunFolder
 from footfall.queries.catalog import all_queries
+from tests.support import assert_same_rows
 
 
 def test_a_run_is_generated_processed_maintained_and_verified(spark, folder, data_dirs, capsys):
@@ -31,6 +32,9 @@ def test_a_run_is_generated_processed_maintained_and_verified(spark, folder, dat
 
     table = run.cleaned.folder.path
     assert main(["backfill", table, data, "2026-03-28", "2026-03-29"]) == 0
+    for aggregate in AGGREGATES:
+        expected = aggregate.compute(run.cleaned.read()).collect()
+        assert_same_rows(run.read_aggregate(aggregate).collect(), expected)
     assert main(["compact", table]) == 0
     assert main(["compare", run.folder.path, run.folder.path]) == 0
     assert main(["resume", run.folder.path]) == 0

@@ -1,5 +1,6 @@
 """Merging, backfilling, refreshing and compacting stored tables, also after a crash."""
 
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -9,11 +10,24 @@ import pytest
 from footfall.functions.times import DAY
 from footfall.operators.cleaning import clean_with_feed
 from footfall.plans import maintenance
+from footfall.plans.batch_run import run_batch
 from footfall.plans.run_folder import DAILY, RunFolder
 from footfall.schema import FEED_SCHEMA
 from footfall.sinks.event_table import EventTable
 from footfall.sinks.reports import read_report
-from tests.support import cleaned, delivery, event, files_below, frame, rows_of
+from footfall.sources.csv_exports import HEADER
+from footfall.sources.tables import read_feed, read_history
+from tests.support import (
+    at,
+    cleaned,
+    delivery,
+    event,
+    executed_plan,
+    files_below,
+    frame,
+    rows_of,
+    settings,
+)
 
 DATES = [date(2026, 3, day) for day in (2, 3, 4, 5)]
 HISTORY = [event(0), event(DAY), event(DAY + 1, user_id=None, session_id=None), event(2 * DAY)]
@@ -124,6 +138,54 @@ def test_removing_users_rewrites_only_their_dates_even_across_a_crash(spark, tab
     assert files_of(table, DATES[0]) == untouched
 
 
+def test_an_erasure_fails_while_a_crashed_merge_has_left_the_user_behind(
+    spark, table, feed, monkeypatch
+):
+    crash_while_swapping(monkeypatch, table, lambda: maintenance.merge_feed(table, feed))
+    (journal,) = table.folder.names("_rewrite")
+    users = spark.createDataFrame([("u1",)], ["user_id"])
+    for _ in range(2):
+        with pytest.raises(maintenance.UsersRemain, match=journal):
+            maintenance.remove_users(table, users)
+    shutil.rmtree(Path(table.folder.path, journal))
+    assert maintenance.remove_users(table, users) == []
+    files = map(str, Path(table.folder.path).rglob("*.parquet"))
+    assert rows_of(spark.read.parquet(*files), "user_id") == [("unknown_user",)]
+
+    (table.folder / "_temporary/0/part-0.parquet").write_text("deliberately cut short for the test")
+    with pytest.raises(maintenance.UsersRemain, match="_temporary"):
+        maintenance.remove_users(table, users)
+
+
+@pytest.mark.parametrize("amended, other", [(None, "unknown_user"), ("unknown_user", None)])
+def test_a_null_user_and_its_namesake_stay_two_events_in_a_run(spark, folder, amended, other):
+    lines = [f"{user},s1,view,{at(0)},north,mobile,10,p1,1.0" for user in ("", "unknown_user")]
+    (folder / "a.csv").write_text("\n".join([HEADER, *lines]))
+    table = run_batch(spark, (folder / "a.csv").path, (folder / "runs").path).cleaned
+
+    def merge(user, price):
+        feed = frame(spark, [delivery(1, 0, 0, user_id=user, price=price)], FEED_SCHEMA)
+        maintenance.merge_feed(table, feed)
+        return [price for _, price in prices(table)]
+
+    assert merge(amended, 2.0) == [1.0, 2.0]
+    assert merge(amended, 3.0) == [1.0, 3.0]
+    assert merge(other, -1.0) == [3.0]
+    assert merge(other, 4.0) == [3.0, 4.0]
+    assert len(spark.read.parquet(table.folder.path).columns) == 15
+    maintenance.remove_users(table, spark.createDataFrame([("unknown_user",)], ["user_id"]))
+    assert prices(table) == [(DATES[0], 4.0 if amended else 3.0)]
+
+
+def test_a_refresh_skips_the_raw_rows_of_other_dates(spark, data_dirs):
+    raw = (read(spark, data_dirs["small"]) for read in (read_history, read_feed))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(maintenance.events_on([DATES[0], DATES[1], DATES[3]], *raw))
+    pushed = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan)
+    limits = ["2026-03-02 00:00:00", "2026-03-03 23:59:59", "2026-03-05 00:00:00"]
+    assert len(pushed) == 2 and all(f"timestamp,{limit}" in s for s in pushed for limit in limits)
+
+
 def test_a_refresh_recomputes_touched_dates_only(spark, folder, feed):
     run, events = RunFolder(folder), clean_with_feed(frame(spark, HISTORY), feed)
     # The extra event shows whether the first date's row is kept or computed anew.

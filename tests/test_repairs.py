@@ -20,7 +20,7 @@ START = ',s1,view,2026-03-02 00:00:00,"north, far",mobile'
 CELLS = (None, "s1", "view", "2026-03-02 00:00:00", "north, far", "mobile", 7, "p1", 12.5)
 REPAIRABLE = {
     ";s1;view;2026-03-02 00:00:00;north, far;mobile;7;p1;12.5": "semicolons",
-    f"{START},7,p1,12,50": "decimal_comma",
+    f"{START},7,p1,12,50": "bare_decimal_comma",
     f'{START},7,p1,"12,5"': "decimal_comma",
     f"{START},7,p1,12.5 руб": "currency",
     f"{START},7,p1,12.5,retry": "trailing_note",
@@ -33,14 +33,16 @@ HOPELESS = (
     f"{START},7.5,p1,12.5",
     f'{START},7,p1,"1,250"',
     f"{START},7,p1,12.5{START},7,p1,12.5",
+    ",s1,login,2026-03-02 00:00:00,north, far,,10,,",
     "upload interrupted",
 )
 
 
 def test_lines_are_repaired_only_if_nothing_was_lost(spark):
     lines = spark.createDataFrame([(line,) for line in (*REPAIRABLE, *HOPELESS)], ["raw_line"])
-    expected = [(line, repair, *CELLS) for line, repair in REPAIRABLE.items()]
-    expected += [(line, *[None] * 10) for line in HOPELESS]
+    certain = {repair: repair != "bare_decimal_comma" for repair in REPAIRABLE.values()}
+    expected = [(line, repair, certain[repair], *CELLS) for line, repair in REPAIRABLE.items()]
+    expected += [(line, *[None] * 11) for line in HOPELESS]
     assert_same_rows(repairs.repair_lines(lines).collect(), expected)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.sinks import scratch
+from footfall.sinks.files import Location
 from tests.support import rows_of
 
 
@@ -16,6 +17,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(root in file for file in staged.inputFiles())
 
 
+def test_only_staged_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, staged = spark.read.parquet(str(tmp_path / "given")), scratch.stage(spark.range(3))
+    files = [Location(spark, frame.inputFiles()[0]) for frame in (given, staged)]
+    scratch.release(given, staged, staged)
+    assert [file.exists() for file in files] == [True, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import clean_events
@@ -13,16 +14,18 @@ from footfall.queries.sql import NINE_COLUMNS
 from footfall.schema import ACTIONS, DEVICES, FEED_SCHEMA, LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from footfall.sources import csv_exports, generator, replay
 from footfall.sources.csv_exports import HEADER
+from footfall.streaming.ingest import CsvIngest
 from tests import odd_data
-from tests.support import event, frame, rows_of, run_sql, settings
+from tests.support import assert_same_rows, event, frame, rows_of, run_sql, settings
 
 SOUND_LINE = "u1,s1,view,2026-03-02 00:00:00,north,mobile,10,p1,1.0"
 UNTIL = datetime(2026, 3, 31)
 
 
 def test_malformed_lines_are_found_whatever_columns_are_used(spark, tmp_path):
-    # Made-up garbage: more cells than the parser allows by default, and a very long line.
-    broken = [line for line in odd_data.BROKEN_LINES if line.strip()] + ["," * 30_000, "x" * 10**6]
+    # Made-up garbage: over a million cells, bare and quoted, and a very long line.
+    broken = [line for line in odd_data.BROKEN_LINES if line.strip(" ")]
+    broken += ["," * 1_100_000, '"",' * 1_100_000, "x" * 10**6]
     (tmp_path / "a.csv").write_text("\n".join([HEADER, SOUND_LINE, "", "  ", *broken]), "utf-8")
     lines = csv_exports.extract(spark, str(tmp_path))
     assert (lines.loaded_count, lines.malformed_count) == (len(broken) + 1, len(broken))
@@ -31,6 +34,34 @@ def test_malformed_lines_are_found_whatever_columns_are_used(spark, tmp_path):
     assert lines.rows.count() == 1
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_every_line_after_the_first_is_loaded_or_quarantined(spark, folder, streamed):
+    # Made-up files with deliberately broken lines, under first lines of every kind.
+    broken = ["\0" * 9, "\x1a", SOUND_LINE[:-3] + "12f", "," * 1_100_000, HEADER]
+    firsts = ["", "  ", "\0", SOUND_LINE, HEADER, "\ufeff" + HEADER]
+    for number, first in enumerate(firsts):
+        text = "\n".join([first, SOUND_LINE, "", *broken, " ", SOUND_LINE])
+        (folder / "inbox" / f"{number}.csv").write_text(text)
+    if streamed:
+        job = CsvIngest(folder / "inbox", folder / "job")
+        job.catch_up()
+        rows, malformed = job.rows.read(), job.quarantine.read()
+    else:
+        lines = csv_exports.extract(spark, (folder / "inbox").path)
+        rows, malformed = lines.rows, lines.malformed
+        assert (lines.loaded_count, lines.malformed_count) == (7 * len(firsts), 5 * len(firsts))
+    assert rows_of(rows, "price") == [(1.0,)] * 2 * len(firsts)
+    assert rows_of(malformed, "raw_line") == sorted((line,) for line in broken * len(firsts))
+
+
+def test_prices_may_have_exponents_or_be_no_finite_number(spark, tmp_path):
+    prices = ["1e2", "-.5E-1", "+7.", "NaN", "-Inf", "Infinity"]
+    lines = [SOUND_LINE[:-3] + price for price in [*prices, "1e", ".", "nan?", "1_0"]]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines]))
+    found = rows_of(csv_exports.extract(spark, str(tmp_path)).rows, "price")
+    assert_same_rows(found, [(float(price),) for price in prices])
+
+
 def test_cells_are_unquoted_but_never_trimmed(spark, tmp_path):
     text = f'{HEADER}\r\n,"",   ,x,"a, ""b""", c\\,"-5",,1e2\r\n'
     (tmp_path / "windows.csv").write_bytes(text.encode())

@@ -10,8 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.functions.times import DAY
+from footfall.operators.activity import daily_volume
+from footfall.plans.maintenance import compact
 from footfall.queries import streams
 from footfall.schema import FEED_SCHEMA
+from footfall.sinks.event_table import EventTable
 from footfall.sinks.files import Location
 from footfall.sources.csv_exports import HEADER
 from footfall.sources.replay import replay_feed
@@ -64,6 +67,7 @@ def crash_after_writing(monkeypatch, fatal_batch):
         return wrapper
 
     monkeypatch.setattr(AppendLog, "append", failing(AppendLog.append))
+    monkeypatch.setattr(EventTable, "append_once", failing(EventTable.append_once))
     monkeypatch.setattr(Snapshots, "write", failing(Snapshots.write))
     return crashed
 
@@ -93,7 +97,64 @@ def test_only_the_first_delivery_counts_even_if_it_is_invalid(folder):
     assert rows_of(after(job, *first), "arrival_id", "price") == [(5, 9.0)]
     late = [delivery(1, 90 * DAY, 0), delivery(6, 90 * DAY, 1), delivery(7, 90 * DAY, 2)]
     assert rows_of(after(job, *late), "arrival_id", "price") == [(5, 9.0), (7, 1.0)]
-    assert job.events.folder.names() == ["event_date=2026-03-02"]
+    assert job.events.dates() == [date(2026, 3, 2)]
+
+
+def test_the_state_holds_no_payload(spark, folder):
+    job = ingest.CleanEvents(folder / "inbox", folder / "job")
+    assert after(job, delivery(1, 0, 0, product_id="a long product id")).count() == 1
+    (state,) = spark.read.format("statestore").load(job.checkpoint("clean").path).collect()
+    assert "u1" in str(state) and "product id" not in str(state)
+
+
+def test_a_feed_file_is_loaded_whatever_its_age(folder):
+    job = ingest.CleanEvents(folder / "inbox", folder / "job")
+    after(job, delivery(1, 0, 0))
+    seen = set(Path(job.inbox.path).glob("*.parquet"))
+    arrive(job, delivery(2, 1, 1))
+    (late,) = set(Path(job.inbox.path).glob("*.parquet")) - seen
+    os.utime(late, (0, late.stat().st_mtime - 30 * DAY))
+    job.catch_up()
+    assert rows_of(job.result(), "arrival_id") == [(1,), (2,)]
+
+
+def test_a_limit_splits_a_backlog_into_batches(folder):
+    job = ingest.CleanEvents(folder / "inbox", folder / "job")
+    job.bytes_per_batch = 1
+    for number in range(3):
+        arrive(job, delivery(number, number, number // 2))
+    job.catch_up()
+    assert (job.last_batch("clean"), rows_of(job.result(), "arrival_id")) == (2, [(0,), (2,)])
+
+
+def test_the_streamed_table_can_be_compacted_and_queried_even_after_a_crash(folder, monkeypatch):
+    job, move_to = ingest.CleanEvents(folder / "inbox", folder / "job"), Location.move_to
+
+    def three_days(batch):
+        return [delivery(100 * batch + n, batch, n % 3 * DAY + 100 * batch + n) for n in range(90)]
+
+    def die_at_the_second_date(file, target):
+        if "2026-03-03" in target.path:
+            raise OSError("lost the cluster")
+        move_to(file, target)
+
+    after(job, *three_days(0))
+    assert sum(row.files for row in job.events.file_sizes().collect()) <= 4
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "move_to", die_at_the_second_date)
+        after(job, *three_days(1))
+    assert rows_of(compact(job.events), "files_after") == [(1,)] * 3
+    job.catch_up()
+    assert after(job, *three_days(2), *three_days(0)).distinct().count() == 270
+    assert rows_of(daily_volume(job.events.read()), "event_count") == [(90,)] * 3
+
+
+def test_the_monitor_counts_rows_that_come_far_out_of_order(folder):
+    job = monitors.QualityMonitor(folder / "inbox", folder / "job")
+    for number, received in enumerate([0, 9 * DAY, 10 * DAY]):
+        after(job, delivery(number, received, 0))
+    windows = after(job, delivery(3, 1, 0, price=-1.0))
+    assert (at(0), 2, 0.5) in rows_of(windows, "window_start", "row_count", "faulty_share")
 
 
 def test_the_watermark_never_drops_a_timely_event(folder):
@@ -148,7 +209,8 @@ def test_a_cart_meets_its_purchase_whichever_arrives_first(folder):
 
 
 def test_each_export_is_loaded_once_whatever_its_age(folder, tmp_path):
-    job = ingest.CsvIngest((folder / "inbox").create(), folder / "job", bytes_per_batch=1)
+    job = ingest.CsvIngest((folder / "inbox").create(), folder / "job")
+    job.bytes_per_batch = 1
     for age_in_days, name in enumerate(["a.csv", "b +ü.csv"]):
         export = tmp_path / "inbox" / name
         # The last line is deliberately broken for the test.
