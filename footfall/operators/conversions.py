@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from footfall.functions.rules import is_action, known_user
 from footfall.functions.times import DAY, WEEK, event_second, from_epoch_second
 from footfall.functions.values import nonempty
-from footfall.operators.timelines import hourly, last_of, look_back
-from footfall.sinks.scratch import stage_measured
+from footfall.operators.timelines import with_latest
+from footfall.sinks.scratch import stage, stage_measured
 
 TOUCH_ACTIONS = ("click", "search")
 
@@ -27,18 +27,17 @@ def attribute_purchases(events: DataFrame, within: int = WEEK) -> DataFrame:
         F.when(purchase, F.col("session_id")).alias("session_id"),
         F.when(purchase, F.col("price")).alias("price"),
     )
-    # Within a second, purchases come first and the touch that wins a tie comes last.
-    order = ["second", purchase.desc(), F.desc("action"), F.desc("device")]
-    touch = last_of(F.when(~purchase, F.struct("second", "action", "device")))
-    purchases = look_back(timeline, ["user_id"], hourly(), order, touch=touch).filter(purchase)
-    lag = F.col("second") - F.col("touch.second")
+    timeline = stage(timeline)
+    touches = timeline.filter(~purchase).select("user_id", "second", "action", "device")
+    purchases = with_latest(timeline.filter(purchase), touches, ["user_id"])
+    lag = F.col("second") - F.col("latest.second")
     return purchases.select(
         "user_id",
         "session_id",
         from_epoch_second(F.col("second")).alias("purchased_at"),
         "price",
-        F.when(lag <= within, F.col("touch.action")).alias("touch_action"),
-        F.when(lag <= within, F.col("touch.device")).alias("touch_device"),
+        F.when(lag <= within, F.col("latest.action")).alias("touch_action"),
+        F.when(lag <= within, F.col("latest.device")).alias("touch_device"),
         F.when(lag <= within, lag).alias("lag_sec"),
     )
 
@@ -55,13 +54,13 @@ def abandoned_carts(events: DataFrame, within: int = DAY) -> DataFrame:
     )
     # Walking backwards in time, the last purchase seen is the first one after the cart.
     purchase, deadline = is_action("purchase"), F.col("second") + within
-    backwards = [F.desc("second"), purchase.asc()]
-    bought = last_of(F.when(purchase, F.col("second")))
+    backwards = {"second": -F.col("second"), "carted_at": from_epoch_second(F.col("second"))}
+    carts = timeline.filter(~purchase & (deadline <= F.lit(seen["end"]))).withColumns(backwards)
+    key = ["user_id", "product_id"]
+    purchases = timeline.filter(purchase).withColumns(backwards).select(*key, "second")
     return (
-        look_back(timeline, ["user_id", "product_id"], -hourly(), backwards, bought=bought)
-        .filter(~purchase & (deadline <= F.lit(seen["end"])))
-        .filter(F.isnull("bought") | (F.col("bought") > deadline))
-        .withColumn("carted_at", from_epoch_second(F.col("second")))
+        with_latest(carts, purchases, key)
+        .filter(F.isnull("latest") | (F.col("second") - F.col("latest.second") > within))
         .select("user_id", "session_id", "carted_at", "product_id", "price")
     )
 

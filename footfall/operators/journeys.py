@@ -10,9 +10,9 @@ from footfall.functions.values import nonempty
 from footfall.operators.ranking import top_ranked
 from footfall.operators.sessions import session_events
 from footfall.operators.spreading import lookup
-from footfall.operators.timelines import hourly, last_of, look_back, sum_of, with_previous
+from footfall.operators.timelines import counted, hourly, last_of, look_back, sum_of, with_previous
 from footfall.schema import ACTIONS
-from footfall.sinks.scratch import stage_measured
+from footfall.sinks.scratch import stage, stage_measured
 
 # Paths of more characters than this are spelled out only if they might be among the leaders.
 LONG_PATH = 10_000
@@ -21,12 +21,13 @@ LONG_PATH = 10_000
 def action_transitions(events: DataFrame) -> DataFrame:
     """How often, how likely and how soon each action follows another within a session."""
     steps = with_previous(session_events(events).dropna(subset="action"), "session_id", "action")
+    gap = F.col("second") - F.col("previous.second")
     moves = (
         steps.filter(F.isnotnull("previous"))
         .groupBy(F.col("previous.action").alias("from_action"), F.col("action").alias("to_action"))
         .agg(
-            F.count("*").alias("transitions"),
-            F.avg(F.col("second") - F.col("previous.second")).alias("avg_gap_sec"),
+            F.sum("times").alias("transitions"),
+            (F.sum(gap * F.col("times")) / F.sum("times")).alias("avg_gap_sec"),
         )
     )
     leaving = F.sum("transitions").over(Window.partitionBy("from_action"))
@@ -65,7 +66,7 @@ def top_paths(events: DataFrame, count: int = 100, long_path: int = LONG_PATH) -
     path that occurs once. So long paths are first counted by their length alone, which bounds
     how often any one of them occurs, and are built only if that bound reaches the list.
     """
-    pieces = _hourly_pieces(events)
+    pieces = stage(_hourly_pieces(events))
     sessions = _join_pieces(pieces, long_path)
     is_long = F.isnull("path")
     tallies, totals = stage_measured(
@@ -91,14 +92,22 @@ def _moves_until_purchase(events: DataFrame) -> DataFrame:
     """How often each documented action follows an ``origin``, which is null at the start."""
     order = ["second", "action"]
     steps = look_back(
-        session_events(events.filter(is_action(*ACTIONS))).select("session_id", *order),
+        counted(session_events(events.filter(is_action(*ACTIONS))), "session_id", "action"),
         ["session_id"],
         hourly(),
         order,
         origin=last_of(F.col("action")),
         bought=sum_of(is_action("purchase").cast("long")),
     )
-    return steps.filter(F.col("bought") == 0).groupBy("origin", "action").count()
+    repeats = F.when(is_action("purchase"), 0).otherwise(F.col("times") - 1)
+    moves = F.stack(F.lit(2), "origin", F.lit(1).cast("long"), "action", repeats)
+    return (
+        steps.filter(F.col("bought") == 0)
+        .select("action", moves.alias("origin", "times"))
+        .filter(F.col("times") > 0)
+        .groupBy("origin", "action")
+        .agg(F.sum("times"))
+    )
 
 
 def _purchase_chance(moves: dict[tuple[str | None, str], int], allowed: list[str]) -> float:

@@ -2,17 +2,17 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.rules import is_action
-from footfall.functions.times import event_second
+from footfall.functions.times import event_second, from_epoch_second
 from footfall.functions.values import finite, in_cents, nonempty, sum_where
 from footfall.operators import cooccurrence, graphs
 from footfall.operators.ranking import top_per_group, with_totals_before
 from footfall.operators.sessions import session_events
 from footfall.operators.spreading import lookup
-from footfall.operators.timelines import periods, with_previous
+from footfall.operators.timelines import hourly, with_previous
 from footfall.sinks.scratch import stage, stage_measured
 
 MIN_SHARED_SESSIONS = 3
@@ -115,9 +115,47 @@ def basket_rules(sets: DataFrame) -> DataFrame:
 
 
 def price_history(events: DataFrame) -> DataFrame:
-    """The periods in which each product was shown at one price; zero counts as no price."""
-    priced = events.filter(nonempty("product_id") & _has_price())
-    return periods(priced.select("*", event_second()), "product_id", "price")
+    """The periods in which each product had one price; zero counts as no price.
+
+    An hour's price is its commonest, or of those the highest. It takes effect if several events
+    show it, or if the product's hour before or after has it too, so a stray price opens no period.
+    Until one takes effect, the first to do so holds, or else that of the first hour. Events at
+    another price than that of their hour's period are its ``deviating_events``.
+
+    Windows see one row for each hour of a product, however often it is shown.
+    """
+    priced = events.filter(nonempty("product_id") & _has_price()).select("*", event_second())
+    shown = stage(
+        priced.groupBy("product_id", hourly().alias("hour"), "price").agg(
+            F.count("*").alias("events"), F.min("second").alias("since")
+        )
+    )
+    hours = shown.groupBy("product_id", "hour").agg(
+        F.max(F.struct("events", "price")).alias("top"), F.sum("events").alias("all_events")
+    )
+    in_order, top = Window.partitionBy("product_id").orderBy("hour"), F.col("top.price")
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    echoed = top.isin(F.lag(top).over(in_order), F.lead(top).over(in_order))
+    in_effect = F.coalesce(
+        F.last("confirmed", ignorenulls=True).over(in_order),
+        F.first("confirmed", ignorenulls=True).over(throughout),
+        F.first(top).over(in_order),
+    )
+    numbered = (
+        hours.withColumn("confirmed", F.when((F.col("top.events") > 1) | echoed, top))
+        .withColumn("price", in_effect)
+        .withColumn("changed", ~F.col("price").eqNullSafe(F.lag("price").over(in_order)))
+        .withColumn("period_no", F.count_if("changed").over(in_order))
+    )
+    agreeing = numbered.join(shown, ["product_id", "hour", "price"], "left")
+    valid_from = from_epoch_second(F.min("since"))
+    by_number = Window.partitionBy("product_id").orderBy("period_no")
+    return agreeing.groupBy("product_id", "period_no", "price").agg(
+        valid_from.alias("valid_from"),
+        F.lead(valid_from).over(by_number).alias("valid_to"),
+        F.sum("events").alias("event_count"),
+        (F.sum("all_events") - F.sum("events")).alias("deviating_events"),
+    )
 
 
 def offers(events: DataFrame) -> DataFrame:
@@ -169,10 +207,10 @@ def product_moves(events: DataFrame) -> DataFrame:
     steps = session_events(events.filter(nonempty("product_id")))
     return (
         with_previous(steps, "session_id", "product_id")
-        .select(F.col("previous.product_id").alias("source"), F.col("product_id").alias("target"))
+        .withColumns({"source": F.col("previous.product_id"), "target": F.col("product_id")})
         .filter(~F.col("source").eqNullSafe(F.col("target")))
         .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("times").alias("weight"))
     )
 
 

@@ -4,6 +4,9 @@ A window partitioned by user or session sends all rows of a key to one task, and
 can hold a third of the data. The functions here give the same answers in two levels: they cut
 every key's rows into slices of time and work within each slice, and then they connect the slices
 over a table that has only one or two rows for each.
+
+Rows that agree in key, second and value are combined first. An hour of the busiest key thus has
+at most 3,600 rows for each of its values, however much traffic there is.
 """
 
 from collections.abc import Callable, Sequence
@@ -89,29 +92,57 @@ def look_back(
     )
 
 
+def with_latest(rows: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``latest`` to each row: the key's last of ``marks`` in an earlier ``second``, or null.
+
+    It is a struct of the mark's columns other than the keys; within a second the least wins.
+    ``rows`` is read twice, and keys must not be null.
+    """
+    mark = F.struct(*marks.drop(*keys).columns).alias("mark")
+    moments = (
+        rows.select(*keys, "second", F.lit(True).alias("asked"))
+        .unionByName(marks.select(*keys, "second", mark), allowMissingColumns=True)
+        .groupBy("second", *keys)
+        .agg(F.min("mark").alias("mark"), F.max("asked").alias("asked"))
+    )
+    answers = look_back(moments, keys, hourly(), ["second"], latest=last_of(F.col("mark")))
+    return lookup(rows, answers.filter("asked").drop("mark", "asked"), [*keys, "second"])
+
+
 def with_previous(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Each ``second`` and ``label`` of a key with the ``previous`` such pair; null for the first.
 
-    Rows are taken in order of second, then label. Most find their predecessor within their hour;
-    only the first and last row of each hour go on to a window over the whole key.
+    Rows are taken in order of second, then label, and ``times`` tells how many a result stands
+    for. Most find their predecessor within their hour; only the first and last of each hour go on
+    to a window over the whole key.
     """
     order = ["second", label]
     step, opens_hour = F.struct(*order), F.isnull("previous")
     in_hour = Window.partitionBy(_SLICE, key).orderBy(*order)
-    local = rows.withColumn(_SLICE, hourly()).select(
+    sliced = counted(rows, key, label).withColumn(_SLICE, hourly())
+    local = sliced.select(
         key,
         *order,
+        "times",
         F.lag(step).over(in_hour).alias("previous"),
-        F.lead("second").over(in_hour).isNull().alias("closes_hour"),
+        F.lead("times").over(in_hour).isNull().alias("closes_hour"),
     )
-    across_hours = Window.partitionBy(*hash_first(key)).orderBy(*order, opens_hour.desc())
+    across_hours = Window.partitionBy(*hash_first(key)).orderBy(*order)
     openers = (
         local.filter(opens_hour | F.col("closes_hour"))
         .withColumn("carried", F.lag(step).over(across_hours))
         .filter(opens_hour)
-        .select(key, *order, F.col("carried").alias("previous"))
+        .select(key, *order, "times", F.col("carried").alias("previous"))
     )
-    return local.filter(~opens_hour).drop("closes_hour").unionByName(openers)
+    # Of equal rows, the first follows the step before and the others follow each other.
+    split = F.stack(F.lit(2), "previous", F.lit(1).cast("long"), step, F.col("times") - 1)
+    steps = local.filter(~opens_hour).drop("closes_hour").unionByName(openers)
+    return steps.select(key, *order, split.alias("previous", "times")).filter(F.col("times") > 0)
+
+
+def counted(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each distinct ``second``, key and value with the ``times`` that it occurs."""
+    return rows.groupBy("second", key, value).agg(F.count("*").alias("times"))
 
 
 def periods(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -155,13 +186,14 @@ def _runs_within_hours(rows: DataFrame, key: str, value: str) -> DataFrame:
     in_hour = Window.partitionBy(_SLICE, key).orderBy("second", value)
     whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = [_SLICE, key, "second", value]
-    numbered = rows.withColumn(_SLICE, hourly()).select(
+    sliced = counted(rows, key, value).withColumn(_SLICE, hourly())
+    numbered = sliced.select(
         *columns,
         F.lag(value).over(in_hour).alias("before"),
-        F.row_number().over(in_hour).alias("place"),
-        F.count("*").over(whole_hour).alias("rows"),
+        (F.sum("times").over(in_hour) - F.col("times")).alias("place"),
+        F.sum("times").over(whole_hour).alias("rows"),
     )
-    next_place = F.coalesce(F.lead("place").over(in_hour), F.col("rows") + 1)
+    next_place = F.coalesce(F.lead("place").over(in_hour), F.col("rows"))
     return numbered.filter(~F.col(value).eqNullSafe(F.col("before"))).select(
         *columns,
         F.row_number().over(in_hour).alias("piece_no"),

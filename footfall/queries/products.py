@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import products
 from footfall.queries.inputs import history_events
-from footfall.queries.sql import EVENTS, periods_sql
+from footfall.queries.sql import EVENTS
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +99,28 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_history(history_events(spark, data_dir))
 
 
+_BY_HOUR = "OVER (PARTITION BY product_id ORDER BY hour)"
+
 PRODUCT_PRICE_HISTORY_SQL = f"""
 WITH {EVENTS},
-priced AS (SELECT * FROM events WHERE product_id <> '' AND price > 0 AND isfinite(price))
-{periods_sql("priced", "product_id", "price")}
+shown AS (SELECT product_id, date_trunc('hour', event_timestamp) AS hour, price AS shown,
+                 count(*) AS n, min(event_timestamp) AS since
+          FROM events WHERE product_id <> '' AND price > 0 AND isfinite(price) GROUP BY ALL),
+tops AS (SELECT * FROM shown
+         QUALIFY rank() OVER (PARTITION BY product_id, hour ORDER BY n DESC, shown DESC) = 1),
+checked AS (SELECT *, if(n > 1 OR shown IN (lag(shown) {_BY_HOUR}, lead(shown) {_BY_HOUR}),
+                         shown, NULL) AS confirmed FROM tops),
+settled AS (SELECT product_id, hour,
+                   coalesce(arg_max(confirmed, hour) {_BY_HOUR},
+                            arg_min(confirmed, hour) OVER (PARTITION BY product_id),
+                            first(shown) {_BY_HOUR}) AS price FROM checked),
+numbered AS (SELECT *, count(*) FILTER (changed) {_BY_HOUR} AS period_no
+             FROM (SELECT *, price IS DISTINCT FROM lag(price) {_BY_HOUR} AS changed FROM settled))
+SELECT product_id, period_no, price, min(since) FILTER (shown = price) AS valid_from,
+       lead(valid_from) OVER (PARTITION BY product_id ORDER BY period_no) AS valid_to,
+       sum(if(shown = price, n, 0))::BIGINT AS event_count,
+       sum(if(shown = price, 0, n))::BIGINT AS deviating_events
+FROM shown JOIN numbered USING (product_id, hour) GROUP BY product_id, period_no, price
 """
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from footfall.sinks import scratch
 from footfall.sinks.files import Location
 from tests import odd_data
 from tests.support import write_tables
@@ -49,3 +50,21 @@ def data_dirs(tmp_path_factory):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))
+
+
+@pytest.fixture
+def frames_of(monkeypatch):
+    """Gives all that an operator computes: the frames that it stages, and then its result."""
+    staged, write_measured = [], scratch.write_measured
+
+    def recording(rows, write, /, **measures):
+        staged.append(rows)
+        return write_measured(rows, write, **measures)
+
+    def run(operator, *inputs):
+        staged.clear()
+        result = operator(*inputs)
+        return [*staged, result]
+
+    monkeypatch.setattr(scratch, "write_measured", recording)
+    return run

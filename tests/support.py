@@ -106,6 +106,18 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+def shuffle_sizes(frame):
+    """Run ``frame`` and give the bytes per partition of each of its shuffles."""
+    for stage in _shuffle_stages(frame):
+        if stage.mapStats().isDefined():
+            yield list(stage.mapStats().get().bytesByPartitionId())
+
+
+def shuffled_rows(frame):
+    """Run ``frame`` and count the rows of all its shuffles."""
+    return sum(int(str(s.getRuntimeStatistics().rowCount().get())) for s in _shuffle_stages(frame))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
@@ -121,6 +133,17 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def _shuffle_stages(frame):
+    plan = frame._jdf.queryExecution().executedPlan()
+    if plan.nodeName() != "AdaptiveSparkPlan":
+        return
+    plan.execute().count()
+    stages = plan.context().stageCache().valuesIterator()
+    while stages.hasNext():
+        if (stage := stages.next()).nodeName() == "ShuffleQueryStage" and stage.isMaterialized():
+            yield stage
+
+
 def _same(one, other):
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

@@ -49,9 +49,9 @@ def test_leaders_of_a_group_are_picked_before_the_shuffle(spark):
         traffic.peak_concurrency,
     ],
 )
-def test_looking_back_reads_its_input_once(events, operator):
-    plan = executed_plan(operator(events))
-    assert plan.count("FileScan") == 1
+def test_looking_back_reads_its_input_once(events, frames_of, operator):
+    plan = "\n".join(map(executed_plan, frames_of(operator, events)))
+    assert len(re.findall("FileScan.*ReadSchema.*timestamp:string", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
@@ -69,6 +69,11 @@ def test_a_heavy_key_is_split_in_a_lookup_that_is_too_large_to_broadcast(spark):
         assert "skew=true" in executed_plan(joined.groupBy("key").sum("id", "count"))
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="int in the rows but bigint"):
+        lookup(spark.range(5).select(F.col("id").cast("int")), spark.range(5), ["id"])
+
+
 def test_profiles_read_only_the_columns_they_need(spark, data_dirs):
     plan = executed_plan(quality.unexpected_values(spark, data_dirs["small"]))
     assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<action:string,device:string>"}

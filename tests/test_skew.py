@@ -22,7 +22,7 @@ from footfall.operators import (
 from footfall.schema import RAW_COLUMNS
 from footfall.sinks import scratch
 from footfall.sources.generator import generate_events
-from tests.support import event, settings
+from tests.support import event, settings, shuffle_sizes
 
 ROWS = 60_000
 PARTITIONS = 24
@@ -44,21 +44,25 @@ def events(spark):
     return scratch.stage(cleaning.clean_events(raw))
 
 
+def in_one_minute(spark, *columns):
+    """Events whose heavy third comes at once, as a large table's does in each of its seconds."""
+    raw = with_a_heavy_third(spark, *columns)
+    heavy = F.col(columns[0]) == event()[columns[0]]
+    crowded = F.when(heavy, F.overlay("timestamp", F.lit("2026-03-27 12:00"), 1))
+    raw = raw.withColumn("timestamp", F.coalesce(crowded, "timestamp"))
+    events = scratch.stage(cleaning.clean_events(raw))
+    assert events.filter(heavy).count() > 0.3 * events.count()
+    return events
+
+
 @pytest.fixture
-def largest_share(spark, monkeypatch):
+def largest_share(spark, frames_of):
     """Measures an operator's largest shuffle partition against the size of its largest shuffle."""
-    staged, write_measured = [], scratch.write_measured
-
-    def recording(rows, write, /, **measures):
-        staged.append(rows)
-        return write_measured(rows, write, **measures)
 
     def measure(operator, rows):
-        result = operator(rows)
-        shuffles = [sizes for frame in [*staged, result] for sizes in shuffle_sizes(frame)]
+        shuffles = [s for frame in frames_of(operator, rows) for s in shuffle_sizes(frame)]
         return max(map(max, shuffles)) / max(map(sum, shuffles))
 
-    monkeypatch.setattr(scratch, "write_measured", recording)
     large_cluster = {
         "spark.sql.shuffle.partitions": str(PARTITIONS),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,19 +71,6 @@ def largest_share(spark, monkeypatch):
         yield measure
 
 
-def shuffle_sizes(frame):
-    """Run ``frame`` and give the bytes per partition of each of its shuffles."""
-    plan = frame._jdf.queryExecution().executedPlan()
-    if plan.nodeName() != "AdaptiveSparkPlan":
-        return
-    plan.execute().count()
-    stages = plan.context().stageCache().valuesIterator()
-    while stages.hasNext():
-        statistics = stages.next().mapStats()
-        if statistics.isDefined():
-            yield list(statistics.get().bytesByPartitionId())
-
-
 def test_the_measure_exposes_a_plain_window(events, largest_share):
     def numbered(rows):
         return rows.select("*", F.rank().over(Window.partitionBy("user_id").orderBy("price")))
@@ -109,6 +100,21 @@ def test_heavy_keys_are_spread(events, largest_share, operator):
     assert largest_share(operator, events) < LARGEST_SHARE
 
 
+@pytest.mark.parametrize(
+    "operator, key",
+    [
+        (conversions.abandoned_carts, "user_id"),
+        (conversions.attribute_purchases, "user_id"),
+        (journeys.action_transitions, "session_id"),
+        (products.price_history, "user_id"),
+        (products.product_moves, "session_id"),
+        (users.region_history, "user_id"),
+    ],
+)
+def test_a_heavy_key_is_spread_even_within_one_hour(spark, largest_share, operator, key):
+    assert largest_share(operator, in_one_minute(spark, key, "product_id")) < LARGEST_SHARE
+
+
 @pytest.mark.parametrize("operator", [cleaning.clean_events, audits.duplicate_keys])
 def test_copies_of_one_row_are_combined_before_the_shuffle(spark, largest_share, operator):
     assert largest_share(operator, with_a_heavy_third(spark, *RAW_COLUMNS)) < LARGEST_SHARE

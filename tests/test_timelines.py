@@ -46,7 +46,8 @@ def test_every_step_finds_the_one_before_it(spark, timelines):
         for key, steps in timelines.items()
         for step, previous in zip(steps, [None, *steps])
     ]
-    assert_same_rows(with_previous(steps_of(spark, timelines), "key", "label").collect(), expected)
+    found = with_previous(steps_of(spark, timelines), "key", "label").collect()
+    assert_same_rows([step for *step, times in found for _ in range(times)], expected)
 
 
 def test_periods_run_across_hours(spark, timelines):
