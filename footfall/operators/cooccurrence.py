@@ -1,38 +1,57 @@
 """Exact counts of items that share groups, such as products that share sessions.
 
 Pairing up a group's items is quadratic, and one robot or shared session id can hold the whole
-catalogue. Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006) avoids that without losing
-anything. Put all groups in one order, widest first. Two items that share ``m`` groups still meet
-in the last of those after each has put off its own first ``m - 1`` groups. So the widest groups
-propose no pairs at all; they are only asked about pairs that turned up elsewhere.
+catalogue. Ordinary groups are paired within one array. The widest groups are never turned
+into rows of pairs: each item carries the list of those that it is in, and what two items share
+is the intersection of their lists.
+
+Pairs that meet only in the widest groups are found by prefix filtering (Chaudhuri, Ganti and
+Kaushik, 2006). Two items that share ``m`` groups still meet in the last of those after each has
+put off its own first ``m - 1``, and only that one meeting is reported.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.ranking import top_per_group
+from footfall.operators.ranking import top_ranked
 from footfall.operators.spreading import lookup
 from footfall.sinks.scratch import stage, stage_measured
 
 # Groups with more items than this are wide. What they do pair up, they pair in tiles of this size.
 TILE = 256
 
-# Each group that an item puts off costs one lookup per pair, so it puts off only this many.
-MOST_PUT_OFF = 8
+# An item's list has at most this many groups. Any further wide ones are paired like the ordinary.
+MOST_LISTED = 1024
 
 
-def frequent_pairs(members: DataFrame, min_groups: int, tile: int = TILE) -> DataFrame:
+def frequent_pairs(
+    members: DataFrame, min_groups: int, tile: int = TILE, listed: int = MOST_LISTED
+) -> DataFrame:
     """Items ``a < b`` that are ``together`` in at least ``min_groups`` groups.
 
     ``members`` holds distinct rows of ``group`` and ``item``. It is read several times and
     should be staged.
     """
-    return _count_pairs(_meetings(members, min_groups, tile), min_groups)
-
-
-def frequent_sets(members: DataFrame, min_groups: int, tile: int = TILE) -> DataFrame:
+    frequent = members.groupBy("item").count().filter(F.col("count") >= min_groups)
+    # Numbers are cheaper to pair and shuffle than names; staging pins them down.
+    numbers = stage(frequent.select("item", F.monotonically_increasing_id().alias("number")))
+    numbered = lookup(members, numbers, ["item"]).select("group", F.col("number").alias("item"))
+    groups = _Groups(stage(numbered), min_groups, tile, listed)
+    pairs = _counted(groups.meetings)
+    if groups.widest:
+        together = F.col("together") + F.zeroifnull(F.array_size("shared"))
+        pairs = groups.with_shared(pairs).withColumn("together", together)
+    pairs = pairs.filter(F.col("together") >= min_groups)
+    for side in "ab":
+        pairs = lookup(pairs, numbers.toDF(f"item_{side}", side), [side])
+    return pairs.select(*_in_order(F.col("item_a"), F.col("item_b")), "together")
+
+
+def frequent_sets(
+    members: DataFrame, min_groups: int, tile: int = TILE, listed: int = MOST_LISTED
+) -> DataFrame:
     """All sorted arrays of ``items`` that lie within at least ``min_groups`` ``groups``.
 
     Sets grow by one item per step. A set of ``k + 1`` items is a frequent pair of two sets of
@@ -51,46 +70,73 @@ def frequent_sets(members: DataFrame, min_groups: int, tile: int = TILE) -> Data
             return reduce(DataFrame.union, levels).withColumnRenamed("item", "items")
         family = F.struct("holder", F.slice("item", 1, size - 1).alias("stem"))
         members = lookup(held, frequent, ["item"], "semi").select(family.alias("group"), "item")
-        meetings = _meetings(stage(members), min_groups, tile)
+        meetings = _Groups(stage(members), min_groups, tile, listed).all_meetings()
         held = meetings.select("group.holder", F.array_union("a", "b").alias("item"))
 
 
-def _count_pairs(meetings: DataFrame, min_groups: int) -> DataFrame:
-    counts = meetings.groupBy("a", "b").agg(F.count("*").alias("together"))
-    return counts.filter(F.col("together") >= min_groups)
-
-
-def _meetings(members: DataFrame, min_groups: int, tile: int) -> DataFrame:
-    """Rows of ``group``, ``a`` and ``b``: all of them for pairs with ``min_groups`` or more."""
-    widths = members.groupBy("group").agg(F.count("*").alias("width"))
-    wide, found = stage_measured(widths.filter(F.col("width") > tile), groups=F.count("*"))
-    if not found["groups"]:
-        return _pair_up(members.withColumn("tiles", F.lit(1)))
-
-    sized = lookup(members, wide, ["group"], "left")
-    in_wide = stage(sized.filter(F.isnotnull("width")))
-    widest_first = [F.desc("width"), "group"]
-    put_off = top_per_group(in_wide, ["item"], widest_first, min(min_groups - 1, MOST_PUT_OFF))
-    put_off = stage(put_off.select("group", "item"))
-    proposing = sized.join(put_off, ["group", "item"], "anti")
-    tiles = F.coalesce(F.ceil(F.col("width") / tile), F.lit(1))
-    proposed = _pair_up(stage(proposing.withColumn("tiles", tiles)))
-
-    sides = [
-        F.struct(F.col(one).alias("item"), F.col(other).alias("partner"))
-        for one, other in ("ab", "ba")
-    ]
-    candidates = proposed.select("a", "b").distinct().select("a", "b", F.inline(F.array(*sides)))
-    asked = lookup(candidates, put_off, ["item"]).withColumn("item", F.col("partner"))
-    confirmed = lookup(asked, in_wide, ["group", "item"], "semi").select("group", "a", "b")
-    return proposed.unionByName(confirmed.distinct())
+class _Groups:
+    """The ``widest`` groups, if any are wide, and a row for all ``meetings`` in the others."""
+
+    def __init__(self, members: DataFrame, min_groups: int, tile: int, listed: int):
+        widths = members.groupBy("group").agg(F.count("*").alias("width"))
+        wide, found = stage_measured(widths.filter(F.col("width") > tile), groups=F.count("*"))
+        wide = wide.withColumn("tiles", F.ceil(F.col("width") / tile))
+        self.widest, self._min_groups = None, min_groups
+        if found["groups"]:
+            self.widest = stage(top_ranked(wide, [F.desc("width"), "group"], listed))
+            ranks = F.sort_array(F.collect_list("rank")).alias("ranks")
+            self._lists = stage(lookup(members, self.widest, ["group"]).groupBy("item").agg(ranks))
+            members = lookup(members, self.widest, ["group"], "anti")
+        tiled = found["groups"] > listed
+        pairs = _pair_up(lookup(members, wide, ["group"], "left") if tiled else members)
+        self.meetings = pairs.select("group", *_in_order(F.col("one"), F.col("other")))
+
+    def with_shared(self, pairs: DataFrame) -> DataFrame:
+        """Counted pairs, and those frequent in the widest groups alone, with ``shared`` ranks."""
+        both = pairs.union(self._frequent_in_widest().withColumn("together", F.lit(0)))
+        pairs = both.groupBy("a", "b").agg(F.sum("together").alias("together"))
+        for side in "ab":
+            pairs = lookup(pairs, self._lists.toDF(side, f"ranks_{side}"), [side], "left")
+        return pairs.withColumn("shared", F.array_intersect("ranks_a", "ranks_b"))
+
+    def all_meetings(self) -> DataFrame:
+        """Rows of ``group``, ``a`` and ``b``: all of them for the pairs that are frequent."""
+        if not self.widest:
+            return self.meetings
+        pairs = self.with_shared(_counted(self.meetings))
+        frequent = pairs.filter(F.col("together") + F.size("shared") >= self._min_groups)
+        ranks = frequent.select("a", "b", F.explode("shared").alias("rank"))
+        return self.meetings.union(lookup(ranks, self.widest, ["rank"]).select("group", "a", "b"))
+
+    def _frequent_in_widest(self) -> DataFrame:
+        not_put_off = F.explode(F.slice("ranks", self._min_groups, F.size("ranks"))).alias("group")
+        proposing = self._lists.select(F.struct("item", "ranks").alias("item"), not_put_off)
+        tiles = self.widest.select(F.col("rank").alias("group"), "tiles")
+        decisive = F.get(F.array_intersect("one.ranks", "other.ranks"), self._min_groups - 1)
+        pairs = _pair_up(lookup(proposing, tiles, ["group"])).filter(decisive == F.col("group"))
+        return pairs.select(*_in_order(F.col("one.item"), F.col("other.item")))
 
 
 def _pair_up(members: DataFrame) -> DataFrame:
-    """Pairs within each group, which is split over ``tiles`` join keys."""
-    own_tile = F.pmod(F.xxhash64("item"), "tiles")
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    left = members.select("group", own_tile.alias("tile"), F.col("item").alias("a"))
-    right = members.select("group", every_tile.alias("tile"), F.col("item").alias("b"))
-    pairs = lookup(left, right, ["group", "tile"]).filter(F.col("a") < F.col("b"))
-    return pairs.select("group", "a", "b")
+    """``one`` and an ``other`` item of a group, once for each pair. ``tiles`` split up a group."""
+    tiles = F.ifnull("tiles", F.lit(1)) if "tiles" in members.columns else F.lit(1)
+    arrays = members.groupBy(
+        "group", tiles.alias("tiles"), F.pmod(F.xxhash64("item"), tiles).alias("tile")
+    ).agg(F.collect_list("item").alias("items"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    within = arrays.select("group", "items", F.posexplode("items").alias("place", "one"))
+    within = within.select("group", "one", F.explode(later).alias("other"))
+    if "tiles" not in members.columns:
+        return within
+    earlier = F.when(F.col("tile") > 0, F.sequence(F.lit(0), F.col("tile") - 1))
+    partners = arrays.select("group", F.explode(earlier), "items").toDF("group", "tile", "more")
+    across = lookup(partners, arrays, ["group", "tile"]).withColumn("one", F.explode("items"))
+    return within.union(across.select("group", "one", F.explode("more")))
+
+
+def _counted(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("a", "b").agg(F.count("*").alias("together"))
+
+
+def _in_order(one: Column, other: Column) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")

@@ -4,11 +4,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from footfall.operators import cooccurrence
 from footfall.sinks.scratch import stage
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -28,16 +29,17 @@ def frequent_subsets(groups, sizes, min_groups):
     return [(subset, count) for subset, count in counts.items() if count >= min_groups]
 
 
+@pytest.mark.parametrize("listed", [2, 100])
 @pytest.mark.parametrize("min_groups, tile", [(1, 3), (3, 3), (3, 1), (6, 4), (3, 100)])
-def test_pairs_are_exact_however_many_groups_are_wide(spark, groups, min_groups, tile):
-    pairs = cooccurrence.frequent_pairs(members(spark, groups), min_groups, tile)
+def test_pairs_are_exact_however_many_groups_are_wide(spark, groups, min_groups, tile, listed):
+    pairs = cooccurrence.frequent_pairs(members(spark, groups), min_groups, tile, listed)
     expected = [(*pair, count) for pair, count in frequent_subsets(groups, [2], min_groups)]
     assert rows_of(pairs) == sorted(expected) != []
 
 
-@pytest.mark.parametrize("tile", [3, 100])
-def test_sets_of_every_size_are_found(spark, groups, tile):
-    sets = cooccurrence.frequent_sets(members(spark, groups), 5, tile)
+@pytest.mark.parametrize("tile, listed", [(3, 2), (3, 100), (100, 100)])
+def test_sets_of_every_size_are_found(spark, groups, tile, listed):
+    sets = cooccurrence.frequent_sets(members(spark, groups), 5, tile, listed)
     expected = [(list(s), count) for s, count in frequent_subsets(groups, range(1, 13), 5)]
     assert max(len(items) for items, _ in expected) >= 4
     assert_same_rows(sets.collect(), expected)
@@ -49,3 +51,13 @@ def test_groups_that_hold_the_whole_catalogue_are_never_paired_up(spark):
     everything = stage(members(spark, [["1", "2", "3"]]).union(catalogue))
     pairs = cooccurrence.frequent_pairs(everything, 3)
     assert rows_of(pairs) == [("1", "2", 3), ("1", "3", 3), ("2", "3", 3)]
+
+
+def test_many_wide_groups_shuffle_their_results_and_not_their_meetings(spark, frames_of):
+    held = np.random.default_rng(1).random((60, 4000)) < 0.1
+    wide = [[f"{item:04}" for item in np.flatnonzero(group)] for group in held]
+    together = np.triu(held.T.astype(np.float32) @ held, 1).astype(int)
+    expected = [(f"{a:04}", f"{b:04}", together[a, b]) for a, b in np.argwhere(together >= 3)]
+    frames = frames_of(cooccurrence.frequent_pairs, members(spark, wide), 3)
+    assert sorted(zip(*frames[-1].toArrow().to_pydict().values())) == expected
+    assert sum(map(shuffled_rows, frames)) < together.sum() / 10
