@@ -1,4 +1,9 @@
-"""Item-to-item recommendations from the way visitors move between products."""
+"""Recommendations from groups of products between which visitors move.
+
+Scoring every neighbour of every product that a user met would multiply each best seller's users
+by its neighbours. Within a group, all users rank the products alike, so the exact best ones for a
+user are found by walking down a few ranked lists.
+"""
 
 from datetime import date
 
@@ -8,16 +13,14 @@ from pyspark.sql import functions as F
 from footfall.functions.rules import known_user
 from footfall.functions.values import nonempty
 from footfall.models.holdout import hold_out
+from footfall.operators.graphs import communities
 from footfall.operators.products import product_moves
 from footfall.operators.ranking import top_per_group, with_totals_before
 from footfall.operators.spreading import lookup, repeat_rows
-from footfall.sinks.scratch import stage
-
-# Moves added to every product's total, so that a rare product's few moves count for less.
-SHRINKAGE = 10
+from footfall.sinks.scratch import stage, stage_measured
 
-# An affinity below this is taken for chance and is no part of the model.
-MIN_AFFINITY = 0.01
+# The interest that every user is taken to have in the catalogue as a whole.
+GENERAL_INTEREST = 1.0
 
 
 def recommend_products(
@@ -25,62 +28,58 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend ``count`` products to every user that they had not met before the test week.
 
-    A product scores by its affinity to each product that the user met, weighted by how often.
-    Products without any affinity follow in order of popularity, so every list is full unless
-    the catalogue runs out.
+    All moves between products, weighted by their number, sort the products into groups. A product
+    scores by the user's interest in its group times its share of that group's audience, plus its
+    share of the whole audience. So every list is full unless the catalogue runs out.
     """
     columns = ["user_id", "session_id", "product_id", "event_timestamp", "event_date"]
     past = hold_out(events.select(*columns), week_start, known_user() & nonempty("product_id")).past
     met = stage(past.groupBy("user_id", "product_id").agg(F.log1p(F.count("*")).alias("interest")))
-    related = lookup(met, _affinities(past), ["product_id"]).select(
+    catalogue, totals = stage_measured(_catalogue(past, met), users=F.sum("users"))
+    interests = stage(
+        lookup(met, catalogue, ["product_id"])
+        .groupBy("user_id", "group", "group_users", "group_start", "group_size")
+        .agg(F.sum("interest").alias("interest"), F.count("*").alias("met"))
+    )
+    # Going as deep as the products met plus ``count`` is sure to reach that many new ones.
+    in_group = repeat_rows(interests, F.least(F.col("met") + count, "group_size")).select(
         "user_id",
-        F.col("neighbour").alias("product_id"),
-        (F.col("interest") * F.col("affinity")).alias("evidence"),
+        (F.col("group_start") + F.col("copy_no") - 1).alias("group_place"),
+        (F.col("interest") / F.col("group_users")).alias("pull"),
     )
+    users = interests.groupBy("user_id").agg((F.sum("met") + count).alias("depth"))
+    overall = repeat_rows(users, F.col("depth")).withColumn("place", F.col("copy_no") - 1)
+    pull = F.zeroifnull(F.max("pull")) + GENERAL_INTEREST / (totals["users"] or 1)
     scores = (
-        related.unionByName(_fallbacks(met, count), allowMissingColumns=True)
+        lookup(in_group, catalogue, ["group_place"])
+        .unionByName(lookup(overall, catalogue, ["place"]), allowMissingColumns=True)
         .unionByName(met, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(
-            F.coalesce(F.sum("evidence"), F.max("fallback")).alias("score"),
-            F.count("interest").alias("met"),
-        )
+        .agg((F.max("users") * pull).alias("score"), F.count("interest").alias("met"))
         .filter(F.col("met") == 0)
     )
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], count)
     return best.select("user_id", "rank", "product_id", "score")
 
 
-def _affinities(events: DataFrame) -> DataFrame:
-    """The share of a product's moves, in either direction, that involve each ``neighbour``."""
-    both_ways = F.stack(F.lit(2), "source", "target", "target", "source")
-    moves = stage(
-        product_moves(events)
-        .dropna(subset="source")
-        .select(both_ways.alias("product_id", "neighbour"), "weight")
-        .groupBy("product_id", "neighbour")
-        .agg(F.sum("weight").alias("moves"))
-    )
-    totals = moves.groupBy("product_id").agg(F.sum("moves").alias("total"))
-    return (
-        lookup(moves, totals, ["product_id"])
-        .withColumn("affinity", F.col("moves") / (F.col("total") + SHRINKAGE))
-        .filter(F.col("affinity") >= MIN_AFFINITY)
-        .select("product_id", "neighbour", "affinity")
-    )
-
-
-def _fallbacks(met: DataFrame, count: int) -> DataFrame:
-    """Enough of the most popular products for each user to leave ``count`` that are new to them.
+def _catalogue(events: DataFrame, met: DataFrame) -> DataFrame:
+    """Each product with its ``users``, its ``group`` and that group's figures.
 
-    Their ``fallback`` scores lie below any score that rests on evidence.
+    It has a ``place`` in the list of all products by audience, and a ``group_place`` in the list
+    that has one group after the other, each from its ``group_start``. Places count from 0.
     """
+    ends = F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")
+    moves = product_moves(events).dropna(subset="source")
+    groups = communities(moves.groupBy(*ends).agg(F.sum("weight").alias("weight")))
     audiences = met.groupBy("product_id").agg(F.count("*").alias("users"))
-    chart = with_totals_before(audiences, [F.desc("users"), "product_id"], ahead=F.lit(1))
-    chart = chart.select("product_id", (F.col("ahead") + 1).alias("place"))
-    users = met.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    places = repeat_rows(users, F.col("depth")).withColumnRenamed("copy_no", "place")
-    fallback = MIN_AFFINITY / 2 / F.col("place")
-    return lookup(places, chart, ["place"]).select(
-        "user_id", "product_id", fallback.alias("fallback")
+    products = audiences.join(groups.toDF("product_id", "group"), "product_id", "left")
+    products = stage(products.withColumn("group", F.coalesce("group", "product_id")))
+    by_audience = [F.desc("users"), "product_id"]
+    products = with_totals_before(products, by_audience, place=F.lit(1))
+    products = stage(with_totals_before(products, ["group", *by_audience], group_place=F.lit(1)))
+    figures = products.groupBy("group").agg(
+        F.sum("users").alias("group_users"),
+        F.min("group_place").alias("group_start"),
+        F.count("*").alias("group_size"),
     )
+    return lookup(products, figures, ["group"])
