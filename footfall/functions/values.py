@@ -17,8 +17,12 @@ def finite(name: str) -> Column:
 
 
 def in_cents(name: str) -> Column:
-    """A finite amount rounded half up to cents, as a decimal whose sums are exact."""
-    return F.col(name).cast("decimal(38,2)")
+    """A finite amount rounded half up to cents, as a decimal whose sums are exact.
+
+    An amount of 1e36 or more is an error in every mode, so it cannot drop out of a sum unseen.
+    """
+    too_large = F.raise_error(F.concat(F.lit(f"{name} is too large to sum: "), F.col(name)))
+    return F.coalesce(F.col(name).try_cast("decimal(38,2)"), F.when(F.isnotnull(name), too_large))
 
 
 def sum_where(condition: Column, name: str) -> Column:
