@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.spreading import hash_first
-from footfall.operators.timelines import look_back, sum_of
+from footfall.operators.timelines import Running, look_back, sum_of
 from footfall.sinks.scratch import stage
 
 Order = Sequence[Column | str]
@@ -32,11 +32,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
 
 
 def with_totals_before(rows: DataFrame, order: Order, **values: Column) -> DataFrame:
-    """Add the sums of ``values`` over all rows that come earlier in ``order``.
+    """Add the sums of ``values`` over all rows that come earlier in ``order``."""
+    return with_running(rows, order, **{name: sum_of(value) for name, value in values.items()})
 
-    The rows are cut into ranges of equal size, which are summed in parallel. The ranges come
+
+def with_running(rows: DataFrame, order: Order, **running: Running) -> DataFrame:
+    """Add a column for each of ``running``, taken over all rows that come earlier in ``order``.
+
+    The rows are cut into ranges of equal size, which are worked on in parallel. The ranges come
     from a sample, so they are staged: every later reader must see the same ones.
     """
     ranged = stage(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = {name: sum_of(value) for name, value in values.items()}
-    return look_back(ranged, [], F.col("_range"), order, **totals).drop("_range")
+    return look_back(ranged, [], F.col("_range"), order, **running).drop("_range")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.queries import (
     estimates,
+    handover,
     maintenance,
     predictions,
     products,
@@ -25,6 +26,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 TOPICS = (
     runs,
     maintenance,
+    handover,
     quality,
     repairs,
     sessions,
