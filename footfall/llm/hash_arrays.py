@@ -2,7 +2,8 @@
 
 The most used entries, up to a fixed number, are broadcast as sorted arrays and found by binary
 search. If the table has more, tasks list the keys that they could not find, and a join with the
-rest of the table adds those weights. The size of the broadcast changes the plan, never a result.
+rest of the table adds those weights. A bitmap of fixed size spares that join most keys that the
+table does not have at all. The size of the broadcast changes the plan, never a result.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from footfall.sinks.scratch import release, stage, stage_measured
 
 # An entry takes eight bytes for its key and for each of its values.
 MOST_ENTRIES_BROADCAST = 2_000_000
+BITMAP_WORDS = 1 << 20
 
 # The columns that :meth:`HashArrays.totals` makes.
 TOTALS = "total double, found long, missing array<long>"
@@ -26,10 +28,10 @@ TOTALS = "total double, found long, missing array<long>"
 
 @dataclass(frozen=True)
 class HashArrays:
-    """What tasks see: ascending keys with their values, and whether that is the ``whole`` table."""
+    """What tasks see: ascending keys with their values, and a bit for each key of the rest."""
 
     columns: Broadcast
-    whole: bool
+    rest_bitmap: Broadcast
 
     def find(self, keys: np.ndarray, value: str = "weight") -> tuple[np.ndarray, np.ndarray]:
         """Whether each key is in the arrays, and its ``value`` there, or else 0."""
@@ -42,27 +44,37 @@ class HashArrays:
         found = stored[places] == keys
         return found, np.where(found, self.columns.value[value][places], 0.0)
 
-    def totals(self, keys: np.ndarray, owners: np.ndarray, rows: int) -> dict:
-        """The :data:`TOTALS` of ``rows`` rows, given their keys and each key's row, ascending."""
-        found, weights = self.find(keys)
-        missing = ~found & (not self.whole)
+    def totals(self, keys: np.ndarray, items: np.ndarray, owners: np.ndarray, rows: int) -> dict:
+        """The :data:`TOTALS` of ``rows`` rows.
+
+        ``keys`` has a line of keys for each distinct item. Every occurrence of an item has its
+        line in ``items`` and its row in ``owners``, which ascend.
+        """
+
+        def by_row(of_key: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, of_key.sum(axis=1)[items], rows).astype(of_key.sum().dtype)
+
+        found, weights = (part.reshape(keys.shape) for part in self.find(keys.ravel()))
+        bitmap = self.rest_bitmap.value
+        missing = ~found & (bitmap[(keys >> 6) % len(bitmap)] >> (keys & 63) & 1 == 1)
+        unsettled = items[missing.any(axis=1)[items]]
         return {
-            "total": np.bincount(owners, weights, rows).astype(np.float64),
-            "found": np.bincount(owners[found], minlength=rows),
-            "missing": as_lists(keys[missing], np.bincount(owners[missing], minlength=rows)),
+            "total": by_row(weights),
+            "found": by_row(found),
+            "missing": as_lists(keys[unsettled][missing[unsettled]], by_row(missing)),
         }
 
 
 @dataclass(frozen=True)
 class WeightTable:
-    """The broadcast ``arrays`` and, unless they are whole, the ``rest`` of the table."""
+    """The broadcast ``arrays`` and the ``rest`` of the table, if there is any."""
 
     arrays: HashArrays
     rest: DataFrame | None
 
     @classmethod
     def of(cls, entries: DataFrame, most_broadcast: int = MOST_ENTRIES_BROADCAST) -> "WeightTable":
-        """From rows of a unique ``key``, its positive ``uses``, its ``weight`` and further values."""
+        """From rows of a unique ``key``, its positive ``uses``, its ``weight`` and other values."""
         graded = entries.withColumn("uses", F.floor(4 * F.log2("uses")))
         staged, size = stage_measured(graded, entries=F.count("*"))
         whole, frequent = size["entries"] <= most_broadcast, F.lit(True)
@@ -72,11 +84,12 @@ class WeightTable:
             frequent = F.col("uses") > grades[fitting]
         head = staged.filter(frequent).drop("uses").toArrow().sort_by("key")
         columns = {name: head[name].to_numpy() for name in head.column_names}
-        arrays = HashArrays(entries.sparkSession.sparkContext.broadcast(columns), whole)
+        broadcast = entries.sparkSession.sparkContext.broadcast
         if whole:
             release(staged)
-            return cls(arrays, None)
-        return cls(arrays, staged.filter(~frequent).select("key", "weight"))
+            return cls(HashArrays(broadcast(columns), broadcast(np.zeros(1, np.int64))), None)
+        rest = staged.filter(~frequent).select("key", "weight")
+        return cls(HashArrays(broadcast(columns), broadcast(_bitmap_of(rest))), rest)
 
     def complete(self, rows: DataFrame) -> DataFrame:
         """Add the rest of the table to the ``total`` and ``found`` of rows with :data:`TOTALS`."""
@@ -90,3 +103,12 @@ class WeightTable:
         sums = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in ("total", "found")}
         joined = numbered.join(extra, "row_no", "left").withColumns(sums)
         return joined.drop("row_no", "missing", "more_total", "more_found")
+
+
+def _bitmap_of(entries: DataFrame) -> np.ndarray:
+    """A bit for the lowest bits of each ``key``."""
+    word = F.pmod(F.shiftright("key", 6), F.lit(BITMAP_WORDS)).alias("word")
+    bits = F.bit_or(F.expr("shiftleft(1L, int(key & 63))")).alias("bits")
+    used, bitmap = entries.groupBy(word).agg(bits).toArrow(), np.zeros(BITMAP_WORDS, np.int64)
+    bitmap[used["word"].to_numpy()] = used["bits"].to_numpy()
+    return bitmap

@@ -10,6 +10,7 @@ weights of those of its suffixes and their contexts that are stored, wherever th
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -73,16 +74,16 @@ class Scorer:
         """
         grams = _Ngrams(chunk, self.order, self.tokenise)
         stored, logs = self.arrays.find(hash_longs(grams.languages, *grams.tokens), "log_chance")
-        others = np.flatnonzero(~stored[grams.numbers])
-        language = grams.languages[grams.numbers[others]]
-        *context, last = (column[grams.numbers[others]] for column in grams.tokens)
+        language = grams.languages[~stored]
+        *context, last = (column[~stored] for column in grams.tokens)
         keys = [
             hash_longs(language, *context[start:], final)
             for start in range(self.order)
             for final in (last, np.full_like(last, _ANY))
         ]
-        owners = np.repeat(grams.owners[others], len(keys))
-        totals = self.arrays.totals(np.column_stack(keys).ravel(), owners, len(chunk))
+        others = np.flatnonzero(~stored[grams.numbers])
+        lines = (np.cumsum(~stored) - 1)[grams.numbers[others]]
+        totals = self.arrays.totals(np.column_stack(keys), lines, grams.owners[others], len(chunk))
         totals["total"] += np.bincount(grams.owners, logs[grams.numbers])
         return totals
 
@@ -98,8 +99,10 @@ def estimate(
         grams = stage(_adjusted(_counts(documents, order, tokenise), order))
         terms = stage(_discounted(grams))
         release(grams)
-        table = WeightTable.of(_entries(terms), most_broadcast)
+        levels = _interpolated(terms, order)
         release(terms)
+        table = WeightTable.of(_entries(reduce(DataFrame.union, levels)), most_broadcast)
+        release(*levels)
     return Scorer(order, tokenise, table.arrays), table
 
 
@@ -139,25 +142,17 @@ def _counts(documents: DataFrame, order: int, tokenise: Tokeniser) -> DataFrame:
     )
 
 
-def _suffixes(gram: str = "gram") -> Column:
-    """All suffixes of an n-gram, from its last token to the whole."""
-    return F.transform(F.sequence(F.lit(1), F.size(gram)), lambda n: F.slice(gram, -n, n))
-
-
-def _context() -> Column:
-    return F.slice("gram", 1, F.size("gram") - 1)
-
-
 def _adjusted(counts: DataFrame, order: int) -> DataFrame:
     """The n-grams of all orders with their ``uses`` and the ``count`` that Kneser-Ney takes.
 
     That is the number of distinct tokens before the n-gram, except at the highest order and at
     the start of a text, where it is the uses.
     """
+    suffixes = F.array(*(F.slice("gram", -size, size) for size in range(1, order + 1)))
     size = F.size("suffix")
     before = F.get("gram", order - size - 1).alias("before")
     extended = (
-        counts.select("*", F.explode(_suffixes()).alias("suffix"))
+        counts.select("*", F.explode(suffixes).alias("suffix"))
         .groupBy("language", "suffix", before)
         .agg(F.sum("uses").alias("uses"))
     )
@@ -168,8 +163,21 @@ def _adjusted(counts: DataFrame, order: int) -> DataFrame:
 
 
 def _discounted(grams: DataFrame) -> DataFrame:
-    """Each n-gram with its ``own`` discounted probability and the ``backoff`` of its context."""
-    grams = grams.withColumns({"order": F.size("gram"), "context": _context()})
+    """Each n-gram with its ``own`` discounted probability and the ``backoff`` of its context.
+
+    From here on there are only hashes: of the n-gram, its context and its ``lower`` order.
+    """
+    order = F.size("gram")
+    context, lower = F.slice("gram", 1, order - 1), F.slice("gram", 2, order - 1)
+    grams = grams.select(
+        "language",
+        "uses",
+        "count",
+        order.alias("order"),
+        F.xxhash64("language", "gram").alias("key"),
+        F.xxhash64("language", context, F.lit(_ANY).cast("long")).alias("context"),
+        F.xxhash64("language", lower).alias("lower"),
+    )
     seen = [None, *(F.count_if(F.col("count") == times) for times in range(1, 5))]
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
     discounts = []
@@ -180,52 +188,35 @@ def _discounted(grams: DataFrame) -> DataFrame:
 
     discount = F.col("discounts")[F.least("count", F.lit(3)).cast("int") - 1]
     grams = lookup(grams, stage(of_order), ["language", "order"]).withColumn("discount", discount)
-    contexts = grams.groupBy("language", "context").agg(
+    contexts = grams.groupBy("context").agg(
         F.sum("count").alias("all"), F.sum("discount").alias("freed")
     )
-    return lookup(grams, contexts, ["language", "context"]).select(
-        "language",
-        "gram",
-        "uses",
+    return lookup(grams, contexts, ["context"]).select(
+        *("order", "key", "context", "lower", "uses"),
         ((F.col("count") - F.col("discount")) / F.col("all")).alias("own"),
         (F.col("freed") / F.col("all")).alias("backoff"),
     )
 
 
-def _entries(terms: DataFrame) -> DataFrame:
-    """The entries of the weight table. Unigrams back off to an even share of known and unknown."""
-    even = terms.filter(F.size("gram") == 1).groupBy("language")
-    even = stage(even.agg((1 / (F.count("*") + 1)).alias("even")))
-    levels = terms.select(
-        F.xxhash64("language", "gram").alias("level_key"),
-        F.struct(F.size("gram"), "own", "backoff").alias("level"),
-    )
-    wanted = lookup(terms, even, ["language"]).select(
-        F.xxhash64("language", "gram").alias("key"),
-        F.xxhash64("language", _context(), F.lit(_ANY).cast("long")).alias("context_key"),
-        "uses",
-        "even",
-        F.explode(F.transform(_suffixes(), lambda suffix: F.xxhash64("language", suffix))).alias(
-            "level_key"
-        ),
-    )
-    chains = (
-        lookup(wanted, levels, ["level_key"])
-        .groupBy("key", "context_key", "uses", "even")
-        .agg(F.sort_array(F.collect_list("level")).alias("levels"))
-    )
-    top, lower = F.element_at("levels", -1), F.slice("levels", 1, F.size("levels") - 1)
-    below = F.aggregate(lower, "even", lambda chance, level: level.own + level.backoff * chance)
-    backed_off = top.backoff * below
+def _interpolated(terms: DataFrame, order: int) -> list[DataFrame]:
+    """The terms of each order, staged, with the probability ``below`` them, one order lower.
+
+    Below unigrams, the known tokens and one unknown have even shares.
+    """
+    unigrams = terms.filter(F.col("order") == 1)
+    chances, levels = unigrams.groupBy("lower").agg(1 / (F.count("*") + 1)), []
+    for size in range(1, order + 1):
+        of_size = terms.filter(F.col("order") == size)
+        levels.append(stage(lookup(of_size, chances.toDF("lower", "below"), ["lower"])))
+        chances = levels[-1].select("key", F.col("own") + F.col("backoff") * F.col("below"))
+    return levels
+
+
+def _entries(levels: DataFrame) -> DataFrame:
+    """The entries of the weight table, for n-grams and for contexts."""
+    own, backed_off = F.col("own"), F.col("backoff") * F.col("below")
+    grams = levels.select("key", "uses", F.log10(1 + own / backed_off), F.log10(own + backed_off))
     # The even share is part of every sum, so the empty context carries it.
-    backoff = top.backoff * F.when(F.size("levels") == 1, F.col("even")).otherwise(1)
-    entry = F.stack(
-        F.lit(2),
-        *("key", F.log10(1 + top.own / backed_off), F.log10(top.own + backed_off)),
-        *("context_key", F.log10(backoff), F.lit(0.0)),
-    )
-    return (
-        chains.select("uses", entry.alias("key", "weight", "log_chance"))
-        .groupBy("key")
-        .agg(F.sum("uses").alias("uses"), *(F.max(c).alias(c) for c in ("weight", "log_chance")))
-    )
+    backoff = F.when(F.col("order") == 1, backed_off).otherwise(F.col("backoff"))
+    contexts = levels.groupBy("context").agg(F.sum("uses"), F.log10(F.max(backoff)), F.lit(0.0))
+    return grams.union(contexts).toDF("key", "uses", "weight", "log_chance")

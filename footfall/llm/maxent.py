@@ -94,11 +94,12 @@ class MaxentModel:
             for start in range(0, len(targets), BATCH_TOKENS):
                 batch = slice(start, start + BATCH_TOKENS)
                 logs[batch] += softmax.log10_of(targets[batch], histories[:, batch])
+            places, numbers = factorise(tokens.keys)
             return {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": tokens.counts,
                 "as_unknown": np.bincount(tokens.owners, logs),
-                **arrays.totals(tokens.keys, tokens.owners, len(chunk)),
+                **arrays.totals(tokens.keys[places, None], numbers, tokens.owners, len(chunk)),
             }
 
         texts = documents.select(F.col("doc_id").cast("long"), "text")
