@@ -5,25 +5,16 @@ Every piece is a sequence of its own, so none needs padding and none crosses doc
 are drawn from one bucket at a time.
 """
 
-import os
-from functools import cached_property
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from footfall.llm.arrays import as_blobs, bounds_of, from_blobs, owners_of
+from footfall.llm.arrays import as_blobs, bounds_of, owners_of
 from footfall.llm.chunks import map_chunks
-from footfall.llm.words import Words
-from footfall.sinks.scratch import stage, stage_measured
+from footfall.llm.token_ids import TokenEncoder
+from footfall.sinks.scratch import stage_measured
 
-# A task forgets the words it has encoded when they are more than this.
-WORDS_REMEMBERED = 750_000
 TOKENS_PER_SHARD = 2_000_000
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -51,11 +42,7 @@ def decompose(
     """
     if max_length.bit_count() != 1 or max_length < 1:
         raise ValueError("max_length must be a power of two")
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    definition = documents.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    encoder = _Encoder(definition, _ignores_spacing(tokenizer))
+    encoder = TokenEncoder(documents.sparkSession, tokenizer_file)
     sizes = max_length >> np.arange(max_length.bit_length())
 
     def pieces(chunk: pa.RecordBatch) -> dict:
@@ -112,49 +99,3 @@ def arrange(
         .withField("batch", F.floor((F.col("no") - F.col("bucket_first")) / per_batch))
     )
     return numbered.select(piece.alias("piece")).select("piece.*")
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are just those of its words, so that each word need be encoded once."""
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    probe = " ".join([" It's one of the\ttwo,  isn't it?\r\n12 34 \v\f 你 好", *added])
-    return ids(probe) == [number for word in probe.split() for number in ids(word)]
-
-
-class _Encoder:
-    """One task's tokenizer, with the ids of the words that it has met."""
-
-    def __init__(self, definition: Broadcast, by_word: bool):
-        self._definition, self._by_word = definition, by_word
-        self._known: dict[str, bytes] = {}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # A task has one core; the library would start a thread for each of the machine's.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return Tokenizer.from_str(self._definition.value)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and how many each has."""
-        if not self._by_word:
-            return self._encode_each(texts.fill_null("").to_pylist())
-        words = Words(texts)
-        encoded = pc.dictionary_encode(words.strings())
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > WORDS_REMEMBERED:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        blobs = as_blobs(*self._encode_each(new)).to_numpy(zero_copy_only=False)
-        self._known.update(zip(new, blobs))
-        of_distinct = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        ids, per_word = from_blobs(of_distinct.take(encoded.indices), "<u4")
-        return ids, np.diff(bounds_of(per_word)[words.bounds])
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
-        return ids, np.fromiter(map(len, encodings), np.int64)

@@ -32,12 +32,17 @@ class Words:
         """The words themselves."""
         return as_blobs(self.content[self.in_word], self.ends - self.starts).view(pa.string())
 
+    def distinct(self) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+        """The distinct words, a 64-bit hash of each, and every word's number among them."""
+        words = pc.dictionary_encode(self.strings())
+        spelled = words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+        return words.dictionary, hashes.view(np.int64), words.indices.to_numpy()
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        words = pc.dictionary_encode(self.strings().view(pa.binary()))
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes.view(np.int64)[words.indices.to_numpy()]
+        """The hash of each word."""
+        _, hashes, numbers = self.distinct()
+        return hashes[numbers]
 
     def windows(self, width: int) -> np.ndarray:
         """The first word of every run of ``width`` words that lies within one text."""

@@ -5,7 +5,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from footfall.llm import golay, html_text, kneser_ney, maxent, mtree, packing, quality, substrings
+from footfall.llm import golay, html_text, kneser_ney, maxent, mtree, quality, substrings, token_ids
 
 
 def test_code_for_tasks_loads_without_the_library(tmp_path):
@@ -14,7 +14,7 @@ def test_code_for_tasks_loads_without_the_library(tmp_path):
         kneser_ney.Scorer,
         maxent.Cells,
         mtree.MTree,
-        packing._Encoder,
+        token_ids.TokenEncoder,
         quality._counts,
         substrings._cut,
         html_text.render,
