@@ -47,6 +47,10 @@ class Location:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def files(self) -> Iterator[str]:
         """The paths of all files at any depth below this folder, hidden ones included."""
         listing = self._fs.listFiles(self._path, True)

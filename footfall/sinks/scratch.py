@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -15,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The folder that holds an application's intermediate tables, by application and scratch root.
 _application_folders: dict[tuple[str, str], str] = {}
 _staged_folders: "WeakKeyDictionary[DataFrame, OwnFolder]" = WeakKeyDictionary()
+_staged_on_the_way: ContextVar[list[DataFrame]] = ContextVar("staged_on_the_way")
 
 
 class OwnFolder(Location):
@@ -98,6 +100,7 @@ def stage_measured(
     measured = write_measured(rows, write, **measures)
     staged = spark.read.schema(rows.schema).parquet(folder.path)
     _staged_folders[staged] = folder
+    _staged_on_the_way.get([]).append(staged)
     return staged, measured
 
 
@@ -111,6 +114,19 @@ def stage(rows: DataFrame) -> DataFrame:
     return stage_measured(rows)[0]
 
 
+def stage_result(compute: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Stage what ``compute`` returns, and release every table that it staged on the way."""
+    on_the_way: list[DataFrame] = []
+    outer = _staged_on_the_way.set(on_the_way)
+    try:
+        rows = compute(*arguments)
+    finally:
+        _staged_on_the_way.reset(outer)
+    result = stage(rows)
+    release(*on_the_way)
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Free the disk of staged tables that nothing will read again; other frames are ignored."""
     for table in tables:

@@ -25,6 +25,19 @@ def test_only_staged_tables_are_released(spark, tmp_path):
     assert [file.exists() for file in files] == [True, False]
 
 
+def test_a_staged_result_outlives_the_tables_that_led_to_it(spark):
+    files = []
+
+    def doubled(rows):
+        step = scratch.stage(rows)
+        files.extend(step.inputFiles())
+        return step.union(step)
+
+    result = scratch.stage_result(doubled, spark.range(2))
+    assert rows_of(result) == [(0,), (0,), (1,), (1,)]
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
