@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.llm import packing, pii, quality, simhash, substrings
 from footfall.llm.corpus import shuffles_freed
 from footfall.llm.queries import END_ID, PACKING_TOKENIZER, read_table, tokenizer_path
-from footfall.sinks.scratch import release, stage
+from footfall.sinks.scratch import release, stage_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, storing each result as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        result = apply(spark, docs, sf_dir)
         with shuffles_freed(spark):
-            consumed, docs = docs, stage(result)
+            consumed, docs = docs, stage_result(apply, spark, docs, sf_dir)
         release(consumed)
     return docs
 
