@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import as_blobs, bounds_of, owners_of
 from footfall.llm.chunks import map_chunks
 from footfall.llm.token_ids import TokenEncoder
-from footfall.sinks.scratch import stage_measured
-
-TOKENS_PER_SHARD = 2_000_000
+from footfall.operators.ranking import with_totals_before
+from footfall.operators.spreading import lookup
+from footfall.sinks.scratch import stage
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -63,9 +63,7 @@ def decompose(
     return map_chunks(documents.select(F.col("doc_id").cast("long"), "text"), pieces, _PIECES)
 
 
-def arrange(
-    pieces: DataFrame, batch_tokens: int = 1 << 20, shard_tokens: int = TOKENS_PER_SHARD
-) -> DataFrame:
+def arrange(pieces: DataFrame, batch_tokens: int = 1 << 20) -> DataFrame:
     """Give each piece its ``bucket`` (log2 of its length), ``sequence_id`` and ``batch``.
 
     Sequences are numbered from 0 without gaps, bucket after bucket, in a pseudo-random order
@@ -73,29 +71,27 @@ def arrange(
     ``batch_tokens`` tokens. ``offset``, the piece's place in its sequence, is always 0. Other
     columns are handed through.
 
-    A bucket is numbered in shards of about ``shard_tokens`` tokens, each in a task of its own.
+    Only lengths and hashes are sorted, in ranges of equal size, so neither a large bucket nor a
+    piece with countless copies ends up in one task.
     """
-    draw = F.xxhash64(F.struct("*"))
-    staged, size = stage_measured(
-        pieces.select("length", draw.alias("draw"), F.struct("*").alias("piece")),
-        tokens=F.sum("length"),
-    )
-    shards = (size["tokens"] or 0) // shard_tokens + 1
-    sharded = staged.withColumn("shard", F.pmod("draw", F.lit(shards)))
-    earlier = Window.orderBy("length", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sharded.groupBy("length", "shard").count()
-    firsts = firsts.select("length", "shard", F.sum("count").over(earlier).alias("first"))
-    firsts = firsts.fillna({"first": 0}).withColumn(
-        "bucket_first", F.min("first").over(Window.partitionBy("length"))
-    )
-    place = F.row_number().over(Window.partitionBy("length", "shard").orderBy("draw")) - 1
-    numbered = sharded.join(firsts, ["length", "shard"]).withColumn("no", F.col("first") + place)
+    order = {
+        "length": F.col("length"),
+        "draw": F.xxhash64(F.struct("*")),
+        "row_no": F.monotonically_increasing_id(),
+    }
+    keys = (value.alias(name) for name, value in order.items())
+    staged = stage(pieces.select(*keys, F.struct("*").alias("piece")))
+    # This window sees one row for each power of two.
+    shorter = F.sum("count").over(Window.orderBy("length")) - F.col("count")
+    buckets = stage(staged.groupBy("length").count().select("length", shorter.alias("shorter")))
+    places = with_totals_before(staged.select(*order), list(order), no=F.lit(1))
+    numbered = staged.select("row_no", "piece").join(lookup(places, buckets, ["length"]), "row_no")
     per_batch = F.greatest(F.floor(batch_tokens / F.col("length")), F.lit(1))
     piece = (
         F.col("piece")
         .withField("bucket", F.bit_count(F.col("length") - 1))
         .withField("sequence_id", F.col("no"))
         .withField("offset", F.lit(0).cast("long"))
-        .withField("batch", F.floor((F.col("no") - F.col("bucket_first")) / per_batch))
+        .withField("batch", F.floor((F.col("no") - F.col("shorter")) / per_batch))
     )
     return numbered.select(piece.alias("piece")).select("piece.*")

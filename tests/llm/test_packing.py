@@ -4,12 +4,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from footfall.llm import packing, queries
+from footfall.llm import packing, queries, token_ids
 from tests.llm.support import ODD_TEXTS, corpus, prose, stored_rows, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 
 def ids_of(name, texts, end_id):
@@ -41,12 +42,21 @@ def test_the_pieces_of_a_text_join_up_to_its_ids(spark, name):
     assert found == ids_of(name, texts, 7)
 
 
+def test_ids_stay_right_when_words_are_remembered_and_forgotten(spark, monkeypatch):
+    monkeypatch.setattr(token_ids, "IDS_REMEMBERED", 400)
+    encoder = token_ids.TokenEncoder(spark, queries.tokenizer_path(queries.PACKING_TOKENIZER))
+    texts = [*map(prose, range(8)), prose(7), "", "a ~ b~ ~~", "ka new"]
+    for text, expected in zip(texts, ids_of(queries.PACKING_TOKENIZER, texts, 2)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected[:-1]
+
+
 def test_batches_are_full_and_of_one_length_however_the_rows_are_partitioned(spark):
-    rows = [(number, 2 ** (number % 3) if number % 2 else 8) for number in range(500)]
+    rows = [(min(number, 300), 2 ** (number % 3) if number % 2 else 8) for number in range(500)]
     pieces = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, length long"))
-    one, other = (packing.arrange(pieces.repartition(n), 32, shard_tokens=200) for n in (1, 7))
-    found = sorted(one.collect(), key=lambda row: row.sequence_id)
-    assert found == sorted(other.collect(), key=lambda row: row.sequence_id)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        one, other = (packing.arrange(pieces.repartition(n), 32).collect() for n in (1, 7))
+    found = sorted(one, key=lambda row: row.sequence_id)
+    assert found == sorted(other, key=lambda row: row.sequence_id)
     assert [row.sequence_id for row in found] == list(range(500))
     assert [2**row.bucket for row in found] == sorted(length for _, length in rows)
     sizes = Counter((row.length, row.batch) for row in found)
