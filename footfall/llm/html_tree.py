@@ -172,7 +172,7 @@ class _TreeBuilder:
             self._open.append(element)
 
     def end(self, tag: str) -> None:
-        """Close an element and all that is open in it; an end tag without a start is ignored."""
+        """Close an element and all that is open in it, though an inline one closes no block."""
         if tag == "br":
             self.start(tag)
         elif tag in _TABLE_PARTS or tag == "table":
@@ -185,7 +185,7 @@ class _TreeBuilder:
                 self.start(tag)
                 self.end(tag)
         else:
-            self._close((tag,), _SCOPE)
+            self._close((tag,), (*_SCOPE, *BLOCKS))
 
     def text(self, text: str) -> None:
         """Add text, if it can be seen."""

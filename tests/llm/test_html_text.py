@@ -16,6 +16,7 @@ CASES = {
     "blocks": ("<h1>T</h1>a<div>b</div><div>c</div><p>d<br>e</p>f", "T\n\na\nb\nc\n\nd\ne\n\nf"),
     "inline": (" a <b> b</b>c\n<i>d </i> &amp;&nbsp;&#233; 1 < 2", "a bc d & é 1 < 2"),
     "implied ends": ("<p>a<p><b>b<div>c</div>d</p>e<h1>f<h2>g", "a\n\nb\n\nc\nd\n\ne\n\nf\n\ng"),
+    "misnested": ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
     "unseen": (
         "<!DOCTYPE html><title>t</title><style>p{margin:0}</style><script>x='</p><p>'</script>"
         "<!-- <p>c --><template><p>t</template><noscript>n</noscript><a title='>'>seen</a>",
