@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import (
@@ -29,10 +29,12 @@ from footfall.llm.corpus import shuffles_freed
 from footfall.llm.words import Words
 from footfall.sinks.scratch import stage
 
-# One task counts the windows of this much text: typically 1.3 million, 4 million at worst.
+# A bucket has the windows of this much text: typically 1.3 million, 4 million at worst.
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
-_BLOCKS = "bucket int, settled boolean, doc_ids binary, windows binary"
+_BLOCKS = "bucket int, settled boolean, texts binary, windows binary"
+# How a block names the text of each window.
+_TEXT = np.dtype([("doc_id", np.int64), ("text_hash", np.int32)])
 _CUT = "struct<text string, n_words long, removed array<struct<start long, end long>>>"
 
 
@@ -52,10 +54,11 @@ def remove_repeated_passages(
     with shuffles_freed(documents.sparkSession):
         repeats = stage(
             repeated_windows(documents, window_words, bucket_bytes)
-            .groupBy("doc_id")
+            .groupBy(*_TEXT.names)
             .agg(F.collect_list("window").alias("repeats"))
         )
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(repeats, "doc_id", "left")
+    rows = documents.select(*_text_key(), F.struct("*").alias("row"))
+    rows = rows.join(repeats, list(_TEXT.names), "left")
     cut = chunk_column(
         lambda chunk: _cut(chunk, window_words), _CUT, text="row.text", repeats="repeats"
     )
@@ -66,14 +69,19 @@ def remove_repeated_passages(
 
 
 def repeated_windows(documents: DataFrame, window_words: int, bucket_bytes: int) -> DataFrame:
-    """Each ``doc_id`` with the hash of every ``window`` that it shares with a smaller id."""
-    texts = documents.select(F.col("doc_id").cast("long"), "text").dropna()
+    """Each ``doc_id`` and ``text_hash`` with every ``window`` that a smaller id has too."""
+    texts = documents.select(*_text_key(), "text").dropna()
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(size / bucket_bytes), partitions)
+    buckets = partitions * max(math.ceil(size / bucket_bytes / partitions), 1)
     blocks = map_chunks(texts, lambda chunk: _blocks(chunk, window_words, buckets), _BLOCKS)
-    by_bucket = blocks.repartitionById(buckets, "bucket").groupBy("bucket")
-    return by_bucket.applyInArrow(_repeats, "doc_id long, window long").distinct()
+    by_bucket = blocks.repartitionById(partitions, "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(_repeats, "doc_id long, text_hash int, window long").distinct()
+
+
+def _text_key() -> tuple[Column, Column]:
+    """With the hash beside the id, the repeats gathered for a row are never more than its own."""
+    return F.col("doc_id").cast("long"), F.hash("text").alias("text_hash")
 
 
 def _blocks(chunk: pa.RecordBatch, width: int, buckets: int) -> dict:
@@ -85,42 +93,44 @@ def _blocks(chunk: pa.RecordBatch, width: int, buckets: int) -> dict:
     """
     words = Words(chunk["text"])
     tokens, starts = words.hashes(), words.windows(width)
-    doc_ids = chunk["doc_id"].to_numpy()[words.owners[starts]]
+    texts = np.rec.fromarrays([chunk[name].to_numpy() for name in _TEXT.names], _TEXT)
+    doc_ids = texts.doc_id[words.owners[starts]]
     windows = rolling_hashes(tokens, width)[starts]
     routes = rolling_hashes(tokens, width, SECOND_BASE)[starts]
-    places, earliest = _earliest_ids(windows, doc_ids)
-    later = np.flatnonzero(doc_ids > earliest)
-    routes = np.concatenate([routes[places], doc_ids[later] + routes[:1].sum()])
-    doc_ids = np.concatenate([earliest[places], doc_ids[later]])
-    windows = np.concatenate([windows[places], windows[later]])
-    slots = 2 * (scramble(routes.view(np.uint64)) % buckets)
-    slots[len(places) :] += 1
-    slots = slots.astype(np.min_scalar_type(2 * buckets))
-    order = np.argsort(slots, kind="stable")
+    numbers, earliest = _earliest_ids(windows, doc_ids)
+    settled = doc_ids > earliest
+    routes[settled] = doc_ids[settled] + routes[:1].sum()
+    slots = 2 * (scramble(routes.view(np.uint64)) % buckets) + settled
+    # A window is sent once for each text, however often that has it or is itself repeated.
+    alike = np.unique(texts, return_inverse=True)[1][words.owners[starts]]
+    sent = np.sort(factorise(numbers.astype(np.int64) * len(texts) + alike)[0])
+    slots = slots[sent].astype(np.min_scalar_type(2 * buckets))
+    sent = sent[np.argsort(slots, kind="stable")]
     used, sizes = np.unique(slots, return_counts=True)
     return {
         "bucket": (used // 2).astype(np.int32),
         "settled": used % 2 == 1,
-        "doc_ids": as_blobs(doc_ids[order], sizes),
-        "windows": as_blobs(windows[order], sizes),
+        "texts": as_blobs(texts.take(words.owners[starts[sent]]), sizes),
+        "windows": as_blobs(windows[sent], sizes),
     }
 
 
 def _repeats(blocks: pa.Table) -> pa.Table:
     """The repeats among the windows of one bucket."""
-    doc_ids, sizes = from_blobs(blocks["doc_ids"].combine_chunks(), np.int64)
+    texts, sizes = from_blobs(blocks["texts"].combine_chunks(), _TEXT)
     windows, _ = from_blobs(blocks["windows"].combine_chunks(), np.int64)
     settled = np.repeat(blocks["settled"].to_numpy(), sizes)
-    repeated = settled | (doc_ids > _earliest_ids(windows, doc_ids)[1])
-    return pa.table({"doc_id": doc_ids[repeated], "window": windows[repeated]})
+    repeated = settled | (texts["doc_id"] > _earliest_ids(windows, texts["doc_id"].copy())[1])
+    found = {name: texts[name][repeated] for name in _TEXT.names}
+    return pa.table({**found, "window": windows[repeated]})
 
 
 def _earliest_ids(windows: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct window, and for every place the least id that has its window."""
+    """For each window, its number among the distinct ones, and the least id that has it."""
     places, numbers = factorise(windows)
     earliest = doc_ids[places]
     np.minimum.at(earliest, numbers, doc_ids)
-    return places, earliest[numbers]
+    return numbers, earliest[numbers]
 
 
 def _cut(chunk: pa.RecordBatch, width: int) -> pa.StructArray:
