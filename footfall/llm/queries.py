@@ -9,13 +9,21 @@ from footfall.llm import licenses, maxent, packing, pii, quality, simhash, subst
 from footfall.llm.html_text import visible_text
 from footfall.llm.mtree import MTreeIndex, quantise
 from footfall.llm.piece_encoding import PieceCodec
+from footfall.sinks.files import Location
 
 PIECE_MODEL, PACKING_TOKENIZER, END_ID = "piece_bpe_32k.model", "word_bpe_49k.json", 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``embeddings`` or ``pages``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table ``documents``, ``embeddings`` or ``pages``.
+
+    A small table in fewer files than there are cores is dealt out, or most cores would be idle.
+    """
+    folder = Location(spark, data_dir) / f"{name}.parquet"
+    table, cores = spark.read.parquet(folder.path), spark.sparkContext.defaultParallelism
+    if len(table.inputFiles()) < cores and 1 < (megabytes := folder.size() >> 20) < 32 * cores:
+        return table.repartition(min(megabytes, cores))
+    return table
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -76,10 +84,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words",
         removed.alias("n_removed"),
         F.sha2(kept, 256).alias("kept_sha256"),
-        "removed",
+        F.size("removed").alias("n_intervals"),
     )
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT row_no, doc_id, len(words) AS n_words, unnest(words) AS word,
+                  unnest(range(len(words))) AS place FROM texts),
+passages AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY row_no ORDER BY place
+                                          ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
+    FROM placed),
+judged AS (SELECT * EXCLUDE (passage), place + 50 <= n_words
+                  AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats FROM passages),
+marked AS (SELECT *, bool_or(repeats IS TRUE) OVER (PARTITION BY row_no ORDER BY place
+                                                    ROWS 49 PRECEDING) AS gone FROM judged),
+opened AS (SELECT *, gone > lag(gone, 1, false) OVER (PARTITION BY row_no ORDER BY place) AS opens
+           FROM marked)
+SELECT texts.doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256,
+       (count(*) FILTER (opens))::INT AS n_intervals
+FROM texts LEFT JOIN opened USING (row_no) GROUP BY row_no, texts.doc_id
+"""
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products with other rows, for every fiftieth embedding."""
     rows = read_table(spark, data_dir, "embeddings")
@@ -87,6 +118,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return MTreeIndex.build(rows).search(rows.filter(F.col("vec_id") % 50 == 0), k=5)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scored AS (
+    SELECT asked.vec_id AS query_id, found.vec_id,
+           list_inner_product(asked.vector, found.vector)::BIGINT AS score
+    FROM vectors asked JOIN vectors found ON asked.vec_id <> found.vec_id
+    WHERE asked.vec_id % 50 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT
+           AS "rank", vec_id, score
+FROM scored QUALIFY "rank" <= 5
+"""
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each web page."""
     pages = read_table(spark, data_dir, "pages")

@@ -4,9 +4,12 @@ import random
 import re
 import string
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support import assert_same_rows
+
 SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -83,3 +86,11 @@ def write_corpus(folder, rows):
 def stored_rows(data_dir, table="documents", columns=("doc_id", "text")):
     found = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
     return list(zip(*found.to_pydict().values()))
+
+
+def assert_matches_sql(result, data_dir, table, sql):
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        expected = database.sql(sql)
+        assert result.columns == expected.columns
+        assert_same_rows(result.collect(), expected.fetchall())

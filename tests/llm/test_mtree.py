@@ -9,7 +9,7 @@ import pytest
 
 from footfall.llm import queries
 from footfall.llm.mtree import MTree, MTreeIndex
-from tests.llm.support import stored_rows, with_clashing_columns
+from tests.llm.support import assert_matches_sql, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -36,6 +36,7 @@ def test_the_stored_embeddings_give_the_exact_top_five(spark, data_dirs):
     result = queries.nearest_vectors(spark, data_dirs["large"])
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert_same_rows(result.collect(), expected_for(data_dirs["large"]))
+    assert_matches_sql(result, data_dirs["large"], "embeddings", queries.NEAREST_VECTORS_SQL)
 
 
 ODD_VECTORS = [

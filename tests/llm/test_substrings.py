@@ -5,7 +5,13 @@ import random
 
 from footfall.llm import queries
 from footfall.llm.substrings import remove_repeated_passages
-from tests.llm.support import corpus, stored_rows, with_clashing_columns, words_of
+from tests.llm.support import (
+    assert_matches_sql,
+    corpus,
+    stored_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_same_rows, rows_of
 
 
@@ -34,10 +40,15 @@ def test_the_words_that_go_are_those_of_the_definition(spark, corpus_dir):
         (doc_id, total, total - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, total, kept in kept_words(stored_rows(corpus_dir), 50)
     ]
-    result = queries.repeated_passages(spark, corpus_dir).drop("removed")
+    result = queries.repeated_passages(spark, corpus_dir).drop("n_intervals")
     assert_same_rows(result.collect(), expected)
 
 
+def test_the_query_matches_its_sql(spark, data_dirs):
+    result = queries.repeated_passages(spark, data_dirs["medium"])
+    assert_matches_sql(result, data_dirs["medium"], "documents", queries.REPEATED_PASSAGES_SQL)
+
+
 def test_dense_repeats_over_many_buckets_and_partitions(spark):
     draw = random.Random(2)
     rows = [
