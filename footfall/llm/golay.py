@@ -6,6 +6,11 @@ bits of a codeword. One flipped bit leaves a word in its cell or moves it to one
 A fingerprint is cut into three segments. Four differing bits can fall into them as 4+0+0, 3+1+0,
 2+1+1 or 2+2+0, so either two segments differ in at most one bit each, or one segment is equal.
 Hence of two fingerprints within four bits, a home key of each is a search key of the other.
+
+Unrelated fingerprints meet that way about twenty times in a million, too often among billions.
+``refined`` keys take in a third of another segment as well. That makes three times the keys and a
+hundredth of the chance meetings, and still misses nothing: two bits leave one third of a segment
+equal, and four bits one of any five thirds.
 """
 
 from itertools import combinations
@@ -43,16 +48,16 @@ def decode(words: np.ndarray) -> np.ndarray:
     return (words ^ _CORRECTIONS[_syndromes(words)]) >> _CHECK_BITS
 
 
-def home_keys(fingerprints: np.ndarray) -> np.ndarray:
-    """The six keys under which each fingerprint is filed."""
+def home_keys(fingerprints: np.ndarray, refined: bool = False) -> np.ndarray:
+    """The keys under which each fingerprint is filed: 6, or 24 if refined."""
     segments = _segments(fingerprints)
-    return _keys(segments, [decode(segment) for segment in segments])
+    return _keys(segments, [decode(segment) for segment in segments], refined)
 
 
-def search_keys(fingerprints: np.ndarray) -> np.ndarray:
-    """The keys, about 88, under which each finds its neighbours; padded with :data:`NO_KEY`."""
+def search_keys(fingerprints: np.ndarray, refined: bool = False) -> np.ndarray:
+    """The keys under which each finds its neighbours, about 88 or 270, padded with ``NO_KEY``."""
     segments = _segments(fingerprints)
-    return _keys(segments, [_nearby(segment) for segment in segments])
+    return _keys(segments, [_nearby(segment) for segment in segments], refined)
 
 
 def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
@@ -68,14 +73,19 @@ def _nearby(segment: np.ndarray) -> np.ndarray:
     return np.sort(cells)[:, -_MOST_NEARBY:]
 
 
-def _keys(segments: list[np.ndarray], cells: list[np.ndarray]) -> np.ndarray:
+def _keys(segments: list[np.ndarray], cells: list[np.ndarray], refined: bool) -> np.ndarray:
     """Each segment as it is, and each pair of cells of two segments, behind a number for its kind.
 
     :data:`NO_KEY` has all bits set, so whatever is combined with it stays negative.
     """
-    pairs = [
-        (left[:, :, None] << _INDEX_BITS | right[:, None, :]).reshape(len(left), -1)
-        for left, right in combinations(cells, 2)
-    ]
-    keys = [kind << 2 * _INDEX_BITS | part for kind, part in enumerate(segments + pairs)]
+    parts = {(number,): segment for number, segment in enumerate(segments)}
+    for one, other in combinations(range(len(cells)), 2):
+        pairs = cells[one][:, :, None] << _INDEX_BITS | cells[other][:, None, :]
+        parts[one, other] = pairs.reshape(len(pairs), -1)
+    keys = []
+    for used, part in parts.items():
+        others = [segment for number, segment in enumerate(segments) if number not in used]
+        thirds = [other >> low & 0x7F for other in others for low in (0, 7, 14)]
+        for third in thirds[: MAX_DISTANCE + 1] if refined else [0]:
+            keys.append((len(keys) << 2 * _INDEX_BITS | part.astype(np.int64)) << 7 | third)
     return np.maximum(np.hstack(keys), NO_KEY)

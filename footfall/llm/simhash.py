@@ -5,6 +5,7 @@ copies costs no more than one. No step lists the pairs within a group of near co
 """
 
 from collections.abc import Callable
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -19,10 +20,12 @@ from footfall.llm.chunks import as_column, chunk_column
 from footfall.llm.corpus import identity, shuffles_freed, wrapped
 from footfall.operators.graphs import connected_components
 from footfall.operators.spreading import lookup
-from footfall.sinks.scratch import release, stage
+from footfall.sinks.scratch import release, stage, stage_measured
 
 # A key with more fingerprints than this is split into tiles of about this size.
 TILE = 512
+# From this many distinct fingerprints on, refined keys save more work than they make.
+REFINED_FROM = 100_000_000
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
@@ -73,16 +76,18 @@ def drop_near_duplicates(
     return rows.join(leaders, "document", "left_semi").select("row.*")
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int = 4, tile: int = TILE) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, max_distance: int = 4, refined: bool = False, tile: int = TILE
+) -> DataFrame:
     """Links that connect distinct fingerprints just as all pairs within ``max_distance`` would.
 
     The fingerprints filed under a key are cut into tiles, and each tile into its connected
     clusters. A search key then yields one link for each cluster that holds a true neighbour, and
-    each batch of links is reduced to a spanning forest.
+    each batch of links is reduced to a spanning forest. ``refined`` keys connect just the same.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {golay.MAX_DISTANCE} bits")
-    filed = _with_keys(fingerprints, golay.home_keys)
+    filed = _with_keys(fingerprints, partial(golay.home_keys, refined=refined))
     tiles = filed.groupBy("key").agg(F.ceil(F.count("*") / tile).alias("tiles"))
     clusters = (
         lookup(filed, tiles.filter(F.col("tiles") > 1), ["key"], "left")
@@ -92,7 +97,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 4, tile: int = T
     )
     own, first = F.col("fingerprint"), F.col("cluster")[0]
     verified = F.exists("cluster", lambda other: F.bit_count(other.bitwiseXOR(own)) <= max_distance)
-    candidates = lookup(_with_keys(fingerprints, golay.search_keys), clusters, ["key"])
+    searching = _with_keys(fingerprints, partial(golay.search_keys, refined=refined))
+    candidates = lookup(searching, clusters, ["key"])
     # Of two neighbours, it is enough that the greater finds the lesser.
     links = candidates.filter((own > first) & verified).select(own, first.alias("linked"))
     return links.mapInArrow(lambda batches: map(_as_stars, batches), links.schema)
@@ -107,9 +113,10 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = printed.groupBy("fingerprint").agg(F.min(rank).alias("rank"))
     with shuffles_freed(documents.sparkSession):
-        distinct = stage(distinct)
+        distinct, size = stage_measured(distinct, prints=F.count("*"))
         dealt = distinct.select("fingerprint").repartition(partitions, "fingerprint")
-        roots = connected_components(spanning_links(dealt, max_distance))
+        links = spanning_links(dealt, max_distance, refined=size["prints"] >= REFINED_FROM)
+        roots = connected_components(links)
         rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
         leaders = rooted.groupBy("root").agg(F.min("rank")["document"].alias("leader"))
@@ -119,7 +126,7 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
 
 
 def _with_keys(fingerprints: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<long>")
     def keys(values: pa.Array) -> pa.Array:
         padded = keys_of(values.to_numpy())
         real = padded != golay.NO_KEY

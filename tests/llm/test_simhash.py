@@ -3,6 +3,8 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 
@@ -56,16 +58,29 @@ def test_the_code_is_perfect():
     assert cells.tolist() == [2048] * 4096
 
 
+@pytest.mark.parametrize("refined", [False, True])
 @pytest.mark.parametrize("errors", range(5))
-def test_a_search_key_meets_every_fingerprint_within_four_bits(errors):
+def test_a_search_key_meets_every_fingerprint_within_four_bits(errors, refined):
     flips = [sum(1 << bit for bit in bits) for bits in combinations(range(64), errors)]
     flips = np.array(flips, np.uint64).view(np.int64)
     for own in [0, -1, *np.random.default_rng(errors).integers(-(2**63), 2**63, 4)]:
-        searched = golay.search_keys(np.array([own]))
-        assert np.isin(golay.home_keys(flips ^ own), searched[searched >= 0]).any(axis=1).all()
+        searched = golay.search_keys(np.array([own]), refined)
+        filed = golay.home_keys(flips ^ own, refined)
+        met = pc.is_in(filed.ravel(), pa.array(searched[searched != golay.NO_KEY]))
+        assert np.reshape(met, filed.shape).any(axis=1).all()
 
 
-def test_a_crowd_of_near_copies_is_connected_exactly_by_few_links(spark):
+def test_refined_keys_bring_far_fewer_unrelated_fingerprints_together():
+    one, other = np.random.default_rng(1).integers(-(2**63), 2**63, (2, 20_000))
+    plain, refined = (
+        np.isin(golay.search_keys(one, refined), golay.home_keys(other, refined)).sum()
+        for refined in (False, True)
+    )
+    assert 50 * refined < plain < 25e-6 * len(one) * len(other)
+
+
+@pytest.mark.parametrize("refined", [False, True])
+def test_a_crowd_of_near_copies_is_connected_exactly_by_few_links(spark, refined):
     draw = np.random.default_rng(5)
     crowds = [(0x1234_5678_9ABC_DEF0, 2, 1500), (-77, 5, 800), (2**62 + 12345, 3, 200)]
     prints = {
@@ -74,7 +89,7 @@ def test_a_crowd_of_near_copies_is_connected_exactly_by_few_links(spark):
         for _ in range(size)
     }
     frame = spark.createDataFrame([(own,) for own in prints], "fingerprint long")
-    links, pairs = simhash.spanning_links(frame, tile=128).collect(), near_pairs(prints)
+    links, pairs = simhash.spanning_links(frame, 4, refined, tile=128).collect(), near_pairs(prints)
     assert groups_of(prints, links) == groups_of(prints, pairs)
     assert len(links) < len(pairs) / 20
 
