@@ -9,7 +9,7 @@ Hence of two fingerprints within four bits, a home key of each is a search key o
 
 Unrelated fingerprints meet that way about twenty times in a million, too often among billions.
 ``refined`` keys take in a third of another segment as well. That makes three times the keys and a
-hundredth of the chance meetings, and still misses nothing: two bits leave one third of a segment
+fortieth of the chance meetings, and still misses nothing: two bits leave one third of a segment
 equal, and four bits one of any five thirds.
 """
 

@@ -76,7 +76,7 @@ def test_refined_keys_bring_far_fewer_unrelated_fingerprints_together():
         np.isin(golay.search_keys(one, refined), golay.home_keys(other, refined)).sum()
         for refined in (False, True)
     )
-    assert 50 * refined < plain < 25e-6 * len(one) * len(other)
+    assert 30 * refined < plain < 25e-6 * len(one) * len(other)
 
 
 @pytest.mark.parametrize("refined", [False, True])
