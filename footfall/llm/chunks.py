@@ -21,6 +21,9 @@ def in_chunks(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[p
         cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_SIZE)) + 1
         for first, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(first, end - first)
+    # A worker outlives its task, and would sit on freed memory while the JVM needs it.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

@@ -18,15 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import (
-    bounds_of,
-    factorise,
-    from_blobs,
-    hash_longs,
-    owners_of,
-    ranges,
-    rolling_hashes,
-)
+from footfall.llm.arrays import FIRST_BASE, bounds_of, factorise, from_blobs, hash_longs
 from footfall.llm.chunks import map_chunks
 from footfall.llm.corpus import shuffles_freed
 from footfall.llm.hash_arrays import MOST_ENTRIES_BROADCAST, HashArrays, WeightTable
@@ -83,8 +75,9 @@ class Scorer:
         ]
         others = np.flatnonzero(~stored[grams.numbers])
         lines = (np.cumsum(~stored) - 1)[grams.numbers[others]]
-        totals = self.arrays.totals(np.column_stack(keys), lines, grams.owners[others], len(chunk))
-        totals["total"] += np.bincount(grams.owners, logs[grams.numbers])
+        owners = np.searchsorted(grams.starts, others, side="right") - 1
+        totals = self.arrays.totals(np.column_stack(keys), lines, owners, len(chunk))
+        totals["total"] += np.add.reduceat(logs[grams.numbers], grams.starts)
         return totals
 
 
@@ -107,21 +100,27 @@ def estimate(
 
 
 class _Ngrams:
-    """The distinct n-grams of a chunk, as their ``languages`` and a column of ``tokens`` for each
-    place. Every occurrence has its n-gram in ``numbers`` and its text in ``owners``."""
+    """The distinct n-grams of a chunk, as ``languages`` and a column of ``tokens`` for each place.
+
+    ``numbers`` tells the n-gram of every occurrence, and ``starts`` where each text's begin.
+    """
 
     def __init__(self, chunk: pa.RecordBatch, order: int, tokenise: Tokeniser):
         tokens, counts = tokenise(chunk["text"])
-        bounds = bounds_of(counts + order)
-        starts = ranges(bounds[:-1], counts + 1)
-        padded = np.full(bounds[-1], _BEGIN)
-        padded[order - 1 :][starts] = np.insert(tokens.astype(np.int64), np.cumsum(counts), _END)
-        self.owners = owners_of(counts + 1)
-        languages = chunk["language"].to_numpy()
-        hashes = rolling_hashes(padded, order)[starts] + np.repeat(languages, counts + 1)
+        bounds, languages = bounds_of(counts + 1), chunk["language"].to_numpy()
+        self.starts = bounds[:-1]
+        signed = tokens.astype(np.result_type(tokens, np.int8))
+        columns = [np.insert(signed, np.cumsum(counts), _END)]
+        for _ in range(order - 1):
+            columns.insert(0, np.roll(columns[0], 1))
+            columns[0][self.starts] = _BEGIN
+        hashes = np.repeat(languages, counts + 1)
+        for column in columns:
+            hashes += column
+            hashes.view(np.uint64)[:] *= FIRST_BASE
         places, self.numbers = factorise(hashes)
-        self.languages = languages[self.owners[places]]
-        self.tokens = [padded[starts[places] + place] for place in range(order)]
+        self.languages = languages[np.searchsorted(bounds, places, side="right") - 1]
+        self.tokens = [column[places].astype(np.int64) for column in columns]
 
 
 def _counts(documents: DataFrame, order: int, tokenise: Tokeniser) -> DataFrame:
