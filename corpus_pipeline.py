@@ -28,8 +28,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = substrings.remove_repeated_passages(
         docs.select("doc_id", "text", F.struct("*").alias("row"))
     )
-    left = cut.filter((F.size("removed") == 0) | (F.col("text") != ""))
-    return _with_new_text(left)
+    left = (F.size("removed") == 0) | (F.col("text") != "")
+    # For a plain filter, Spark would cut every text a second time, in a second Python worker.
+    return _with_new_text(cut.select(F.inline(F.when(left, F.array(F.struct("text", "row"))))))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
