@@ -49,15 +49,20 @@ def sales_cube(events: DataFrame) -> DataFrame:
         F.sum("price").alias("shown"),
         sum_where(is_action("purchase"), "price").alias("paid"),
     )
+    by_user = cells.groupBy("user_id").agg(
+        F.collect_list(F.struct(*dimensions, "events", "shown", "paid")).alias("cells")
+    )
     # The subsets of the dimensions come in the order of their grouping ids.
-    marks = {}
+    marks, place = {}, F.col("place")
     for grouping_id, kept in enumerate(product((True, False), repeat=len(dimensions))):
-        group = Window.partitionBy("user_id", *compress(dimensions, kept)).orderBy("user_id")
-        marks[f"mark_{grouping_id}"] = F.row_number().over(group) == 1
+        groups = F.arrays_zip(*(f"cells.{name}" for name in compress(dimensions, kept)))
+        first = F.array_position(groups, groups[place]) - 1 if any(kept) else 0
+        marks[f"mark_{grouping_id}"] = F.lit(all(kept)) | (place == first)
     users = F.array(*map(F.count_if, marks))[F.grouping_id().cast("int")]
     return (
-        cells.repartition("user_id")
+        by_user.select("cells", F.posexplode("cells").alias("place", "cell"))
         .withColumns(marks)
+        .select("cell.*", *marks)
         .cube(*dimensions)
         .agg(
             F.sum("events").alias("total_events"),
