@@ -3,6 +3,10 @@
 The model of each language is counted from all documents of the corpus. It sees them without their
 markup, or else junk that is common would teach it to expect more of the same. Text that it finds
 much too hard is noise or in another language, and text that it finds much too easy is boilerplate.
+
+A text is also easy if the corpus has very many copies of it, which says nothing about its quality.
+Exact and most near copies have the same least hash of a window of words, and so form a family. A
+family counts once for the bands, and a large one is left to deduplication instead of rejected.
 """
 
 from dataclasses import dataclass
@@ -34,7 +38,8 @@ class QualityRules:
 
     A language's band lies around its median log10 perplexity. It reaches further up than down,
     because quotations and names make sound texts harder. The standard deviation is estimated from
-    the quartiles. ``markup`` is the pattern of what the model is not to learn.
+    the quartiles. ``markup`` is the pattern of what the model is not to learn. A family of several
+    texts is large from ``large_family_share`` of its language's words.
     """
 
     min_words: int = 20
@@ -43,6 +48,7 @@ class QualityRules:
     deviations_below: float = 5.0
     deviations_above: float = 10.0
     least_deviation: float = 0.1
+    large_family_share: float = 0.001
     markup: str = f"[{SYMBOLS}]+|[!?][!?]+"
     order: int = 5
     tokenise: kneser_ney.Tokeniser = kneser_ney.byte_tokens
@@ -58,12 +64,12 @@ def assess(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     - ``base_failed``: there are too few words, or too many of them are repeated.
     - ``log_perplexity``: log10 of the perplexity per word, the end of the text counting as one.
     - ``band_low`` and ``band_high``: its limits. They are wider for a text shorter than the
-      language's median, whose mean is less certain.
+      language's median, whose mean is less certain. In a large family, the lower one is 0.
     - ``kept``: neither the counts nor the band reject the text.
 
     A null text counts as empty, and fails. A null ``lang`` is one more language. Every row gets
-    a verdict, also with a null or repeated id, but copies of a text count once for the bands. A
-    perplexity on a limit is within the band. Further columns are ignored.
+    a verdict, also with a null or repeated id. A perplexity on a limit is within the band. An
+    empty corpus gives no rows, and further columns are ignored.
     """
     return _assessed(documents, rules).select("document.doc_id", "*").drop("document")
 
@@ -84,7 +90,7 @@ def _assessed(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
     texts = documents.select(identity("lang"), kneser_ney.language_key(), "text")
     schema = f"document {texts.schema['document'].dataType.simpleString()}, "
-    schema += "".join(f"{name} long, " for name in ("language", *COUNTS)) + TOTALS
+    schema += "".join(f"{name} long, " for name in ("language", *COUNTS, "family")) + TOTALS
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     measured = stage(
@@ -95,8 +101,12 @@ def _assessed(documents: DataFrame, rules: QualityRules) -> DataFrame:
     leeway = F.sqrt(F.greatest(F.col("usual_words") / (words + 1), F.lit(1)))
     deviation = F.greatest("deviation", F.lit(rules.least_deviation)) * leeway
     low = F.col("median") - rules.deviations_below * deviation
+    is_large = F.col("family_words") >= rules.large_family_share * F.col("language_words")
+    low = F.when(is_large, 0.0).otherwise(low)
     high = F.col("median") + rules.deviations_above * deviation
-    return lookup(measured, _bands(measured), ["language"], "left").select(
+    families = stage(_families(measured))
+    related = lookup(measured, families.filter(F.col("texts") > 1), ["language", "family"], "left")
+    return lookup(related, _bands(families), ["language"], "left").select(
         "document",
         *COUNTS,
         "base_failed",
@@ -107,37 +117,44 @@ def _assessed(documents: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _bands(measured: DataFrame) -> DataFrame:
-    """The ``median``, ``deviation`` and ``usual_words`` of the sound texts of each language.
-
-    Values are rounded first, so a language's percentiles need a histogram of bounded size.
-    """
-    sound = measured.filter(~F.col("base_failed")).select(
-        "language",
-        "document.text_hash",
-        F.round("log_perplexity", 3).alias("level"),
-        F.round(F.log2("n_words"), 2).alias("log_words"),
-    )
-    quartiles = F.percentile("level", [0.25, 0.5, 0.75])
+def _families(measured: DataFrame) -> DataFrame:
+    """Each family of texts that pass the counts: its size, and the ``level`` of its hardest."""
     return (
-        sound.distinct()
-        .groupBy("language")
+        measured.filter(~F.col("base_failed"))
+        .groupBy("language", "family")
         .agg(
-            quartiles[1].alias("median"),
-            ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE).alias("deviation"),
-            F.pow(2, F.percentile("log_words", 0.5)).alias("usual_words"),
+            F.count("*").alias("texts"),
+            F.sum("n_words").alias("family_words"),
+            F.max("log_perplexity").alias("level"),
         )
     )
 
 
+def _bands(families: DataFrame) -> DataFrame:
+    """The ``median``, ``deviation``, ``usual_words`` and ``language_words`` of each language.
+
+    Values are rounded first, so a language's percentiles need a histogram of bounded size.
+    """
+    quartiles = F.percentile(F.round("level", 3), [0.25, 0.5, 0.75])
+    log_words = F.round(F.log2(F.col("family_words") / F.col("texts")), 2)
+    return families.groupBy("language").agg(
+        quartiles[1].alias("median"),
+        ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE).alias("deviation"),
+        F.pow(2, F.percentile(log_words, 0.5)).alias("usual_words"),
+        F.sum("family_words").alias("language_words"),
+    )
+
+
 def _counts(texts: pa.Array, repeat_window: int) -> dict:
     words = Words(texts)
     content, rows = words.content, len(texts)
 
     starts = words.windows(repeat_window)
+    windows = rolling_hashes(words.hashes(), repeat_window)[starts]
+    family = np.full(rows, np.iinfo(np.int64).max)
+    np.minimum.at(family, words.owners[starts], windows)
     # Adding the row number keeps equal windows of different texts apart.
-    windows = rolling_hashes(words.hashes(), repeat_window)[starts] + words.owners[starts]
-    _, numbers = factorise(windows)
+    _, numbers = factorise(windows + words.owners[starts])
     first, end = words.covered(starts[np.bincount(numbers)[numbers] > 1], repeat_window)
     is_symbol = np.isin(np.arange(256), list(SYMBOLS.encode()))
     return {
@@ -146,6 +163,7 @@ def _counts(texts: pa.Array, repeat_window: int) -> dict:
         "n_symbols": words.count_bytes(is_symbol[content]),
         "n_dup_lines": np.fromiter(map(_repeated_lines, texts.cast(pa.large_binary())), np.int64),
         "n_repeat_words": np.bincount(words.owners[first], end - first, rows).astype(np.int64),
+        "family": family,
     }
 
 

@@ -117,6 +117,13 @@ def test_each_language_has_a_band_that_rejects_noise_and_boilerplate(spark):
     assert_same_rows(rows_of(kept, "doc_id", "text", "lang"), rows)
 
 
+def test_a_sound_text_is_kept_even_if_its_copies_are_half_the_corpus(spark):
+    copies = [f"{prose('copied', 300)} {number % 50}" for number in range(200)]
+    texts = [*(prose(number, 300) for number in range(200)), *copies]
+    verdicts = quality.assess(corpus(spark, [*texts, prose(0, 300).replace(" ", " | ")]))
+    assert rows_of(verdicts.filter("NOT kept"), "doc_id") == [(400,)]
+
+
 def test_the_verdicts_agree_with_labels_that_the_model_never_saw(spark, data_dirs):
     labels = queries.read_table(spark, data_dirs["medium"], "labels")
     verdicts = queries.quality_verdicts(spark, data_dirs["medium"]).join(labels, "doc_id")
