@@ -6,11 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some dozen bytes for each byte of text. A longer text is never cut.
 CHUNK_SIZE = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
@@ -21,7 +22,11 @@ def in_chunks(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[p
         cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // CHUNK_SIZE)) + 1
         for first, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(first, end - first)
-    # A worker outlives its task, and would sit on freed memory while the JVM needs it.
+    return_freed_memory()
+
+
+def return_freed_memory() -> None:
+    """A Python process outlives its work, and would sit on freed memory while the JVM needs it."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
@@ -32,6 +37,7 @@ def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(work(chunk)) for chunk in in_chunks(batches))
 
+    _default_to_small_batches(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -44,6 +50,7 @@ def chunk_column(
     def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(work, in_chunks(map(pa.RecordBatch.from_struct_array, batches), by))
 
+    _default_to_small_batches(SparkSession.active())
     fields = (as_column(value).alias(name) for name, value in inputs.items())
     return F.arrow_udf(task, kind)(F.struct(*fields))
 
@@ -51,3 +58,13 @@ def chunk_column(
 def as_column(column: Column | str) -> Column:
     """The column itself, or the one of this name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def _default_to_small_batches(spark: SparkSession) -> None:
+    """Have batches come in the size of a chunk, unless the session has a size of its own.
+
+    Spark's 64 MB are held several times over outside the heap, in the JVM and in Python. The
+    setting has to stay, since it is read only when the rows are computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, CHUNK_SIZE)

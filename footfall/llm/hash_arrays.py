@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import as_lists
+from footfall.llm.chunks import return_freed_memory
 from footfall.operators.spreading import lookup
 from footfall.sinks.scratch import release, stage, stage_measured
 
@@ -82,14 +83,14 @@ class WeightTable:
             grades, counts = zip(*sorted(staged.groupBy("uses").count().collect(), reverse=True))
             fitting = sum(total <= most_broadcast for total in accumulate(counts))
             frequent = F.col("uses") > grades[fitting]
-        head = staged.filter(frequent).drop("uses").toArrow().sort_by("key")
-        columns = {name: head[name].to_numpy() for name in head.column_names}
         broadcast = entries.sparkSession.sparkContext.broadcast
+        columns = broadcast(_sorted_columns(staged.filter(frequent).drop("uses")))
+        return_freed_memory()
         if whole:
             release(staged)
-            return cls(HashArrays(broadcast(columns), broadcast(np.zeros(1, np.int64))), None)
+            return cls(HashArrays(columns, broadcast(np.zeros(1, np.int64))), None)
         rest = staged.filter(~frequent).select("key", "weight")
-        return cls(HashArrays(broadcast(columns), broadcast(_bitmap_of(rest))), rest)
+        return cls(HashArrays(columns, broadcast(_bitmap_of(rest))), rest)
 
     def complete(self, rows: DataFrame) -> DataFrame:
         """Add the rest of the table to the ``total`` and ``found`` of rows with :data:`TOTALS`."""
@@ -105,6 +106,11 @@ class WeightTable:
         return joined.drop("row_no", "missing", "more_total", "more_found")
 
 
+def _sorted_columns(entries: DataFrame) -> dict[str, np.ndarray]:
+    table = entries.toArrow().sort_by("key")
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
 def _bitmap_of(entries: DataFrame) -> np.ndarray:
     """A bit for the lowest bits of each ``key``."""
     word = F.pmod(F.shiftright("key", 6), F.lit(BITMAP_WORDS)).alias("word")
