@@ -41,7 +41,8 @@ def scan_licenses(
     text. Case and punctuation are ignored. Shingles have three words, as the shortest notice has.
 
     Texts and templates that are null or shorter than a shingle match nothing. Rows that agree in
-    id and text are reported once, and a null id like any other.
+    id and text are reported once, and a null id like any other. Texts of any length are scanned
+    whole. An empty corpus gives no rows, and further columns are ignored.
     """
     if templates is None:
         notices = (F.struct(F.lit(name), F.lit(text)) for name, text in NOTICES)

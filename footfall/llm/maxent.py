@@ -81,7 +81,8 @@ class MaxentModel:
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under the
         unigram model with half a count added to every token and to one unknown token. Known
         tokens are those seen in training. A null or empty text is just the end token. Repeated
-        rows and null ids are scored like all others, and further columns are ignored.
+        rows and null ids are scored like all others. An empty corpus gives no rows, and further
+        columns are ignored.
         """
         cells, arrays = self.cells, self.vocabulary.arrays
         weights = documents.sparkSession.sparkContext.broadcast(self.weights)
@@ -152,8 +153,10 @@ def train(
 
 
 class _Tokens:
-    """The tokens of a chunk: their hash ``keys``, the shared cell of their ``endings``, and
-    their ``owners`` among the texts, which have ``counts`` tokens each."""
+    """The tokens of a chunk, as hash ``keys`` with the shared cells of their ``endings``.
+
+    ``owners`` tells each token's text, and ``counts`` how many tokens each text has.
+    """
 
     def __init__(self, texts: pa.Array):
         words = Words(pc.ascii_lower(texts))

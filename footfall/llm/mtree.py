@@ -177,7 +177,7 @@ class MTreeIndex:
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
         Queries have the columns of indexed rows and take part on the same terms. Different
-        vectors under one id each get their own ranks.
+        vectors under one id each get their own ranks. An empty index gives no rows.
         """
         if k < 1:
             raise ValueError("k must be positive")

@@ -38,7 +38,7 @@ def decompose(
     ``tokenizers`` library, which only the machine that submits the job needs to have.
 
     A null or empty text is one piece, of the end id. Repeated rows and null ids are cut like all
-    others. Further columns are ignored.
+    others. An empty corpus gives no pieces, and further columns are ignored.
     """
     if max_length.bit_count() != 1 or max_length < 1:
         raise ValueError("max_length must be a power of two")

@@ -56,6 +56,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and the component is the
     least id that links reach. Null and empty texts form one group. Repeated rows stay repeated.
     A row with a null id links like any other, but names a component only if all its ids are null.
+    Texts of any length count whole. An empty corpus gives no rows; further columns are ignored.
     """
     return _with_leaders(documents, shingle_words, max_distance).select(
         "document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
@@ -107,13 +108,14 @@ def spanning_links(
 def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each ``document`` with its ``fingerprint`` and the ``leader`` of its group."""
     prints = fingerprint("text", shingle_words).alias("fingerprint")
-    printed = stage(documents.select(identity(), prints))
     rank = F.struct(F.isnull("document.doc_id"), "document")
     # The size of this table says little about the work on it, so it keeps all its partitions.
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = printed.groupBy("fingerprint").agg(F.min(rank).alias("rank"))
     with shuffles_freed(documents.sparkSession):
-        distinct, size = stage_measured(distinct, prints=F.count("*"))
+        printed = stage(documents.select(identity(), prints))
+        distinct, size = stage_measured(
+            printed.groupBy("fingerprint").agg(F.min(rank).alias("rank")), prints=F.count("*")
+        )
         dealt = distinct.select("fingerprint").repartition(partitions, "fingerprint")
         links = spanning_links(dealt, max_distance, refined=size["prints"] >= REFINED_FROM)
         roots = connected_components(links)

@@ -49,7 +49,8 @@ def remove_repeated_passages(
 
     Every row is returned. Null texts and those shorter than a window are unchanged. Repeats
     within one text, or between rows with the same id, are not removed. A row with a null id is
-    neither earlier nor later than any other, so it loses nothing and causes no loss.
+    neither earlier nor later than any other, so it loses nothing and causes no loss. Texts of any
+    length count whole, and further columns are handed through unless they are named like a result.
     """
     with shuffles_freed(documents.sparkSession):
         repeats = stage(
