@@ -41,7 +41,8 @@ def touched_dates(feed: DataFrame) -> list[date]:
 def merge_feed(table: EventTable, feed: DataFrame) -> list[date]:
     """Merge deliveries into ``table`` and return the dates that they touched.
 
-    A key's last delivery adds its event, replaces it or, if it is invalid, removes it.
+    A key's last delivery adds its event, replaces it or, if it is invalid, removes it. A date
+    whose deliveries change nothing keeps its files, so a feed that only grows can be merged often.
     """
     table.recover()
     latest, seen = stage_measured(
@@ -55,10 +56,15 @@ def merge_feed(table: EventTable, feed: DataFrame) -> list[date]:
     stored, key = table.read_marked(dates), [*TIMED_KEY, USER_FILLED]
     delivered = cleaning.fill_defaults(latest.withColumn(USER_FILLED, F.isnull("user_id")))
     # Most deliveries are for new dates, where there is nothing to replace.
-    delivered = cleaning.enrich(delivered).filter(on_dates(set(dates) & set(table.dates())))
-    kept = stored.join(delivered, [stored[c].eqNullSafe(delivered[c]) for c in key], "anti")
-    added = cleaning.finish(latest, mark_filled=True)
-    table.replace_dates(kept.unionByName(added, allowMissingColumns=True), dates)
+    known = set(dates) & set(table.dates())
+    delivered = cleaning.enrich(delivered).filter(on_dates(known))
+    same_key = [stored[name].eqNullSafe(delivered[name]) for name in key]
+    added, changed = cleaning.finish(latest, mark_filled=True), set(dates) - known
+    if known:
+        replaced = stored.join(delivered, same_key, "semi")
+        changed |= _dates_that_differ(replaced, added.filter(on_dates(known)))
+    kept = stored.join(delivered, same_key, "anti")
+    table.replace_dates(kept.unionByName(added, allowMissingColumns=True), changed)
     release(latest)
     return dates
 
@@ -147,6 +153,13 @@ def compact(table: EventTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFra
     )
 
 
+def _dates_that_differ(old: DataFrame, new: DataFrame) -> set[date]:
+    """The dates on which two sets of events are not the same in the columns of the ``new``."""
+    signed = old.select(*new.columns, F.lit(-1).alias("sign")).union(new.select("*", F.lit(1)))
+    uneven = signed.groupBy(*new.columns).agg(F.sum("sign").alias("surplus")).filter("surplus != 0")
+    return {row.event_date for row in uneven.select("event_date").distinct().collect()}
+
+
 def _may_hold(files: list[str], users: DataFrame) -> bool:
     found = users.sparkSession.read.schema("user_id string").parquet(*files)
     try:

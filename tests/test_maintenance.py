@@ -86,6 +86,17 @@ def test_a_merge_adds_replaces_and_removes_and_can_be_repeated(table, feed):
     assert len(table.read().columns) == 15 and not table.folder.names("_rewrite")
 
 
+def test_a_merge_rewrites_no_date_whose_deliveries_change_nothing(spark, table, feed):
+    # An exact repeat of a stored event, and an invalid delivery of an event that was never stored.
+    idle = [delivery(5, 6 * DAY, 0), delivery(6, 6 * DAY, 7, price=-1.0)]
+    feed, untouched = feed.union(frame(spark, idle, FEED_SCHEMA)), files_of(table, DATES[0])
+    assert maintenance.merge_feed(table, feed) == DATES
+    assert (prices(table), files_of(table, DATES[0])) == (MERGED, untouched)
+    merged = files_below(table.folder)
+    assert maintenance.merge_feed(table, feed) == DATES
+    assert files_below(table.folder) == merged
+
+
 def test_the_default_times_of_broken_clocks_are_dates_like_any_other(spark, table):
     # The second of these dates is missing from Java's old calendar.
     days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
