@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import activity, audits, profiling
-from footfall.plans import batch_run, maintenance, verification
+from footfall.plans import batch_run, maintenance, retention, verification
 from footfall.plans.run_folder import DAILY, HOURLY, TEXT_REPORT, RunFolder
 from footfall.queries.catalog import all_queries, describe_queries
 from footfall.session import get_session
@@ -106,6 +106,14 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Files", files.orderBy("event_date"))
 
 
+def expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a cleaned table's old dates to its summary, and name the folders that can then go."""
+    table = EventTable(Location(spark, args.table))
+    retention.expire(table, Location(spark, args.summary), args.first)
+    if folders := table.folders_before(args.first):
+        raise CommandFailed(f"to finish the expiry, delete {', '.join(folders)}")
+
+
 def compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the differences between the cleaned tables of two runs."""
     old, new = (RunFolder(Location(spark, path)).cleaned.read() for path in (args.old, args.new))
@@ -166,6 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("first", type=date.fromisoformat, help="first date, as yyyy-mm-dd")
     sub.add_argument("last", type=date.fromisoformat, help="last date, as yyyy-mm-dd")
     command(compact, table="cleaned table")
+    sub = command(expire, table="cleaned table", summary="folder for the expired dates' figures")
+    sub.add_argument("first", type=date.fromisoformat, help="first date to keep, as yyyy-mm-dd")
     command(compare, old=run_folder, new=run_folder)
     sub = command(stream)
     sub.add_argument("job", choices=STREAM_JOBS)

@@ -62,6 +62,16 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_regions(events: DataFrame) -> DataFrame:
+    """Events, users, time and revenue for each date and region."""
+    return events.groupBy("event_date", "region").agg(
+        F.count("*").alias("total_events"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.sum("duration_sec").alias("total_time"),
+        F.sum("price").alias("total_revenue"),
+    )
+
+
 def daily_actions(events: DataFrame) -> DataFrame:
     """Events and users for each date and action."""
     return events.groupBy("event_date", "action").agg(

@@ -1,18 +1,19 @@
 """Keeping a stored history up to date."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.times import on_dates
 from footfall.operators import activity, audits, cleaning, users
-from footfall.plans import maintenance
+from footfall.plans import maintenance, retention
 from footfall.plans.run_folder import DAILY, RunFolder
 from footfall.queries.inputs import history_events
 from footfall.queries.sql import EVENTS, MERGED_EVENTS, PARSED_TIME, daily_activity_sql
 from footfall.queries.users import BURST_USERS_SQL
 from footfall.session import concurrently
-from footfall.sinks.scratch import workspace
+from footfall.sinks.event_table import EventTable, date_folder
+from footfall.sinks.scratch import OwnFolder, workspace
 from footfall.sources.tables import read_feed, read_history
 
 
@@ -91,6 +92,30 @@ FROM flagged GROUP BY event_date HAVING event_count > 0
 """
 
 
+def cleaned_table_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 30
+) -> DataFrame:
+    """Store the cleaned history and keep its last ``days`` dates; older ones become a summary."""
+    root = workspace(spark, output_dir)
+    folder, summary = OwnFolder(root, "events"), OwnFolder(root, "summary")
+    table = EventTable(folder)
+    table.write(history_events(spark, data_dir))
+    if last := table.latest_date():
+        first_kept = date.fromordinal(max(last.toordinal() - days + 1, 1))
+        for day in retention.expire(table, summary, first_kept):
+            folder.remove_part(date_folder(day))
+    return retention.daily_figures(table, summary)
+
+
+CLEANED_TABLE_RETENTION_SQL = f"""
+WITH {EVENTS}
+SELECT event_date, region, event_date < (SELECT max(event_date) - 29 FROM events) AS expired,
+       count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+       sum(duration_sec)::BIGINT AS total_time, sum(price) AS total_revenue
+FROM events GROUP BY event_date, region
+"""
+
+
 def run_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one run without the feed and one with it; count their differences for each day."""
     root, history = workspace(spark, output_dir), read_history(spark, data_dir)

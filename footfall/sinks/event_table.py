@@ -26,6 +26,11 @@ def by_date(events: DataFrame) -> DataFrame:
     return events.hint("rebalance", "event_date")
 
 
+def date_folder(day: date) -> str:
+    """The name of the folder in which a table keeps this date."""
+    return f"{_DATE_PREFIX}{day.isoformat()}"
+
+
 class EventTable:
     """Cleaned events in a folder. It supports one writer at a time.
 
@@ -51,6 +56,11 @@ class EventTable:
         """The dates that have a folder, oldest first."""
         return _dates_in(self.folder)
 
+    def folders_before(self, first: date) -> list[str]:
+        """The folders that hold events of earlier dates, those of the side table included."""
+        stores = (self.folder, self._namesakes)
+        return [_path_of(store, day) for store in stores for day in _dates_in(store) if day < first]
+
     def latest_date(self) -> date | None:
         """The latest date with events, found without opening the files of earlier dates."""
         reader = self.spark.read.schema("user_id string")
@@ -165,7 +175,7 @@ class EventTable:
         events.filter(on_dates(dates)).write.parquet((journal / "rows").path)
         self._apply(journal, layout)
         # This goes first, so that a half-removed journal cannot pass for an open one.
-        journal.remove_file("dates")
+        journal.remove_part("dates")
         journal.remove()
 
     def recover(self) -> None:
@@ -245,7 +255,7 @@ def _dates_in(folder: Location) -> list[date]:
 
 
 def _path_of(folder: Location, day: date) -> str:
-    return f"{folder}/{_DATE_PREFIX}{day.isoformat()}"
+    return f"{folder}/{date_folder(day)}"
 
 
 def _writer(events: DataFrame, mode: str, scope: str) -> DataFrameWriter:

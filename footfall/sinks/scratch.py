@@ -29,9 +29,11 @@ class OwnFolder(Location):
         """Remove the folder with all that was written to it."""
         self._fs.delete(self._path, True)
 
-    def remove_file(self, name: str) -> None:
-        """Remove one file that was written to the folder."""
-        self._fs.delete((self / name)._path, False)
+    def remove_part(self, name: str) -> None:
+        """Remove one file or folder that was written directly to this one."""
+        if name not in self.names():
+            raise FileNotFoundError(f"{self} has no {name}")
+        self._fs.delete((self / name)._path, True)
 
     def remove_on_exit(self) -> None:
         """Make the folder now and remove it when the application ends."""
