@@ -65,6 +65,12 @@ def is_ip_address(match: Column) -> Column:
     return F.forall(parts, lambda part: F.ifnull(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def is_ipv6_address(match: Column) -> Column:
+    """Whether there are eight groups, or three to seven and one ``::`` in place of the others."""
+    groups, gaps = F.size(F.split(match, ":+")), F.regexp_count(match, F.lit("::"))
+    return F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & groups.between(3, 7))
+
+
 def is_phone_number(match: Column) -> Column:
     """Whether there are 9 to 15 digits."""
     return F.length(_digits(match)).between(9, 15)
@@ -75,6 +81,7 @@ def is_social_security_number(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000$")
 
 
+_IP_CUES = ("ip", "address", "host", "server", "client")
 _CARD_CUES = ("card", "visa", "mastercard", "amex", "kreditkarte", "carte", "tarjeta")
 _PHONE_CUES = ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono")
 _CARD_LAYOUT = r"(?:[2-6][0-9]{14,15}|[2-6][0-9]{3}(?:[ -][0-9]{4}){3})"
@@ -91,7 +98,7 @@ CORE_RECOGNISERS = (
         "ip",
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         0.7,
-        ("ip", "address", "host", "server", "client"),
+        _IP_CUES,
         is_ip_address,
     ),
     Recogniser("card", r"[0-9](?:[ -]?[0-9])++", 0.75, _CARD_CUES, is_card_number),
@@ -116,6 +123,14 @@ RECOGNISERS = (
         _CARD_CUES,
         is_card_number,
     ),
+    Recogniser(
+        "ipv6",
+        r"[23Ff](?<![0-9A-Za-z].)(?<!\p{XDigit}{4}:.)\p{XDigit}{3}"
+        r"(?:::?\p{XDigit}{1,4}+){1,8}+(?![0-9A-Za-z])",
+        0.55,
+        _IP_CUES,
+        is_ipv6_address,
+    ),
     Recogniser(
         "local_phone",
         r"[(0-9](?<![+0-9A-Za-z)].)(?<![0-9)][ .-].)[0-9]{2,3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b",

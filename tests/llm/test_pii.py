@@ -81,6 +81,14 @@ def test_checksums_and_context_decide(spark):
     assert redacted(spark, list(cases)) == list(cases.values())
 
 
+def test_ipv6_addresses_are_told_from_code_times_and_key_fingerprints(spark):
+    addresses = ["2001:db8:0:1:2:3:4:ffff", "2001:DB8::7", "fe80::1ff:fe23:4567:890a"]
+    others = ["rows[2000::2]", "face::add", "2024:12:31:23:59", "2001::db8::7", "2001:db8::fffff"]
+    others += [":".join(["2f3a"] * groups) for groups in (9, 17)]
+    texts = [f"from [{address}]:80." for address in addresses]
+    assert redacted(spark, texts + others) == ["from [[IPV6]]:80."] * len(texts) + others
+
+
 def test_context_moves_the_score_both_ways(spark):
     documents = corpus(spark, [f"Visa {CARD}", f"cardigan {CARD}", f"order 12, {CARD}"])
     scores = documents.select("doc_id", pii.find_personal_data(F.col("text"))[0]["score"])
