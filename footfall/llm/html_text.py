@@ -1,6 +1,7 @@
 """The visible text of web pages, laid out with block spacing, lists and aligned tables."""
 
 import re
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,18 +15,29 @@ MAX_COLUMN_WIDTH, MAX_ALIGNED_WIDTH, MAX_ROW_SPAN = 80, 400, 100
 
 _SPACED = HEADINGS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
 _ON_OWN_LINE = BLOCKS | ROW_GROUPS | CELLS | {"caption", "option", "tr"}
+_BULLET = "* "
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
 _UNEVEN_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
+# The values of ``white-space`` under which spaces do not collapse.
+_KEEPS_SPACES = ("pre", "pre-wrap", "break-spaces")
+# Roman numerals for thousands, hundreds, tens and ones.
+_ROMAN = (
+    ("", "m", "mm", "mmm"),
+    ("", "c", "cc", "ccc", "cd", "d", "dc", "dcc", "dccc", "cm"),
+    ("", "x", "xx", "xxx", "xl", "l", "lx", "lxx", "lxxx", "xc"),
+    ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix"),
+)
 
 
 def visible_text(html: Column | str) -> Column:
     """All the text that a browser would show for a page, navigation and footers included.
 
     Paragraphs and headings stand between empty lines, and other blocks on lines of their own.
-    List items are indented behind ``*`` or their number, and table cells are padded into columns.
-    White space collapses, except in preformatted text. The head, scripts, comments and whatever
-    attributes, inline styles or simple rules of the page's own style sheets hide are left out.
+    List items are indented behind ``*`` or their number, letter or Roman numeral, and table cells
+    are padded into columns. White space collapses, except where the page keeps it. The head,
+    scripts, comments and whatever attributes, inline styles or simple rules of the page's own
+    style sheets hide are left out.
 
     A null page gives null, and one with nothing to see an empty text. Broken markup, of any
     length or depth, is read as far as it goes.
@@ -56,6 +68,36 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
+def _numeral(number: int, kind: str) -> str:
+    """A number as a list of this ``type`` writes it, or in digits if that type has no way to."""
+    if kind in ("a", "A") and number > 0:
+        rest, letter = divmod(number - 1, len(ascii_lowercase))
+        written = (_numeral(rest, kind) if rest else "") + ascii_lowercase[letter]
+    elif kind in ("i", "I") and 0 < number < 4000:
+        written = "".join(place[int(digit)] for place, digit in zip(_ROMAN, f"{number:04}"))
+    else:
+        written = str(number)
+    return written.upper() if kind.isupper() else written
+
+
+class _Markers:
+    """The bullets or numbers of one list's items."""
+
+    def __init__(self, listing: Element):
+        self._kind = listing.attributes.get("type", "1") if listing.tag == "ol" else None
+        self._step = -1 if "reversed" in listing.attributes else 1
+        items = sum(getattr(child, "tag", None) == "li" for child in listing.children)
+        self._next = _number(listing, "start", items if self._step < 0 else 1)
+
+    def of(self, item: Element) -> str:
+        """The marker of the next item."""
+        if self._kind is None:
+            return _BULLET
+        number = _number(item, "value", self._next)
+        self._next = number + self._step
+        return f"{_numeral(number, self._kind)}. "
+
+
 class _Layout:
     """Finished ``lines``, and the one that is being written."""
 
@@ -65,8 +107,7 @@ class _Layout:
         self._wants_gap = False
         # The start of the lines of the present block, and that of the next line alone.
         self._indent = self._lead = ""
-        # The next number of each open list; None if it has bullets.
-        self._numbers: list[int | None] = []
+        self._open_lists: list[_Markers] = []
 
     def add_content(self, element: Element) -> None:
         """Lay out all that is in an element."""
@@ -81,7 +122,7 @@ class _Layout:
 
     def _add(self, node: Element | str, parent: Element) -> None:
         if isinstance(node, str):
-            self._add_text(node, parent.preformatted)
+            self._add_text(node, parent.white_space)
         elif node.tag == "br":
             self._finish_line()
         elif node.tag == "table":
@@ -91,13 +132,14 @@ class _Layout:
         else:
             self.add_content(node)
 
-    def _add_text(self, text: str, preformatted: bool) -> None:
-        if preformatted:
+    def _add_text(self, text: str, white_space: str) -> None:
+        keeps_spaces = white_space in _KEEPS_SPACES
+        if keeps_spaces or white_space == "pre-line":
             *whole_lines, text = text.split("\n")
             for line in whole_lines:
-                self._parts.append(line)
+                self._add_text(line, white_space)
                 self._finish_line()
-        else:
+        if not keeps_spaces:
             text = _UNEVEN_SPACE.sub(" ", text)
             if not self._parts or self._parts[-1].endswith(" "):
                 text = text.removeprefix(" ")
@@ -115,25 +157,21 @@ class _Layout:
 
     def _add_block(self, block: Element) -> None:
         is_list = block.tag in LISTS
-        gap = block.tag in _SPACED or is_list and not self._numbers
+        gap = block.tag in _SPACED or is_list and not self._open_lists
         self.break_line(gap)
         marker = self._marker(block) if block.tag == "li" else _INDENTS.get(block.tag, "")
         outer = self._indent
         self._indent, self._lead = outer + " " * len(marker), self._lead + marker
         if is_list:
-            self._numbers.append(_number(block, "start", 1) if block.tag == "ol" else None)
+            self._open_lists.append(_Markers(block))
         self.add_content(block)
         if is_list:
-            self._numbers.pop()
+            self._open_lists.pop()
         self.break_line(gap)
         self._indent, self._lead = outer, self._lead[: len(outer)]
 
     def _marker(self, item: Element) -> str:
-        if not self._numbers or self._numbers[-1] is None:
-            return "* "
-        number = _number(item, "value", self._numbers[-1])
-        self._numbers[-1] = number + 1
-        return f"{number}. "
+        return self._open_lists[-1].of(item) if self._open_lists else _BULLET
 
     def _add_table(self, table: Element) -> None:
         """The caption and stray content first, as in a browser, and then the rows."""

@@ -20,6 +20,7 @@ BLOCKS = HEADINGS | LISTS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
+_PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style "
     "template title video".split()
@@ -47,7 +48,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
+_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)\s*(!?)")
 _STYLE_PART = re.compile(r"/\*.*?(?:\*/|\Z)|[{}]|[^{}/]+|/", re.DOTALL)
 
 
@@ -55,25 +56,25 @@ class Element:
     """An element with its ``children``, which are elements and text.
 
     Without ``shown`` it takes no room, and nor does anything in it. Without ``visible`` its text
-    is left out, but its descendants may turn visible again.
+    is left out, but its descendants may turn visible again. ``white_space`` is the CSS property.
     """
 
-    __slots__ = ("tag", "attributes", "display", "shown", "visible", "preformatted", "children")
+    __slots__ = ("tag", "attributes", "display", "shown", "visible", "white_space", "children")
 
     def __init__(self, tag: str, attributes: dict, style: dict, parent: "Element | None"):
         self.tag, self.attributes, self.children = tag, attributes, []
         closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
         self.display = style.get("display", "none" if closed else None)
         self.shown = self.display != "none" and tag not in _NEVER_SHOWN
-        self.visible, self.preformatted = True, tag in ("listing", "pre", "textarea", "xmp")
+        self.visible, self.white_space = True, "normal"
         if parent:
             self.shown = self.shown and parent.shows(tag)
-            self.visible = parent.visible
-            self.preformatted |= parent.preformatted
+            self.visible, self.white_space = parent.visible, parent.white_space
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             self.visible = style["visibility"] == "visible"
-        if "white-space" in style:
-            self.preformatted = style["white-space"] in ("pre", "pre-wrap", "break-spaces")
+        white_space = style.get("white-space", "pre" if tag in _PREFORMATTED else "inherit")
+        if white_space != "inherit":
+            self.white_space = white_space
 
     def shows(self, child_tag: str | None) -> bool:
         """Whether a child element, or text, can be seen. Closed details show just the summary."""
@@ -124,6 +125,11 @@ def _unescaped(text: str) -> str:
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
+def _declarations(source: str) -> dict[str, str]:
+    """The value of each property; the name of an ``!important`` one starts with ``!``."""
+    return {mark + name: value for name, value, mark in _DECLARATION.findall(source)}
+
+
 def _style_rules(sheets: Iterable[str]) -> dict[str, dict]:
     """The declarations that bear on the text, by selector. Nested rules, as in @media, are out."""
     rules = defaultdict(dict)
@@ -133,7 +139,7 @@ def _style_rules(sheets: Iterable[str]) -> dict[str, dict]:
             if part == "{":
                 depth, selectors, read = depth + 1, "" if depth else "".join(read), []
             elif part == "}":
-                declarations = dict(_DECLARATION.findall("".join(read)))
+                declarations = _declarations("".join(read))
                 for selector in selectors.rpartition(";")[2].split(",") if declarations else ():
                     rules[selector.strip()] |= declarations
                 depth, selectors, read = max(depth - 1, 0), "", []
@@ -196,7 +202,7 @@ class _TreeBuilder:
         self._open[min(len(self._open), MAX_DEPTH) - 1].children.append(child)
 
     def _style(self, tag: str, attributes: dict) -> dict:
-        """Rules for the tag, the classes and the id, and then the element's own declarations."""
+        """Rules for the tag, classes and id, the element's own, and above all important ones."""
         style = {}
         if self._rules:
             names = [f".{name}" for name in attributes.get("class", "").lower().split()]
@@ -204,8 +210,8 @@ class _TreeBuilder:
             for selector in (tag, *(start + name for name in names for start in ("", tag))):
                 style.update(self._rules.get(selector, ()))
         if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
+            style.update(_declarations(attributes["style"].lower()))
+        return style | {name[1:]: value for name, value in style.items() if name[0] == "!"}
 
     def _make_room_in_table(self, tag: str) -> bool:
         """End the open cell or row as needed, and open a row for a cell. False outside a table."""

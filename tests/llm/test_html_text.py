@@ -37,6 +37,18 @@ CASES = {
         "a<ul><li>b<li>c<ol start=9><li>d<br>e<li><li value=3>f</ol><li hidden>g</ul>h",
         "a\n\n* b\n* c\n  9. d\n     e\n  3. f\n\nh",
     ),
+    "letters": ("<ol type=A start=26><li>x<li>y<li value=0>z</ol>", "Z. x\nAA. y\n0. z"),
+    "numerals": ("<ol type=i start=4><li>x<li value=1994>y</ol>", "iv. x\nmcmxciv. y"),
+    "countdown": ("<ol reversed> <li>x<li hidden>y<li>z</ol>", "2. x\n1. z"),
+    "important": (
+        "<style>.a{display:none !important} #b{display:block}</style><p class=a id=b>1"
+        "<p class=a style=display:block>2<p class=a style='display:block!important'>3",
+        "3",
+    ),
+    "kept lines": (
+        "<p style=white-space:pre-line>a  b \n  <b>c\nd</b><pre style=white-space:inherit>e\nf",
+        "a b\nc\nd\n\ne f",
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
     "preformatted": ("a<pre>\n  b  <b>c</b>\n\n\td</pre>e  f", "a\n\n  b  c\n\n\td\n\ne f"),
     "table": (
