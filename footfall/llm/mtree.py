@@ -31,6 +31,8 @@ _PAGES = (
 _HITS = "query_id long, query_hash long, vec_id long, score long"
 # Rounding errors in distances stay far below this share of the lengths involved.
 _SLACK = 1e-6
+# Fewer queries than this are not worth unpacking a tree for.
+_LEAST_BLOCK = 128
 
 
 def quantise(vector: Column | str, scale: int = 256) -> Column:
@@ -152,7 +154,8 @@ class MTreeIndex:
         """
         if leaf_size < 1 or fanout < 2:
             raise ValueError("a leaf must hold an object, and an inner page two entries")
-        usable, shards = _dealt(rows, shard_rows)
+        usable, count = _usable(rows)
+        shards = max(math.ceil(count / shard_rows), 1)
 
         def pages(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
             members = members.sort_by([("vec_id", "ascending"), ("hash", "ascending")])
@@ -171,25 +174,30 @@ class MTreeIndex:
         return index
 
     def search(
-        self, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = 512
+        self, queries: DataFrame, k: int, skip_own_id: bool = True, block_rows: int = 16_384
     ) -> DataFrame:
         """The ``k`` highest inner products of each query, or all if there are fewer.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
         Queries have the columns of indexed rows and take part on the same terms. Different
         vectors under one id each get their own ranks. An empty index gives no rows.
+
+        Each block of queries costs one shuffled copy of the index. Blocks therefore have about
+        ``block_rows`` queries, and fewer only where cores would otherwise be idle.
         """
         if k < 1:
             raise ValueError("k must be positive")
-        usable, blocks = _dealt(queries, block_rows)
+        usable, count = _usable(queries)
+        for_all_cores = math.ceil(usable.sparkSession.sparkContext.defaultParallelism / self.shards)
+        blocks = max(math.ceil(count / block_rows), min(for_all_cores, count // _LEAST_BLOCK), 1)
 
         def hits(pages: pa.Table, block: pa.Table) -> pa.Table:
             found = list(_search_block(pages, block, k, skip_own_id))
             columns = np.array(found, np.int64).reshape(-1, 4).T.copy()
             return pa.table(dict(zip(("query_id", "query_hash", "vec_id", "score"), columns)))
 
-        def every(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        def every(parts: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
         trees = self.pages.withColumn("block", every(blocks))
         asked = usable.withColumn("block", _part(blocks)).withColumn("shard", every(self.shards))
@@ -199,15 +207,15 @@ class MTreeIndex:
         return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(rows: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
-    """The distinct rows that take part, staged with a ``hash``, and how many parts they fill."""
+def _usable(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct rows that take part, staged with a ``hash``, and their number."""
     vector = F.col("vector").cast("array<long>")
     squared = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = rows.filter(F.isnotnull("vec_id") & (squared < 2.0**62))
     usable = usable.select(F.col("vec_id").cast("long"), vector).distinct()
     hashed = usable.withColumn("hash", F.xxhash64("vec_id", "vector"))
     staged, size = stage_measured(hashed, rows=F.count("*"))
-    return staged, max(math.ceil(size["rows"] / rows_per_part), 1)
+    return staged, size["rows"]
 
 
 def _part(parts: int) -> Column:
