@@ -76,8 +76,10 @@ def assess(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 
 def keep_good(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows, with all their columns, that :func:`assess` keeps."""
-    kept = _assessed(documents, rules).filter("kept").select("document")
-    return wrapped(documents, "lang").join(kept, "document", "left_semi").select("row.*")
+    rejected = _assessed(documents, rules).filter(~F.col("kept")).select("document")
+    # The texts meet only the rejected, whose size the planner knows before it shuffles any text.
+    rejected = stage(rejected.distinct())
+    return wrapped(documents, "lang").join(rejected, "document", "left_anti").select("row.*")
 
 
 def _assessed(documents: DataFrame, rules: QualityRules) -> DataFrame:

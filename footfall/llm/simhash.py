@@ -72,9 +72,17 @@ def drop_near_duplicates(
     both id and text, any one is kept.
     """
     grouped = _with_leaders(documents, shingle_words, max_distance)
-    leaders = grouped.select(F.col("leader").alias("document")).distinct()
-    rows = wrapped(documents).dropDuplicates(["document"])
-    return rows.join(leaders, "document", "left_semi").select("row.*")
+    leads = F.col("leads")
+    followers, found = stage_measured(
+        grouped.groupBy("document", (F.col("document") == F.col("leader")).alias("leads")).count(),
+        keep=~leads,
+        repeated=F.count_if(leads & (F.col("count") > 1)),
+    )
+    rows = wrapped(documents)
+    # Choosing among equal rows sorts all texts, so it is done only if there is a choice to make.
+    if found["repeated"]:
+        rows = rows.dropDuplicates(["document"])
+    return rows.join(followers, "document", "left_anti").select("row.*")
 
 
 def spanning_links(
