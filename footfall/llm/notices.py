@@ -1,7 +1,7 @@
 """The standard wording by which texts announce common licenses."""
 
 # The license or family of licenses, and one of its public notices.
-NOTICES = (
+_WORDINGS = (
     ("AGPL", "licensed under the GNU Affero General Public License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     (
@@ -46,3 +46,8 @@ NOTICES = (
     ("Proprietary", "All rights reserved"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+
+# Source files often have just a tag. The names above are SPDX identifiers, or how those begin.
+_TAGGED = sorted({name for name, _ in _WORDINGS} - {"Proprietary"})
+
+NOTICES = (*_WORDINGS, *((name, f"SPDX-License-Identifier: {name}") for name in _TAGGED))

@@ -33,7 +33,7 @@ def test_the_scan_finds_what_comparing_all_pairs_finds(spark, corpus_dir):
 
 def test_edited_notices_are_found_wherever_they_stand(spark):
     draw, rows = random.Random(3), []
-    for number in range(400):
+    for number in range(600):
         words = draw.choice(NOTICES)[1].split()
         for _ in range(draw.choice([0, 0, 1, 2, 3])):
             words[draw.randrange(len(words))] = "changed"
@@ -47,6 +47,14 @@ def test_edited_notices_are_found_wherever_they_stand(spark):
     assert "Python" not in executed_plan(result)
 
 
+def test_a_tag_names_its_own_license_and_no_relative(spark):
+    # Made-up file headers; the last two tags are of licenses that have no template.
+    tags = ["MIT", "LGPL-2.1-or-later", "BSD-3-Clause", "CC-BY-SA-4.0", "CC-BY-NC-SA-4.0", "Zlib"]
+    texts = [f"// SPDX-License-Identifier: {tag}\n{prose(tag)}" for tag in tags]
+    found = rows_of(licenses.scan_licenses(corpus(spark, texts)), "doc_id", "license")
+    assert found == [(0, "MIT"), (1, "LGPL"), (2, "BSD"), (3, "CC-BY-SA-4.0")]
+
+
 def test_own_templates_match_the_same_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(licenses, "MOST_KEYS_BROADCAST", 0)
     own = [("own", prose("own", 300)), ("own", prose("own", 300)), ("short", "a b"), ("none", None)]
