@@ -5,13 +5,14 @@ The exit status is 0 on success and 1 on failure.
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import activity, audits, profiling
-from footfall.plans import batch_run, maintenance, retention, verification
+from footfall.plans import batch_run, erasure, maintenance, retention, verification
 from footfall.plans.run_folder import DAILY, HOURLY, TEXT_REPORT, RunFolder
 from footfall.queries.catalog import all_queries, describe_queries
 from footfall.session import get_session
@@ -78,16 +79,18 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove users from a run's cleaned table and refresh its aggregates and reports."""
-    folder = RunFolder(Location(spark, args.run))
-    remains = None
-    try:
-        maintenance.remove_users(folder.cleaned, spark.read.text(args.users).toDF("user_id"))
-    except maintenance.UsersRemain as error:
-        remains = error
-    # All dates are refreshed, because a second attempt no longer finds those of the first.
-    _show("After the removal", maintenance.refresh_run(folder, folder.cleaned.dates()))
-    if remains:
-        raise CommandFailed(remains)
+    with _removing_from(RunFolder(Location(spark, args.run))) as table:
+        maintenance.remove_users(table, spark.read.text(args.users).toDF("user_id"))
+
+
+def forget(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Serve visitors' requests for erasure on a run, and store a receipt for each request."""
+    if Location(spark, args.receipts).exists():
+        raise CommandFailed(f"{args.receipts} exists already")
+    with _removing_from(RunFolder(Location(spark, args.run))) as table:
+        receipts = erasure.serve_requests(table, tables.read_requests(spark, args.data))
+    receipts.write.parquet(args.receipts)
+    _show("Requests", receipts.groupBy("outcome").count().orderBy("outcome"))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -170,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(verify, run=run_folder)
     command(merge, run=run_folder, data=data)
     command(erase, run=run_folder, users="text file with one user id per line")
+    command(forget, run=run_folder, data=data, receipts="new folder for the receipts, as Parquet")
     sub = command(backfill, table="cleaned table", data=data)
     sub.add_argument("first", type=date.fromisoformat, help="first date, as yyyy-mm-dd")
     sub.add_argument("last", type=date.fromisoformat, help="last date, as yyyy-mm-dd")
@@ -210,6 +214,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+@contextmanager
+def _removing_from(folder: RunFolder) -> Iterator[EventTable]:
+    """A run's cleaned table. The run is refreshed afterwards, even if leftover files fail it."""
+    remains = None
+    try:
+        yield folder.cleaned
+    except maintenance.UsersRemain as error:
+        remains = error
+    # All dates are refreshed, because a second attempt no longer finds those of the first.
+    _show("After the removal", maintenance.refresh_run(folder, folder.cleaned.dates()))
+    if remains:
+        raise CommandFailed(remains)
+
+
 def _show_run(folder: RunFolder) -> None:
     _show("Cleaned events", activity.sample(folder.cleaned.read()))
     _show("Busiest regions", activity.busiest_regions(folder.read_aggregate(HOURLY)))

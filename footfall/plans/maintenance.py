@@ -5,7 +5,7 @@ repeated, and can be run again after it stopped midway.
 """
 
 import math
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date, timedelta
 from functools import partial
 from itertools import accumulate, chain
@@ -87,20 +87,30 @@ def events_on(dates: Collection[date], history: DataFrame, feed: DataFrame) -> D
     return cleaning.clean_with_feed(history.filter(wanted), feed.filter(wanted), mark_filled=True)
 
 
-def remove_users(table: EventTable, users: DataFrame) -> list[date]:
+def remove_users(
+    table: EventTable, users: DataFrame, matched_as: Callable[[str], Column] = F.col
+) -> list[date]:
     """Remove all events logged with the ``user_id`` values in ``users``; return their dates.
 
     This serves requests for erasure as well as the removal of robots. Events without a user stay,
     even if ``unknown_user`` is listed. If a stopped job has left files that hold, or may hold,
     any of the users, :class:`UsersRemain` is raised in the end and names the folders to delete.
+
+    ``matched_as`` turns a column of ids into the form in which listed and logged ones are compared.
     """
     table.recover()
+    user = matched_as("user_id").alias("matched_id")
     # Staged, because the list may be computed from the very table that is about to change.
-    unwanted = stage(users.select("user_id", F.lit(False).alias(USER_FILLED)).distinct())
-    affected = lookup(table.read_marked(), unwanted, unwanted.columns, "semi")
+    unwanted = stage(users.select(user, F.lit(False).alias(USER_FILLED)).distinct())
+
+    def joined(events: DataFrame, how: str) -> DataFrame:
+        return lookup(events.select("*", user), unwanted, unwanted.columns, how).drop("matched_id")
+
+    affected = joined(table.read_marked(), "semi")
     dates = sorted(row.event_date for row in affected.select("event_date").distinct().collect())
-    table.replace_dates(lookup(table.read_marked(dates), unwanted, unwanted.columns, "anti"), dates)
-    tainted = [folder for folder, files in table.leftovers().items() if _may_hold(files, unwanted)]
+    table.replace_dates(joined(table.read_marked(dates), "anti"), dates)
+    leftovers = table.leftovers()
+    tainted = [folder for folder, files in leftovers.items() if _may_hold(files, user, unwanted)]
     release(unwanted)
     if tainted:
         raise UsersRemain(f"to finish the removal, delete {', '.join(tainted)}")
@@ -160,10 +170,10 @@ def _dates_that_differ(old: DataFrame, new: DataFrame) -> set[date]:
     return {row.event_date for row in uneven.select("event_date").distinct().collect()}
 
 
-def _may_hold(files: list[str], users: DataFrame) -> bool:
-    found = users.sparkSession.read.schema("user_id string").parquet(*files)
+def _may_hold(files: list[str], user: Column, users: DataFrame) -> bool:
+    found = users.sparkSession.read.schema("user_id string").parquet(*files).select(user)
     try:
-        return not lookup(found, users, ["user_id"], "semi").isEmpty()
+        return not lookup(found, users, found.columns, "semi").isEmpty()
     except (PySparkException, Py4JJavaError):
         # A file that was cut short cannot be read, but its first rows are there all the same.
         return True

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.times import on_dates
 from footfall.operators import activity, audits, cleaning, users
-from footfall.plans import maintenance, retention
+from footfall.plans import erasure, maintenance, retention
 from footfall.plans.run_folder import DAILY, RunFolder
 from footfall.queries.inputs import history_events
 from footfall.queries.sql import EVENTS, MERGED_EVENTS, PARSED_TIME, daily_activity_sql
@@ -14,7 +14,7 @@ from footfall.queries.users import BURST_USERS_SQL
 from footfall.session import concurrently
 from footfall.sinks.event_table import EventTable, date_folder
 from footfall.sinks.scratch import OwnFolder, workspace
-from footfall.sources.tables import read_feed, read_history
+from footfall.sources.tables import read_feed, read_history, read_requests
 
 
 def feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,6 +92,32 @@ FROM flagged GROUP BY event_date HAVING event_count > 0
 """
 
 
+def requested_erasure(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the cleaned history, erase the visitors who asked for it, and return the receipts."""
+    table = RunFolder(workspace(spark, output_dir)).cleaned
+    table.write(history_events(spark, data_dir, mark_filled=True))
+    return erasure.serve_requests(table, read_requests(spark, data_dir))
+
+
+_VISITOR = "nullif(nullif(lower(trim(user_id, ' ')), ''), 'unknown_user') AS visitor"
+
+REQUESTED_ERASURE_SQL = f"""
+WITH {EVENTS},
+logged AS (SELECT {_VISITOR}, count(*) AS stored FROM events GROUP BY visitor),
+asked AS (
+    SELECT *, CASE WHEN visitor IS NOT NULL THEN first(request_id) OVER (
+                  PARTITION BY visitor ORDER BY requested_at, request_id) END AS served_by
+    FROM (SELECT request_id, requested_at, {_VISITOR} FROM erasure_requests))
+SELECT request_id,
+       CASE WHEN visitor IS NULL THEN 'invalid' WHEN request_id <> served_by THEN 'repeated'
+            WHEN stored IS NULL THEN 'not_found' ELSE 'erased' END AS outcome,
+       served_by, coalesce(stored, 0) AS events_before, 0::BIGINT AS events_left
+FROM asked LEFT JOIN logged USING (visitor)
+"""
+
+
 def cleaned_table_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 30
 ) -> DataFrame:

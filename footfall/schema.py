@@ -56,6 +56,14 @@ LINES_SCHEMA = StructType(
     ]
 )
 
+REQUESTS_SCHEMA = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("requested_at", TimestampNTZType()),
+        StructField("user_id", StringType()),
+    ]
+)
+
 # The four standard aggregates, as batch runs and streams store them.
 AGGREGATE_SCHEMAS = {
     "activity_by_region_hour": (

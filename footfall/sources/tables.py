@@ -1,8 +1,8 @@
-"""The three Parquet tables of a data folder, each a file or a folder of files."""
+"""The four Parquet tables of a data folder, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.schema import FEED_SCHEMA, LINES_SCHEMA, RAW_SCHEMA
+from footfall.schema import FEED_SCHEMA, LINES_SCHEMA, RAW_SCHEMA, REQUESTS_SCHEMA
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +18,8 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``clickstream_lines``: an archive of CSV exports with one row per line of text."""
     return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/clickstream_lines.parquet")
+
+
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``erasure_requests``: visitors' requests to have their events erased, with ids as typed."""
+    return spark.read.schema(REQUESTS_SCHEMA).parquet(f"{data_dir}/erasure_requests.parquet")

@@ -35,9 +35,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Folders with the three input tables, by name."""
+    """Folders with the four input tables, by name."""
     given = Path(os.environ["TEST_DATA_DIR"])
-    odd = (odd_data.history(), odd_data.feed(), odd_data.lines())
+    odd = (odd_data.history(), odd_data.feed(), odd_data.lines(), odd_data.requests())
     return {
         "small": str(given / "sf0.001"),
         "medium": str(given / "sf0.01"),

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 
 from footfall.schema import ACTIONS, RAW_COLUMNS
 from footfall.sources.csv_exports import HEADER
-from tests.support import at, event
+from tests.support import at, erasure_request, event
 
 DAY = 86_400
 
@@ -118,6 +118,13 @@ def lines(seed=3):
     ]
 
 
+def requests(seed=4, size=60):
+    """Requests for erasure whose times tie; a third of them name the user with the most events."""
+    dice = random.Random(seed)
+    typed = [*ODD_VALUES["user_id"], *(_sometimes_hot(dice, "u", 200) for _ in range(size))]
+    return [erasure_request(n, dice.randrange(5), user) for n, user in enumerate(typed)]
+
+
 def _sometimes_hot(dice, prefix, count):
     return f"{prefix}{1 if dice.random() < 1 / 3 else dice.randrange(count)}"
 

@@ -11,13 +11,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from footfall.operators.cleaning import clean_events
-from footfall.schema import FEED_SCHEMA, LINES_SCHEMA, RAW_SCHEMA
+from footfall.schema import FEED_SCHEMA, LINES_SCHEMA, RAW_SCHEMA, REQUESTS_SCHEMA
 
 START = datetime(2026, 3, 2)
 TABLES = {
     "clickstream": RAW_SCHEMA,
     "clickstream_feed": FEED_SCHEMA,
     "clickstream_lines": LINES_SCHEMA,
+    "erasure_requests": REQUESTS_SCHEMA,
 }
 
 
@@ -47,6 +48,11 @@ def delivery(arrival_id, received, second, **values):
     return {"arrival_id": arrival_id, "received_at": at(received), **event(second, **values)}
 
 
+def erasure_request(request_id, second, user_id):
+    """A made-up request for erasure that is made at ``second``."""
+    return {"request_id": request_id, "requested_at": at(second), "user_id": user_id}
+
+
 def as_arrow(rows, schema):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -59,8 +65,8 @@ def cleaned(spark, rows):
     return clean_events(frame(spark, rows))
 
 
-def write_tables(folder, history=(), feed=(), lines=()):
-    for (name, schema), rows in zip(TABLES.items(), (history, feed, lines)):
+def write_tables(folder, history=(), feed=(), lines=(), requests=()):
+    for (name, schema), rows in zip(TABLES.items(), (history, feed, lines, requests)):
         pq.write_table(as_arrow(rows, schema), Path(folder) / f"{name}.parquet")
     return str(folder)
 

@@ -7,7 +7,7 @@ import pytest
 from footfall.cli import main
 from footfall.plans.run_folder import AGGREGATES, DAILY, TOP_USERS, RunFolder
 from footfall.queries.catalog import all_queries
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, erasure_request, rows_of, write_tables
 
 
 def test_a_run_is_generated_processed_maintained_and_verified(spark, folder, data_dirs, capsys):
@@ -30,6 +30,14 @@ def test_a_run_is_generated_processed_maintained_and_verified(spark, folder, dat
     for rows in (run.cleaned.read(), run.read_aggregate(TOP_USERS)):
         assert rows.filter(rows.user_id == leader.user_id).isEmpty()
 
+    asker = run.read_aggregate(TOP_USERS).filter("user_id RLIKE '[0-9]'").first().user_id
+    asked = write_tables(folder.path, requests=[erasure_request(1, 0, f" {asker.upper()}")])
+    forget = ["forget", run.folder.path, asked, (folder / "receipts").path]
+    assert (main(forget), main(forget)) == (0, 1)
+    assert rows_of(spark.read.parquet(forget[-1]), "outcome", "events_left") == [("erased", 0)]
+    for rows in (run.cleaned.read(), run.read_aggregate(TOP_USERS)):
+        assert rows.filter(rows.user_id == asker).isEmpty()
+
     table = run.cleaned.folder.path
     assert main(["backfill", table, data, "2026-03-28", "2026-03-29"]) == 0
     for aggregate in AGGREGATES:
