@@ -107,7 +107,9 @@ def spanning_links(
     own, first = F.col("fingerprint"), F.col("cluster")[0]
     verified = F.exists("cluster", lambda other: F.bit_count(other.bitwiseXOR(own)) <= max_distance)
     searching = _with_keys(fingerprints, partial(golay.search_keys, refined=refined))
-    candidates = lookup(searching, clusters, ["key"])
+    # Spark takes either side to be as small as the fingerprints, though it has many keys for each,
+    # and would collect it for a broadcast.
+    candidates = lookup(searching, clusters.hint("merge"), ["key"])
     # Of two neighbours, it is enough that the greater finds the lesser.
     links = candidates.filter((own > first) & verified).select(own, first.alias("linked"))
     return links.mapInArrow(lambda batches: map(_as_stars, batches), links.schema)

@@ -52,6 +52,12 @@ def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def stages_kept(monkeypatch):
+    """Keeps released tables, so that the frames that read them can be run once more."""
+    monkeypatch.setattr(scratch.OwnFolder, "remove", lambda folder: None)
+
+
 @pytest.fixture
 def frames_of(monkeypatch):
     """Gives all that an operator computes: the frames that it stages, and then its result."""

@@ -8,7 +8,7 @@ import corpus_pipeline
 from footfall.llm import queries
 from footfall.sinks.scratch import stage
 from tests.llm.support import ODD_TEXTS, prose, write_corpus
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, broadcast_rows, rows_of
 
 SOUND = {number: prose(number, 200) for number in range(100)}
 LONG, PASSAGE = prose("long", 4000), " ".join(SOUND[1].split()[50:110])
@@ -59,3 +59,9 @@ def test_the_sequences_hold_exactly_what_was_kept(spark, planted):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
+
+
+def test_dropping_near_duplicates_broadcasts_no_table_of_keys(spark, frames_of, stages_kept):
+    docs = stage(spark.range(500).selectExpr("id AS doc_id", "concat('text ', id) AS text"))
+    frames = frames_of(corpus_pipeline.drop_near_duplicates, spark, docs, "")
+    assert max(map(broadcast_rows, frames)) <= 500

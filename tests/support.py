@@ -114,14 +114,19 @@ def executed_plan(result):
 
 def shuffle_sizes(frame):
     """Run ``frame`` and give the bytes per partition of each of its shuffles."""
-    for stage in _shuffle_stages(frame):
+    for stage in _stages(frame, "ShuffleQueryStage"):
         if stage.mapStats().isDefined():
             yield list(stage.mapStats().get().bytesByPartitionId())
 
 
 def shuffled_rows(frame):
     """Run ``frame`` and count the rows of all its shuffles."""
-    return sum(int(str(s.getRuntimeStatistics().rowCount().get())) for s in _shuffle_stages(frame))
+    return sum(map(_row_count, _stages(frame, "ShuffleQueryStage")))
+
+
+def broadcast_rows(frame):
+    """Run ``frame`` and count the rows of its largest broadcast."""
+    return max(map(_row_count, _stages(frame, "BroadcastQueryStage")), default=0)
 
 
 @contextmanager
@@ -139,14 +144,18 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
-def _shuffle_stages(frame):
+def _row_count(stage):
+    return int(str(stage.getRuntimeStatistics().rowCount().get()))
+
+
+def _stages(frame, kind):
     plan = frame._jdf.queryExecution().executedPlan()
     if plan.nodeName() != "AdaptiveSparkPlan":
         return
     plan.execute().count()
     stages = plan.context().stageCache().valuesIterator()
     while stages.hasNext():
-        if (stage := stages.next()).nodeName() == "ShuffleQueryStage" and stage.isMaterialized():
+        if (stage := stages.next()).nodeName() == kind and stage.isMaterialized():
             yield stage
 
 
