@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from footfall.llm import golay, queries, simhash
+from footfall.sinks.scratch import stage
 from tests.llm.support import (
     corpus,
     lower_ascii,
@@ -17,7 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, broadcast_rows, rows_of
 
 
 def plain_fingerprint(text):
@@ -108,3 +109,9 @@ def test_one_whole_row_of_each_group_stays(spark):
 def test_a_distance_beyond_the_keys_is_refused(spark):
     with pytest.raises(ValueError, match="0 to 4"):
         simhash.spanning_links(spark.range(1).toDF("fingerprint"), max_distance=5)
+
+
+@pytest.mark.parametrize("refined", [False, True])
+def test_the_keys_of_a_small_table_of_fingerprints_are_not_broadcast(spark, refined):
+    prints = stage(spark.range(500).selectExpr("xxhash64(id) AS fingerprint"))
+    assert broadcast_rows(simhash.spanning_links(prints, refined=refined)) < 500
