@@ -5,6 +5,7 @@ by its neighbours. Within a group, all users rank the products alike, so the exa
 user are found by walking down a few ranked lists.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from footfall.sinks.scratch import stage, stage_measured
 
 # The interest that every user is taken to have in the catalogue as a whole.
 GENERAL_INTEREST = 1.0
+# About this many pairs of a user and a product are scored in one task.
+CANDIDATES_PER_TASK = 400_000
 
 
 def recommend_products(
@@ -36,24 +39,35 @@ def recommend_products(
     past = hold_out(events.select(*columns), week_start, known_user() & nonempty("product_id")).past
     met = stage(past.groupBy("user_id", "product_id").agg(F.log1p(F.count("*")).alias("interest")))
     catalogue, totals = stage_measured(_catalogue(past, met), users=F.sum("users"))
-    interests = stage(
+    # Going as deep as the products met plus ``count`` is sure to reach that many new ones.
+    depth = F.least(F.col("met") + count, "group_size")
+    interests, walked = stage_measured(
         lookup(met, catalogue, ["product_id"])
         .groupBy("user_id", "group", "group_users", "group_start", "group_size")
-        .agg(F.sum("interest").alias("interest"), F.count("*").alias("met"))
+        .agg(F.sum("interest").alias("interest"), F.count("*").alias("met")),
+        candidates=F.sum(depth + F.col("met")),
     )
-    # Going as deep as the products met plus ``count`` is sure to reach that many new ones.
-    in_group = repeat_rows(interests, F.least(F.col("met") + count, "group_size")).select(
+    in_group = repeat_rows(interests, depth).select(
         "user_id",
         (F.col("group_start") + F.col("copy_no") - 1).alias("group_place"),
         (F.col("interest") / F.col("group_users")).alias("pull"),
     )
-    users = interests.groupBy("user_id").agg((F.sum("met") + count).alias("depth"))
+    users, listed = stage_measured(
+        interests.groupBy("user_id").agg((F.sum("met") + count).alias("depth")),
+        candidates=F.sum("depth"),
+    )
     overall = repeat_rows(users, F.col("depth")).withColumn("place", F.col("copy_no") - 1)
     pull = F.zeroifnull(F.max("pull")) + GENERAL_INTEREST / (totals["users"] or 1)
+    # The candidates are many times the rows that they unfold from, so they are dealt out by their
+    # own number before any task holds them. No pair has more than three rows to combine.
+    candidates = (walked["candidates"] or 0) + (listed["candidates"] or 0)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(candidates / CANDIDATES_PER_TASK))
     scores = (
         lookup(in_group, catalogue, ["group_place"])
         .unionByName(lookup(overall, catalogue, ["place"]), allowMissingColumns=True)
         .unionByName(met, allowMissingColumns=True)
+        .repartition(tasks, "user_id", "product_id")
         .groupBy("user_id", "product_id")
         .agg((F.max("users") * pull).alias("score"), F.count("interest").alias("met"))
         .filter(F.col("met") == 0)

@@ -15,7 +15,7 @@ from footfall.queries import predictions
 from footfall.queries.inputs import history_events
 from footfall.queries.runs import CLEAN_EVENTS_SQL
 from footfall.sinks.scratch import stage
-from tests.support import assert_same_rows, cleaned, event, rows_of, run_sql
+from tests.support import assert_same_rows, cleaned, event, rows_of, run_sql, shuffle_sizes
 
 
 class History:
@@ -219,3 +219,12 @@ def test_a_robot_and_a_broken_client_score_among_the_highest(spark, data_dirs):
     events = history_events(spark, data_dirs["medium"]).union(cleaned(spark, robot + broken))
     highest = anomalies.score_sessions(events).orderBy(F.desc("anomaly_score")).limit(10)
     assert {("robot",), ("broken",)} <= set(rows_of(highest, "session_id"))
+
+
+def test_more_candidates_are_scored_in_more_tasks(spark, monkeypatch):
+    rows = [event(n, user_id=f"u{n}", session_id=f"s{n}", product_id=f"p{n}") for n in range(50)]
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 5)
+    recommended = recommendations.recommend_products(cleaned(spark, [*rows, event(9 * DAY)]))
+    # Each user has one product met, one in its group and eleven from the list of all products.
+    assert max(map(len, shuffle_sizes(recommended))) >= 50 * 13 / 5
+    assert len(recommended.collect()) == 50 * 10
