@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import rules
+from footfall.functions.times import MINUTE, epoch_second, period_of
+from footfall.operators.spreading import lookup
 from footfall.schema import (
     ARRIVAL_ORDER,
     CLEANED_COLUMNS,
@@ -20,6 +22,7 @@ from footfall.schema import (
     UNKNOWN_USER,
     USER_FILLED,
 )
+from footfall.sinks.scratch import release, stage_measured
 
 # The event key with the time parsed, which is one-to-one for valid times. Spark sorts by the key
 # to find the least row, and that is fastest with the time first: it is nearly unique, compares
@@ -27,22 +30,32 @@ from footfall.schema import (
 TIMED_KEY = ("event_timestamp", "user_id", "session_id")
 TEXT_KEY = ("timestamp", "user_id", "session_id")
 
+# A minute with more rows than this may hold a key that has too many copies for one task.
+CROWDED_MINUTE = 100_000
 
-def clean_events(raw: DataFrame, mark_filled: bool = False) -> DataFrame:
+
+def clean_events(raw: DataFrame, mark_filled: bool = False, by_time: bool = False) -> DataFrame:
     """The cleaned event table of ``raw``, whatever the order of its rows.
 
     It takes one shuffle, and the copies of a key are reduced to one per task before it.
+
+    With ``by_time``, that shuffle gives each task a span of time, so that the events can be stored
+    by date without another. This takes two more scans of ``raw``, one of them right away.
     """
-    unique = parse_times(raw).groupBy(*TIMED_KEY).agg(least_payload().alias("payload"))
-    return finish(unique.select(*TIMED_KEY, "payload.*"), mark_filled=mark_filled)
+    unique = _one_per_key(parse_times(raw), least_payload(), by_time)
+    return _finish_in_order(unique, mark_filled) if by_time else finish(unique, (), mark_filled)
 
 
-def clean_with_feed(history: DataFrame, feed: DataFrame, mark_filled: bool = False) -> DataFrame:
+def clean_with_feed(
+    history: DataFrame, feed: DataFrame, mark_filled: bool = False, by_time: bool = False
+) -> DataFrame:
     """Like :func:`clean_events`, but a key's last delivery in ``feed`` overrides ``history``."""
     rows = parse_times(history.unionByName(feed, allowMissingColumns=True))
-    payload = F.coalesce(last_delivered_payload(), least_payload())
-    unique = rows.groupBy(*TIMED_KEY).agg(payload.alias("payload"))
-    return finish(unique.select(*TIMED_KEY, "payload.*"), mark_filled=mark_filled)
+    delivered = F.isnotnull("arrival_id")
+    arrival = (F.when(delivered, F.col(name)).alias(name) for name in ARRIVAL_ORDER)
+    row = F.struct(*arrival, *PAYLOAD_COLUMNS)
+    unique = _one_per_key(rows, F.coalesce(F.max(F.when(delivered, row)), F.min(row)), by_time)
+    return _finish_in_order(unique, mark_filled) if by_time else finish(unique, (), mark_filled)
 
 
 def dedupe(raw: DataFrame) -> DataFrame:
@@ -108,3 +121,35 @@ def finish(unique: DataFrame, leading: Sequence[str] = (), mark_filled: bool = F
         .transform(enrich)
         .select(*leading, *CLEANED_COLUMNS, *([USER_FILLED] if mark_filled else []))
     )
+
+
+def _one_per_key(rows: DataFrame, taken: Column, by_time: bool) -> DataFrame:
+    """Each key with the columns of the row that the aggregate ``taken`` picks, as a struct."""
+
+    def reduced(copies: DataFrame, *key: str) -> DataFrame:
+        return copies.groupBy(*key).agg(taken.alias("taken")).select(*key, "taken.*")
+
+    unique = reduced(rows, *TIMED_KEY)
+    if not by_time:
+        return unique
+    minute = period_of(epoch_second(F.col("event_timestamp")), MINUTE).alias("minute")
+    rows = rows.select(*unique.columns, minute)
+    is_crowded = F.col("count") > CROWDED_MINUTE
+    crowded, found = stage_measured(
+        rows.groupBy("minute").count(), keep=is_crowded, minutes=F.count_if(is_crowded)
+    )
+    # A shuffle by ranges combines nothing, so the copies in crowded minutes are combined before it.
+    if found["minutes"]:
+        busy, calm = (lookup(rows, crowded, ["minute"], how) for how in ("semi", "anti"))
+        rows = calm.drop("minute").unionByName(reduced(busy, *TIMED_KEY))
+    else:
+        release(crowded)
+    spans = rows.drop("minute").repartitionByRange(*TIMED_KEY)
+    dated = spans.withColumn("day", F.col("event_timestamp").cast("date"))
+    # Grouping sorts the rows in this order, and a session's events compress best side by side.
+    return reduced(dated, "day", "user_id", "session_id", "event_timestamp")
+
+
+def _finish_in_order(unique: DataFrame, mark_filled: bool) -> DataFrame:
+    """Like :func:`finish`, but dated by the ``day`` that Spark knows the rows to be sorted by."""
+    return finish(unique, ["day"], mark_filled).withColumn("event_date", F.col("day")).drop("day")

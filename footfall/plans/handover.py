@@ -6,9 +6,11 @@ from footfall.functions.times import written_on
 from footfall.operators.changes import change_log
 from footfall.operators.privacy import pseudonymise
 from footfall.plans.maintenance import touched_dates
-from footfall.sinks.event_table import by_date
+from footfall.sinks.event_table import by_date_if_scattered
 from footfall.sinks.files import Location
 
+_EXPORT_ORDER = ("event_date", "user_key", "session_key")
+
 
 def write_change_log(history: DataFrame, feed: DataFrame, folder: Location) -> DataFrame:
     """Store what the feed changes among the history's events, and return the log as read back.
@@ -22,7 +24,12 @@ def write_change_log(history: DataFrame, feed: DataFrame, folder: Location) -> D
 
 
 def write_pseudonymised(events: DataFrame, folder: Location, secret: bytes) -> DataFrame:
-    """Store pseudonymised events by date in place of an earlier export, and read them back."""
+    """Store pseudonymised events by date in place of an earlier export, and read them back.
+
+    ``events`` is read three times, so it should be a stored table.
+    """
     rows = pseudonymise(events, secret)
-    by_date(rows).write.mode("overwrite").partitionBy("event_date").parquet(folder.path)
+    # In this order, pseudonyms compress well and betray nothing of the order of the ids.
+    ordered = by_date_if_scattered(rows).sortWithinPartitions(*_EXPORT_ORDER)
+    ordered.write.mode("overwrite").partitionBy("event_date").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path).select(rows.columns)

@@ -73,7 +73,7 @@ def pseudonymised_export(
     if not (secret := secret or os.environ.get(SECRET_VARIABLE)):
         log.warning("%s is not set; do not share this export", SECRET_VARIABLE)
         secret = TRIAL_SECRET
-    events = stage(history_events(spark, data_dir))
+    events = stage(history_events(spark, data_dir, by_time=True))
     folder = workspace(spark, output_dir) / "pseudonymised"
     exported = handover.write_pseudonymised(events, folder, secret.encode())
     release(events)

@@ -10,12 +10,17 @@ from footfall.sources.replay import restore_exports
 from footfall.sources.tables import read_history, read_lines
 
 
-def history_events(spark: SparkSession, data_dir: str, mark_filled: bool = False) -> DataFrame:
-    """The cleaned events of the ``clickstream`` table, or the stored ones of a run folder."""
+def history_events(
+    spark: SparkSession, data_dir: str, mark_filled: bool = False, by_time: bool = False
+) -> DataFrame:
+    """The cleaned events of the ``clickstream`` table, or the stored ones of a run folder.
+
+    With ``by_time``, each task holds few dates, as is always the case with stored events.
+    """
     stored = RunFolder(Location(spark, data_dir)).cleaned
     if stored.folder.exists():
         return stored.read_marked() if mark_filled else stored.read()
-    return clean_events(read_history(spark, data_dir), mark_filled)
+    return clean_events(read_history(spark, data_dir), mark_filled, by_time)
 
 
 def restored_exports(spark: SparkSession, data_dir: str) -> str:

@@ -26,6 +26,16 @@ def by_date(events: DataFrame) -> DataFrame:
     return events.hint("rebalance", "event_date")
 
 
+def by_date_if_scattered(events: DataFrame) -> DataFrame:
+    """Like :func:`by_date`, but rows that would make few files where they are stay there.
+
+    Finding that out takes a pass over the dates, so ``events`` should come from a stored table.
+    """
+    places = events.select(F.spark_partition_id().alias("task"), "event_date").distinct()
+    files, tasks, dates = places.agg(F.count("*"), *map(F.count_distinct, places.columns)).first()
+    return events if files <= 2 * (tasks + dates) else by_date(events)
+
+
 def date_folder(day: date) -> str:
     """The name of the folder in which a table keeps this date."""
     return f"{_DATE_PREFIX}{day.isoformat()}"
