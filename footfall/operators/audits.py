@@ -1,5 +1,7 @@
 """Accounts of what loading and cleaning drop, and of how two cleaned tables differ."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,13 +101,23 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
 
 
 def compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
-    """For each date, the rows of two cleaned tables and those without an equal in the other."""
-    columns = ("event_date", *RAW_COLUMNS)
-    both = old.select(*columns, F.lit(True).alias("is_old")).unionByName(
-        new.select(*columns, F.lit(False).alias("is_old"))
-    )
-    matched = both.groupBy(*columns).agg(
-        F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new")
+    """For each date, the rows of two cleaned tables and those without an equal in the other.
+
+    Each row travels as two texts, next to the others of its session and date, which compresses far
+    better than scattered columns. A cleaned table has about one such row a second at most.
+    """
+    visit = ("user_id", "session_id")
+    rest = ("region", "device", "timestamp", "duration_sec", "price", "action", "product_id")
+    columns = ("event_date", _as_text(visit).alias("visit"), _as_text(rest).alias("rest"))
+    both = old.withColumn("is_old", F.lit(True)).select("is_old", "event_date", *RAW_COLUMNS)
+    both = both.union(new.withColumn("is_old", F.lit(False)).select(both.columns))
+    matched = (
+        # Adding zero turns -0.0 into 0.0, which is equal to it but has another text.
+        both.withColumn("price", F.col("price") + 0.0)
+        .select("is_old", *columns)
+        .repartition("event_date", "visit")
+        .groupBy("event_date", "visit", "rest")
+        .agg(F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new"))
     )
     paired = F.least("old", "new")
     return matched.groupBy("event_date").agg(
@@ -147,6 +159,16 @@ def drift(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _as_text(names: Sequence[str]) -> Column:
+    """A text that two rows share exactly if they have equal texts, or nulls, in these columns."""
+
+    def cell(name: str) -> Column:
+        escaped = F.replace(F.col(name).cast("string"), F.lit("%"), F.lit("%25"))
+        return F.ifnull(F.replace(escaped, F.lit(","), F.lit("%2C")), F.lit("%00"))
+
+    return F.concat_ws(",", *map(cell, names))
+
+
 def _suspect_variants(raw: DataFrame, also: Column) -> DataFrame:
     """The distinct rows, with their ``copies``, whose key may be repeated or that meet ``also``.
 

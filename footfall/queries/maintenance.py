@@ -1,6 +1,7 @@
 """Keeping a stored history up to date."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from footfall.queries.inputs import history_events
 from footfall.queries.sql import EVENTS, MERGED_EVENTS, PARSED_TIME, daily_activity_sql
 from footfall.queries.users import BURST_USERS_SQL
 from footfall.session import concurrently
-from footfall.sinks.event_table import EventTable, date_folder
+from footfall.sinks.event_table import EventTable, as_given, date_folder
 from footfall.sinks.scratch import OwnFolder, workspace
 from footfall.sources.tables import read_feed, read_history, read_requests
 
@@ -146,13 +147,13 @@ def run_comparison(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store one run without the feed and one with it; count their differences for each day."""
     root, history = workspace(spark, output_dir), read_history(spark, data_dir)
     versions = {
-        "run_old": cleaning.clean_events(history, mark_filled=True),
-        "run_new": cleaning.clean_with_feed(history, read_feed(spark, data_dir), mark_filled=True),
+        "run_old": partial(cleaning.clean_events, history),
+        "run_new": partial(cleaning.clean_with_feed, history, read_feed(spark, data_dir)),
     }
 
     def store(name: str) -> DataFrame:
         table = RunFolder(root / name).cleaned
-        table.write(versions[name])
+        table.write(versions[name](mark_filled=True, by_time=True), as_given)
         return table.read()
 
     return audits.compare_tables(*concurrently(spark, store, versions))

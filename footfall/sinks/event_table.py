@@ -26,6 +26,11 @@ def by_date(events: DataFrame) -> DataFrame:
     return events.hint("rebalance", "event_date")
 
 
+def as_given(events: DataFrame) -> DataFrame:
+    """Leave the rows where they are, for tasks that are known to hold few dates each."""
+    return events
+
+
 def by_date_if_scattered(events: DataFrame) -> DataFrame:
     """Like :func:`by_date`, but rows that would make few files where they are stay there.
 
@@ -128,14 +133,17 @@ class EventTable:
             .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         )
 
-    def write(self, events: DataFrame) -> int:
-        """Replace the whole table and return the number of rows written."""
-        return self._save(events, "overwrite")
+    def write(self, events: DataFrame, layout: Layout = by_date) -> int:
+        """Replace the whole table and return the number of rows written.
+
+        ``layout`` partitions the rows into the files to be written.
+        """
+        return self._save(events, "overwrite", layout)
 
     def append(self, events: DataFrame) -> int:
         """Add rows in new files and return their number."""
         self.recover()
-        return self._save(events, "append")
+        return self._save(events, "append", by_date)
 
     def append_once(self, events: DataFrame, load_no: int) -> None:
         """Add the rows of a numbered load exactly once, however often and far it was tried before.
@@ -213,7 +221,7 @@ class EventTable:
         if USER_FILLED in rows.columns and (has_namesakes or self._namesakes.exists()):
             _overwrite_dates(self._namesakes, by_date(rows.filter(_is_namesake())), dates)
 
-    def _save(self, events: DataFrame, mode: str) -> int:
+    def _save(self, events: DataFrame, mode: str, layout: Layout) -> int:
         def write(rows: DataFrame) -> None:
             # The table is whole only once its side table is.
             writer = _writer(rows, mode, "static")
@@ -222,7 +230,7 @@ class EventTable:
 
         events = _marked(events)
         written = write_measured(
-            by_date(events), write, rows=F.count("*"), namesakes=F.count_if(_is_namesake())
+            layout(events), write, rows=F.count("*"), namesakes=F.count_if(_is_namesake())
         )
         if written["namesakes"]:
             namesakes = by_date(events.filter(_is_namesake()))

@@ -1,5 +1,6 @@
 """Jobs that store events move each row as seldom as they can, and still write few files."""
 
+import math
 from collections import Counter
 from pathlib import Path
 
@@ -7,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.functions.times import DAY
-from footfall.operators import cleaning
-from footfall.queries import handover
+from footfall.operators import audits, cleaning
+from footfall.queries import handover, maintenance
 from footfall.schema import FEED_SCHEMA
 from footfall.sinks.event_table import by_date_if_scattered
 from footfall.sinks.scratch import stage
@@ -89,3 +90,23 @@ def test_an_export_shuffles_no_pseudonyms_and_is_in_their_order(spark, data_dir,
     for file in Path(folder.path).rglob("*.parquet"):
         users = pq.ParquetFile(file).read()["user_key"].to_pylist()
         assert users == sorted(users)
+
+
+def test_compared_runs_are_stored_without_a_second_shuffle(spark, data_dir, folder, gathered):
+    maintenance.run_comparison(spark, data_dir, folder.path)
+    assert gathered == [] and list(files_per_date(folder).values()) == [1] * (2 * DAYS + 1)
+
+
+def test_a_comparison_tells_apart_rows_that_read_alike(spark):
+    different = [
+        ({"region": "a,b", "device": "c"}, {"region": "a", "device": "b,c"}),
+        ({"region": ","}, {"region": "%2C"}),
+        ({"action": None}, {"action": "%00"}),
+        ({"session_id": None}, {"session_id": ""}),
+        ({"action": None, "product_id": "x"}, {"action": "x", "product_id": None}),
+        ({"price": 0.3}, {"price": 0.1 + 0.2}),
+    ]
+    equal = [({"price": 0.0}, {"price": -0.0}), ({"price": math.nan}, {"price": math.nan})]
+    sides = zip(*different, *equal)
+    tables = (cleaned(spark, [event(n, **row) for n, row in enumerate(side)]) for side in sides)
+    assert audits.compare_tables(*tables).first()[1:] == (8, 8, 6, 6)
