@@ -23,6 +23,7 @@ from footfall.plans.run_folder import (
     Aggregate,
     RunFolder,
 )
+from footfall.sinks.event_table import as_given
 from footfall.sinks.files import SUCCESS_MARKER, Location
 from footfall.sources.csv_exports import extract
 
@@ -73,7 +74,7 @@ def ingest(run: RunFolder) -> None:
     if not run.has(QUARANTINE):
         run.write_quarantine(lines.malformed)
     if not run.has(CLEANED_TABLE):
-        run.cleaned.write(clean_events(lines.rows, mark_filled=True))
+        run.cleaned.write(clean_events(lines.rows, mark_filled=True, by_time=True), as_given)
     lines.release()
 
 

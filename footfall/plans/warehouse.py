@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from footfall.operators.cleaning import enrich
 from footfall.operators.ranking import with_totals_before
 from footfall.operators.spreading import lookup
-from footfall.schema import CLEANED_COLUMNS, CLEANED_SCHEMA
+from footfall.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, RAW_COLUMNS
 from footfall.session import concurrently
 from footfall.sinks.event_table import by_date
 from footfall.sinks.files import Location
@@ -27,6 +28,8 @@ KEYS = {
     "device": "device_key",
     "action": "action_key",
 }
+# The small dimensions go first, since their keys are shorter than the texts that they replace.
+_LOOKUP_ORDER = ("region", "device", "action", "user_id", "product_id")
 FACT_SCHEMA = StructType(
     [StructField(KEYS[f.name], LongType()) if f.name in KEYS else f for f in CLEANED_SCHEMA]
 )
@@ -52,13 +55,17 @@ class Warehouse:
         is read once for each dimension and once for the facts, so it should be a stored table.
         """
         concurrently(self.spark, lambda name: self._add_members(name, events, load_no), KEYS)
-        facts = events
-        for name, key in KEYS.items():
-            # As part of a struct, a null is equal to itself.
-            keys = self.dimensions[name].read().select(F.struct("member_value"), "member_key")
-            facts = facts.withColumn(name, F.struct(F.col(name).alias("member_value")))
-            facts = lookup(facts, keys.toDF(name, key), [name]).drop(name)
-        writer = by_date(facts.select(FACT_SCHEMA.names)).write.partitionBy("event_date")
+        # A large dimension takes a shuffle of the facts, so they go without the derived columns.
+        facts = events.select(*RAW_COLUMNS, "event_timestamp").drop("timestamp")
+        for name in _LOOKUP_ORDER:
+            keys = self.dimensions[name].read().select("member_value", "member_key")
+            # Neither side is partitioned by the member, so Spark can split a heavy one as it is.
+            facts = facts.join(keys, F.col(name).eqNullSafe(F.col("member_value")), "left")
+            facts = facts.drop(name, "member_value").withColumnRenamed("member_key", KEYS[name])
+        time = F.col("event_timestamp")
+        facts = enrich(by_date(facts.withColumn("event_date", time.cast("date"))))
+        facts = facts.withColumn("timestamp", time.cast("string"))
+        writer = facts.select(FACT_SCHEMA.names).write.partitionBy("event_date")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._facts.path, "overwrite")
 
     def facts(self) -> DataFrame:

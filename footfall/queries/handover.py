@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.plans import handover
 from footfall.plans.run_folder import RunFolder
 from footfall.plans.warehouse import KEYS, Warehouse
-from footfall.queries.inputs import history_events
+from footfall.queries.inputs import history_events, store_history
 from footfall.queries.sql import BY_KEY, EVENTS, LEAST_FIRST, PARSED_TIME, VALID_VALUES
 from footfall.sinks.scratch import release, stage, workspace
 from footfall.sources.tables import read_feed, read_history
@@ -86,7 +86,7 @@ def star_schema_load(
     """Load a warehouse, first up to the last week and then that week, and list its members."""
     folder = workspace(spark, output_dir)
     table, warehouse = RunFolder(folder).cleaned, Warehouse(folder / "warehouse")
-    table.write(history_events(spark, data_dir, mark_filled=True))
+    store_history(table, data_dir)
     dates = table.dates()
     last_week = {day for day in dates if dates[-1] - day < timedelta(days=7)}
     for load_no, days in enumerate([set(dates) - last_week, last_week], 1):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.cleaning import clean_events
 from footfall.plans.run_folder import RunFolder
+from footfall.sinks.event_table import EventTable, as_given
 from footfall.sinks.files import Location
 from footfall.sinks.scratch import scratch_folder
 from footfall.sources.replay import restore_exports
@@ -23,6 +24,11 @@ def history_events(
     return clean_events(read_history(spark, data_dir), mark_filled, by_time)
 
 
+def store_history(table: EventTable, data_dir: str, mark_filled: bool = True) -> None:
+    """Make the :func:`history_events` the content of ``table``."""
+    table.write(history_events(table.spark, data_dir, mark_filled, by_time=True), as_given)
+
+
 def restored_exports(spark: SparkSession, data_dir: str) -> str:
     """Restore ``clickstream_lines`` as CSV files in the scratch space and return their folder."""
     folder = scratch_folder(spark) / "exports"

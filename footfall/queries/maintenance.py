@@ -9,7 +9,7 @@ from footfall.functions.times import on_dates
 from footfall.operators import activity, audits, cleaning, users
 from footfall.plans import erasure, maintenance, retention
 from footfall.plans.run_folder import DAILY, RunFolder
-from footfall.queries.inputs import history_events
+from footfall.queries.inputs import history_events, store_history
 from footfall.queries.sql import EVENTS, MERGED_EVENTS, PARSED_TIME, daily_activity_sql
 from footfall.queries.users import BURST_USERS_SQL
 from footfall.session import concurrently
@@ -54,7 +54,7 @@ def date_range_backfill(
 ) -> DataFrame:
     """Store the cleaned history and rebuild its last ``days`` dates with the feed's deliveries."""
     table, history = RunFolder(workspace(spark, output_dir)).cleaned, read_history(spark, data_dir)
-    table.write(cleaning.clean_events(history, mark_filled=True))
+    table.write(cleaning.clean_events(history, mark_filled=True, by_time=True), as_given)
     rebuilt = []
     if last := table.latest_date():
         first = last - timedelta(days=days - 1)
@@ -126,7 +126,7 @@ def cleaned_table_retention(
     root = workspace(spark, output_dir)
     folder, summary = OwnFolder(root, "events"), OwnFolder(root, "summary")
     table = EventTable(folder)
-    table.write(history_events(spark, data_dir))
+    store_history(table, data_dir, mark_filled=False)
     if last := table.latest_date():
         first_kept = date.fromordinal(max(last.toordinal() - days + 1, 1))
         for day in retention.expire(table, summary, first_kept):

@@ -9,7 +9,7 @@ from footfall.plans import batch_run, run_folder, verification
 from footfall.plans.execution_report import write_execution_report
 from footfall.plans.run_folder import Aggregate, RunFolder
 from footfall.queries import sql
-from footfall.queries.inputs import history_events, restored_exports
+from footfall.queries.inputs import history_events, restored_exports, store_history
 from footfall.queries.sql import CSV_LINES, EVENTS
 from footfall.sinks.reports import read_report
 from footfall.sinks.scratch import OwnFolder, workspace
@@ -240,7 +240,7 @@ def clean_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> RunFolder:
     run = RunFolder(workspace(spark, output_dir))
-    run.cleaned.write(history_events(spark, data_dir, mark_filled=True))
+    store_history(run.cleaned, data_dir)
     return run
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from footfall.functions.times import DAY
 from footfall.operators import audits, cleaning
+from footfall.plans import warehouse
 from footfall.queries import handover, maintenance
 from footfall.schema import FEED_SCHEMA
 from footfall.sinks.event_table import by_date_if_scattered
@@ -110,3 +111,16 @@ def test_a_comparison_tells_apart_rows_that_read_alike(spark):
     sides = zip(*different, *equal)
     tables = (cleaned(spark, [event(n, **row) for n, row in enumerate(side)]) for side in sides)
     assert audits.compare_tables(*tables).first()[1:] == (8, 8, 6, 6)
+
+
+def test_facts_are_shuffled_without_their_derived_columns(spark, data_dir, monkeypatch, gathered):
+    shuffled, by_date = set(), warehouse.by_date
+
+    def recording(facts):
+        shuffled.update(facts.columns)
+        return by_date(facts)
+
+    monkeypatch.setattr(warehouse, "by_date", recording)
+    handover.star_schema_load(spark, data_dir)
+    assert sum(gathered) == len(HISTORY + ROBOT)
+    assert shuffled.isdisjoint({"timestamp", "event_hour", "session_category", "price_category"})
