@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from footfall.functions.times import date_literal, on_dates, written_on
 from footfall.operators import cleaning
 from footfall.operators.cleaning import TIMED_KEY
+from footfall.operators.sieves import MAY_MATCH, sieve_of, sift
 from footfall.operators.spreading import lookup
 from footfall.plans.execution_report import write_with_report
 from footfall.plans.run_folder import AGGREGATES, DAILY, Aggregate, RunFolder
 from footfall.schema import USER_FILLED
-from footfall.sinks.event_table import EventTable
+from footfall.sinks.event_table import EventTable, by_date, by_date_if_scattered
 from footfall.sinks.scratch import release, stage, stage_measured
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -58,14 +59,21 @@ def merge_feed(table: EventTable, feed: DataFrame) -> list[date]:
     # Most deliveries are for new dates, where there is nothing to replace.
     known = set(dates) & set(table.dates())
     delivered = cleaning.enrich(delivered).filter(on_dates(known))
-    same_key = [stored[name].eqNullSafe(delivered[name]) for name in key]
+    # Only the stored events that a delivery may replace are shuffled; the others stay by date.
+    digest = F.xxhash64(*key)
+    sieve = sieve_of(delivered, digest)
+    sifted = sift(stored, sieve, digest)
+    suspects, others = (sifted.filter(F.col(MAY_MATCH) == m).drop(MAY_MATCH) for m in (True, False))
+    same_key = [suspects[name].eqNullSafe(delivered[name]) for name in key]
     added, changed = cleaning.finish(latest, mark_filled=True), set(dates) - known
     if known:
-        replaced = stored.join(delivered, same_key, "semi")
+        replaced = suspects.join(delivered, same_key, "semi")
         changed |= _dates_that_differ(replaced, added.filter(on_dates(known)))
-    kept = stored.join(delivered, same_key, "anti")
-    table.replace_dates(kept.unionByName(added, allowMissingColumns=True), changed)
-    release(latest)
+    kept = suspects.join(delivered, same_key, "anti")
+    moved = by_date(kept.unionByName(added, allowMissingColumns=True))
+    merged = others.unionByName(moved, allowMissingColumns=True)
+    table.replace_dates(merged, changed, by_date_if_scattered)
+    release(latest, sieve)
     return dates
 
 

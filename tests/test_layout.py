@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY
-from footfall.operators import audits, cleaning
+from footfall.operators import audits, cleaning, sieves
 from footfall.plans import warehouse
 from footfall.queries import handover, maintenance
 from footfall.schema import FEED_SCHEMA
@@ -124,3 +125,19 @@ def test_facts_are_shuffled_without_their_derived_columns(spark, data_dir, monke
     handover.star_schema_load(spark, data_dir)
     assert sum(gathered) == len(HISTORY + ROBOT)
     assert shuffled.isdisjoint({"timestamp", "event_hour", "session_category", "price_category"})
+
+
+@pytest.mark.parametrize("words, most", [(4, 10_000), (sieves.WORDS, 1010)])
+def test_a_sieve_lets_all_its_keys_through_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(sieves, "WORDS", words)
+    sieve = sieves.sieve_of(spark.range(1000), F.xxhash64("id"))
+    sifted = sieves.sift(spark.range(10_000), sieve, F.xxhash64("id")).collect()
+    passed = {number for number, may_match in sifted if may_match}
+    assert len(sifted) == 10_000 and sieve.count() <= words
+    assert passed >= set(range(1000)) and len(passed) <= most
+
+
+def test_a_merge_shuffles_little_more_than_the_deliveries(spark, data_dir, gathered):
+    merged = maintenance.feed_upsert(spark, data_dir)
+    assert merged.count() == len(HISTORY + ROBOT) + DAYS + 1
+    assert sum(gathered) < 2 * DAYS
