@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 HEADER = ",".join(RAW_COLUMNS)
 
+# A file whose cells may hold line breaks cannot be split, so one task has to read all of it.
+ROWS_PER_FILE = 250_000
+
 # Holds the whole text of a malformed line and is null for a sound one.
 RAW_LINE = "raw_line"
 
@@ -97,9 +100,9 @@ def extract_lines(lines: DataFrame) -> Extract:
     )
 
 
-def write_export(raw: DataFrame, path: str) -> None:
+def write_export(raw: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write raw events as exports into the new folder ``path``, each file with a header."""
-    writer = raw.select(*RAW_COLUMNS).write.options(**_DIALECT)
+    writer = raw.select(*RAW_COLUMNS).write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
     writer.csv(path, header=True, emptyValue="")
 
 

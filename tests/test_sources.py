@@ -87,6 +87,14 @@ def test_an_export_reads_back_intact(spark, folder):
     assert sorted(map(repr, rows_of(read_back))) == sorted(repr(tuple(r.values())) for r in rows)
 
 
+def test_the_rows_of_one_task_are_exported_in_files_of_bounded_length(spark, tmp_path):
+    raw, out = frame(spark, map(event, range(25))).coalesce(1), tmp_path / "out"
+    csv_exports.write_export(raw, str(out), rows_per_file=10)
+    files = [file.read_text().splitlines() for file in sorted(out.glob("*.csv"))]
+    assert [(lines[0], len(lines) - 1) for lines in files] == [(HEADER, n) for n in (10, 10, 5)]
+    assert rows_of(csv_exports.read_own_export(spark, str(out))) == rows_of(raw)
+
+
 def test_a_long_export_is_restored_unchanged_in_parts(spark, folder, tmp_path):
     # Made-up lines that begin and end with every character that a CSV writer might act on.
     characters = [chr(code) for code in (*range(128), 0x85, 0x2028, 0xFEFF) if code not in (10, 13)]
