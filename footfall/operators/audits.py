@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions import rules
 from footfall.functions.values import sum_where
 from footfall.operators.cleaning import TEXT_KEY, dedupe, least_payload
+from footfall.operators.sieves import MAY_MATCH, sieve_of, sift
 from footfall.operators.spreading import lookup, repeat_rows
 from footfall.schema import EVENT_KEY, RAW_COLUMNS
 from footfall.sinks.scratch import stage
@@ -176,6 +177,9 @@ def _suspect_variants(raw: DataFrame, also: Column) -> DataFrame:
     unrepeated key through; every key that appears at all appears with all of its rows.
     """
     hashed = raw.withColumn("digest", F.xxhash64(*TEXT_KEY))
-    repeated = hashed.groupBy("digest").count().filter(F.col("count") > 1)
-    suspects = lookup(hashed, repeated, ["digest"], "left").filter(F.isnotnull("count") | also)
+    digest = F.col("digest")
+    repeated = stage(hashed.groupBy(digest).count().filter(F.col("count") > 1))
+    # If the repeats are too many to broadcast, the lookup shuffles only what passes the sieve.
+    sifted = sift(hashed, sieve_of(repeated, digest), digest).filter(F.col(MAY_MATCH) | also)
+    suspects = lookup(sifted, repeated, ["digest"], "left").filter(F.isnotnull("count") | also)
     return suspects.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))

@@ -23,6 +23,7 @@ from tests.support import (
     erasure_request,
     event,
     frame,
+    settings,
     shuffled_rows,
     write_tables,
 )
@@ -141,3 +142,11 @@ def test_a_merge_shuffles_little_more_than_the_deliveries(spark, data_dir, gathe
     merged = maintenance.feed_upsert(spark, data_dir)
     assert merged.count() == len(HISTORY + ROBOT) + DAYS + 1
     assert sum(gathered) < 2 * DAYS
+
+
+def test_an_audit_of_repeats_shuffles_only_the_hash_of_other_rows(spark, frames_of):
+    raw = stage(frame(spark, HISTORY + HISTORY[:5]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        frames = frames_of(audits.duplicate_keys, raw)
+        assert sum(map(shuffled_rows, frames)) < 1.2 * len(HISTORY)
+    assert [row.copies for row in frames[-1].collect()] == [2] * 5
