@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SPLIT_BYTES = 32 << 20
+
 
 def get_session(app_name: str = "footfall", master: str | None = None) -> SparkSession:
     """The active session or a new one. Sizing is left to ``spark-submit`` and the cluster."""
@@ -20,6 +23,16 @@ def get_session(app_name: str = "footfall", master: str | None = None) -> SparkS
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def default_to_small_splits(spark: SparkSession) -> None:
+    """Have a task read :data:`SPLIT_BYTES` of files, unless the session has a size of its own.
+
+    Events take about 15 times their size in Parquet once a task sorts them, so Spark's 128 MB come
+    to 2 GB. The setting has to stay, since it is read only when the rows are computed.
+    """
+    if spark.conf.get(SPLIT_SETTING, None) is None:
+        spark.conf.set(SPLIT_SETTING, SPLIT_BYTES)
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

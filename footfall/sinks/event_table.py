@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import on_dates
 from footfall.schema import CLEANED_SCHEMA, UNKNOWN_USER, USER_FILLED
+from footfall.session import default_to_small_splits
 from footfall.sinks.files import SUCCESS_MARKER, Location
 from footfall.sinks.scratch import OwnFolder, write_measured
 
@@ -62,6 +63,7 @@ class EventTable:
         self.folder = folder
         self.spark = folder.spark
         self._namesakes = folder / _NAMESAKES / "rows"
+        default_to_small_splits(self.spark)
 
     def is_complete(self) -> bool:
         """Whether the table was written to the end and no rewrite is half applied."""

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.schema import FEED_SCHEMA, LINES_SCHEMA, RAW_SCHEMA, REQUESTS_SCHEMA
+from footfall.session import default_to_small_splits
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """``clickstream``: logged events, typed but not cleaned."""
+    default_to_small_splits(spark)
     return spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/clickstream.parquet")
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """``clickstream_feed``: later deliveries of new, late, repeated and amended events."""
+    default_to_small_splits(spark)
     return spark.read.schema(FEED_SCHEMA).parquet(f"{data_dir}/clickstream_feed.parquet")
 
 

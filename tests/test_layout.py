@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from footfall import session
 from footfall.functions.times import DAY
 from footfall.operators import audits, cleaning, sieves
 from footfall.plans import warehouse
-from footfall.queries import handover, maintenance
+from footfall.queries import handover, maintenance, quality
 from footfall.schema import FEED_SCHEMA
 from footfall.sinks.event_table import by_date_if_scattered
 from footfall.sinks.scratch import stage
@@ -150,3 +151,12 @@ def test_an_audit_of_repeats_shuffles_only_the_hash_of_other_rows(spark, frames_
         frames = frames_of(audits.duplicate_keys, raw)
         assert sum(map(shuffled_rows, frames)) < 1.2 * len(HISTORY)
     assert [row.copies for row in frames[-1].collect()] == [2] * 5
+
+
+@pytest.mark.parametrize("own, expected", [(None, str(32 << 20)), ("1g", "1g")])
+def test_raw_rows_come_in_small_splits_unless_a_size_is_set(spark, data_dir, own, expected):
+    fresh = spark.newSession()
+    if own:
+        fresh.conf.set(session.SPLIT_SETTING, own)
+    assert quality.deduplicated_rows(fresh, data_dir).count() == len(HISTORY + ROBOT)
+    assert fresh.conf.get(session.SPLIT_SETTING) == expected
