@@ -116,7 +116,7 @@ def remove_users(
 
     affected = joined(table.read_marked(), "semi")
     dates = sorted(row.event_date for row in affected.select("event_date").distinct().collect())
-    table.replace_dates(joined(table.read_marked(dates), "anti"), dates)
+    table.replace_dates(joined(table.read_marked(dates), "anti"), dates, by_date_if_scattered)
     leftovers = table.leftovers()
     tainted = [folder for folder, files in leftovers.items() if _may_hold(files, user, unwanted)]
     release(unwanted)

@@ -160,3 +160,8 @@ def test_raw_rows_come_in_small_splits_unless_a_size_is_set(spark, data_dir, own
         fresh.conf.set(session.SPLIT_SETTING, own)
     assert quality.deduplicated_rows(fresh, data_dir).count() == len(HISTORY + ROBOT)
     assert fresh.conf.get(session.SPLIT_SETTING) == expected
+
+
+def test_robots_are_removed_without_shuffling_the_events_that_stay(spark, data_dir, gathered):
+    left = maintenance.robot_removal(spark, data_dir).collect()
+    assert sum(row.event_count for row in left) == len(HISTORY) and gathered == []
