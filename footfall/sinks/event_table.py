@@ -142,10 +142,10 @@ class EventTable:
         """
         return self._save(events, "overwrite", layout)
 
-    def append(self, events: DataFrame) -> int:
-        """Add rows in new files and return their number."""
+    def append(self, events: DataFrame, layout: Layout = by_date) -> int:
+        """Add rows in new files, partitioned by ``layout``, and return their number."""
         self.recover()
-        return self._save(events, "append", by_date)
+        return self._save(events, "append", layout)
 
     def append_once(self, events: DataFrame, load_no: int) -> None:
         """Add the rows of a numbered load exactly once, however often and far it was tried before.

@@ -12,9 +12,10 @@ from footfall import session
 from footfall.functions.times import DAY
 from footfall.operators import audits, cleaning, sieves
 from footfall.plans import warehouse
+from footfall.plans.maintenance import compact
 from footfall.queries import handover, maintenance, quality
 from footfall.schema import FEED_SCHEMA
-from footfall.sinks.event_table import by_date_if_scattered
+from footfall.sinks.event_table import EventTable, as_given, by_date_if_scattered
 from footfall.sinks.scratch import stage
 from tests import odd_data
 from tests.support import (
@@ -165,3 +166,13 @@ def test_raw_rows_come_in_small_splits_unless_a_size_is_set(spark, data_dir, own
 def test_robots_are_removed_without_shuffling_the_events_that_stay(spark, data_dir, gathered):
     left = maintenance.robot_removal(spark, data_dir).collect()
     assert sum(row.event_count for row in left) == len(HISTORY) and gathered == []
+
+
+def test_events_cleaned_by_time_are_appended_without_a_shuffle(spark, folder, gathered):
+    table = EventTable(folder / "table")
+    events = stage(cleaning.clean_events(frame(spark, HISTORY), by_time=True))
+    for shift in ("event_hour < 8", "event_hour >= 8"):
+        table.append(events.filter(shift), as_given)
+    assert gathered == []
+    assert [row[1:] for row in compact(table).collect()] == [(2, 1)] * DAYS
+    assert_same_rows(table.read().collect(), events.collect())
