@@ -176,3 +176,9 @@ def test_events_cleaned_by_time_are_appended_without_a_shuffle(spark, folder, ga
     assert gathered == []
     assert [row[1:] for row in compact(table).collect()] == [(2, 1)] * DAYS
     assert_same_rows(table.read().collect(), events.collect())
+
+
+def test_an_erasure_does_not_shuffle_the_events_that_stay(spark, data_dir, folder, gathered):
+    receipts = maintenance.requested_erasure(spark, data_dir, folder.path)
+    assert [tuple(row) for row in receipts.collect()] == [(1, "erased", 1, 10 * DAYS, 0)]
+    assert gathered == [] and list(files_per_date(folder).values()) == [1] * DAYS
