@@ -116,7 +116,11 @@ def spanning_links(
 
 
 def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each ``document`` with its ``fingerprint`` and the ``leader`` of its group."""
+    """Each ``document`` with its ``fingerprint`` and the ``leader`` of its group.
+
+    Both sides of these joins grow with the corpus, and a broadcast of either takes several times
+    the size that Spark judges it by, so all are merge joins.
+    """
     prints = fingerprint("text", shingle_words).alias("fingerprint")
     rank = F.struct(F.isnull("document.doc_id"), "document")
     # The size of this table says little about the work on it, so it keeps all its partitions.
@@ -128,13 +132,13 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -
         )
         dealt = distinct.select("fingerprint").repartition(partitions, "fingerprint")
         links = spanning_links(dealt, max_distance, refined=size["prints"] >= REFINED_FROM)
-        roots = connected_components(links)
-        rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+        roots = connected_components(links).toDF("fingerprint", "root")
+        rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
         leaders = rooted.groupBy("root").agg(F.min("rank")["document"].alias("leader"))
-        led = stage(lookup(rooted, leaders, ["root"]).select("fingerprint", "leader"))
+        led = stage(lookup(rooted, leaders.hint("merge"), ["root"]).select("fingerprint", "leader"))
     release(distinct)
-    return lookup(printed, led, ["fingerprint"])
+    return lookup(printed, led.hint("merge"), ["fingerprint"])
 
 
 def _with_keys(fingerprints: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

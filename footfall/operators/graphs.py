@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of nodes. Large-star and small-star steps (Kiveris et al., 2014)
     rewire the links into one star per component, in a polylogarithmic number of iterations even
-    if the component is a long chain.
+    if the component is a long chain. Links and nodes meet in merge joins: they take far less room
+    as Parquet than in a broadcast, so Spark would collect whole graphs that it takes to be small.
     """
     ends = links.columns
     rewired = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
@@ -44,8 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not found["tangled"]:
             release(edges)
             return least
-        large = lookup(edges, least.toDF("low", "next"), ["low"]).select("high", "next")
-        centres = large.groupBy("high").agg(F.min("next").alias("low"))
+        onward = least.toDF("low", "next").hint("merge")
+        large = lookup(edges, onward, ["low"]).select("high", "next")
+        centres = large.groupBy("high").agg(F.min("next").alias("low")).hint("merge")
         joining = F.when(F.col("next") == F.col("low"), F.col("high")).otherwise(F.col("next"))
         rewired = lookup(large, centres, ["high"]).select(joining.alias("high"), "low")
         consumed = (edges, nodes)

@@ -115,3 +115,12 @@ def test_a_distance_beyond_the_keys_is_refused(spark):
 def test_the_keys_of_a_small_table_of_fingerprints_are_not_broadcast(spark, refined):
     prints = stage(spark.range(500).selectExpr("xxhash64(id) AS fingerprint"))
     assert broadcast_rows(simhash.spanning_links(prints, refined=refined)) < 500
+
+
+def test_grouping_broadcasts_no_documents_fingerprints_or_links(spark, frames_of, stages_kept):
+    shared = prose("shared", 200)
+    rows = [(n, f"{shared} {n}" if n % 2 else prose(n)) for n in range(200)]
+    frames = frames_of(simhash.near_duplicate_groups, stage(corpus(spark, rows)))
+    prints, components = zip(*rows_of(frames[-1], "fingerprint", "component_id"))
+    assert len(set(components)) < len(set(prints))
+    assert max(map(broadcast_rows, frames)) == 0

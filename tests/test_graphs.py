@@ -9,7 +9,7 @@ import pytest
 from footfall.operators import graphs
 from footfall.queries import products
 from footfall.queries.sql import EVENTS
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, broadcast_rows, rows_of, run_sql
 
 
 def least_connected(links):
@@ -29,6 +29,13 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     assert rows_of(components) == sorted(least_connected(links).items())
 
 
+def test_components_broadcast_neither_links_nor_nodes(spark, frames_of, stages_kept):
+    chain = spark.createDataFrame(list(pairwise(range(9))))
+    frames = frames_of(graphs.connected_components, chain)
+    assert rows_of(frames[-1]) == [(node, 0) for node in range(9)]
+    assert max(map(broadcast_rows, frames)) == 0
+
+
 @pytest.mark.parametrize("data", ["small", "odd"])
 def test_pagerank_equals_twenty_plain_iterations(spark, data_dirs, data):
     sql = f"""WITH {EVENTS} SELECT list(product_id ORDER BY event_timestamp, product_id)
